@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import EVENT
-from labtally.operators.fields import field_ids, id_array, recorded
+from labtally.operators.fields import field_ids, recorded
 from labtally.operators.isolates import RESULT_SETS, pack_result_sets, result_bits
 from labtally.operators.lookups import lookup
 from labtally.operators.panel import Panel
@@ -46,10 +46,9 @@ def resistance_phenotypes(
 
     scored = materialize(patterns.withColumn("scores", _scores(patterns, panel)), "scores")
     points = scored.withColumn("features", array_to_vector("scores"))
-    kmeans = KMeans(
-        k=clusters, seed=seed, maxIter=200, tol=1e-3, weightCol="count", predictionCol="phenotype"
-    )
-    assigned = kmeans.fit(points).transform(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, weightCol="count", solver="row")
+    assigned = kmeans.fit(points).setPredictionCol("phenotype").transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("count").cast("double")))
     means = lookup(assigned.groupBy("phenotype").agg(mean.alias("mean")))
     squares = F.zip_with("scores", "mean", lambda score, centre: (score - centre) * (score - centre))

@@ -89,25 +89,47 @@ def publish_report(
 
 
 def publish_susceptibility_by_sample_ward(
-    spark: SparkSession, source: Source, **options
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_time: datetime = TRIAL_RUN_TIME,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Publish the main report. The options are those of :func:`publish_report`."""
-    return publish_report(spark, source, MAIN_REPORT, **options)
+    """The main job: publish antibiotic results per organism, by sample type and ward type."""
+    return publish_report(spark, source, MAIN_REPORT, target, run_time, settings)
 
 
-def publish_susceptibility_by_code(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """Publish antibiotic results mapped by code. See :func:`publish_report` for the options."""
-    return publish_report(spark, source, "susceptibility_by_code", **options)
+def publish_susceptibility_by_code(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_time: datetime = TRIAL_RUN_TIME,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish antibiotic results per organism and sample type, mapped by the shape of codes."""
+    return publish_report(spark, source, "susceptibility_by_code", target, run_time, settings)
 
 
-def publish_organism_by_sample_ward(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """Publish organisms by sample and ward. See :func:`publish_report` for the options."""
-    return publish_report(spark, source, ORGANISM_REPORT, **options)
+def publish_organism_by_sample_ward(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_time: datetime = TRIAL_RUN_TIME,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish organism counts by sample type and ward type."""
+    return publish_report(spark, source, ORGANISM_REPORT, target, run_time, settings)
 
 
-def publish_organism_by_sample(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """Publish organisms by sample. See :func:`publish_report` for the options."""
-    return publish_report(spark, source, "organism_by_sample", **options)
+def publish_organism_by_sample(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_time: datetime = TRIAL_RUN_TIME,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish organism counts by sample type."""
+    return publish_report(spark, source, "organism_by_sample", target, run_time, settings)
 
 
 def incremental_refresh(

@@ -2,9 +2,9 @@
 
 from labtally.reports.counts import (
     completed_event_counts,
-    organism_by_axes,
     organism_by_sample,
     organism_by_sample_ward,
+    organism_by_sample_ward_sex,
     susceptibility_by_attribute,
     susceptibility_by_code,
     susceptibility_by_sample_ward,
@@ -30,9 +30,9 @@ __all__ = [
     "count_inflation",
     "event_drop_reasons",
     "missing_cells",
-    "organism_by_axes",
     "organism_by_sample",
     "organism_by_sample_ward",
+    "organism_by_sample_ward_sex",
     "published_period_totals",
     "published_resistance_rates",
     "published_values_labelled",

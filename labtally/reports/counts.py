@@ -70,13 +70,13 @@ def organism_by_sample_ward(
     return run_report(spark, source, preset(ORGANISM_REPORT, settings))
 
 
-def organism_by_axes(
+def organism_by_sample_ward_sex(
     spark: SparkSession,
     source: Source,
     axes: Sequence[Axis] | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Organisms along the caller's own axes; by default sample type, ward type and sex."""
+    """Organisms by sample type, ward type and sex, or along any other ``axes`` of the caller."""
     if axes is None:
         axes = [sample_axis(settings), ward_axis(settings), sex_axis(settings)]
     plan = replace(preset(ORGANISM_REPORT, settings), axes=tuple(axes), ordered=False)

@@ -26,5 +26,6 @@ def write_csv(rows: DataFrame, folder: Location) -> None:
 
 def read_csv(folder: Location, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing on a line that does not fit the schema."""
-    reader = folder.spark.read.schema(schema)
+    # Left unset, this option makes the parser swallow NUL characters.
+    reader = folder.spark.read.schema(schema).option("charToEscapeQuoteEscaping", '"')
     return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder.uri)

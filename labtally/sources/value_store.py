@@ -69,6 +69,11 @@ class ValueStore:
             raise SourceError(f"nothing has been published to {self.location.uri}")
         return Version(0, self._seed.periods, self._seed.stored_values)
 
+    def overlay(self, tables: LabTables) -> LabTables:
+        """The tables with this store's current periods and values, for jobs that read those."""
+        version = self.current()
+        return tables.replace(periods=version.periods, stored_values=version.values)
+
     def commit(
         self,
         base: Version,
@@ -91,6 +96,7 @@ class ValueStore:
             "number": base.number + 1,
             "periods": periods_path,
             "values": [asdict(folder) for folder, _ in _visible(newest_first)],
+            "value_schema": ", ".join(f"{name} {kind}" for name, kind in values.dtypes),
         }
         try:
             self._records.create_file(f"{record['number']:08d}.json", json.dumps(record))
@@ -115,7 +121,7 @@ class ValueStore:
         folders = [ValueFolder(**folder) for folder in record["values"]]
         parts = [
             (self.location / folder.path)
-            .read_table(SCHEMAS["datavalue"])
+            .read_table(record["value_schema"])
             .where(~F.col(PERIOD).isin(replaced))
             for folder, replaced in _visible(folders)
         ]

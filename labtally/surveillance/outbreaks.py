@@ -18,6 +18,9 @@ from labtally.sources.tables import Source, open_tables
 # A scanned series. The profile is empty where the series is the organism as a whole.
 _SERIES = [UNIT, "organism", "profile"]
 
+# An alarm only echoes one below it if that accounts for this share of its excess.
+ECHO_SHARE = 0.75
+
 
 def outbreak_signals(
     spark: SparkSession,
@@ -65,7 +68,7 @@ def outbreak_scan(
     ``exp(-ratio)`` bounds the chance of such an excess under an even spread (Hoeffding, 1963).
     ``p_value`` is that bound times the number of windows in the whole scan, so the chance of any
     false alarm is at most ``alpha`` and no simulation is needed. A series reports its strongest
-    windows that do not overlap, and a unit only what no unit below it shows at least as clearly.
+    windows that do not overlap, and an outbreak is reported at the lowest unit that contains it.
     """
     tables = open_tables(spark, source)
     chains = unit_chains(tables.units)
@@ -77,7 +80,7 @@ def outbreak_scan(
     p_value = F.exp(-F.col("log_likelihood_ratio")) * scanned["windows"]
     alarms = materialize(_without_overlaps(_scored_windows(series).where(p_value <= alpha)), "alarms")
     return (
-        _not_explained_below(alarms, chains)
+        _one_per_outbreak(alarms, chains)
         .join(tables.units.select(UNIT, F.col("name").alias("unit_name")), UNIT, "left")
         .select(
             UNIT,
@@ -185,16 +188,24 @@ def _without_overlaps(windows: DataFrame) -> DataFrame:
     return ranked.select(*_SERIES, F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), consider)))
 
 
-def _not_explained_below(alarms: DataFrame, chains: DataFrame) -> DataFrame:
-    window = F.struct("startdate", "enddate", "log_likelihood_ratio")
-    below = (
-        with_units_above(alarms.withColumnRenamed(UNIT, SITE), chains)
-        .where(F.col("steps_up") > 0)
-        .select(*(F.col(name).alias(f"below_{name}") for name in _SERIES), window.alias("below"))
+def _one_per_outbreak(alarms: DataFrame, chains: DataFrame) -> DataFrame:
+    """Drop the alarms that merely echo one unit below, then those that are part of a wider one."""
+    excess = (F.col("observed") - F.col("expected")).alias("excess")
+    alarm = F.struct(UNIT, "startdate", "enddate", "log_likelihood_ratio", excess)
+    lower = alarms.select(F.col(UNIT).alias(SITE), "organism", "profile", alarm.alias("lower"))
+    nested = (
+        with_units_above(lower, chains)
+        .join(alarms.select(*_SERIES, alarm.alias("upper")), _SERIES)
+        .where((F.col("steps_up") > 0) & _overlap(F.col("lower"), F.col("upper")))
+    )
+
+    def without(rows: DataFrame, side: str, dropped: DataFrame, dropped_side: str) -> DataFrame:
+        named = dropped.select("organism", "profile", F.col(dropped_side).alias(side))
+        return rows.join(named, named.columns, "left_anti")
+
+    echoes = nested.where(F.col("lower.excess") >= ECHO_SHARE * F.col("upper.excess"))
+    parts = without(nested, "upper", echoes, "upper").where(
+        "lower.log_likelihood_ratio < upper.log_likelihood_ratio"
     )
-    explained = [
-        *(F.col(name) == F.col(f"below_{name}") for name in _SERIES),
-        _overlap(window, F.col("below")),
-        F.col("below.log_likelihood_ratio") >= F.col("log_likelihood_ratio"),
-    ]
-    return alarms.join(below, explained, "left_anti")
+    own = without(alarms.withColumn("alarm", alarm), "alarm", echoes, "upper")
+    return without(own, "alarm", parts, "lower")

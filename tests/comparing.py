@@ -29,12 +29,12 @@ def statement_rows(folder: str, name: str) -> list[dict]:
     return run_sql(folder, statement(name)).to_pylist()
 
 
-def assert_matches_statement(result: DataFrame, folder: str, name: str) -> None:
+def assert_matches_statement(result: DataFrame, folder: str, name: str, min_rows: int = 0) -> None:
     """Same columns, types and rows, in any order; doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(folder, statement(name))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows >= min_rows
     order = [(column.name, "ascending") for column in actual.schema if column.type != pa.float64()]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for column in actual.schema:
