@@ -25,6 +25,8 @@ LINE_LIST_SCHEMA = (
     " resistant_to string"
 )
 
+_PARTS_PER_MONTH = 4
+
 
 def event_values(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write every value of a known event and field with its code, site and month.
@@ -42,8 +44,10 @@ def event_values(spark: SparkSession, source: Source, target: str | None = None)
         .select(EVENT, ELEMENT, "code", "value", SITE, "period", MONTH, "enddate")
     )
     folder = output_folder(spark, target, "event-values")
-    # Rebalancing spares a file per task and month, and splits a month that is too large.
-    flat.hint("rebalance", "period").write.partitionBy("period").parquet(folder.uri)
+    # Rebalancing spares a file per task and month, and splits any part that is still too large.
+    parts = flat.withColumn("part", F.col(ELEMENT) % _PARTS_PER_MONTH)
+    balanced = parts.hint("rebalance", "period", "part").drop("part")
+    balanced.write.partitionBy("period").parquet(folder.uri)
     return folder.read_table(EXTRACT_SCHEMA).select(*flat.columns)
 
 
@@ -74,15 +78,17 @@ def line_list(tables: LabTables, settings: Settings = DEFAULTS) -> DataFrame:
     resisted = tables.elements.where(in_fields(antibiotic_ids) & non_blank("code")).select(
         ELEMENT, F.lit(settings.resistant).alias("value"), "code"
     )
-    latest = [
-        F.max(F.when(in_fields(fields), F.struct("lastupdated", "value")))["value"].alias(name)
+    versions = {
+        name: F.when(in_fields(fields), F.struct("lastupdated", "value"))
         for name, fields in ids.items()
-    ]
+    }
+    latest = [F.max(name)["value"].alias(name) for name in versions]
     codes = F.array_join(F.sort_array(F.collect_set("code")), ",")
     lines = (
         recorded(tables.values, antibiotic_ids, *ids.values())
         .join(lookup(resisted), [ELEMENT, "value"], "left")
         .where(in_fields(*ids.values()) | F.col("code").isNotNull())
+        .withColumns(versions)
         .groupBy(EVENT)
         .agg(*latest, F.nullif(codes, F.lit("")).alias("resistant_to"))
     )

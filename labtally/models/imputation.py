@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, EVENT
 from labtally.functions.stats import logistic, logit
-from labtally.operators.fields import id_array
 from labtally.operators.isolates import Susceptibility
 from labtally.operators.lookups import lookup
-from labtally.operators.panel import Panel
+from labtally.operators.panel import WORD_BITS, Panel
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -47,16 +48,11 @@ def impute_untested_results(
     resistant = panel.intersection("resistant_set", F.col("visible")).alias("resistant_set")
     patterns = materialize(tested.groupBy("organism", "visible", resistant).count(), "patterns")
     shares = lookup(_usual_shares(patterns, panel, min_tested))
-
-    def total(table: str) -> Column:
-        return F.aggregate("findings", F.lit(0.0), lambda so_far, at: so_far + F.col(table)[at])
-
-    shift = F.coalesce(F.try_divide(total("weighted_shifts"), total("weights")), F.lit(0.0))
+    shifts = _shifts(*_surrogates(patterns, shares, panel), panel)
     return (
-        _with_findings(tested, panel)
-        .join(shares, "organism")
+        tested.select("*", F.posexplode(shifts).alias("position", "shift"))
         .where(~panel.contains("visible"))
-        .join(lookup(_surrogates(patterns, shares, panel)), "position", "left")
+        .join(shares, ["organism", "position"])
         .select(
             EVENT,
             "organism",
@@ -64,7 +60,7 @@ def impute_untested_results(
             F.when(panel.contains("tested_set"), panel.contains("resistant_set")).alias(
                 "hidden_resistant"
             ),
-            logistic(logit(F.col("share")) + shift).alias("probability"),
+            logistic(logit(F.col("share")) + F.col("shift")).alias("probability"),
         )
     )
 
@@ -80,16 +76,6 @@ def _unhidden(panel: Panel, one_in: int | None) -> Column:
     return F.array(*by_remainder)[F.pmod(EVENT, F.lit(one_in))]
 
 
-def _with_findings(rows: DataFrame, panel: Panel) -> DataFrame:
-    """Add the visible results as numbers: twice the field's position, plus one if resistant."""
-    positions = id_array(range(len(panel.ids))).cast("array<int>")
-    findings = F.transform(
-        F.filter(positions, lambda at: panel.contains("visible", at)),
-        lambda at: at * 2 + panel.contains("resistant_set", at).cast("int"),
-    )
-    return rows.withColumn("findings", findings)
-
-
 def _resistant_count(panel: Panel) -> Column:
     return F.sum(panel.contains("resistant_set").cast("int") * F.col("count"))
 
@@ -104,32 +90,49 @@ def _usual_shares(patterns: DataFrame, panel: Panel, min_tested: int) -> DataFra
     )
 
 
-def _surrogates(patterns: DataFrame, shares: DataFrame, panel: Panel) -> DataFrame:
-    """Per antibiotic, how far each finding moves its log odds and how much that counts.
+def _surrogates(
+    patterns: DataFrame, shares: DataFrame, panel: Panel
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far each finding moves the log odds of each antibiotic, and how much that counts.
 
-    A finding's weight is the square of the change in the resistant share that goes with it.
-    Both are returned as arrays indexed by finding.
+    Both matrices have a column per antibiotic and a row per finding: first each field being not
+    resistant, then each being resistant. A finding's weight is the square of the change in the
+    resistant share that goes with it. Their size depends on the panel alone.
     """
+    width = len(panel.ids)
+    finding = F.col("other") + width * panel.contains("resistant_set", "other").cast("int")
     tested = F.sum("count")
     usual = F.sum(F.col("share") * F.col("count")) / tested
     given = (_resistant_count(panel) + _SHRINKAGE * usual) / (tested + _SHRINKAGE)
-    weight = F.pow(given - usual, 2)
+    known = patterns.join(shares, "organism").where(panel.contains("visible"))
+    learnt = (
+        panel.each_member(known, "visible", "other", "other_field")
+        .groupBy(finding.alias("finding"), "position")
+        .agg((logit(given) - logit(usual)).alias("shift"), F.pow(given - usual, 2).alias("weight"))
+        .toArrow()
+    )
+    shifts, weights = np.zeros((2, 2 * width, width))
+    at = (learnt["finding"].to_numpy(), learnt["position"].to_numpy())
+    shifts[at], weights[at] = learnt["shift"], learnt["weight"]
+    return shifts, weights
 
-    def by_finding(name: str) -> Column:
-        return F.transform(
-            id_array(range(2 * len(panel.ids))).cast("array<int>"),
-            lambda finding: F.coalesce(F.col("learnt")[finding][name], F.lit(0.0)),
-        ).alias(f"{name}s")
 
-    learnt = F.struct("finding", F.struct("weight", "weighted_shift"))
-    return (
-        _with_findings(patterns, panel)
-        .join(shares, "organism")
-        .where(panel.contains("visible"))
-        .withColumn("finding", F.explode("findings"))
-        .groupBy("position", "finding")
-        .agg(weight.alias("weight"), (weight * (logit(given) - logit(usual))).alias("weighted_shift"))
-        .groupBy("position")
-        .agg(F.map_from_entries(F.collect_list(learnt)).alias("learnt"))
-        .select("position", by_finding("weight"), by_finding("weighted_shift"))
-    )
+def _shifts(shifts: np.ndarray, weights: np.ndarray, panel: Panel) -> Column:
+    """For each antibiotic, the weighted mean shift over a row's visible results.
+
+    This is two matrix products per batch of isolates, many times faster than array expressions.
+    """
+    word, bit = np.divmod(np.arange(len(panel.ids)), WORD_BITS)
+    words = len(panel.words)
+
+    @F.arrow_udf("array<double>")
+    def mean_shifts(visible_sets: pa.Array, resistant_sets: pa.Array) -> pa.Array:
+        visible, resistant = (
+            sets.flatten().to_numpy().reshape(-1, words)[:, word] >> bit & 1
+            for sets in (visible_sets, resistant_sets)
+        )
+        findings = np.hstack([visible & ~resistant, visible & resistant]).astype(float)
+        means = findings @ (shifts * weights) / np.maximum(findings @ weights, np.finfo(float).tiny)
+        return pa.ListArray.from_arrays(np.arange(len(means) + 1) * len(bit), means.ravel())
+
+    return mean_shifts("visible", "resistant_set")

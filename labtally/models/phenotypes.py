@@ -51,7 +51,7 @@ def resistance_phenotypes(
     assigned = kmeans.fit(points).setPredictionCol("phenotype").transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("count").cast("double")))
     means = lookup(assigned.groupBy("phenotype").agg(mean.alias("mean")))
-    squares = F.zip_with("scores", "mean", lambda score, centre: (score - centre) * (score - centre))
+    squares = F.zip_with("scores", "mean", lambda score, centre: (score - centre) ** 2)
     distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
     described = assigned.join(means, "phenotype").select(
         *RESULT_SETS, "phenotype", distance.alias("squared_distance")

@@ -63,15 +63,17 @@ def option_sets(tables: LabTables, links: DataFrame) -> DataFrame:
     )
 
 
-def cell_index(
-    tables: LabTables, scope: CellScope, hit_map: HitMap, axes: Sequence[Axis]
-) -> DataFrame:
+def cells_in_scope(tables: LabTables, scope: CellScope) -> Lookup:
+    """The :func:`option_sets` of the cells that a report may count in."""
+    return Lookup(option_sets(tables, scope.links(tables)))
+
+
+def cell_index(sets: Lookup, hit_map: HitMap, axes: Sequence[Axis]) -> DataFrame:
     """List each cell under every choice of one of its options per axis.
 
     This turns "holds all these options" into a single hash probe per combination, instead
     of a test against every cell of the combo. Its size is known before it is built.
     """
-    sets = Lookup(option_sets(tables, scope.links(tables)))
     index = sets.rows
     for axis in axes:
         reachable = hit_map.entries.where(hit_map.on_axis(axis))

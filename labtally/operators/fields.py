@@ -74,19 +74,26 @@ def recorded(values: DataFrame, *id_lists: Iterable[int]) -> DataFrame:
 def with_axis(values: DataFrame, axes: Mapping[str, list[int]]) -> DataFrame:
     """The non-blank value rows of some named field lists, once for each, named in ``axis``."""
     names = F.array(*(F.when(in_fields(ids), name) for name, ids in axes.items()))
-    return recorded(values, *axes.values()).withColumn("axis", F.explode(names)).dropna(subset="axis")
+    rows = recorded(values, *axes.values())
+    return rows.withColumn("axis", F.explode(names)).dropna(subset="axis")
 
 
-def texts_by_role(tables: LabTables, roles: Mapping[str, Fields]) -> list[DataFrame]:
-    """For each role, the distinct pairs of event and non-blank text, in a column of that name.
+def distinct_texts(tables: LabTables, fields: Fields, name: str) -> DataFrame:
+    """The distinct pairs of event id and non-blank text in some fields, the text as ``name``."""
+    texts = recorded(tables.values, *field_ids(tables, fields))
+    return texts.select(EVENT, F.col("value").alias(name)).distinct()
+
+
+def texts_by_role(values: DataFrame, roles: Mapping[str, list[int]]) -> list[DataFrame]:
+    """:func:`distinct_texts` for several named lists of field ids.
 
     The frames differ only above one aggregation, so a query that joins them scans the
     value table once.
     """
-    id_lists = field_ids(tables, *roles.values())
+    id_lists = roles.values()
     role_bits = sum(in_fields(ids).cast("int") * (1 << bit) for bit, ids in enumerate(id_lists))
     texts = (
-        recorded(tables.values, *id_lists)
+        recorded(values, *id_lists)
         .groupBy(EVENT, "value")
         .agg(F.bit_or(role_bits).alias("roles"))
     )

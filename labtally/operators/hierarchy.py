@@ -14,12 +14,13 @@ def unit_chains(units: DataFrame) -> DataFrame:
     """Each unit with its ``chain``: itself and every id above it, nearest first.
 
     A chain ends at a null parent, after an unregistered one, or before an id would repeat.
-    Each pass appends the chain of the next unit up, so the passes grow only with the
+    Each step appends the chain of the next unit up, so the steps grow only with the
     logarithm of the depth.
     """
     chains = units.select(UNIT, F.array(UNIT).alias("chain"), F.col("parentid").alias("next"))
     while True:
-        chains, measured = materialize_measured(_doubled(chains), "chains", open=F.count("next"))
+        longer = _doubled(_doubled(chains))
+        chains, measured = materialize_measured(longer, "chains", open=F.count("next"))
         if not measured["open"]:
             return chains.drop("next")
 

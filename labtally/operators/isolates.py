@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.columns import EVENT
-from labtally.operators.fields import field_ids, in_fields, placed_events, recorded
+from labtally.columns import EVENT, PATIENT
+from labtally.operators.fields import distinct_texts, field_ids, in_fields, placed_events, recorded
 from labtally.operators.panel import Panel
 from labtally.settings import Fields, Settings
 from labtally.sources.tables import LabTables
@@ -22,6 +22,9 @@ from labtally.sources.tables import LabTables
 # with a resistant one.
 RESULT_SETS = ("tested_set", "nonsusceptible_set", "resistant_set")
 
+# The order of events in time. Ties go to the smaller id.
+TIME_ORDER = ("executiondate", EVENT)
+
 
 @dataclass(frozen=True)
 class Trait:
@@ -37,11 +40,24 @@ class Trait:
 
 def isolates(tables: LabTables, settings: Settings) -> DataFrame:
     """The placed events, once for each ``organism`` they record."""
-    texts = recorded(tables.values, *field_ids(tables, settings.organism_fields))
-    organisms = texts.select(EVENT, F.col("value").alias("organism")).distinct()
+    organisms = distinct_texts(tables, settings.organism_fields, "organism")
     return organisms.join(placed_events(tables), EVENT)
 
 
+def first_per_patient(rows: DataFrame, *carried: str) -> DataFrame:
+    """The earliest of each known patient's ``isolates`` of an organism in a year.
+
+    It is picked by aggregation, not by a window, so a patient of any size is reduced in parallel.
+    """
+    group = [PATIENT, "organism", "year"]
+    return (
+        rows.dropna(subset=group)
+        .groupBy(*group)
+        .agg(F.min(F.struct(*TIME_ORDER, *carried)).alias("first"), F.count("*").alias("isolates"))
+        .select(*group, "first.*", "isolates")
+    )
+
+
 def result_bits(panel: Panel, settings: Settings) -> dict[str, Column]:
     """What one value row adds to each word of each of the ``RESULT_SETS``."""
     grades = [settings.susceptible, settings.intermediate, settings.resistant]

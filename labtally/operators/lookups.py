@@ -63,7 +63,8 @@ class Shortlist:
         self.rows, measured = materialize_measured(frame, "shortlist", size=F.count("*"))
         self.size: int = measured["size"]
         self._is_small = _fits(frame, self.size * len(key) * ID_BYTES)
-        self.keys = F.broadcast(self.rows.select(*key)) if self._is_small else self.rows.select(*key)
+        keys = self.rows.select(*key)
+        self.keys = F.broadcast(keys) if self._is_small else keys
 
     def filter(self, table: DataFrame) -> DataFrame:
         """The rows of a table that have a listed key."""

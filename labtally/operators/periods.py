@@ -39,7 +39,8 @@ def assign_periods(
     oldest month first. The window that numbers them sees one row per calendar month.
     """
     stored = periods.where(F.col(PERIOD_TYPE) == type_id).select(*BOUNDS, PERIOD)
-    largest = periods.agg(F.coalesce(F.greatest(F.max(PERIOD), F.lit(ids_above)), F.lit(0))).scalar()
+    in_use = F.greatest(F.max(PERIOD), F.lit(ids_above))
+    largest = periods.agg(F.coalesce(in_use, F.lit(0))).scalar()
     is_new = F.col(PERIOD).isNull()
     next_id = largest + F.row_number().over(Window.partitionBy(is_new).orderBy(MONTH))
     return (

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labtally.session import shuffle_partitions
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
@@ -22,8 +24,7 @@ def top_per_group(
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return frame.withColumn("place", place).where(F.col("place") <= size)
 
-    conf = rows.sparkSession.conf
-    if size > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(conf.get("spark.sql.shuffle.partitions"))
-        rows = ranked(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+        rows = ranked(rows, *group, salt)
     return ranked(rows, *group)

@@ -2,20 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labtally.operators.hot_keys import HotKeys
+from labtally.session import shuffle_partitions
 from labtally.sources.storage import materialize
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``: the ``order`` and ``carried`` columns of the row before, as a struct."""
-    in_order = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumn("previous", F.lag(F.struct(*order, *carried)).over(in_order))
+@dataclass(frozen=True)
+class Succession:
+    """Groups of rows, a total order within them, and what else a row hands on to the next."""
+
+    group: Sequence[str]
+    order: Sequence[str]
+    carried: Sequence[str]
+
+    def with_previous(
+        self,
+        rows: DataFrame,
+        hot_keys: HotKeys,
+        expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add ``previous``: the order and carried columns of the row before, as a struct.
+
+        ``hot_keys`` must be values of one of the group columns. Their rows are cut into slices
+        that are ordered in parallel, which changes no result. ``expand`` may turn each row into
+        several and add group columns; it is put off until the slices have been written.
+        """
+        if not hot_keys:
+            return self._lagged(expand(rows), self.group)
+        ordinary, hot = hot_keys.split(materialize(rows, "sequences"))
+        slices = sliced(hot, [*(name for name in self.group if name in rows.columns), *self.order])
+        whole_groups = self._lagged(expand(ordinary), self.group)
+        return whole_groups.unionByName(self._stitched(expand(slices)))
+
+    @property
+    def _handed_on(self) -> Column:
+        return F.struct(*self.order, *self.carried)
+
+    def _lagged(self, rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(*self.order)
+        return rows.withColumn("previous", F.lag(self._handed_on).over(in_order))
+
+    def _stitched(self, slices: DataFrame) -> DataFrame:
+        """The first row of a slice takes the last row of the group's slice before it."""
+        piece = [*self.group, "slice"]
+        before = F.lag("last").over(Window.partitionBy(*self.group).orderBy("slice"))
+        seams = (
+            slices.groupBy(*piece)
+            .agg(F.max(self._handed_on).alias("last"))
+            .select(*piece, before.alias("seam"))
+        )
+        return (
+            self._lagged(slices, piece)
+            .join(seams, piece)
+            .withColumn("previous", F.coalesce("previous", "seam"))
+            .drop("slice", "seam")
+        )
 
 
 def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -24,26 +71,5 @@ def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The cuts come from a sample, so they follow the data however it is bunched. They are fixed
     by writing the result, because a recomputation could place them differently.
     """
-    ranges = rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
-    return materialize(ranges, "slices")
-
-
-def with_previous_across_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str]
-) -> DataFrame:
-    """:func:`with_previous` for :func:`sliced` rows, with no more than a slice in any window.
-
-    The first row of a slice takes the last row of the group's slice before it.
-    """
-    piece = [*group, "slice"]
-    handed_over = (
-        rows.groupBy(*piece)
-        .agg(F.max(F.struct(*order, *carried)).alias("last"))
-        .select(*piece, F.lag("last").over(Window.partitionBy(*group).orderBy("slice")).alias("last"))
-    )
-    return (
-        with_previous(rows, piece, order, carried)
-        .join(handed_over, piece)
-        .withColumn("previous", F.coalesce("previous", "last"))
-        .drop("slice", "last")
-    )
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), *order)
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from labtally.columns import STORED_KEY
 
 
-def upsert_values(stored: DataFrame, counts: DataFrame, author: str, run_time: datetime) -> DataFrame:
+def upsert_values(
+    stored: DataFrame, counts: DataFrame, author: str, run_time: datetime
+) -> DataFrame:
     """Insert counts with new keys and overwrite those with stored ones. Nothing is deleted.
 
     An overwritten row gets the count, the author and the run time as ``lastupdated``, and

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.columns import CELL, COMBO, COUNT_KEY, MEASURE, PERIOD, SITE
-from labtally.operators.cells import CellScope, MeasureCombo, cell_index
+from labtally.operators.cells import CellScope, MeasureCombo, cell_index, cells_in_scope
 from labtally.operators.hits import Axis, HitMap
 from labtally.operators.periods import BOUNDS, attach_period
+from labtally.session import side_by_side
 from labtally.sources.tables import LabTables
 
 
@@ -57,10 +59,15 @@ class Tally:
     @classmethod
     def sharing_scan(cls, tables: LabTables, plans: Sequence[ReportPlan]) -> list[Tally]:
         """Resolve several plans so that one query over them all reads the values once."""
-        hit_map = HitMap(tables, [axis for plan in plans for axis in (plan.measure, *plan.axes)])
+        axes = [axis for plan in plans for axis in (plan.measure, *plan.axes)]
+        hit_map, *cell_sets = side_by_side(
+            tables.spark,
+            partial(HitMap, tables, axes),
+            *(partial(cells_in_scope, tables, plan.cells) for plan in plans),
+        )
         return [
-            cls(tables, plan, hit_map, cell_index(tables, plan.cells, hit_map, plan.axes))
-            for plan in plans
+            cls(tables, plan, hit_map, cell_index(sets, hit_map, plan.axes))
+            for plan, sets in zip(plans, cell_sets)
         ]
 
     def over(self, events: DataFrame, values: DataFrame) -> Tally:

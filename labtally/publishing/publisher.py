@@ -1,33 +1,31 @@
-"""The steps of publishing: stage counts, create missing months, upsert, commit."""
+"""Publishing staged counts: create the missing months, upsert, commit."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from labtally.columns import (
     ATTRIBUTE_COMBO,
-    COUNT_KEY,
     ELEMENT,
     MEASURE,
     MONTH,
     PERIOD,
     PERIOD_TYPE,
-    SITE,
     STORED_KEY,
 )
 from labtally.errors import PublishRefused
-from labtally.operators.lookups import lookup, union_all
+from labtally.operators.lookups import lookup
 from labtally.operators.periods import BOUNDS, assign_periods
 from labtally.operators.upsert import upsert_values
-from labtally.plans import Tally, preset
+from labtally.publishing.staging import StagedCounts, refuse_doubled
+from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.storage import materialize_measured
 from labtally.sources.tables import LabTables
 from labtally.sources.value_store import ValueStore
 
@@ -37,15 +35,6 @@ log = logging.getLogger(__name__)
 TRIAL_RUN_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 
 
-@dataclass(frozen=True)
-class StagedCounts:
-    """The counts of one report, evaluated once. ``skipped`` more had no site or no month."""
-
-    report: str
-    rows: DataFrame
-    skipped: int
-
-
 @dataclass(frozen=True)
 class PublishSummary:
     """What publishing one report changed. A key counts as updated even if its value is equal."""
@@ -57,43 +46,6 @@ class PublishSummary:
     skipped: int
 
 
-def stage_reports(
-    tables: LabTables, reports: Sequence[str], settings: Settings = DEFAULTS
-) -> list[StagedCounts]:
-    """Count the named standard reports, all in one scan of the value table."""
-    tallies = Tally.sharing_scan(tables, [preset(name, settings) for name in reports])
-    return stage_counts({name: tally.counts() for name, tally in zip(reports, tallies)})
-
-
-def stage_counts(counts: Mapping[str, DataFrame]) -> list[StagedCounts]:
-    """Write counts to shared storage, so that new months and the upsert see the same rows.
-
-    Equal rows collapse, as they must for a report doubled by periods with equal bounds. One
-    key with two different values is refused. Counts that come straight from a tally are
-    already partitioned by key, so this adds no shuffle to them.
-    """
-    once = union_all(
-        frame.groupBy(*COUNT_KEY)
-        .agg(F.max("value").alias("value"), (F.min("value") != F.max("value")).alias("is_doubled"))
-        .withColumn("report", F.lit(position))
-        for position, frame in enumerate(counts.values())
-    )
-    placed = F.col(SITE).isNotNull() & F.col(MONTH).isNotNull()
-    belongs = {name: F.col("report") == position for position, name in enumerate(counts)}
-    skipped = {f"skipped_{name}": F.count_if(belongs[name] & ~placed) for name in counts}
-    rows, measured = materialize_measured(once, "counts", doubled=F.count_if("is_doubled"), **skipped)
-    if measured["doubled"]:
-        raise PublishRefused(f"{measured['doubled']} count keys are doubled with different values")
-    return [
-        StagedCounts(
-            name,
-            rows.where(belongs[name] & placed).select(*COUNT_KEY, "value"),
-            measured[f"skipped_{name}"],
-        )
-        for name in counts
-    ]
-
-
 class MonthPeriods:
     """The periods that some months are stored under, new ones included.
 
@@ -132,11 +84,21 @@ class Publisher:
         self._run_time = checked_run_time(run_time)
         self._settings = settings
         self._period_ids_above = period_ids_above
-        self._type_id = period_type_id(tables, settings.period_type)
-        base = store.current()
-        _refuse_doubled(base.periods.where(F.col(PERIOD_TYPE) == self._type_id), BOUNDS, "month")
+        self._type_id, _ = side_by_side(
+            tables.spark, partial(self._check_periods, tables), self._check_seed_values
+        )
+
+    def _check_periods(self, tables: LabTables) -> int:
+        type_id = period_type_id(tables, self._settings.period_type)
+        months = self.store.current().periods.where(F.col(PERIOD_TYPE) == type_id)
+        refuse_doubled(months, BOUNDS, "month")
+        return type_id
+
+    def _check_seed_values(self) -> None:
+        """An upsert keeps keys unique, so only values that come from elsewhere need a look."""
+        base = self.store.current()
         if base.is_seed:
-            _refuse_doubled(base.values, STORED_KEY, "stored key")
+            refuse_doubled(base.values, STORED_KEY, "stored key")
 
     def publish(self, staged: StagedCounts) -> PublishSummary:
         """Create the months that the counts need and upsert them, as one commit."""
@@ -185,9 +147,3 @@ def period_type_id(tables: LabTables, name: str) -> int:
     if len(found) != 1:
         raise PublishRefused(f"period type {name!r} is {'doubled' if found else 'missing'}")
     return found[0][PERIOD_TYPE]
-
-
-def _refuse_doubled(rows: DataFrame, key: list[str], what: str) -> None:
-    doubled = rows.groupBy(*key).count().where("count > 1").select(F.to_json(F.struct(*key)))
-    if example := doubled.first():
-        raise PublishRefused(f"{what} {example[0]} is doubled")

@@ -12,8 +12,9 @@ from labtally.columns import PERIOD
 from labtally.errors import LabTallyError
 from labtally.functions.dates import local_time
 from labtally.plans.presets import MAIN_REPORT, ORGANISM_REPORT
-from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher, stage_reports
+from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher
 from labtally.publishing.runs import open_target, publish_report
+from labtally.publishing.staging import stage_reports
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import LabTables, Source, open_tables
 from labtally.sources.value_store import ValueStore, Version

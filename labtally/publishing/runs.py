@@ -21,14 +21,8 @@ from labtally.operators.fields import placed_events
 from labtally.operators.lookups import Shortlist
 from labtally.plans import Tally, preset
 from labtally.plans.presets import MAIN_REPORT, ORGANISM_REPORT, SCHEDULED_REPORTS, check_names
-from labtally.publishing.publisher import (
-    TRIAL_RUN_TIME,
-    MonthPeriods,
-    Publisher,
-    period_type_id,
-    stage_counts,
-    stage_reports,
-)
+from labtally.publishing.publisher import TRIAL_RUN_TIME, MonthPeriods, Publisher, period_type_id
+from labtally.publishing.staging import stage_reports, stage_tally
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import output_folder
 from labtally.sources.tables import LabTables, Source, open_tables
@@ -155,8 +149,8 @@ def incremental_refresh(
     recounted = Shortlist(touched.filter(events).select(*tables.events.columns), EVENT)
 
     tally = Tally.of(tables, preset(report, settings))
-    counts = tally.over(recounted.rows, recounted.thin(tables.values)).counts()
-    publisher.publish(*stage_counts({report: counts}))
+    narrowed = tally.over(recounted.rows, recounted.thin(tables.values))
+    publisher.publish(stage_tally(report, narrowed))
     return publisher.store.current().values
 
 

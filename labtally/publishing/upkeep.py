@@ -88,7 +88,9 @@ def retire_stale_values(
     values = (
         base.values.join(months.select(PERIOD, "period_type"), PERIOD, "left")
         .join(produced.withColumn("is_produced", F.lit(True)), key, "left")
-        .withColumns({name: F.when(stale, mark).otherwise(F.col(name)) for name, mark in marks.items()})
+        .withColumns(
+            {name: F.when(stale, mark).otherwise(F.col(name)) for name, mark in marks.items()}
+        )
     )
     return store.commit(base, base.periods, values).values
 

@@ -8,6 +8,7 @@ FROM (
            count(*) FILTER ('result' IN roles) AS with_result,
            count(*) FILTER (roles @> ['organism', 'sample', 'ward', 'result']) AS complete
     FROM (${placed_events})
-    LEFT JOIN (SELECT event, list(role) AS roles FROM (${recorded_texts}) GROUP BY ALL) USING (event)
+    LEFT JOIN (SELECT event, list(role) AS roles FROM (${recorded_texts}) GROUP BY ALL)
+    USING (event)
     GROUP BY ALL
 )

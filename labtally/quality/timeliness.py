@@ -38,7 +38,7 @@ def site_reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How each month's events trickle in over later months, to judge when its counts are final."""
+    """How each month's events trickle in over later months, to tell when its counts are final."""
     lag = F.greatest(month_number("created") - month_number(MONTH), F.lit(0))
     month = Window.partitionBy(MONTH)
     return (

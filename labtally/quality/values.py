@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally.columns import ELEMENT, EVENT, SITE
 from labtally.functions.text import fold_ascii, non_blank, strict_date, strict_integer
 from labtally.operators.fields import named_field_ids, placed_events, tagged_under, with_axis
+from labtally.operators.hot_keys import HOT_ROWS, HotKeys
 from labtally.operators.lookups import Shortlist, lookup, union_all
 from labtally.operators.matching import ElementByTag, OptionByCode, OptionByTagPair
 from labtally.settings import DEFAULTS, Settings
@@ -23,11 +24,11 @@ def validate_values(spark: SparkSession, source: Source, target: str | None = No
     Quarantined rows carry their ``verdict``. Returns the written rows per field and verdict.
     """
     tables = open_tables(spark, source)
-    judged = with_verdict(tables)
+    checked = with_verdict(tables)
     folder = output_folder(spark, target, "validated")
     is_ok = F.col("verdict") == "ok"
-    accepted = (folder / "accepted").write_table(judged.where(is_ok).drop("verdict"))
-    quarantined = (folder / "quarantine").write_table(judged.where(~is_ok))
+    accepted = (folder / "accepted").write_table(checked.where(is_ok).drop("verdict"))
+    quarantined = (folder / "quarantine").write_table(checked.where(~is_ok))
     return (
         quarantined.unionByName(accepted.withColumn("verdict", F.lit("ok")))
         .groupBy(ELEMENT, "verdict")
@@ -60,13 +61,22 @@ def with_verdict(tables: LabTables) -> DataFrame:
     )
 
 
-def conflicting_values(spark: SparkSession, source: Source) -> DataFrame:
-    """The fields in which an event holds different texts, with the first and last one written."""
+def conflicting_values(spark: SparkSession, source: Source, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The fields in which an event holds different texts, with the first and last one written.
+
+    Nearly all fields have a single row. One shuffle weeds those out before the costlier counting
+    of distinct texts. Events with more than ``hot_rows`` rows go straight to that counting, which
+    is pre-aggregated and spread by text.
+    """
+    values = open_tables(spark, source).values
+    ordinary, hot = HotKeys(values, EVENT, hot_rows).split(values.where(non_blank("value")))
+    in_field = F.count("*").over(Window.partitionBy(EVENT, ELEMENT))
+    repeated = ordinary.withColumn("rows", in_field).where("rows > 1").drop("rows")
+
     # A row without a time is the oldest, where min() would skip it.
     first_written = F.when(F.count("lastupdated") == F.count("*"), F.min("lastupdated"))
     texts = (
-        open_tables(spark, source)
-        .values.where(non_blank("value"))
+        repeated.unionByName(hot)
         .groupBy(EVENT, ELEMENT, "value")
         .agg(
             F.count("*").alias("rows"),

@@ -9,7 +9,7 @@ WITH filled AS (
         SELECT event, role FROM (${tagged_organism_hits}) WHERE by_antibiotic
     )
     GROUP BY event
-), judged AS (
+), assessed AS (
     SELECT sourceid, startdate, coalesce(filled, []) AS filled,
            [axis FOR axis IN ['organism', 'sample', 'ward', 'result']
             IF NOT list_contains(coalesce(mapped, []), axis)][1] AS gap,
@@ -21,5 +21,5 @@ SELECT sourceid, startdate,
             WHEN is_counted THEN 'counted'
             ELSE 'no_cell' END AS reason,
        count(*) AS events
-FROM judged
+FROM assessed
 GROUP BY ALL

@@ -87,22 +87,27 @@ def event_drop_reasons(
 def _reason_per_event(tally: Tally) -> DataFrame:
     """The fate of each event that recorded anything on the report's axes, in one shuffle."""
     hit_map, plan = tally.hit_map, tally.plan
-    gaps = [
-        F.when(F.count_if(in_fields(hit_map.fields[axis])) == 0, f"no_{axis.name}").when(
-            F.count_if(hit_map.on_axis(axis)) == 0, f"unmapped_{axis.name}"
-        )
-        for axis in (plan.measure, *plan.axes)
+    # The checks in the order in which they give a reason. Each row sets a bit for those it passes.
+    checks = {}
+    for axis in (plan.measure, *plan.axes):
+        checks[f"no_{axis.name}"] = in_fields(hit_map.fields[axis])
+        checks[f"unmapped_{axis.name}"] = hit_map.on_axis(axis)
+    passed = sum(F.when(check, 1 << bit).otherwise(0) for bit, check in enumerate(checks.values()))
+    failures = [
+        F.when(F.bit_get(F.bit_or("passed"), F.lit(bit)) == 0, reason)
+        for bit, reason in enumerate(checks)
     ]
+    options = {
+        axis.option_column: F.when(hit_map.on_axis(axis), F.col("target")) for axis in plan.axes
+    }
     # Like hit sets, these sets of combos and options cannot outgrow the metadata.
-    reached = [
-        F.collect_set(F.when(hit_map.on_axis(axis), F.col("target"))).alias(axis.option_column)
-        for axis in plan.axes
-    ]
+    reached = [F.collect_set(column).alias(column) for column in tally.cell_key]
     events = (
         hit_map.candidates(tally.tables.values)
         .join(hit_map.entries, [ELEMENT, "value"], "left")
+        .withColumns(options | {"passed": passed})
         .groupBy(EVENT)
-        .agg(F.coalesce(*gaps).alias("gap"), F.collect_set(COMBO).alias(COMBO), *reached)
+        .agg(F.coalesce(*failures).alias("gap"), *reached)
     )
     for column in tally.cell_key:
         events = events.withColumn(column, F.explode_outer(column))

@@ -1,8 +1,13 @@
-"""A Spark session suited to the jobs. Any other session works too."""
+"""A Spark session suited to the jobs, though any other works too, and a way to share one."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Joins on a hot event, site or organism are split at run time, even at the price of a shuffle.
@@ -11,7 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readable by other engines, and with statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -19,3 +24,15 @@ RECOMMENDED_CONF = {
 def session_builder(name: str = "labtally") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are the caller's."""
     return SparkSession.Builder().appName(name).config(map=RECOMMENDED_CONF)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session shuffles, and so how far a hot key is worth splitting."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent small Spark jobs at once, as each mostly waits. Returns their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

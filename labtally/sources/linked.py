@@ -33,7 +33,9 @@ def linked_tables(
     names = {str(category): name for category, name in (category_names or {}).items()}
 
     def with_groups(elements: DataFrame) -> DataFrame:
-        members = read("dataelementgroupmembers").join(read("dataelementgroup"), "dataelementgroupid")
+        members = read("dataelementgroupmembers").join(
+            read("dataelementgroup"), "dataelementgroupid"
+        )
         return _with_list(elements, members, ELEMENT, "groupuids", F.col("uid"))
 
     def with_tags(owners: DataFrame, links: str, key: str) -> DataFrame:
@@ -63,7 +65,9 @@ def linked_tables(
     return LabTables.from_reader(spark, folded)
 
 
-def _with_list(owners: DataFrame, links: DataFrame, key: str, name: str, entry: Column) -> DataFrame:
+def _with_list(
+    owners: DataFrame, links: DataFrame, key: str, name: str, entry: Column
+) -> DataFrame:
     lists = links.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias(name))
     return owners.drop(name).join(lists, key, "left")
 

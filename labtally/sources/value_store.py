@@ -62,9 +62,8 @@ class ValueStore:
 
     def current(self) -> Version:
         """The latest complete version."""
-        names = [name for name in self._records.names() if name.endswith(".json")]
-        if names:
-            return self._open(json.loads((self._records / names[-1]).read_text()))
+        if record := self._latest_record():
+            return self._open(record)
         if self._seed is None:
             raise SourceError(f"nothing has been published to {self.location.uri}")
         return Version(0, self._seed.periods, self._seed.stored_values)
@@ -104,6 +103,18 @@ class ValueStore:
             raise PublishRefused(f"another run has published to {self.location.uri}") from error
         return self._open(record)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not need.
+
+        Nothing is ever removed here. An operator may remove these once no run is under way and
+        no reader still has an older version open.
+        """
+        used = set()
+        if record := self._latest_record():
+            used = {record["periods"], *(folder["path"] for folder in record["values"])}
+        data = self.location / "data"
+        return [(data / name).uri for name in data.names() if f"data/{name}" not in used]
+
     def write_periods(self, periods: DataFrame) -> str:
         """Write a period table that no reader sees yet, and return its relative path."""
         return self._write(periods.hint("rebalance"), "periods")
@@ -117,6 +128,10 @@ class ValueStore:
         rows.write.parquet((self.location / path).uri)
         return path
 
+    def _latest_record(self) -> dict | None:
+        names = [name for name in self._records.names() if name.endswith(".json")]
+        return json.loads((self._records / names[-1]).read_text()) if names else None
+
     def _open(self, record: dict) -> Version:
         folders = [ValueFolder(**folder) for folder in record["values"]]
         parts = [

@@ -13,13 +13,14 @@ from labtally.operators.lookups import lookup
 from labtally.operators.periods import BOUNDS
 from labtally.plans import Tally, preset
 from labtally.plans.presets import MAIN_REPORT
-from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher, stage_counts
+from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher
 from labtally.publishing.runs import site_months
+from labtally.publishing.staging import stage_tally
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import Source
 from labtally.sources.value_store import ValueStore
 from labtally.streaming.feeds import StreamJob
-from labtally.streaming.running_table import RunningTable
+from labtally.streaming.running_table import RunningTable, numbered
 
 
 def stream_publish_susceptibility(
@@ -52,14 +53,15 @@ def stream_publish_susceptibility(
         .join(events, EVENT)
         .select(EVENT, ELEMENT, "value", SITE, MONTH)
     )
-    received = RunningTable(job.folder / "received", stream.schema, combine=lambda rows: rows)
+    received = RunningTable(job.folder / "received", numbered(stream, 0).schema, lambda rows: rows)
 
     def take_batch(rows: DataFrame, batch: int) -> None:
-        received.merge(rows, batch)
-        touched = site_months(rows)
+        received.merge(numbered(rows, batch), batch)
+        so_far = received.read()
+        touched = site_months(so_far.where(F.col("batch") == batch))
         if touched.size:
-            counts = tally.over(touched.filter(events), received.read(touched.filter)).counts()
-            publisher.publish(*stage_counts({MAIN_REPORT: counts}))
+            narrowed = tally.over(touched.filter(events), touched.filter(so_far))
+            publisher.publish(stage_tally(MAIN_REPORT, narrowed))
 
     job.run(stream, take_batch)
     final = store.current()

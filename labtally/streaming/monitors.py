@@ -14,12 +14,25 @@ from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, ELEMENT, EVENT, MONTH, SITE, UNIT
 from labtally.functions.dates import day_of
-from labtally.operators.fields import field_ids, in_fields, named_field_ids, placed_events, recorded, with_axis
+from labtally.operators.fields import (
+    field_ids,
+    in_fields,
+    named_field_ids,
+    placed_events,
+    recorded,
+    with_axis,
+)
 from labtally.operators.lookups import Shortlist, union_all
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import Source
 from labtally.streaming.feeds import StreamJob
-from labtally.streaming.running_table import RunningTable, greatest_by, least_by, summed_by
+from labtally.streaming.running_table import (
+    RunningTable,
+    greatest_by,
+    least_by,
+    numbered,
+    summed_by,
+)
 
 
 def stream_current_values(
@@ -52,7 +65,9 @@ def stream_monthly_organism_counts(
         .join(placed_events(job.tables), EVENT)
         .select(SITE, MONTH, "organism", F.lit(1).cast("bigint").alias("isolates"))
     )
-    counts = RunningTable(job.folder / "counts", isolates.schema, summed_by(SITE, MONTH, "organism"))
+    counts = RunningTable(
+        job.folder / "counts", isolates.schema, summed_by(SITE, MONTH, "organism")
+    )
     job.run(isolates, counts.merge)
     return counts.read()
 
@@ -114,7 +129,9 @@ def stream_event_completion(
     entered = job.events(events).select(EVENT, UNIT, F.lit(True).alias("is_entered"))
     filled = recorded(job.values(values), *axes.values()).select(EVENT, ELEMENT, "lastupdated")
     first_times = [
-        F.min(F.when(in_fields(ids), F.col("lastupdated"))).alias(axis) for axis, ids in axes.items()
+        F.min(
+            F.when(in_fields(ids), F.col("lastupdated"))
+        ).alias(axis) for axis, ids in axes.items()
     ]
     completed_at = F.greatest(*axes)
     last_axis = F.coalesce(*(F.when(F.col(axis) == completed_at, axis) for axis in reversed(axes)))
@@ -130,10 +147,6 @@ def stream_event_completion(
 
 def _keep_latest(job: StreamJob, updates: DataFrame, *key: str) -> DataFrame:
     """Run a stateful aggregation into a table that holds the last row emitted for each key."""
-
-    def numbered(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.select(F.lit(batch).cast("bigint").alias("batch"), "*")
-
     latest = RunningTable(job.folder / "latest", numbered(updates, 0).schema, greatest_by(*key))
     job.run(updates, lambda rows, batch: latest.merge(numbered(rows, batch), batch))
     return latest.read().select(*updates.columns)
@@ -167,7 +180,9 @@ def stream_new_resistance_alerts(
         )
     )
     sites = placed_events(job.tables).select(EVENT, SITE).dropna()
-    halves = RunningTable(job.folder / "halves", stream.schema, least_by(EVENT, "organism", ANTIBIOTIC))
+    halves = RunningTable(
+        job.folder / "halves", stream.schema, least_by(EVENT, "organism", ANTIBIOTIC)
+    )
     alerts = RunningTable(
         job.folder / "alerts",
         _findings(halves.read(), sites).schema,

@@ -15,6 +15,11 @@ Transform = Callable[[DataFrame], DataFrame]
 _MERGE_FACTOR = 4
 
 
+def numbered(rows: DataFrame, batch: int) -> DataFrame:
+    """The rows with the number of their ``batch`` as first column."""
+    return rows.select(F.lit(batch).cast("bigint").alias("batch"), "*")
+
+
 def summed_by(*key: str) -> Transform:
     """Combine rows by adding up all other columns per key."""
     return lambda rows: rows.groupBy(*key).agg(
@@ -33,8 +38,11 @@ def greatest_by(*key: str) -> Transform:
 
 
 def _extreme(rows: DataFrame, key: tuple[str, ...], pick: Callable[[Column], Column]) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(pick(rest).alias("picked")).select(*key, "picked.*")
+    rest = [name for name in rows.columns if name not in key]
+    if len(rest) == 1:
+        # A plain column is aggregated by hashing, where a struct needs sorting.
+        return rows.groupBy(*key).agg(pick(F.col(rest[0])).alias(rest[0]))
+    return rows.groupBy(*key).agg(pick(F.struct(*rest)).alias("picked")).select(*key, "picked.*")
 
 
 class RunningTable:

@@ -8,6 +8,7 @@ from labtally.surveillance.patients import (
     approx_distinct_patients,
     first_isolates,
     infection_episodes,
+    patient_transfers,
 )
 from labtally.surveillance.patterns import (
     co_resistance,
@@ -16,17 +17,21 @@ from labtally.surveillance.patterns import (
 )
 from labtally.surveillance.resistance import (
     antibiogram,
+    first_isolate_antibiogram,
     icu_resistance_odds,
     resistance_by_patient_group,
     resistance_trend,
     site_resistance_ratio,
 )
+from labtally.surveillance.treatment import empiric_coverage, selective_testing
 
 __all__ = [
     "acquired_resistance",
     "antibiogram",
     "approx_distinct_patients",
     "co_resistance",
+    "empiric_coverage",
+    "first_isolate_antibiogram",
     "first_isolates",
     "frequent_resistance_sets",
     "icu_resistance_odds",
@@ -35,9 +40,11 @@ __all__ = [
     "organism_subtotals",
     "outbreak_scan",
     "outbreak_signals",
+    "patient_transfers",
     "resistance_by_patient_group",
     "resistance_clusters",
     "resistance_trend",
+    "selective_testing",
     "site_resistance_ratio",
     "top_organisms",
 ]

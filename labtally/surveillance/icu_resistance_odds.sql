@@ -6,8 +6,10 @@ WITH wards AS (
     GROUP BY ALL
 ), sites AS (
     SELECT organism, antibioticid, sourceid, count(*) AS n,
-           count(*) FILTER (icu AND grade = 2) AS a, count(*) FILTER (icu AND grade < 2) AS b,
-           count(*) FILTER (NOT icu AND grade = 2) AS c, count(*) FILTER (NOT icu AND grade < 2) AS d
+           count(*) FILTER (icu AND grade = 2) AS a,
+           count(*) FILTER (icu AND grade < 2) AS b,
+           count(*) FILTER (NOT icu AND grade = 2) AS c,
+           count(*) FILTER (NOT icu AND grade < 2) AS d
     FROM (${isolate_results}) JOIN wards USING (event)
     WHERE sourceid IS NOT NULL
     GROUP BY ALL

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import EVENT, PATIENT, SITE
-from labtally.operators.fields import placed_events, texts_by_role
+from labtally.operators.fields import in_fields, named_field_ids, placed_events, texts_by_role
+from labtally.operators.hot_keys import HotKeys
 from labtally.operators.ranking import top_per_group
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.tables import Source, open_tables
+from labtally.sources.tables import LabTables, Source, open_tables
 
 
 def top_organisms(
@@ -17,9 +18,8 @@ def top_organisms(
 ) -> DataFrame:
     """The commonest organisms of each site and sample type, with their share of all there."""
     tables = open_tables(spark, source)
-    organisms, samples = texts_by_role(
-        tables, {"organism": settings.organism_fields, "sample": settings.sample_fields}
-    )
+    roles = _role_ids(tables, settings, "organism", "sample")
+    organisms, samples = texts_by_role(tables.values, roles)
     # As one struct, a group with a null site still joins with itself.
     counts = (
         organisms.join(samples, EVENT)
@@ -37,31 +37,37 @@ def top_organisms(
 
 
 def organism_subtotals(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, hot_rows: int = 100, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Yearly isolates and patients per organism by sample and ward, with all subtotals.
 
     An isolate or patient counts once per line, so a subtotal can be less than the sum of its
     lines. ``level`` tells a subtotal's null from a sample or ward that was not recorded.
+
+    An event's organisms, samples and wards multiply. Where it has more than ``hot_rows`` of them,
+    its organisms are dealt out to many tasks.
     """
     tables = open_tables(spark, source)
-    roles = {role: settings.reporting_fields[role] for role in ("organism", "sample", "ward")}
-    organisms, samples, wards = texts_by_role(tables, roles)
-    isolate = [EVENT, PATIENT, "organism", "year"]
-    levels = {
-        "sample_ward": ["sample", "ward"],
-        "sample": ["sample"],
-        "ward": ["ward"],
-        "total": [],
-    }
-    level = F.get(F.lit(list(levels)), F.grouping("sample") * 2 + F.grouping("ward"))
-    once_per_line = (
-        organisms.join(placed_events(tables), EVENT)
+    roles = _role_ids(tables, settings, "organism", "sample", "ward")
+    organisms, samples, wards = texts_by_role(tables.values, roles)
+    level = F.col("level")
+    # The joins leave the rows partitioned by event, so dropping repeated lines needs no shuffle.
+    lines = (
+        placed_events(tables)
+        .select(EVENT, PATIENT, "year")
         .join(samples, EVENT, "left")
         .join(wards, EVENT, "left")
-        .groupingSets([isolate + axes for axes in levels.values()], *isolate, "sample", "ward")
-        .agg(level.alias("level"))
+        .withColumn("level", F.explode(F.lit(["sample_ward", "sample", "ward", "total"])))
+        .withColumns({by: F.when(level.contains(by), F.col(by)) for by in ("sample", "ward")})
+        .distinct()
     )
-    return once_per_line.groupBy("organism", "year", "level", "sample", "ward").agg(
-        F.count("*").alias("isolates"), F.count_distinct(PATIENT).alias("patients")
+    hot_events = HotKeys(tables.values.where(in_fields(*roles.values())), EVENT, hot_rows)
+    return (
+        hot_events.salted_join(organisms, lines)
+        .groupBy("organism", "year", "level", "sample", "ward")
+        .agg(F.count("*").alias("isolates"), F.count_distinct(PATIENT).alias("patients"))
     )
+
+
+def _role_ids(tables: LabTables, settings: Settings, *roles: str) -> dict[str, list[int]]:
+    return named_field_ids(tables, {role: settings.reporting_fields[role] for role in roles})

@@ -13,6 +13,7 @@ WITH monthly AS (
 )
 SELECT compared.*, baseline / 12 AS expected
 FROM compared
-JOIN (SELECT sourceid, min(startdate) AS opened FROM (${placed_events}) GROUP BY ALL) USING (sourceid)
+JOIN (SELECT sourceid, min(startdate) AS opened FROM (${placed_events}) GROUP BY ALL)
+USING (sourceid)
 WHERE 12 * isolates > baseline AND pow(12 * isolates - baseline, 2) > 108 * baseline
   AND date_diff('month', opened, startdate) >= 12

@@ -18,7 +18,7 @@ from labtally.sources.tables import Source, open_tables
 # A scanned series. The profile is empty where the series is the organism as a whole.
 _SERIES = [UNIT, "organism", "profile"]
 
-# An alarm only echoes one below it if that accounts for this share of its excess.
+# An alarm only echoes one below it if that is as clear, or has this share of its excess.
 ECHO_SHARE = 0.75
 
 
@@ -33,7 +33,7 @@ def outbreak_signals(
     """Months in which a site finds an organism far more often than in the ``months`` before.
 
     The count must lie more than ``deviations`` Poisson standard deviations above the earlier
-    monthly mean. A site is only judged once it has been reporting for the whole baseline.
+    monthly mean. A site is only assessed once it has been reporting for the whole baseline.
     """
     tables = open_tables(spark, source)
     before = Window.partitionBy(SITE, "organism").orderBy(month_number(MONTH))
@@ -78,7 +78,8 @@ def outbreak_scan(
         windows=F.coalesce(F.sum(F.col("months") / 2 * (F.col("months") + 1)), F.lit(1.0)),
     )
     p_value = F.exp(-F.col("log_likelihood_ratio")) * scanned["windows"]
-    alarms = materialize(_without_overlaps(_scored_windows(series).where(p_value <= alpha)), "alarms")
+    significant = _scored_windows(series).where(p_value <= alpha)
+    alarms = materialize(_without_overlaps(significant), "alarms")
     return (
         _one_per_outbreak(alarms, chains)
         .join(tables.units.select(UNIT, F.col("name").alias("unit_name")), UNIT, "left")
@@ -127,11 +128,12 @@ def _series(monthly: DataFrame) -> DataFrame:
             }
         )
     )
+    cases_so_far = F.sum("cases").over(Window.partitionBy(*_SERIES).orderBy(MONTH))
     step = F.struct(MONTH, "cases", "cases_so_far", "load", "load_so_far")
     return (
         measured.dropna(subset="profile")
         .join(workload, [UNIT, "among", MONTH])
-        .withColumn("cases_so_far", F.sum("cases").over(Window.partitionBy(*_SERIES).orderBy(MONTH)))
+        .withColumn("cases_so_far", cases_so_far)
         .groupBy(*_SERIES, "all_load", "months")
         .agg(F.sum("cases").alias("all_cases"), F.collect_list(step).alias("steps"))
     )
@@ -147,7 +149,7 @@ def _scored_windows(series: DataFrame) -> DataFrame:
         return F.expr(f"last.{total}_so_far - first.{total}_so_far + first.{total}")
 
     def log_term(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
+        return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
     observed, expected, total = F.col("observed"), F.col("expected"), F.col("all_cases")
     ratio = log_term(observed, expected) + log_term(total - observed, total - expected)
@@ -185,7 +187,8 @@ def _without_overlaps(windows: DataFrame) -> DataFrame:
     ranked = windows.groupBy(*_SERIES).agg(
         F.sort_array(F.collect_list(details), asc=False).alias("ranked")
     )
-    return ranked.select(*_SERIES, F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), consider)))
+    none_yet = F.slice("ranked", 1, 0)
+    return ranked.select(*_SERIES, F.inline(F.aggregate("ranked", none_yet, consider)))
 
 
 def _one_per_outbreak(alarms: DataFrame, chains: DataFrame) -> DataFrame:
@@ -203,9 +206,10 @@ def _one_per_outbreak(alarms: DataFrame, chains: DataFrame) -> DataFrame:
         named = dropped.select("organism", "profile", F.col(dropped_side).alias(side))
         return rows.join(named, named.columns, "left_anti")
 
-    echoes = nested.where(F.col("lower.excess") >= ECHO_SHARE * F.col("upper.excess"))
-    parts = without(nested, "upper", echoes, "upper").where(
-        "lower.log_likelihood_ratio < upper.log_likelihood_ratio"
+    echoes = nested.where(
+        (F.col("lower.excess") >= ECHO_SHARE * F.col("upper.excess"))
+        | (F.col("lower.log_likelihood_ratio") >= F.col("upper.log_likelihood_ratio"))
     )
+    parts = without(nested, "upper", echoes, "upper")
     own = without(alarms.withColumn("alarm", alarm), "alarm", echoes, "upper")
     return without(own, "alarm", parts, "lower")

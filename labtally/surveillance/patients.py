@@ -6,34 +6,36 @@ a patient's history fits in a task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, EVENT, MONTH, PATIENT, SITE
-from labtally.operators.isolates import RESULT_SETS, Susceptibility, isolates
-from labtally.operators.lookups import Shortlist
-from labtally.operators.sequences import sliced, with_previous, with_previous_across_slices
+from labtally.operators.fields import field_ids, placed_events, recorded
+from labtally.operators.hot_keys import HOT_ROWS, HotKeys
+from labtally.operators.isolates import (
+    RESULT_SETS,
+    TIME_ORDER,
+    Susceptibility,
+    first_per_patient,
+    isolates,
+)
+from labtally.operators.sequences import Succession
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.storage import materialize, output_folder
+from labtally.sources.storage import output_folder
 from labtally.sources.tables import Source, open_tables
 
 _TRACEABLE = [PATIENT, "executiondate"]
-_TIME_ORDER = ["executiondate", EVENT]
 
 # Sketches of 2 ** 15 buckets have a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
 
 
 def first_isolates(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each patient's first isolate of an organism per year, so repeat cultures do not bias rates."""
-    return (
-        isolates(open_tables(spark, source), settings)
-        .dropna(subset=_TRACEABLE)
-        .groupBy(PATIENT, "organism", "year")
-        .agg(F.min(F.struct(*_TIME_ORDER, SITE)).alias("first"), F.count("*").alias("isolates"))
-        .select("*", "first.*")
-        .select(PATIENT, "organism", "year", EVENT, "executiondate", SITE, "isolates")
-    )
+    """Each patient's first isolate of an organism per year, so that repeats do not bias rates."""
+    first = first_per_patient(isolates(open_tables(spark, source), settings), SITE)
+    return first.select(PATIENT, "organism", "year", EVENT, "executiondate", SITE, "isolates")
 
 
 def infection_episodes(
@@ -70,7 +72,7 @@ def infection_episodes(
 
 
 def acquired_resistance(
-    spark: SparkSession, source: Source, hot_events: int = 20_000, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, hot_events: int = HOT_ROWS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Resistant results that directly follow a susceptible one for the same patient and organism.
 
@@ -79,20 +81,10 @@ def acquired_resistance(
     """
     tables = open_tables(spark, source)
     study = Susceptibility(tables, settings)
-    cultures = study.isolates.select(PATIENT, "organism", *_TIME_ORDER, *RESULT_SETS).dropna()
-    visits = tables.events.dropna(subset=_TRACEABLE).groupBy(PATIENT).count()
-    hot = Shortlist(visits.where(F.col("count") > hot_events), PATIENT)
-
-    sequence = ([PATIENT, "organism", ANTIBIOTIC], _TIME_ORDER, ["is_susceptible"])
-    if hot.size:
-        cultures = materialize(cultures, "cultures")
-        short = study.results(cultures.join(hot.keys, PATIENT, "left_anti"))
-        long = study.results(sliced(hot.filter(cultures), [PATIENT, "organism", *_TIME_ORDER]))
-        results = with_previous(short, *sequence).unionByName(
-            with_previous_across_slices(long, *sequence)
-        )
-    else:
-        results = with_previous(study.results(cultures), *sequence)
+    cultures = study.isolates.select(PATIENT, "organism", *TIME_ORDER, *RESULT_SETS).dropna()
+    history = Succession([PATIENT, "organism", ANTIBIOTIC], TIME_ORDER, ["is_susceptible"])
+    hot_patients = HotKeys(tables.events, PATIENT, hot_events)
+    results = history.with_previous(cultures, hot_patients, expand=study.results)
     return results.where("is_resistant AND previous.is_susceptible").select(
         EVENT,
         "organism",
@@ -103,6 +95,46 @@ def acquired_resistance(
     )
 
 
+def patient_transfers(
+    spark: SparkSession,
+    source: Source,
+    max_days: int = 90,
+    placeholder_patients: Sequence[int] = (),
+    hot_events: int = HOT_ROWS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The routes along which patients, and with them resistant strains, move between sites.
+
+    A transfer is two consecutive events of a patient at different sites within ``max_days``.
+    ``after_resistance`` counts those whose first event had a resistant result. Name the ids that
+    stand for unknown patients, or they will look like one person who is always on the move.
+    """
+    tables = open_tables(spark, source)
+    results = recorded(tables.values, *field_ids(tables, settings.antibiotic_fields))
+    resistant = results.where(F.col("value") == settings.resistant).select(EVENT).distinct()
+    visits = (
+        placed_events(tables)
+        .select(PATIENT, SITE, *TIME_ORDER)
+        .dropna()
+        .where(~F.col(PATIENT).isin(list(placeholder_patients)))
+    )
+    steps = Succession([PATIENT], TIME_ORDER, [SITE, "is_resistant"]).with_previous(
+        visits.join(resistant.withColumn("is_resistant", F.lit(True)), EVENT, "left"),
+        HotKeys(visits, PATIENT, hot_events),
+    )
+    origin = F.col("previous")[SITE]
+    return (
+        steps.where(origin != F.col(SITE))
+        .where(F.datediff("executiondate", "previous.executiondate") <= max_days)
+        .groupBy(origin.alias("from_sourceid"), F.col(SITE).alias("to_sourceid"))
+        .agg(
+            F.count("*").alias("transfers"),
+            F.count_distinct(PATIENT).alias("patients"),
+            F.count_if("previous.is_resistant").alias("after_resistance"),
+        )
+    )
+
+
 def approx_distinct_patients(
     spark: SparkSession, source: Source, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -36,7 +36,9 @@ def multidrug_resistance(
     )
 
     def spans_enough_classes(fields: str) -> Column:
-        touched = F.filter("classes", lambda drugs: panel.size(panel.intersection(fields, drugs)) > 0)
+        touched = F.filter(
+            "classes", lambda drugs: panel.size(panel.intersection(fields, drugs)) > 0
+        )
         return F.size(touched) >= min_classes
 
     return (

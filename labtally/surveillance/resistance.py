@@ -9,7 +9,13 @@ from labtally.columns import ANTIBIOTIC, MONTH, SITE
 from labtally.functions.dates import month_number
 from labtally.functions.stats import wilson_limits
 from labtally.functions.text import strict_date, strict_integer
-from labtally.operators.isolates import Susceptibility, Trait, count_results
+from labtally.operators.isolates import (
+    RESULT_SETS,
+    Susceptibility,
+    Trait,
+    count_results,
+    first_per_patient,
+)
 from labtally.settings import DEFAULTS, Fields, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -19,7 +25,27 @@ def antibiogram(
     spark: SparkSession, source: Source, z: float = 1.96, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Yearly results per organism and antibiotic, with Wilson limits for the resistant share."""
-    results = Susceptibility(open_tables(spark, source), settings).results()
+    return _resistance_table(Susceptibility(open_tables(spark, source), settings).results(), z)
+
+
+def first_isolate_antibiogram(
+    spark: SparkSession,
+    source: Source,
+    min_tested: int = 30,
+    z: float = 1.96,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The antibiogram over each patient's first isolate of an organism in the year.
+
+    Patients with resistant infections are cultured again and again, which inflates the plain
+    table. Lines with fewer than ``min_tested`` results are kept but are not ``reportable``.
+    """
+    study = Susceptibility(open_tables(spark, source), settings)
+    table = _resistance_table(study.results(first_per_patient(study.isolates, *RESULT_SETS)), z)
+    return table.withColumn("reportable", F.col("tested") >= min_tested)
+
+
+def _resistance_table(results: DataFrame, z: float) -> DataFrame:
     low, high = wilson_limits(F.col("resistant"), F.col("tested"), z)
     return (
         results.groupBy("year", "organism", ANTIBIOTIC)
@@ -93,7 +119,8 @@ def site_resistance_ratio(
     """
     results = Susceptibility(open_tables(spark, source), settings).results()
     stratum = ["year", "organism", ANTIBIOTIC]
-    counts = materialize(count_results(results.dropna(subset=[SITE, "year"]), SITE, *stratum), "mix")
+    placed = results.dropna(subset=[SITE, "year"])
+    counts = materialize(count_results(placed, SITE, *stratum), "mix")
     network = counts.groupBy(*stratum).agg((F.sum("resistant") / F.sum("tested")).alias("share"))
     return (
         counts.join(network, stratum)

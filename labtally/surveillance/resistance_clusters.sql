@@ -17,7 +17,9 @@ WITH RECURSIVE members AS (
 ), reached(organism, event, origin) AS (
     SELECT organism, event, event FROM members
     UNION
-    SELECT organism, other, origin FROM reached JOIN links USING (organism, event) WHERE origin < other
+    SELECT organism, other, origin
+    FROM reached JOIN links USING (organism, event)
+    WHERE origin < other
 ), labelled AS (
     SELECT organism, event, min(origin) AS cluster_id FROM reached GROUP BY ALL
 )

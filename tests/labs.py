@@ -51,7 +51,9 @@ class Lab:
 
     def option(self, code: str | None, category: str, tags=()) -> int:
         key = 101676 + len(self.rows["dataelementcategoryoption"])
-        self.add("dataelementcategoryoption", key, f"u{key}", code, code, [category], tag_list(tags))
+        self.add(
+            "dataelementcategoryoption", key, f"u{key}", code, code, [category], tag_list(tags)
+        )
         self.options.setdefault(code, key)
         return key
 
@@ -164,18 +166,20 @@ def small_lab(folder: Path) -> Lab:
 _OLD_ORGANISM, _ALL_PURPOSE = 8, 9
 _RARE_ANTIBIOTICS = range(20, 80)
 
+_ODD_ORGANISMS = ["E. coli", " ECO", "ecoo", "ec", "é𝓬o", "e𝓬o", " ", "😀"]
+_ODD_RESULTS = ["R", "Rejected", "AMK", "resistant"]
 _TEXTS = {
-    ORGANISM: ["eco"] * 12 + ["kpn"] * 5 + ["E. coli", " ECO", "ecoo", "ec", "é𝓬o", "e𝓬o", " ", "😀"],
-    _OLD_ORGANISM: ["eco", "kpn", "￿", "😀"],
+    ORGANISM: ["eco"] * 12 + ["kpn"] * 5 + _ODD_ORGANISMS,
+    _OLD_ORGANISM: ["eco", "kpn", "\uffff", "😀"],
     _ALL_PURPOSE: ["eco", "BLOOD", "Resistant"],
-    SAMPLE: ["BLOOD"] * 6 + ["URINE"] * 3 + ["blood ", "BLOOD ", "BLOD", "ICU", "\tBLOOD"],
+    SAMPLE: ["BLOOD"] * 6 + ["URINE"] * 3 + ["blood ", "BLOOD\u00a0", "BLOD", "ICU", "\tBLOOD"],
     WARD: ["ICU"] * 5 + ["OPD"] * 4 + ["icu", "BLOOD", "İCU", "IPD"],
     AGE: ["0", "14", "15", "64", "65", "07", "100", "-3", "4\n", "٤٢", "1234567890", " 5"],
     SEX: ["F", "M", "F", "M", "f", "X"],
     ADMITTED: ["2021-02-30", "0000-01-01", "2020-02-29", "2022-7-4", "2021-01-01\n", "1582-10-10"],
     NOTES: ['a "quote", a comma', "back\\slash\\", " two\r\nlines\n", '"', "#", "x" * 30_000 + "😀"],
 }
-_RESULTS = ["Resistant"] * 7 + ["Susceptible"] * 4 + ["Intermediate", "R", "Rejected", "AMK", "resistant"]
+_RESULTS = ["Resistant"] * 7 + ["Susceptible"] * 4 + ["Intermediate"] + _ODD_RESULTS
 
 
 def messy_lab(folder: Path, seed: int) -> Lab:
@@ -194,10 +198,16 @@ def messy_lab(folder: Path, seed: int) -> Lab:
 
 def _spoil_metadata(lab: Lab, chance: random.Random) -> None:
     lab.element(_OLD_ORGANISM, "organism", attributevalues=None)
-    lab.element(_ALL_PURPOSE, "organism", uid=DEFAULTS.sample_uid, groupuids=[None, *ANTIBIOTICS * 2])
+    lab.element(
+        _ALL_PURPOSE, "organism", uid=DEFAULTS.sample_uid, groupuids=[None, *ANTIBIOTICS * 2]
+    )
     for key in _RARE_ANTIBIOTICS:
-        classes = chance.sample([(4, "class 11"), (4, "new"), (4, "newer"), (4, ""), (3, "x"), None], 2)
-        lab.element(key, chance.choice([None, "", "AMK", f"X{key}"]), classes, groupuids=ANTIBIOTICS)
+        classes = chance.sample(
+            [(4, "class 11"), (4, "new"), (4, "newer"), (4, ""), (3, "x"), None], 2
+        )
+        lab.element(
+            key, chance.choice([None, "", "AMK", f"X{key}"]), classes, groupuids=ANTIBIOTICS
+        )
     eco = [(1, "eco"), (None, "E. coli"), (1, "eco"), (1, None), (1, ""), None]
     measures = {
         "eco": BY_WARD_SEX,
@@ -266,7 +276,9 @@ def _add_random_event(lab: Lab, key: int, chance: random.Random) -> None:
         return
     admissions = [str((taken - timedelta(days=stay)).date()) for stay in (-1, 0, 2, 3, 9)]
     fields = [ORGANISM, SAMPLE, WARD, AGE, SEX, ADMITTED, AMK, AMP, CIP, GEN, _RARE_ANTIBIOTICS[-1]]
-    fields += chance.sample([COL, 404, *_RARE_ANTIBIOTICS, *[NOTES, _OLD_ORGANISM, _ALL_PURPOSE] * 4], 2)
+    fields += chance.sample(
+        [COL, 404, *_RARE_ANTIBIOTICS, *[NOTES, _OLD_ORGANISM, _ALL_PURPOSE] * 4], 2
+    )
     for field in fields:
         texts = _TEXTS.get(field, _RESULTS) + (admissions if field == ADMITTED else [])
         for _ in range(chance.choice([0, 1, 1, 1, 1, 1, 1, 1, 2, 3])):
@@ -294,7 +306,9 @@ def _add_stored_values(lab: Lab, chance: random.Random) -> None:
         lab.new_cell(BY_RESULT, [lab.options["_R"], lab.options["CIP_S"], lab.options["GEN_S"]]),
         3,
     ]
-    keys = itertools.product([ECO, ECO_AW, 404], [2, 5, 8, 57, 58, 59, 70, 72], [1, 2, 3, 4, 5, 40], cells)
+    keys = itertools.product(
+        [ECO, ECO_AW, 404], [2, 5, 8, 57, 58, 59, 70, 72], [1, 2, 3, 4, 5, 40], cells
+    )
     for key in keys:
         lab.stored(
             *key,

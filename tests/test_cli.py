@@ -15,12 +15,14 @@ def test_lists_every_job_with_its_purpose(capsys):
 def test_refresh_and_then_report_on_what_was_published(spark, lab, tmp_path):
     source, target, output = lab.write(), str(tmp_path / "target"), str(tmp_path / "output")
     options = ["--run-time", "2025-05-05T05:00+02:00", "--set", "stored_by=nightly"]
-    main(["refresh", "--source", source, "--target", target, "--reports", "organism_by_sample", *options])
+    options += ["--reports", "organism_by_sample"]
+    main(["refresh", "--source", source, "--target", target, *options])
     values = ValueStore(Location(spark, target)).current().values
     stamps = values.selectExpr("storedby", "string(lastupdated)").distinct()
     assert stamps.collect() == [("nightly", "2025-05-05 03:00:00")]
 
-    main(["run", "published_values_labelled", "--source", source, "--published", target, "--output", output])
+    places = ["--source", source, "--published", target, "--output", output]
+    main(["run", "published_values_labelled", *places])
     labelled = spark.read.parquet(output).select("option_names", "value")
     assert sorted(labelled.collect()) == [("BLOOD", 3), ("URINE", 1)]
 

@@ -54,7 +54,11 @@ def test_event_without_a_ward_is_not_counted_by_ward(spark, lab):
 
 
 def test_main_report_ignores_repeats_status_and_deletion(spark, lab):
-    for table in ("trackedentitydatavalue", "categoryoptioncombos_categoryoptions", "categorycombos_optioncombos"):
+    for table in (
+        "trackedentitydatavalue",
+        "categoryoptioncombos_categoryoptions",
+        "categorycombos_optioncombos",
+    ):
         lab.rows[table] *= 2
     lab.row("programstageinstance", 1).update(status="SKIPPED", deleted=True)
     assert rows(reports.susceptibility_by_sample_ward(spark, lab.write())) == [

@@ -41,7 +41,9 @@ def test_distinct_patients(spark, folder):
 
 def test_distinct_patients_beyond_the_exact_range_of_the_sketch(spark, lab):
     for key in range(10, 60_000):
-        lab.event(key, 1, str(datetime(2020 + key % 2, 1 + key % 11, 1)), {ORGANISM: "eco"}, key // 3)
+        lab.event(
+            key, 1, str(datetime(2020 + key % 2, 1 + key % 11, 1)), {ORGANISM: "eco"}, key // 3
+        )
     assert_patients_are_close(spark, lab.write())
 
 
@@ -56,7 +58,9 @@ def test_delay_percentiles(spark, folder):
         )
     )
     found = quality.approx_reporting_delay(spark, folder).collect()
-    assert {row.sourceid: row.events for row in found} == {site: len(d) for site, d in delays.items()}
+    assert {row.sourceid: row.events for row in found} == {
+        site: len(d) for site, d in delays.items()
+    }
     for site, events, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in delays[site]
@@ -101,7 +105,9 @@ def test_audit_sample_is_complete_and_unbiased(spark, folder):
     members = {(site, year): events for site, year, events in strata}
     drawn = quality.audit_sample(spark, folder).collect()
     assert len({row.programstageinstanceid for row in drawn}) == len(drawn)
-    assert Counter(row[1:3] for row in drawn) == {key: min(20, len(ids)) for key, ids in members.items()}
+    assert Counter(row[1:3] for row in drawn) == {
+        key: min(20, len(ids)) for key, ids in members.items()
+    }
     ranks = []
     for event, site, year, size, weight in drawn:
         assert size == len(members[site, year]) and weight == size / min(size, 20)

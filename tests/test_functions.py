@@ -47,11 +47,13 @@ def test_only_real_padded_dates_are_read(spark):
 
 
 def test_folding_touches_only_spaces_and_ascii_capitals(spark):
-    assert evaluate(spark, "string", [" \tÉCo  "], text.fold_ascii("x")) == ["\tÉco "]
+    assert evaluate(spark, "string", [" \tÉCo\u00a0 "], text.fold_ascii("x")) == ["\tÉco\u00a0"]
 
 
 def test_wilson_limits(spark):
-    limits = evaluate(spark, "long", [0, 81, 263], *stats.wilson_limits(F.col("x"), F.lit(263), 1.96))
+    limits = evaluate(
+        spark, "long", [0, 81, 263], *stats.wilson_limits(F.col("x"), F.lit(263), 1.96)
+    )
     assert (limits[0][0], limits[2][1]) == (0, 1)
     assert limits[1] == pytest.approx((0.2553, 0.3662), abs=5e-5)
 

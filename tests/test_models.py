@@ -28,7 +28,7 @@ def log_loss(outcomes, probabilities) -> float:
 
 
 def with_flipped_results(spark, folder: str, condition: str) -> LabTables:
-    """The tables with resistant and susceptible swapped in the result rows that meet a condition."""
+    """The tables with resistant and susceptible swapped in the results that meet a condition."""
     tables = LabTables.from_folder(spark, folder)
     flipped = "decode(value, 'Resistant', 'Susceptible', 'Susceptible', 'Resistant', value)"
     dated = tables.values.join(tables.events, "programstageinstanceid", "left")
@@ -50,7 +50,8 @@ def test_prediction(spark, folder, medium_tables):
     assert scored.probability.between(0, 1, inclusive="neither").all()
     if folder == medium_tables:
         usual = (results[results.year < 2023].grade == 2).mean()
-        assert log_loss(scored.resistant, scored.probability) < 0.92 * log_loss(scored.resistant, usual)
+        by_share = log_loss(scored.resistant, usual)
+        assert log_loss(scored.resistant, scored.probability) < 0.92 * by_share
 
 
 def test_prediction_ignores_the_results_it_scores(spark, messy_tables):
@@ -104,7 +105,7 @@ def test_imputation_can_use_every_result(spark, messy_tables):
 @pytest.mark.parametrize("folder", ["messy_tables", "tiny_tables", "medium_tables"], indirect=True)
 def test_phenotypes(spark, folder, messy_tables):
     grades = stated(folder, "worst_results")
-    scores = grades.pivot(index="programstageinstanceid", columns="antibioticid", values="grade") / 2
+    scores = grades.set_index(["programstageinstanceid", "antibioticid"]).grade.unstack() / 2
     vectors = scores.fillna(scores.mean())
     found = models.resistance_phenotypes(spark, folder).toPandas()
     found = found.set_index("programstageinstanceid").sort_index()
@@ -148,6 +149,8 @@ def test_forecast(spark, folder, medium_tables):
 
 def test_forecast_uses_only_its_history_years(spark, tiny_tables):
     tables = LabTables.from_folder(spark, tiny_tables)
-    history = tables.replace(events=tables.events.where("year(executiondate) BETWEEN 2020 AND 2022"))
+    history = tables.replace(
+        events=tables.events.where("year(executiondate) BETWEEN 2020 AND 2022")
+    )
     both = (models.forecast_organism_counts(spark, source) for source in (tables, history))
     assert_same_estimates(*both, ["sourceid", "organism", "startdate"], "forecast")

@@ -7,21 +7,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from labtally.cli import JOBS
 from labtally.operators.components import connected_components
 from labtally.operators.hierarchy import unit_chains
+from labtally.operators.hot_keys import HotKeys
 from labtally.operators.itemsets import frequent_subsets
 from labtally.operators.panel import WORD_BITS, Panel
 from labtally.operators.ranking import top_per_group
-from labtally.operators.sequences import sliced, with_previous_across_slices
-from labtally.surveillance import acquired_resistance
+from labtally.operators.sequences import Succession, sliced
 from tests.comparing import assert_matches_statement
 
 
-@pytest.fixture
-def many_partitions(set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-
-
 def roots_by_flooding(edges):
     roots = {node: node for edge in edges for node in edge}
     while any(roots[a] != roots[b] for a, b in edges):
@@ -39,7 +35,9 @@ def test_components_of_chains_hubs_and_random_graphs(spark):
         "sparse": [(chance.randrange(300), chance.randrange(300)) for _ in range(170)],
     }
     edges = [(name, *edge) for name, graph in graphs.items() for edge in graph]
-    found = connected_components(spark.createDataFrame(edges, "graph string, a long, b long"), ["graph"])
+    found = connected_components(
+        spark.createDataFrame(edges, "graph string, a long, b long"), ["graph"]
+    )
     assert sorted(found.collect()) == sorted(
         (name, node, root)
         for name, graph in graphs.items()
@@ -69,7 +67,11 @@ def test_frequent_subsets_across_word_borders(spark):
     panel = Panel(range(WORD_BITS + 3))
     positions = [0, 1, 7, 8, 30, WORD_BITS - 1, WORD_BITS, WORD_BITS + 2]
     baskets = [
-        (chance.choice([5, 20]), sorted(chance.sample(positions, chance.randrange(8))), chance.randint(1, 3))
+        (
+            chance.choice([5, 20]),
+            sorted(chance.sample(positions, chance.randrange(8))),
+            chance.randint(1, 3),
+        )
         for _ in range(80)
     ]
     support = Counter()
@@ -92,19 +94,27 @@ def test_frequent_subsets_across_word_borders(spark):
     )
 
 
-def test_predecessors_cross_the_slices_of_a_hot_group(spark, many_partitions):
+def test_predecessors_cross_the_slices_of_a_hot_group(spark):
     rows = spark.range(600).selectExpr("if(id % 6 = 0, id, -1) AS key", "id", "id * 2 AS twice")
-    slices = sliced(rows, ["key", "id"])
-    assert slices.groupBy("slice").count().agg(F.max("count")).first()[0] < 150
-    found = with_previous_across_slices(slices, ["key"], ["id"], ["twice"])
+    sizes = sliced(rows, ["key", "id"]).groupBy("slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 150
+    found = Succession(["key"], ["id"], ["twice"]).with_previous(rows, HotKeys(rows, "key", 1))
     hot = [number for number in range(600) if number % 6]
     expected = dict.fromkeys(range(600)) | {b: (a, 2 * a) for a, b in itertools.pairwise(hot)}
     assert dict(found.select("id", "previous").collect()) == expected
 
 
-def test_slicing_hot_patients_changes_no_acquired_resistance(spark, many_partitions, messy_tables):
-    found = acquired_resistance(spark, messy_tables, hot_events=6)
-    assert_matches_statement(found, messy_tables, "acquired_resistance", min_rows=1)
+@pytest.mark.parametrize(
+    ("name", "limit"),
+    [
+        ("acquired_resistance", {"hot_events": 6}),
+        ("patient_transfers", {"hot_events": 6}),
+        ("conflicting_values", {"hot_rows": 16}),
+        ("organism_subtotals", {"hot_rows": 4}),
+    ],
+)
+def test_treating_keys_as_hot_changes_no_result(spark, messy_tables, name, limit):
+    assert_matches_statement(JOBS[name](spark, messy_tables, **limit), messy_tables, name, 1)
 
 
 @pytest.mark.parametrize("threshold", ["1000", "2"])

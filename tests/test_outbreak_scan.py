@@ -30,7 +30,9 @@ def quiet_lab(tmp_path) -> Lab:
         lab.add("organisationunit", unit, parent, f"unit {unit}")
     for site, month in itertools.product([1, 2, 3, 4], range(1, 13)):
         for _ in range(0 if site == 4 and month < 7 else 20 + 5 * month):
-            organism, result = chance.choice(["eco", "eco", "kpn"]), chance.choice(["Resistant", "R"])
+            organism, result = chance.choice(
+                ["eco", "eco", "kpn"]
+            ), chance.choice(["Resistant", "R"])
             add_isolates(lab, 1, site, month, {ORGANISM: organism, AMK: result})
     return lab
 
@@ -109,8 +111,12 @@ def scan_by_brute_force(folder: str, alpha: float) -> dict[tuple, float]:
         for lower, upper in itertools.permutations(kept, 2)
         if upper.unit in chain(lower.unit)[1:] and lower.overlaps(upper)
     ]
-    echoes = {upper for lower, upper in nested if lower.excess >= ECHO_SHARE * upper.excess}
-    parts = {lower for lower, upper in nested if upper not in echoes and lower.ratio < upper.ratio}
+    echoes = {
+        upper
+        for lower, upper in nested
+        if lower.excess >= ECHO_SHARE * upper.excess or lower.ratio >= upper.ratio
+    }
+    parts = {lower for lower, upper in nested if upper not in echoes}
     return {
         (alarm.first, alarm.last, alarm.unit, *alarm.signal): tried * math.exp(-alarm.ratio)
         for alarm in set(kept) - echoes - parts
@@ -125,9 +131,10 @@ def test_scan_equals_brute_force(spark, quiet_lab):
         add_isolates(quiet_lab, chance.randint(5, 50), site, chance.randint(1, 12), texts)
     quiet_lab.event(-1, 1, None, {ORGANISM: "sau"})
     folder = quiet_lab.write()
+    alarms = outbreak_scan(spark, folder).collect()
     found = {
-        (row.startdate, row.enddate.replace(day=1), row.organisationunitid, row.organism, row.resistant_to): row.p_value
-        for row in outbreak_scan(spark, folder).collect()
+        (start, end.replace(day=1), unit, organism, profile): p_value
+        for unit, _, organism, profile, start, end, *_, p_value in alarms
     }
     assert len(found) > 3
     assert found == pytest.approx(scan_by_brute_force(folder, alpha=0.05), rel=1e-6, abs=0)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from labtally import LabTables, PublishRefused, SourceError, publishing, reports
-from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher, stage_counts
+from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher
+from labtally.publishing.staging import stage_counts
 from labtally.sources.storage import Location
 from labtally.sources.value_store import ValueStore
-from tests.labs import BY_WARD, CAMPAIGN, ECO, KPN, LONG_AGO, MONTHLY
+from tests.labs import BY_WARD, CAMPAIGN, ECO, KPN, MONTHLY
 
 LATER = datetime(2024, 2, 1, tzinfo=UTC)
 COUNTS = "deid long, sourceid long, startdate date, categoryoptioncomboid long, value long"
@@ -30,7 +31,9 @@ def by_measure(values) -> dict[int, dict]:
 
 def monthly_periods(spark, target) -> dict[int, date]:
     periods = ValueStore(Location(spark, target)).current().periods
-    return dict(periods.where(f"periodtypeid = {MONTHLY}").select("periodid", "startdate").collect())
+    return dict(
+        periods.where(f"periodtypeid = {MONTHLY}").select("periodid", "startdate").collect()
+    )
 
 
 def test_inserts_new_keys_and_changes_three_columns_of_stored_ones(spark, lab, target):
@@ -90,7 +93,7 @@ def test_periods_of_other_types_neither_double_a_count_nor_stand_in(spark, lab,
     tables = LabTables.from_folder(spark, lab.write())
     doubled_report = reports.organism_by_sample_ward(spark, tables)
     store = ValueStore(Location(spark, target), tables)
-    Publisher(tables, store).publish(*stage_counts({"own": doubled_report}))
+    Publisher(tables, store).publish(stage_counts("own", doubled_report))
     assert sorted(store.current().values.select("periodid", "value").collect()) == [(7, 2), (22, 1)]
 
 
@@ -98,7 +101,9 @@ def test_counts_without_site_or_month_are_skipped_and_announced(spark, lab, targ
     lab.row("programstageinstance", 1)["executiondate"] = None
     lab.row("programstageinstance", 4)["organisationunitid"] = None
     with caplog.at_level(logging.INFO, "labtally"):
-        summary = publishing.refresh_reports(spark, lab.write(), target, ["organism_by_sample_ward"])
+        summary = publishing.refresh_reports(
+            spark, lab.write(), target, ["organism_by_sample_ward"]
+        )
     assert summary.collect() == [("organism_by_sample_ward", 0, 1, 0, 2, 1)]
     assert "2 skipped" in caplog.text
 
@@ -129,7 +134,7 @@ def test_refuses_before_writing_anything(spark, lab, target, spoil, complaint):
 def test_refuses_one_key_with_two_counts(spark):
     counts = spark.createDataFrame([(1, 1, date(2020, 2, 1), 1, value) for value in (1, 2)], COUNTS)
     with pytest.raises(PublishRefused, match="doubled"):
-        stage_counts({"own": counts})
+        stage_counts("own", counts)
 
 
 def test_refuses_unknown_reports_and_run_times_without_a_zone(spark, lab, target):
@@ -151,7 +156,9 @@ class TestValueStore:
     def set_periods(store, value, *period_ids):
         base = store.current()
         rows = base.values.where(F.col("periodid").isin(*period_ids))
-        return store.commit(base, base.periods, rows.withColumn("value", F.lit(value).cast("long")), [*period_ids])
+        return store.commit(
+            base, base.periods, rows.withColumn("value", F.lit(value).cast("long")), [*period_ids]
+        )
 
     def test_later_commits_write_only_the_periods_they_touch(self, store):
         self.set_periods(store, 10, 1)
@@ -161,6 +168,8 @@ class TestValueStore:
         values = ValueStore(store.location).current().values
         assert sorted(values.select("periodid", "value").collect()) == [(1, 10), (2, 30), (3, 40)]
         assert [folder.period_ids for folder in last.value_folders] == [[3], [2, 3], None]
+        unused = [Path(folder).name.split("-")[0] for folder in store.unused_folders()]
+        assert unused == ["periods", "periods", "periods", "values"]
 
     def test_a_failed_write_shows_nothing(self, store):
         base = store.current()

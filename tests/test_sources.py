@@ -46,7 +46,9 @@ def test_a_misfit_is_named(spark, columns, complaint):
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
-    for source in (str(tmp_path), LabTables.from_catalog(spark, "default"), LabTables.from_frames(spark, {})):
+    for source in (
+        str(tmp_path), LabTables.from_catalog(spark, "default"), LabTables.from_frames(spark, {})
+    ):
         with pytest.raises(SourceError, match="table programstageinstance"):
             quality.load_source_tables(spark, source)
 
@@ -96,10 +98,14 @@ def test_link_tables_give_the_same_report(spark, messy_tables):
 
 def test_csv_gives_every_text_and_microsecond_back(spark, tmp_path):
     # Deliberately awkward texts, made up for the test.
-    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", " ", "😀", "a"]
+    pieces = [
+        '"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "\u2028", "😀", "a"
+    ]
     chance = random.Random(1)
     texts = [None, *pieces, *("".join(chance.choices(pieces, k=size)) for size in [2, 3, 9] * 300)]
-    rows = [(key, datetime(2020, 3, 8, 2, 30, 0, key), text, text) for key, text in enumerate(texts)]
+    rows = [
+        (key, datetime(2020, 3, 8, 2, 30, 0, key), text, text) for key, text in enumerate(texts)
+    ]
     schema = "key int, taken timestamp_ntz, inner string, last string"
     folder = Location(spark, str(tmp_path / "csv"))
     write_csv(spark.createDataFrame(rows, schema), folder)
@@ -119,7 +125,9 @@ def test_extract_has_a_folder_per_month_and_one_for_undated_rows(spark, lab, tmp
 def test_validation_splits_the_rows_into_two_tables(spark, lab, tmp_path):
     lab.value(1, AGE, "forty")
     quality.validate_values(spark, lab.write(), str(tmp_path / "split"))
-    accepted, quarantined = (spark.read.parquet(str(tmp_path / "split" / name)) for name in ("accepted", "quarantine"))
+    accepted, quarantined = (
+        spark.read.parquet(str(tmp_path / "split" / name)) for name in ("accepted", "quarantine")
+    )
     assert sorted(row.verdict for row in quarantined.collect()) == ["bad_integer", "blank", "blank"]
     assert accepted.columns == SCHEMAS["trackedentitydatavalue"].names
     assert accepted.count() == len(lab.rows["trackedentitydatavalue"]) - 3

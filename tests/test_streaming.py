@@ -48,7 +48,8 @@ def test_published_counts_follow_a_live_feed(spark, lab, tmp_path):
         values = streaming.stream_publish_susceptibility(spark, source, str(tmp_path / "job"), feed)
         return sorted(values.select("dataelementid", "value").collect())
 
-    assert deliver("no-wards", [row for row in lab.rows[VALUES] if row["dataelementid"] != WARD]) == []
+    without_wards = [row for row in lab.rows[VALUES] if row["dataelementid"] != WARD]
+    assert deliver("no-wards", without_wards) == []
     lab.value(4, AMK, "Resistant")
     # March must not become period 8, which would adopt the stored row whose period is missing.
     assert deliver("everything-again", lab.rows[VALUES]) == [(ECO_AW, 1), (ECO_AW, 2), (KPN_AW, 1)]
