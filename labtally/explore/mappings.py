@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, ELEMENT, EVENT, MONTH, OPTION, SITE
@@ -27,18 +27,17 @@ def organism_sample_labels(
     """
     tables = open_tables(spark, source)
     organism_ids, sample_ids = field_ids(tables, settings.organism_fields, settings.sample_fields)
-
-    def side(ids: list[int]) -> Column:
-        texts = F.collect_list(F.when(in_fields(ids), F.col("value")))
-        return F.array_join(F.sort_array(texts), "")
-
-    # Repeats are dropped first, so an event collects no more than its label must hold.
+    entries = {
+        side: F.when(in_fields(ids), F.struct("value", ELEMENT))
+        for side, ids in (("organism", organism_ids), ("sample", sample_ids))
+    }
+    # As sets, these hold no more than the event's label must, however often its rows repeat.
+    sides = (F.array_join(F.sort_array(F.collect_set(side))["value"], "") for side in entries)
     labels = (
         tables.values.where(in_fields(organism_ids) | (in_fields(sample_ids) & non_blank("value")))
-        .select(EVENT, ELEMENT, "value")
-        .distinct()
+        .withColumns(entries)
         .groupBy(EVENT)
-        .agg(F.concat_ws(":", side(organism_ids), side(sample_ids)).alias("so"))
+        .agg(F.concat_ws(":", *sides).alias("so"))
     )
     return (
         labels.join(placed_events(tables), EVENT)

@@ -48,8 +48,13 @@ def lookup(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_within(frame: DataFrame, size_bound: int | None) -> DataFrame:
-    """Broadcast a side whose size in bytes has a known upper bound that is low enough."""
-    return F.broadcast(frame) if size_bound is not None and _fits(frame, size_bound) else frame
+    """Broadcast a side whose size in bytes has a known upper bound that is low enough.
+
+    Any other is written out, so that the planner goes by its true size and not by a guess.
+    """
+    if size_bound is not None and _fits(frame, size_bound):
+        return F.broadcast(frame)
+    return materialize(frame, "lookup")
 
 
 class Shortlist:

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.columns import CELL, COMBO, COUNT_KEY, MEASURE, PERIOD, SITE
+from labtally.columns import CELL, COMBO, COUNT_KEY, MEASURE, MONTH, PERIOD, SITE
 from labtally.operators.cells import CellScope, MeasureCombo, cell_index, cells_in_scope
 from labtally.operators.hits import Axis, HitMap
 from labtally.operators.periods import BOUNDS, attach_period
@@ -100,7 +100,24 @@ class Tally:
 
     def report(self) -> DataFrame:
         """The counts, each with its month's bounds and every period that has those bounds."""
-        rows = attach_period(self.counts(), self.tables.periods)
+        order = [F.asc_nulls_last(name) for name in (MEASURE, SITE, MONTH)]
+        counts = self._counts_in_ranges(order) if self.plan.ordered else self.counts()
+        rows = attach_period(counts, self.tables.periods)
         rows = rows.select(MEASURE, SITE, *BOUNDS, PERIOD, CELL, "value")
-        # Sorting on the whole key lets the rows of a dominant measure span many tasks.
-        return rows.orderBy(*map(F.asc_nulls_last, COUNT_KEY)) if self.plan.ordered else rows
+        return rows.orderBy(*order) if self.plan.ordered else rows
+
+    def _counts_in_ranges(self, order: list[Column]) -> DataFrame:
+        """:meth:`counts`, partitioned so that sorting them needs no further shuffle.
+
+        Sorting costs a third shuffle anyway. Spending it before combinations fan out into cells
+        moves fewer rows, and ranging over site and month too spreads a dominant measure.
+        """
+        return (
+            self.combinations()
+            .groupBy(MEASURE, SITE, MONTH, *self.cell_key)
+            .count()
+            .repartitionByRange(*order)
+            .join(self.cell_index, self.cell_key)
+            .groupBy(*COUNT_KEY)
+            .agg(F.sum("count").alias("value"))
+        )

@@ -6,7 +6,8 @@ WITH keys AS (SELECT DISTINCT * EXCLUDE (periodid) FROM report),
 SELECT (SELECT count(*) FROM (${extended_periods}))
        - (SELECT count(*) FROM periods_before) AS months_created,
        stored_rows - (SELECT count(*) FROM values_before) AS inserted,
-       (SELECT count(*) FROM counts) - inserted AS updated,
+       (SELECT count(*) FROM counts) + (SELECT count(*) FROM values_before)
+       - stored_rows AS updated,
        (SELECT count(*) FROM keys) - (SELECT count(*) FROM counts) AS skipped,
        stored_rows
 FROM sizes

@@ -61,6 +61,11 @@ def test_main_report_shuffles_values_events_and_counts_once_each(spark, tiny_tab
     assert sorted(first_keys) == ["deid", "programstageinstanceid", "programstageinstanceid"]
 
 
+def test_an_ordered_report_is_shuffled_into_ranges_only_once(spark, tiny_tables, final_plan):
+    plan = final_plan(reports.susceptibility_by_code(spark, tiny_tables))
+    assert sorted(re.findall(r"Exchange (\w+)partitioning", plan)) == ["hash"] * 3 + ["range"]
+
+
 @pytest.mark.parametrize("job", [quality.audit_sample, surveillance.top_organisms])
 def test_rankings_are_cut_before_the_shuffle(spark, tiny_tables, final_plan, job):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(job(spark, tiny_tables)))
