@@ -115,7 +115,7 @@ def _organism_shares(history: DataFrame, min_isolates: int) -> DataFrame:
     share = (F.col("count") + _SHRINKAGE * network_share) / (F.col("at_site") + _SHRINKAGE)
     return (
         series.where(F.col("count") >= min_isolates)
-        .join(organisms, "organism")
+        .join(lookup(organisms), "organism")
         .join(sites, SITE)
         .select(SITE, "organism", share.alias("share"))
     )

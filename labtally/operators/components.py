@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labtally.operators.hot_keys import with_totals
 from labtally.sources.storage import materialize
 
 
@@ -28,24 +29,23 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         links = materialize(links.distinct(), "links")
         if _only_stars(links, scope):
             return links
-        links = _small_star(_large_star(links, scope), scope)
-
-
-def _least_neighbours(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return links.groupBy(*scope, "node").agg(F.min("root").alias("least"))
+        links = _small_star(_large_star(links, scope).distinct(), scope)
 
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Move each node's larger neighbours over to its least neighbour."""
-    least = _least_neighbours(links, scope).withColumnRenamed("node", "root")
-    moved = links.join(least, [*scope, "root"], "left")
-    return moved.select(*scope, "node", F.coalesce("least", "root").alias("root"))
+    """Tie each node's larger neighbours to the least of it and all its neighbours."""
+    both_ways = links.union(links.select(*scope, "root", "node")).toDF(*scope, "centre", "node")
+    return (
+        with_totals(both_ways, [*scope, "centre"], root=F.min(F.least("centre", "node")))
+        .where("node > centre")
+        .select(*scope, "node", "root")
+    )
 
 
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(_least_neighbours(links, scope), [*scope, "node"])
+    moved = with_totals(links, [*scope, "node"], least=F.min("root"))
     return moved.select(*scope, node.alias("node"), F.col("least").alias("root"))
 
 

@@ -1,8 +1,10 @@
-"""Finding the few keys that are too much for one task, and spreading their work."""
+"""Spreading the work of keys that are too much for one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.operators.lookups import lookup
@@ -11,6 +13,9 @@ from labtally.session import shuffle_partitions
 # A key with no more rows than this is sorted by one task in a fraction of a second.
 HOT_ROWS = 20_000
 
+# As many as one word has bits.
+_SALTS = 64
+
 
 class HotKeys:
     """The values of a key column with more than ``limit`` rows. False if there are none.
@@ -50,3 +55,24 @@ class HotKeys:
             for side, salt in ((spread, one_salt), (repeated, every_salt))
         )
         return left.join(right, [self._key, "salt"]).drop("salt")
+
+
+def with_totals(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over each row's group, without bringing any group into one task.
+
+    A window would do just that. So would a plain join with the aggregates, because adaptive
+    execution splits no join whose other side is already partitioned. Here rows are salted by
+    their content, and a group's totals are sent to each salt that it uses. Rows should be
+    distinct; those with a null in the key are dropped.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    dealt = (
+        salted.groupBy(*key)
+        .agg(
+            F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
+            *(total.alias(name) for name, total in totals.items()),
+        )
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.bit_get("salts", "salt") == 1)
+    )
+    return salted.join(dealt, [*key, "salt"]).drop("salt", "salts")

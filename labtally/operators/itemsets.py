@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labtally.operators.lookups import lookup
 from labtally.operators.panel import WORD_BITS, Panel
 from labtally.sources.storage import materialize
 
@@ -34,7 +35,7 @@ def frequent_subsets(
             decided = panel.intersection("fields", panel.set_of(panel.ids[: start + _STEP]))
             rows = materialize(rows, "subsets").withColumn("decided", decided)
             candidates = _merged(rows, [*group, "decided"]).where(is_frequent)
-            rows = rows.join(candidates, [*group, "decided"], "left_semi")
+            rows = rows.join(lookup(candidates), [*group, "decided"], "left_semi")
     return rows.where(is_frequent)
 
 

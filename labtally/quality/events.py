@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from labtally.columns import ELEMENT, EVENT, MONTH, PATIENT, SITE
 from labtally.functions.text import non_blank
 from labtally.operators.fields import in_fields, named_field_ids, placed_events, recorded
+from labtally.operators.hot_keys import with_totals
 from labtally.operators.lookups import Shortlist
 from labtally.operators.ranking import top_per_group
 from labtally.settings import DEFAULTS, Settings
@@ -51,8 +52,7 @@ def duplicate_events(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     visit = [PATIENT, SITE, "executiondate"]
     events = placed_events(tables).select(EVENT, *visit).dropna()
-    shared_visits = events.groupBy(*visit).count().where("count > 1")
-    suspects = Shortlist(events.join(shared_visits, visit, "left_semi"), EVENT)
+    suspects = Shortlist(with_totals(events, visit, alike=F.count("*")).where("alike > 1"), EVENT)
     contents = (
         suspects.filter(tables.values.where(non_blank("value")))
         .select(EVENT, ELEMENT, "value")
@@ -61,13 +61,9 @@ def duplicate_events(spark: SparkSession, source: Source) -> DataFrame:
         .agg(_set_digest(F.concat_ws(":", F.col(ELEMENT).cast("string"), "value")).alias("content"))
     )
     records = materialize(suspects.rows.join(contents, EVENT), "records")
-    groups = (
-        records.groupBy(*visit, "content")
-        .agg(F.min(EVENT).alias("duplicate_of"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
+    same_record = [*visit, "content"]
     return (
-        records.join(groups, [*visit, "content"])
+        with_totals(records, same_record, duplicate_of=F.min(EVENT), group_size=F.count("*"))
         .where(F.col(EVENT) != F.col("duplicate_of"))
         .select(EVENT, "duplicate_of", "group_size")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import EVENT, PATIENT, SITE
 from labtally.operators.components import connected_components
+from labtally.operators.hot_keys import with_totals
 from labtally.operators.isolates import Susceptibility
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
@@ -48,14 +49,15 @@ def resistance_clusters(
     clustered = (
         linked.withColumn("node", F.least("a", "b"))
         .join(connected_components(linked, ["organism"]), ["organism", "node"], "left")
-        .withColumn("cluster_id", F.coalesce("root", "node"))
+        .select(EVENT, "organism", SITE, F.coalesce("root", "node").alias("cluster_id"))
     )
-    sizes = clustered.groupBy("organism", "cluster_id").agg(
-        F.count("*").alias("cluster_size"), F.count_distinct(SITE).alias("cluster_sites")
-    )
-    return clustered.join(sizes, ["organism", "cluster_id"]).select(
-        EVENT, "organism", "cluster_id", "cluster_size", "cluster_sites"
+    sized = with_totals(
+        clustered,
+        ["organism", "cluster_id"],
+        cluster_size=F.count("*"),
+        cluster_sites=F.count_distinct(SITE),
     )
+    return sized.select(EVENT, "organism", "cluster_id", "cluster_size", "cluster_sites")
 
 
 def _runs(members: DataFrame, key: list[str], max_days: int) -> DataFrame:

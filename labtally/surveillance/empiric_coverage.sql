@@ -4,6 +4,7 @@ WITH results AS (
     FROM (${isolate_results})
     JOIN (SELECT DISTINCT event, value AS sample FROM (${recorded_texts}) WHERE role = 'sample')
     USING (event)
+    WHERE year IS NOT NULL
 ), weighted AS (
     SELECT *, count(DISTINCT (event, organism)) OVER (PARTITION BY year, sample) AS isolates,
            count(DISTINCT event) OVER (PARTITION BY year, sample, organism) AS found

@@ -11,6 +11,7 @@ from labtally.functions.text import comma_list
 from labtally.operators.fields import in_fields, tagged_under
 from labtally.operators.isolates import Susceptibility
 from labtally.operators.itemsets import frequent_subsets
+from labtally.operators.lookups import lookup
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -89,7 +90,7 @@ def frequent_resistance_sets(
     panel = study.panel
     profiles = study.isolates.groupBy("organism", F.col("resistant_set").alias("fields"))
     baskets = materialize(profiles.agg(F.count("*").alias("weight")), "profiles")
-    totals = baskets.groupBy("organism").agg(F.sum("weight").alias("total"))
+    totals = lookup(baskets.groupBy("organism").agg(F.sum("weight").alias("total")))
     weight, total = F.col("weight"), F.col("total")
     is_frequent = (weight >= min_isolates) & (weight * 100 >= total * min_percent)
     found = frequent_subsets(

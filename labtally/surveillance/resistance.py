@@ -16,6 +16,7 @@ from labtally.operators.isolates import (
     count_results,
     first_per_patient,
 )
+from labtally.operators.lookups import lookup
 from labtally.settings import DEFAULTS, Fields, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -123,7 +124,7 @@ def site_resistance_ratio(
     counts = materialize(count_results(placed, SITE, *stratum), "mix")
     network = counts.groupBy(*stratum).agg((F.sum("resistant") / F.sum("tested")).alias("share"))
     return (
-        counts.join(network, stratum)
+        counts.join(lookup(network), stratum)
         .groupBy(SITE, "year")
         .agg(
             F.sum("tested").alias("tested"),

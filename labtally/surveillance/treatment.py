@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, EVENT, SITE
 from labtally.operators.fields import distinct_texts
-from labtally.operators.isolates import Susceptibility
+from labtally.operators.isolates import RESULT_SETS, Susceptibility
+from labtally.operators.lookups import lookup
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -19,24 +20,31 @@ def empiric_coverage(
     """Per year and sample type, the chance that an antibiotic works whichever organism it meets.
 
     Each organism's susceptible share is weighted by how often the organism is found, not by how
-    often it happens to be tested for that antibiotic. ``isolates`` are those with any result, and
-    ``assessed_share`` is the part of them whose organism has results for the antibiotic.
+    often it happens to be tested for that antibiotic. ``isolates`` are the dated ones with any
+    result, and ``assessed_share`` is the part of them whose organism was tested for the antibiotic.
     """
     tables = open_tables(spark, source)
     study = Susceptibility(tables, settings)
     samples = distinct_texts(tables, settings.sample_fields, "sample")
-    assessed = F.sum(F.when(F.col("tested") > 0, F.col("isolates")))
-    covered = F.sum(F.col("isolates") * F.try_divide("susceptible", "tested"))
+    group = ["year", "sample", "organism"]
+    tested = _with_any_result(study, study.isolates.join(samples, EVENT), group)
+    found = tested.groupBy(*group).agg(F.count("*").alias("found"))
+    totals = found.groupBy("year", "sample").agg(F.sum("found").alias("isolates"))
+    works = F.avg(F.col("is_susceptible").cast("int"))
     return (
-        _panel_counts(study, study.isolates.join(samples, EVENT), "year", "sample", "organism")
+        study.results(tested)
+        .groupBy(*group, ANTIBIOTIC)
+        .agg(F.count("*").alias("tested"), works.alias("works"))
+        .join(found, group)
         .groupBy("year", "sample", ANTIBIOTIC)
         .agg(
-            F.sum("isolates").alias("isolates"),
             F.sum("tested").alias("tested"),
-            (assessed / F.sum("isolates")).alias("assessed_share"),
-            (covered / assessed).alias("coverage"),
+            F.sum("found").alias("assessed"),
+            (F.sum(F.col("found") * F.col("works")) / F.sum("found")).alias("coverage"),
         )
-        .where(F.col("tested") > 0)
+        .join(totals, ["year", "sample"])
+        .withColumn("assessed_share", F.col("assessed") / F.col("isolates"))
+        .select("year", "sample", ANTIBIOTIC, "isolates", "tested", "assessed_share", "coverage")
     )
 
 
@@ -54,33 +62,31 @@ def selective_testing(
     expected from the network's share in the same year.
     """
     study = Susceptibility(open_tables(spark, source), settings)
-    placed = study.isolates.dropna(subset=[SITE, "year"])
-    counts = materialize(_panel_counts(study, placed, SITE, "year", "organism"), "testing")
-    stratum = ["year", "organism", ANTIBIOTIC]
-    network = counts.groupBy(*stratum).agg(
-        (F.sum("tested") / F.sum("isolates")).alias("network_share")
+    group, stratum = [SITE, "year", "organism"], ["year", "organism", ANTIBIOTIC]
+    tested = _with_any_result(study, study.isolates, group)
+    found = tested.groupBy(*group).agg(F.count("*").alias("isolates"))
+    tests = study.results(tested).groupBy(*group, ANTIBIOTIC).agg(F.count("*").alias("tested"))
+    network = (
+        study.results(tested)
+        .groupBy(*stratum)
+        .agg(F.count("*").alias("tested"))
+        .join(tested.groupBy("year", "organism").count(), ["year", "organism"])
+        .select(*stratum, (F.col("tested") / F.col("count")).alias("network_share"))
     )
     expected = F.col("isolates") * F.col("network_share")
     spread = F.sqrt(expected * (1 - F.col("network_share")))
     return (
-        counts.where(F.col("isolates") >= min_isolates)
-        .join(network, stratum)
+        found.where(F.col("isolates") >= min_isolates)
+        .join(lookup(network), ["year", "organism"])
+        .join(tests, [*group, ANTIBIOTIC], "left")
+        .fillna(0, "tested")
         .where(F.col("tested") < expected - deviations * spread)
         .withColumn("tested_share", F.col("tested") / F.col("isolates"))
         .select(SITE, *stratum, "isolates", "tested", "tested_share", "network_share")
     )
 
 
-def _panel_counts(study: Susceptibility, isolates: DataFrame, *keys: str) -> DataFrame:
-    """Per key and antibiotic: the isolates with any result, with one for it, and susceptible."""
-    panel = study.panel
-    tested = panel.contains("tested_set")
-    return (
-        panel.each_field(isolates.where(panel.size("tested_set") > 0))
-        .groupBy(*keys, ANTIBIOTIC)
-        .agg(
-            F.count("*").alias("isolates"),
-            F.count_if(tested).alias("tested"),
-            F.count_if(tested & ~panel.contains("nonsusceptible_set")).alias("susceptible"),
-        )
-    )
+def _with_any_result(study: Susceptibility, isolates: DataFrame, group: list[str]) -> DataFrame:
+    """The result sets of the tested isolates that have all the group's columns."""
+    tested = isolates.where(study.panel.size("tested_set") > 0)
+    return materialize(tested.select(*group, *RESULT_SETS).dropna(), "tested")

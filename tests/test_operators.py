@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labtally.cli import JOBS
 from labtally.operators.components import connected_components
 from labtally.operators.hierarchy import unit_chains
-from labtally.operators.hot_keys import HotKeys
+from labtally.operators.hot_keys import HotKeys, with_totals
 from labtally.operators.itemsets import frequent_subsets
 from labtally.operators.panel import WORD_BITS, Panel
 from labtally.operators.ranking import top_per_group
@@ -94,6 +94,16 @@ def test_frequent_subsets_across_word_borders(spark):
     )
 
 
+def test_totals_reach_a_hot_group_in_every_task(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(4000).selectExpr("if(id % 4 = 0, id, -1) AS key", "id")
+    found = with_totals(rows, ["key"], size=F.count("*")).withColumn("task", F.spark_partition_id())
+    listed = found.collect()
+    assert {row.id: row.size for row in listed} == {n: 3000 if n % 4 else 1 for n in range(4000)}
+    assert max(Counter(row.task for row in listed).values()) < 1000
+
+
 def test_predecessors_cross_the_slices_of_a_hot_group(spark):
     rows = spark.range(600).selectExpr("if(id % 6 = 0, id, -1) AS key", "id", "id * 2 AS twice")
     sizes = sliced(rows, ["key", "id"]).groupBy("slice").count()

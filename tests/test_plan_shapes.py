@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from labtally import quality, reports, surveillance
+from labtally import LabTables, quality, reports, surveillance
 from labtally.cli import JOBS
 from labtally.operators.lookups import BROADCAST_BYTES, Shortlist, lookup
+from labtally.sources.bucketed import save_bucketed
+from tests.comparing import assert_matches_statement
 
 
 @pytest.fixture(autouse=True)
@@ -61,6 +63,16 @@ def test_main_report_shuffles_values_events_and_counts_once_each(spark, tiny_tab
     assert sorted(first_keys) == ["deid", "programstageinstanceid", "programstageinstanceid"]
 
 
+def test_bucketed_tables_leave_the_main_report_one_shuffle(spark, tiny_tables, final_plan):
+    spark.sql("CREATE DATABASE bucketed")
+    tables = save_bucketed(LabTables.from_folder(spark, tiny_tables), "bucketed", buckets=2)
+    report = reports.susceptibility_by_sample_ward(spark, tables)
+    plan = final_plan(report)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["deid"]
+    assert re.search(r"PartitionFilters: \[[^\]]*dataelementid#\w+ IN", *value_scans(plan))
+    assert_matches_statement(report, tiny_tables, "susceptibility_by_sample_ward")
+
+
 def test_an_ordered_report_is_shuffled_into_ranges_only_once(spark, tiny_tables, final_plan):
     plan = final_plan(reports.susceptibility_by_code(spark, tiny_tables))
     assert sorted(re.findall(r"Exchange (\w+)partitioning", plan)) == ["hash"] * 3 + ["range"]
