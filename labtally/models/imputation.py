@@ -60,7 +60,7 @@ def impute_untested_results(
             F.when(panel.contains("tested_set"), panel.contains("resistant_set")).alias(
                 "hidden_resistant"
             ),
-            logistic(logit(F.col("share")) + F.col("shift")).alias("probability"),
+            logistic(F.col("log_odds") + F.col("shift")).alias("probability"),
         )
     )
 
@@ -87,6 +87,7 @@ def _usual_shares(patterns: DataFrame, panel: Panel, min_tested: int) -> DataFra
         .groupBy("organism", "position", ANTIBIOTIC)
         .agg(F.sum("count").alias("tested"), share.alias("share"))
         .where(F.col("tested") >= min_tested)
+        .withColumn("log_odds", logit(F.col("share")))
     )
 
 
@@ -120,7 +121,7 @@ def _surrogates(
 def _shifts(shifts: np.ndarray, weights: np.ndarray, panel: Panel) -> Column:
     """For each antibiotic, the weighted mean shift over a row's visible results.
 
-    This is two matrix products per batch of isolates, many times faster than array expressions.
+    This is two matrix products per batch of isolates, much faster than array expressions.
     """
     word, bit = np.divmod(np.arange(len(panel.ids)), WORD_BITS)
     words = len(panel.words)

@@ -25,10 +25,10 @@ ID_BYTES = 8
 
 
 class Lookup:
-    """A table expected to be small, evaluated exactly once.
+    """A table expected to be small, fixed so that every use sees the same rows.
 
-    ``local`` holds its rows if they were found to be few, and is None otherwise, in which
-    case ``rows`` reads them from shared storage.
+    At most one row more than the bound is fetched. ``local`` holds the rows if that was all of
+    them, and is None otherwise, in which case ``rows`` reads the whole table from shared storage.
     """
 
     def __init__(self, frame: DataFrame) -> None:
@@ -42,7 +42,7 @@ class Lookup:
 
 
 def lookup(frame: DataFrame) -> DataFrame:
-    """Evaluate the small side of a join once, and broadcast it if it really is small."""
+    """Fix the small side of a join, and broadcast it if it really is small."""
     measured = Lookup(frame)
     return measured.rows if measured.local is None else F.broadcast(measured.rows)
 

@@ -129,9 +129,8 @@ def stream_event_completion(
     entered = job.events(events).select(EVENT, UNIT, F.lit(True).alias("is_entered"))
     filled = recorded(job.values(values), *axes.values()).select(EVENT, ELEMENT, "lastupdated")
     first_times = [
-        F.min(
-            F.when(in_fields(ids), F.col("lastupdated"))
-        ).alias(axis) for axis, ids in axes.items()
+        F.min(F.when(in_fields(ids), F.col("lastupdated"))).alias(axis)
+        for axis, ids in axes.items()
     ]
     completed_at = F.greatest(*axes)
     last_axis = F.coalesce(*(F.when(F.col(axis) == completed_at, axis) for axis in reversed(axes)))

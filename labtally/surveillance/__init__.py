@@ -2,7 +2,7 @@
 
 from labtally.surveillance.clusters import resistance_clusters
 from labtally.surveillance.organisms import organism_subtotals, top_organisms
-from labtally.surveillance.outbreaks import outbreak_scan, outbreak_signals
+from labtally.surveillance.outbreaks import outbreak_signals
 from labtally.surveillance.patients import (
     acquired_resistance,
     approx_distinct_patients,
@@ -24,6 +24,7 @@ from labtally.surveillance.resistance import (
     site_resistance_ratio,
 )
 from labtally.surveillance.treatment import empiric_coverage, selective_testing
+from labtally.surveillance.tree_scan import outbreak_scan
 
 __all__ = [
     "acquired_resistance",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally.columns import EVENT, PATIENT, SITE
@@ -50,24 +53,31 @@ def organism_subtotals(
     tables = open_tables(spark, source)
     roles = _role_ids(tables, settings, "organism", "sample", "ward")
     organisms, samples, wards = texts_by_role(tables.values, roles)
-    level = F.col("level")
-    # The joins leave the rows partitioned by event, so dropping repeated lines needs no shuffle.
-    lines = (
+    places = (
         placed_events(tables)
         .select(EVENT, PATIENT, "year")
-        .join(samples, EVENT, "left")
-        .join(wards, EVENT, "left")
-        .withColumn("level", F.explode(F.lit(["sample_ward", "sample", "ward", "total"])))
-        .withColumns({by: F.when(level.contains(by), F.col(by)) for by in ("sample", "ward")})
-        .distinct()
+        .join(_marking_further(samples, "sample"), EVENT, "left")
+        .join(_marking_further(wards, "ward"), EVENT, "left")
     )
     hot_events = HotKeys(tables.values.where(in_fields(*roles.values())), EVENT, hot_rows)
+    shown = {axis: F.col("level").contains(axis) for axis in ("sample", "ward")}
+    # On an axis that a level sums over, only an event's first text counts.
+    repeats = [~is_shown & F.expr(f"further_{axis} IS TRUE") for axis, is_shown in shown.items()]
     return (
-        hot_events.salted_join(organisms, lines)
+        hot_events.salted_join(organisms, places)
+        .withColumn("level", F.explode(F.lit(["sample_ward", "sample", "ward", "total"])))
+        .where(~reduce(or_, repeats))
+        .withColumns({axis: F.when(is_shown, F.col(axis)) for axis, is_shown in shown.items()})
         .groupBy("organism", "year", "level", "sample", "ward")
         .agg(F.count("*").alias("isolates"), F.count_distinct(PATIENT).alias("patients"))
     )
 
 
+def _marking_further(texts: DataFrame, role: str) -> DataFrame:
+    """Flag all but one of each event's texts. The join that follows needs this shuffle anyway."""
+    position = F.row_number().over(Window.partitionBy(EVENT).orderBy(role))
+    return texts.withColumn(f"further_{role}", position > 1)
+
+
 def _role_ids(tables: LabTables, settings: Settings, *roles: str) -> dict[str, list[int]]:
     return named_field_ids(tables, {role: settings.reporting_fields[role] for role in roles})

@@ -1,26 +1,17 @@
-"""Finding places and times with more of an organism than usual."""
+"""The monthly check for sites with more of an organism than usual."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labtally.columns import MONTH, SITE, UNIT
-from labtally.functions.dates import month_end, month_number
-from labtally.functions.text import comma_list
+from labtally.columns import MONTH, SITE
+from labtally.functions.dates import month_number
 from labtally.operators.fields import placed_events
-from labtally.operators.hierarchy import unit_chains, with_units_above
-from labtally.operators.isolates import Susceptibility, isolates
+from labtally.operators.isolates import isolates
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.storage import materialize, materialize_measured
 from labtally.sources.tables import Source, open_tables
 
-# A scanned series. The profile is empty where the series is the organism as a whole.
-_SERIES = [UNIT, "organism", "profile"]
-
-# An alarm only echoes one below it if that is as clear, or has this share of its excess.
-ECHO_SHARE = 0.75
-
 
 def outbreak_signals(
     spark: SparkSession,
@@ -54,162 +45,3 @@ def outbreak_signals(
         .withColumn("expected", F.col("baseline") / months)
         .drop("opened")
     )
-
-
-def outbreak_scan(
-    spark: SparkSession, source: Source, alpha: float = 0.05, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Scan every branch of the organisation tree and every run of months for excesses.
-
-    An organism is measured against all isolates of the branch, and an exact resistance profile
-    against all isolates of its organism there. Growth, shared seasons and pauses in reporting
-    therefore raise no alarm. A window is scored by Kulldorff's log likelihood ratio.
-
-    ``exp(-ratio)`` bounds the chance of such an excess under an even spread (Hoeffding, 1963).
-    ``p_value`` is that bound times the number of windows in the whole scan, so the chance of any
-    false alarm is at most ``alpha`` and no simulation is needed. A series reports its strongest
-    windows that do not overlap, and an outbreak is reported at the lowest unit that contains it.
-    """
-    tables = open_tables(spark, source)
-    chains = unit_chains(tables.units)
-    series, scanned = materialize_measured(
-        _series(_monthly_cases(Susceptibility(tables, settings), chains)),
-        "series",
-        windows=F.coalesce(F.sum(F.col("months") / 2 * (F.col("months") + 1)), F.lit(1.0)),
-    )
-    p_value = F.exp(-F.col("log_likelihood_ratio")) * scanned["windows"]
-    significant = _scored_windows(series).where(p_value <= alpha)
-    alarms = materialize(_without_overlaps(significant), "alarms")
-    return (
-        _one_per_outbreak(alarms, chains)
-        .join(tables.units.select(UNIT, F.col("name").alias("unit_name")), UNIT, "left")
-        .select(
-            UNIT,
-            "unit_name",
-            "organism",
-            F.nullif(F.col("profile"), F.lit("")).alias("resistant_to"),
-            "startdate",
-            "enddate",
-            "observed",
-            "expected",
-            "log_likelihood_ratio",
-            p_value.alias("p_value"),
-        )
-    )
-
-
-def _monthly_cases(study: Susceptibility, chains: DataFrame) -> DataFrame:
-    """The ``cases`` of each series and month. Isolates without resistance have a null profile."""
-    resistant_to = F.nullif(comma_list(study.panel.members("resistant_set")), F.lit(""))
-    at_sites = (
-        study.isolates.dropna(subset=[SITE, MONTH])
-        .groupBy(SITE, "organism", "resistant_set", MONTH)
-        .count()
-        .withColumn("profile", F.explode(F.array(F.lit(""), resistant_to)))
-    )
-    cases = with_units_above(at_sites, chains).groupBy(*_SERIES, MONTH)
-    return materialize(cases.agg(F.sum("count").alias("cases")), "cases")
-
-
-def _series(monthly: DataFrame) -> DataFrame:
-    """One row per series, with running totals of cases and workload at each month with a case."""
-    measured = monthly.withColumn(
-        "among", F.when(F.col("profile") == "", "").otherwise(F.col("organism"))
-    )
-    population = Window.partitionBy(UNIT, "among")
-    workload = (
-        measured.groupBy(UNIT, "among", MONTH)
-        .agg(F.sum("cases").alias("load"))
-        .withColumns(
-            {
-                "load_so_far": F.sum("load").over(population.orderBy(MONTH)),
-                "all_load": F.sum("load").over(population),
-                "months": F.count("*").over(population),
-            }
-        )
-    )
-    cases_so_far = F.sum("cases").over(Window.partitionBy(*_SERIES).orderBy(MONTH))
-    step = F.struct(MONTH, "cases", "cases_so_far", "load", "load_so_far")
-    return (
-        measured.dropna(subset="profile")
-        .join(workload, [UNIT, "among", MONTH])
-        .withColumn("cases_so_far", cases_so_far)
-        .groupBy(*_SERIES, "all_load", "months")
-        .agg(F.sum("cases").alias("all_cases"), F.collect_list(step).alias("steps"))
-    )
-
-
-def _scored_windows(series: DataFrame) -> DataFrame:
-    """The windows with an excess. Their number per series is bounded by the calendar.
-
-    Trimming months without a case off either end only raises a score, so none is tried.
-    """
-
-    def inside(total: str) -> Column:
-        return F.expr(f"last.{total}_so_far - first.{total}_so_far + first.{total}")
-
-    def log_term(observed: Column, expected: Column) -> Column:
-        return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
-
-    observed, expected, total = F.col("observed"), F.col("expected"), F.col("all_cases")
-    ratio = log_term(observed, expected) + log_term(total - observed, total - expected)
-    return (
-        series.withColumn("first", F.explode("steps"))
-        .withColumn("last", F.explode("steps"))
-        .where("first.startdate <= last.startdate")
-        .withColumns(
-            {"observed": inside("cases"), "expected": inside("load") / F.col("all_load") * total}
-        )
-        .where(observed > expected)
-        .select(
-            *_SERIES,
-            ratio.alias("log_likelihood_ratio"),
-            "first.startdate",
-            month_end("last.startdate").alias("enddate"),
-            observed,
-            expected,
-        )
-    )
-
-
-def _overlap(one: Column, other: Column) -> Column:
-    return (one["startdate"] <= other["enddate"]) & (other["startdate"] <= one["enddate"])
-
-
-def _without_overlaps(windows: DataFrame) -> DataFrame:
-    """Go through a series' windows from the strongest, keeping each that overlaps none kept."""
-
-    def consider(kept: Column, window: Column) -> Column:
-        clashes = F.exists(kept, lambda other: _overlap(window, other))
-        return F.when(clashes, kept).otherwise(F.array_append(kept, window))
-
-    details = F.struct(*windows.drop(*_SERIES).columns)
-    ranked = windows.groupBy(*_SERIES).agg(
-        F.sort_array(F.collect_list(details), asc=False).alias("ranked")
-    )
-    none_yet = F.slice("ranked", 1, 0)
-    return ranked.select(*_SERIES, F.inline(F.aggregate("ranked", none_yet, consider)))
-
-
-def _one_per_outbreak(alarms: DataFrame, chains: DataFrame) -> DataFrame:
-    """Drop the alarms that merely echo one unit below, then those that are part of a wider one."""
-    excess = (F.col("observed") - F.col("expected")).alias("excess")
-    alarm = F.struct(UNIT, "startdate", "enddate", "log_likelihood_ratio", excess)
-    lower = alarms.select(F.col(UNIT).alias(SITE), "organism", "profile", alarm.alias("lower"))
-    nested = (
-        with_units_above(lower, chains)
-        .join(alarms.select(*_SERIES, alarm.alias("upper")), _SERIES)
-        .where((F.col("steps_up") > 0) & _overlap(F.col("lower"), F.col("upper")))
-    )
-
-    def without(rows: DataFrame, side: str, dropped: DataFrame, dropped_side: str) -> DataFrame:
-        named = dropped.select("organism", "profile", F.col(dropped_side).alias(side))
-        return rows.join(named, named.columns, "left_anti")
-
-    echoes = nested.where(
-        (F.col("lower.excess") >= ECHO_SHARE * F.col("upper.excess"))
-        | (F.col("lower.log_likelihood_ratio") >= F.col("upper.log_likelihood_ratio"))
-    )
-    parts = without(nested, "upper", echoes, "upper")
-    own = without(alarms.withColumn("alarm", alarm), "alarm", echoes, "upper")
-    return without(own, "alarm", parts, "lower")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import SITE
+from labtally.columns import ELEMENT, SITE
 from labtally.functions.stats import phi_coefficient
 from labtally.functions.text import comma_list
 from labtally.operators.fields import in_fields, tagged_under
 from labtally.operators.isolates import Susceptibility
 from labtally.operators.itemsets import frequent_subsets
 from labtally.operators.lookups import lookup
+from labtally.operators.panel import Panel
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -28,23 +29,14 @@ def multidrug_resistance(
     tables = open_tables(spark, source)
     study = Susceptibility(tables, settings)
     panel = study.panel
-    class_sets = (
-        tagged_under(tables.elements.where(in_fields(panel.ids)), settings.drug_class_attribute_id)
-        .groupBy("value")
-        .agg(F.array(*map(F.bit_or, panel.field_bits())).alias("fields"))
-        .agg(F.collect_list("fields"))
-        .scalar()
-    )
+    classes = _drug_classes(tables, panel, settings)
 
     def spans_enough_classes(fields: str) -> Column:
-        touched = F.filter(
-            "classes", lambda drugs: panel.size(panel.intersection(fields, drugs)) > 0
-        )
-        return F.size(touched) >= min_classes
+        touched = (panel.size(panel.intersection(fields, drugs)) > 0 for drugs in classes)
+        return sum((is_touched.cast("int") for is_touched in touched), F.lit(0)) >= min_classes
 
     return (
-        study.isolates.withColumn("classes", class_sets)
-        .groupBy(SITE, "year", "organism")
+        study.isolates.groupBy(SITE, "year", "organism")
         .agg(
             F.count_if(spans_enough_classes("tested_set")).alias("assessable"),
             F.count_if(spans_enough_classes("nonsusceptible_set")).alias("multidrug"),
@@ -54,6 +46,13 @@ def multidrug_resistance(
     )
 
 
+def _drug_classes(tables: LabTables, panel: Panel, settings: Settings) -> list[Column]:
+    """The antibiotic fields of each drug class, as literal sets. Only their metadata is read."""
+    antibiotics = tables.elements.where(in_fields(panel.ids))
+    classes = tagged_under(antibiotics, settings.drug_class_attribute_id).groupBy("value")
+    return [panel.set_of(ids) for _, ids in classes.agg(F.collect_set(ELEMENT)).collect()]
+
+
 def co_resistance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per organism, how strongly resistance to one antibiotic goes with resistance to another.
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import pytest
 
-from labtally.surveillance.outbreaks import ECHO_SHARE, outbreak_scan
+from labtally.surveillance.tree_scan import ECHO_SHARE, outbreak_scan
 from tests.comparing import run_sql, statement_rows
 from tests.labs import AMK, AMP, CIP, ORGANISM, Lab, empty_lab
 
