@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import CELL, COMBO, ELEMENT, OPTION
 from labtally.functions.text import comma_list
-from labtally.operators.cells import MeasureCombo, option_sets
+from labtally.operators.cells import option_sets
 from labtally.operators.lookups import union_all
 from labtally.settings import DEFAULTS
 from labtally.sources.tables import LabTables, Source, open_tables
@@ -69,7 +69,7 @@ def combo_cross_listing(
 def combo_option_sets(spark: SparkSession, source: Source) -> DataFrame:
     """The set of options of every reporting cell, per combo."""
     tables = open_tables(spark, source)
-    sets = option_sets(tables, MeasureCombo().links(tables))
+    sets = option_sets(tables, tables.combo_cells)
     return sets.join(tables.combos, COMBO).select(
         COMBO,
         CELL,

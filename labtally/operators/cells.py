@@ -25,9 +25,10 @@ class MeasureCombo:
 
     excluded: int | None = None
 
-    def links(self, tables: LabTables) -> DataFrame:
-        """The eligible pairs of combo and cell."""
+    def links(self, tables: LabTables, measures: DataFrame) -> DataFrame:
+        """The pairs of combo and cell that some of the measures may count in."""
         links = tables.combo_cells.join(tables.combos, COMBO, "left_semi")
+        links = links.join(measures, COMBO, "left_semi")
         return links if self.excluded is None else links.where(F.col(COMBO) != self.excluded)
 
     def combo(self) -> Column:
@@ -41,8 +42,8 @@ class FixedCombo:
 
     combo_id: int
 
-    def links(self, tables: LabTables) -> DataFrame:
-        """The eligible pairs of combo and cell."""
+    def links(self, tables: LabTables, measures: DataFrame) -> DataFrame:
+        """The pairs of combo and cell that all measures count in."""
         links = tables.combo_cells.where(F.col(COMBO) == self.combo_id)
         return links.join(tables.cells, CELL, "left_semi")
 
@@ -63,30 +64,29 @@ def option_sets(tables: LabTables, links: DataFrame) -> DataFrame:
     )
 
 
-def cells_in_scope(tables: LabTables, scope: CellScope) -> Lookup:
+def cells_in_scope(tables: LabTables, scope: CellScope, measure: Axis) -> Lookup:
     """The :func:`option_sets` of the cells that a report may count in."""
-    return Lookup(option_sets(tables, scope.links(tables)))
+    return Lookup(option_sets(tables, scope.links(tables, measure.rule.vocabulary(tables))))
 
 
-def cell_index(sets: Lookup, hit_map: HitMap, axes: Sequence[Axis]) -> DataFrame:
-    """List each cell under every choice of one of its options per axis.
+class CellIndex:
+    """Each cell listed, in ``rows``, under every choice of one of its options per axis.
 
-    This turns "holds all these options" into a single hash probe per combination, instead
-    of a test against every cell of the combo. Its size is known before it is built.
+    This turns "holds all these options" into a single hash probe per combination, instead of a
+    test against every cell of the combo. Its size is known before it is built. ``fans_out`` tells
+    whether most cells have an axis that the report lacks.
     """
-    index = sets.rows
-    for axis in axes:
-        reachable = hit_map.entries.where(hit_map.on_axis(axis))
-        index = index.withColumn(axis.option_column, F.explode("options")).join(
-            reachable.select(F.col("target").alias(axis.option_column)),
-            axis.option_column,
-            "left_semi",
-        )
-    return broadcast_within(index.drop("options"), _index_bytes(sets, len(axes)))
-
-
-def _index_bytes(sets: Lookup, axes: int) -> int | None:
-    if sets.local is None:
-        return None
-    sizes = pc.list_value_length(sets.local["options"]).to_pylist()
-    return sum(size**axes for size in sizes) * (axes + 2) * ID_BYTES
+
+    def __init__(self, sets: Lookup, hit_map: HitMap, axes: Sequence[Axis]) -> None:
+        index = sets.rows
+        for axis in axes:
+            targets = hit_map.entries.where(hit_map.on_axis(axis)).select("target")
+            index = index.withColumn(axis.option_column, F.explode("options"))
+            index = index.join(targets.toDF(axis.option_column), axis.option_column, "left_semi")
+
+        size_bound, self.fans_out = None, False
+        if sets.local is not None:
+            sizes = pc.list_value_length(sets.local["options"]).to_pylist()
+            size_bound = sum(size ** len(axes) for size in sizes) * (len(axes) + 2) * ID_BYTES
+            self.fans_out = sum(size > len(axes) for size in sizes) > len(sizes) / 2
+        self.rows = broadcast_within(index.drop("options"), size_bound)

@@ -42,8 +42,8 @@ class HotKeys:
     def salted_join(self, spread: DataFrame, repeated: DataFrame) -> DataFrame:
         """An inner join on the key that deals the matches of a hot key out to many tasks.
 
-        This is for keys with few rows but many matches, which adaptive execution cannot see
-        because it judges a join by the size of its input.
+        Unlike adaptive execution, which goes by the size of a join's input, this also helps where
+        a key has few rows but many matches.
         """
         if not self:
             return spread.join(repeated, self._key)

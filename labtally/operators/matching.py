@@ -23,7 +23,7 @@ class Rule(ABC):
 
     @abstractmethod
     def matches(self, tables: LabTables, fields: list[int]) -> DataFrame:
-        """Rows of field, value and ``target``; for measures also the target's combo."""
+        """Rows of field, value and ``target``."""
 
 
 class VocabularyRule(Rule):
@@ -37,12 +37,16 @@ class VocabularyRule(Rule):
         return self.vocabulary(tables).withColumn(ELEMENT, F.explode(id_array(fields)))
 
 
+class MeasureRule(VocabularyRule):
+    """A rule whose targets are measures. Its matches also name each measure's combo."""
+
+
 def _measures(elements: DataFrame, text: Column) -> DataFrame:
     return elements.select(text.alias("value"), F.col(ELEMENT).alias("target"), COMBO)
 
 
 @dataclass(frozen=True)
-class ElementByCode(VocabularyRule):
+class ElementByCode(MeasureRule):
     """The text is a measure's code."""
 
     def vocabulary(self, tables: LabTables) -> DataFrame:
@@ -50,7 +54,7 @@ class ElementByCode(VocabularyRule):
 
 
 @dataclass(frozen=True)
-class ElementByPrefix(VocabularyRule):
+class ElementByPrefix(MeasureRule):
     """The text is the first ``length`` characters of a code that is LIKE ``pattern``."""
 
     length: int
@@ -62,7 +66,7 @@ class ElementByPrefix(VocabularyRule):
 
 
 @dataclass(frozen=True)
-class ElementByTag(VocabularyRule):
+class ElementByTag(MeasureRule):
     """The text is any tag of a measure whose code has, or lacks, a literal suffix.
 
     An element without a code does neither. The empty suffix admits every other element.

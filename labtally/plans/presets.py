@@ -10,10 +10,10 @@ from labtally.operators.matching import (
     ElementByCode,
     ElementByPrefix,
     ElementByTag,
+    MeasureRule,
     OptionByCode,
     OptionByInitial,
     OptionByTagPair,
-    VocabularyRule,
 )
 from labtally.plans.tally import ReportPlan
 from labtally.settings import DEFAULTS, Fields, Settings
@@ -25,7 +25,7 @@ ORGANISM_REPORT = "organism_by_sample_ward"
 SCHEDULED_REPORTS = (ORGANISM_REPORT, MAIN_REPORT)
 
 
-def organism_rules(settings: Settings) -> dict[str, VocabularyRule]:
+def organism_rules(settings: Settings) -> dict[str, MeasureRule]:
     """The four ways in which an organism text can reach a measure."""
     suffix = settings.antibiotic_suffix
     return {

@@ -3,6 +3,9 @@
 Whatever its axes, a report scans the value table once and shuffles twice: by event to bring
 the axes together, and by cell to add up. Both shuffles are pre-aggregated, so a hot event,
 site or organism reaches them as a few rows per task.
+
+Where each combination falls into many cells, or the rows must be sorted, combinations are counted
+and placed first and meet their cells last. That is one shuffle more, of far fewer rows.
 """
 
 from __future__ import annotations
@@ -11,16 +14,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.columns import CELL, COMBO, COUNT_KEY, MEASURE, MONTH, PERIOD, SITE
-from labtally.operators.cells import CellScope, MeasureCombo, cell_index, cells_in_scope
+from labtally.operators.cells import CellIndex, CellScope, MeasureCombo, cells_in_scope
 from labtally.operators.hits import Axis, HitMap
+from labtally.operators.matching import MeasureRule
 from labtally.operators.periods import BOUNDS, attach_period
 from labtally.session import side_by_side
 from labtally.sources.tables import LabTables
 
+# What a line of cells is counted under.
+_LINE = (MEASURE, SITE, MONTH)
+
 
 @dataclass(frozen=True)
 class ReportPlan:
@@ -37,6 +44,8 @@ class ReportPlan:
     ordered: bool = False
 
     def __post_init__(self) -> None:
+        if not isinstance(self.measure.rule, MeasureRule):
+            raise ValueError(f"{self.measure.rule} does not map texts to measures")
         names = [axis.name for axis in self.axes]
         if not names or len(set(names)) < len(names):
             raise ValueError(f"a report needs one or more differently named axes, got {names}")
@@ -49,7 +58,7 @@ class Tally:
     tables: LabTables
     plan: ReportPlan
     hit_map: HitMap
-    cell_index: DataFrame
+    cells: CellIndex
 
     @classmethod
     def of(cls, tables: LabTables, plan: ReportPlan) -> Tally:
@@ -63,10 +72,10 @@ class Tally:
         hit_map, *cell_sets = side_by_side(
             tables.spark,
             partial(HitMap, tables, axes),
-            *(partial(cells_in_scope, tables, plan.cells) for plan in plans),
+            *(partial(cells_in_scope, tables, plan.cells, plan.measure) for plan in plans),
         )
         return [
-            cls(tables, plan, hit_map, cell_index(sets, hit_map, plan.axes))
+            cls(tables, plan, hit_map, CellIndex(sets, hit_map, plan.axes))
             for plan, sets in zip(plans, cell_sets)
         ]
 
@@ -76,7 +85,7 @@ class Tally:
 
     @property
     def cell_key(self) -> list[str]:
-        """The columns on which a combination meets ``cell_index``."""
+        """The columns on which a combination meets the cell index."""
         return [COMBO, *(axis.option_column for axis in self.plan.axes)]
 
     def combinations(self) -> DataFrame:
@@ -88,36 +97,35 @@ class Tally:
 
     def contributions(self) -> DataFrame:
         """One row per combination and cell that it counts in."""
-        return self.combinations().join(self.cell_index, self.cell_key)
+        return self.combinations().join(self.cells.rows, self.cell_key)
 
     def lost_combinations(self) -> DataFrame:
         """The combinations that no cell holds."""
-        return self.combinations().join(self.cell_index, self.cell_key, "left_anti")
+        return self.combinations().join(self.cells.rows, self.cell_key, "left_anti")
 
     def counts(self) -> DataFrame:
         """The ``value`` of each measure, site, month and cell with a contribution."""
+        if self.cells.fans_out:
+            return self._into_cells(self._counted_combinations().repartition(*_LINE))
         return self.contributions().groupBy(*COUNT_KEY).agg(F.count("*").alias("value"))
 
     def report(self) -> DataFrame:
         """The counts, each with its month's bounds and every period that has those bounds."""
-        order = [F.asc_nulls_last(name) for name in (MEASURE, SITE, MONTH)]
-        counts = self._counts_in_ranges(order) if self.plan.ordered else self.counts()
+        if not self.plan.ordered:
+            return self._with_periods(self.counts())
+        # Ranging over site and month too spreads a dominant measure over many tasks.
+        order = [F.asc_nulls_last(name) for name in _LINE]
+        counts = self._into_cells(self._counted_combinations().repartitionByRange(*order))
+        return self._with_periods(counts).orderBy(*order)
+
+    def _counted_combinations(self) -> DataFrame:
+        return self.combinations().groupBy(*_LINE, *self.cell_key).count()
+
+    def _into_cells(self, counted: DataFrame) -> DataFrame:
+        """Add up combinations that are partitioned by line, which takes no further shuffle."""
+        in_cells = counted.join(self.cells.rows, self.cell_key)
+        return in_cells.groupBy(*COUNT_KEY).agg(F.sum("count").alias("value"))
+
+    def _with_periods(self, counts: DataFrame) -> DataFrame:
         rows = attach_period(counts, self.tables.periods)
-        rows = rows.select(MEASURE, SITE, *BOUNDS, PERIOD, CELL, "value")
-        return rows.orderBy(*order) if self.plan.ordered else rows
-
-    def _counts_in_ranges(self, order: list[Column]) -> DataFrame:
-        """:meth:`counts`, partitioned so that sorting them needs no further shuffle.
-
-        Sorting costs a third shuffle anyway. Spending it before combinations fan out into cells
-        moves fewer rows, and ranging over site and month too spreads a dominant measure.
-        """
-        return (
-            self.combinations()
-            .groupBy(MEASURE, SITE, MONTH, *self.cell_key)
-            .count()
-            .repartitionByRange(*order)
-            .join(self.cell_index, self.cell_key)
-            .groupBy(*COUNT_KEY)
-            .agg(F.sum("count").alias("value"))
-        )
+        return rows.select(MEASURE, SITE, *BOUNDS, PERIOD, CELL, "value")

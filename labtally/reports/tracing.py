@@ -52,13 +52,13 @@ def report_version_diff(
     versions = ["by_code", "by_attribute"]
     plans = [preset(f"susceptibility_{version}", settings) for version in versions]
     tallies = Tally.sharing_scan(open_tables(spark, source), plans)
-    contributions = union_all(
-        tally.contributions().select(*COUNT_KEY, F.lit(True).alias(version))
+    counts = union_all(
+        tally.counts().withColumnRenamed("value", version)
         for version, tally in zip(versions, tallies)
     )
     return (
-        contributions.groupBy(*COUNT_KEY)
-        .agg(*(F.count(version).alias(version) for version in versions))
+        counts.groupBy(*COUNT_KEY)
+        .agg(*(F.coalesce(F.sum(version), F.lit(0)).alias(version) for version in versions))
         .withColumn("difference", F.col("by_attribute") - F.col("by_code"))
         .where(F.col("difference") != 0)
     )
@@ -113,7 +113,7 @@ def _reason_per_event(tally: Tally) -> DataFrame:
         events = events.withColumn(column, F.explode_outer(column))
     outcome = F.when(F.count(CELL) > 0, "counted").otherwise("no_cell")
     return (
-        events.join(tally.cell_index, tally.cell_key, "left")
+        events.join(tally.cells.rows, tally.cell_key, "left")
         .groupBy(EVENT, "gap")
         .agg(F.coalesce("gap", outcome).alias("reason"))
     )

@@ -91,22 +91,29 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
-def conform(stored: DataFrame, declared: StructType, table: str) -> DataFrame:
-    """Narrow a table to its declared columns and types.
+def check_schema(stored: StructType, table: str, zones_matter: bool = True) -> None:
+    """Raise :class:`SourceError` unless a stored schema can be read as the table's declared one.
 
-    Narrower integers are widened and undeclared columns dropped. A missing column, or a
-    type that could only be converted by guessing, raises :class:`SourceError`.
+    Narrower integers and undeclared columns are fine. A missing column is not, nor is a type that
+    could only be converted by guessing, such as a time with a zone for one without.
     """
-    found = {column.name.lower(): column.dataType for column in stored.schema}
-    for column in declared:
+    found = {column.name.lower(): column.dataType for column in stored}
+    for column in SCHEMAS[table]:
         if column.name not in found:
             raise SourceError(f"table {table} has no column {column.name}")
-        if not _fits(found[column.name], column.dataType):
+        kind = found[column.name]
+        differs_in_zone = {kind, column.dataType} == {TimestampType(), _LOCAL_TIME}
+        if not (_fits(kind, column.dataType) or (differs_in_zone and not zones_matter)):
             raise SourceError(
-                f"column {table}.{column.name} is {found[column.name].simpleString()},"
+                f"column {table}.{column.name} is {kind.simpleString()},"
                 f" expected {column.dataType.simpleString()}"
             )
-    return stored.to(declared)
+
+
+def conform(stored: DataFrame, table: str) -> DataFrame:
+    """Check a table and narrow it to its declared columns and types."""
+    check_schema(stored.schema, table)
+    return stored.to(SCHEMAS[table])
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labtally.errors import SourceError
-from labtally.sources.schemas import SCHEMAS, conform
+from labtally.sources.schemas import SCHEMAS, check_schema, conform
 
 Reader = Callable[[str], DataFrame]
 
@@ -49,13 +49,18 @@ class LabTables:
     def from_folder(cls, spark: SparkSession, folder: str, verify: bool = True) -> LabTables:
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder.
 
-        With ``verify``, the stored schema of each table is fetched and checked when the
-        table is opened. Without it the declared schema is applied unseen, which saves a
-        Spark job per table but reads a missing column as nulls.
+        The files are read under the declared schemas, which takes times as they were written,
+        whether or not the writer marked them as UTC. With ``verify``, each stored schema is
+        checked first. Skipping that saves a job per table but reads a missing column as nulls.
         """
-        if verify:
-            return cls.from_reader(spark, lambda name: read_parquet_table(spark, folder, name))
-        return cls(spark, lambda name: read_parquet_table(spark, folder, name, SCHEMAS[name]))
+
+        def read(name: str) -> DataFrame:
+            if verify:
+                stored = read_parquet_table(spark, folder, name)
+                check_schema(stored.schema, name, zones_matter=False)
+            return read_parquet_table(spark, folder, name, SCHEMAS[name])
+
+        return cls(spark, read)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> LabTables:
@@ -76,7 +81,7 @@ class LabTables:
     @classmethod
     def from_reader(cls, spark: SparkSession, read: Reader) -> LabTables:
         """Tables from any function of the table name, checked against the declared schemas."""
-        return cls(spark, lambda name: conform(read(name), SCHEMAS[name], name))
+        return cls(spark, lambda name: conform(read(name), name))
 
     def table(self, name: str) -> DataFrame:
         """A table by the name it is stored under."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import ELEMENT, EVENT, MONTH, PERIOD, PERIOD_TYPE, SITE
 from labtally.operators.fields import placed_events
+from labtally.operators.hot_keys import HotKeys
 from labtally.operators.lookups import lookup
 from labtally.operators.periods import BOUNDS
 from labtally.plans import Tally, preset
@@ -22,6 +23,11 @@ from labtally.sources.value_store import ValueStore
 from labtally.streaming.feeds import StreamJob
 from labtally.streaming.running_table import RunningTable, numbered
 
+_RECEIVED_SCHEMA = (
+    "batch bigint, programstageinstanceid bigint, dataelementid bigint, value string,"
+    " sourceid bigint, startdate date"
+)
+
 
 def stream_publish_susceptibility(
     spark: SparkSession,
@@ -48,21 +54,20 @@ def stream_publish_susceptibility(
     tally = Tally.of(tables, preset(MAIN_REPORT, settings))
 
     events = placed_events(tables).dropna(subset=[SITE, MONTH])
-    stream = (
-        tally.hit_map.candidates(job.values(values))
-        .join(events, EVENT)
-        .select(EVENT, ELEMENT, "value", SITE, MONTH)
-    )
-    received = RunningTable(job.folder / "received", numbered(stream, 0).schema, lambda rows: rows)
+    received = RunningTable(job.folder / "received", _RECEIVED_SCHEMA, combine=lambda rows: rows)
 
     def take_batch(rows: DataFrame, batch: int) -> None:
-        received.merge(numbered(rows, batch), batch)
+        # A flood of rows for one event loses its repeats before it would meet in one task.
+        ordinary, hot = HotKeys(rows, EVENT).split(rows)
+        placed = ordinary.union(hot.distinct()).join(events.select(EVENT, SITE, MONTH), EVENT)
+        received.merge(numbered(placed, batch), batch)
         so_far = received.read()
         touched = site_months(so_far.where(F.col("batch") == batch))
         if touched.size:
             narrowed = tally.over(touched.filter(events), touched.filter(so_far))
             publisher.publish(stage_tally(MAIN_REPORT, narrowed))
 
+    stream = tally.hit_map.candidates(job.values(values)).select(EVENT, ELEMENT, "value")
     job.run(stream, take_batch)
     final = store.current()
     others = [name for name in final.values.columns if name not in (ELEMENT, PERIOD)]

@@ -57,7 +57,7 @@ class RunningTable:
     a logarithmic number of folders. Half-written folders and repeats of a batch are passed over.
     """
 
-    def __init__(self, folder: Location, schema: StructType, combine: Transform) -> None:
+    def __init__(self, folder: Location, schema: StructType | str, combine: Transform) -> None:
         self._folder = folder
         self._schema = schema
         self._combine = combine
@@ -68,28 +68,35 @@ class RunningTable:
         while (batch + 1) % (span * _MERGE_FACTOR) == 0:
             span *= _MERGE_FACTOR
         first = batch + 1 - span
-        if earlier := self._cover(first, batch - 1):
+        if earlier := _cover(self._folder, first, batch - 1):
             rows = self._open(earlier).unionByName(rows)
         self._combine(rows).write.parquet((self._folder / unique_name(f"{first}-{batch}")).uri)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it stands. ``narrow`` may drop whole keys before rows are combined."""
-        rows = self._open(self._cover(0, None))
+        rows = self._open(_cover(self._folder))
         return self._combine(rows if narrow is None else narrow(rows))
 
-    def _cover(self, first: int, last: int | None) -> list[str]:
-        """Finished folders that hold each batch from ``first`` to ``last`` exactly once."""
-        ending_at = {}
-        for name in self._folder.finished_tables():
-            start, end, _ = name.split("-")
-            ending_at[int(end)] = (int(start), name)
-        cover = []
-        for end, (start, name) in sorted(ending_at.items(), reverse=True):
-            if first <= start and (last is None or end <= last):
-                cover.append(name)
-                last = start - 1
-        return cover
-
     def _open(self, names: list[str]) -> DataFrame:
         reader = self._folder.spark.read.schema(self._schema)
         return reader.parquet(*((self._folder / name).uri for name in names))
+
+
+def unused_folders(table: Location) -> list[str]:
+    """The folders of a running table that an operator may remove while its job is not running."""
+    used = set(_cover(table))
+    return [(table / name).uri for name in table.names() if name not in used]
+
+
+def _cover(table: Location, first: int = 0, last: int | None = None) -> list[str]:
+    """Finished folders that hold each batch from ``first`` to ``last`` exactly once."""
+    ending_at = {}
+    for name in table.finished_tables():
+        start, end, _ = name.split("-")
+        ending_at[int(end)] = (int(start), name)
+    cover = []
+    for end, (start, name) in sorted(ending_at.items(), reverse=True):
+        if first <= start and (last is None or end <= last):
+            cover.append(name)
+            last = start - 1
+    return cover

@@ -126,10 +126,12 @@ def test_callers_own_event_filter(spark, lab):
     assert by_cell(report) == {(ECO_AW, lab.cell(BY_WARD_RESULT, "BLOOD", "ICU", "AMK_R")): 1}
 
 
-def test_plan_needs_differently_named_axes():
+def test_plan_needs_a_measure_and_differently_named_axes():
     plan = preset("organism_by_sample")
     with pytest.raises(ValueError, match="differently named"):
         ReportPlan(plan.measure, plan.axes * 2)
+    with pytest.raises(ValueError, match="does not map texts to measures"):
+        ReportPlan(plan.axes[0], plan.axes)
 
 
 def test_fields_are_selected_in_exactly_one_way():
@@ -170,7 +172,8 @@ def test_each_event_has_one_reason(spark, lab):
         (explore.resolved_results, "programstageinstanceid"),
     ],
 )
-def test_ordered_results_arrive_in_order(spark, tiny_tables, job, column):
+def test_ordered_results_arrive_in_order(spark, set_conf, tiny_tables, job, column):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     keys = [row[column] for row in job(spark, tiny_tables).collect()]
     assert keys == sorted(keys) and len(set(keys)) > 1
 

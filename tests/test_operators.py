@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labtally.cli import JOBS
 from labtally.operators.components import connected_components
 from labtally.operators.hierarchy import unit_chains
-from labtally.operators.hot_keys import HotKeys, with_totals
+from labtally.operators.hot_keys import HOT_ROWS, HotKeys, with_totals
 from labtally.operators.itemsets import frequent_subsets
 from labtally.operators.panel import WORD_BITS, Panel
 from labtally.operators.ranking import top_per_group
@@ -127,6 +127,16 @@ def test_treating_keys_as_hot_changes_no_result(spark, messy_tables, name, limit
     assert_matches_statement(JOBS[name](spark, messy_tables, **limit), messy_tables, name, 1)
 
 
+@pytest.mark.parametrize(
+    "name", ["susceptibility_by_sample_ward", "event_values", "stream_publish_susceptibility"]
+)
+def test_a_flood_of_rows_for_one_event_loses_and_doubles_nothing(spark, lab, name):
+    values = lab.rows["trackedentitydatavalue"]
+    values += [row for row in values if row["programstageinstanceid"] == 1] * HOT_ROWS
+    folder = lab.write()
+    assert_matches_statement(JOBS[name](spark, folder), folder, name, min_rows=1)
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_rows_with_and_without_the_planners_help(spark, set_conf, threshold):
     set_conf("spark.sql.optimizer.windowGroupLimitThreshold", threshold)

@@ -2,13 +2,15 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from labtally import LabTables, LabTallyError, SourceError, explore, quality, reports
+from labtally import LabTables, LabTallyError, SourceError, explore, publishing, quality, reports
 from labtally.sources.csv_files import read_csv, write_csv
 from labtally.sources.linked import linked_tables
 from labtally.sources.schemas import SCHEMAS
@@ -45,6 +47,27 @@ def test_a_misfit_is_named(spark, columns, complaint):
         tables.table("periodtype")
 
 
+def test_publishing_checks_a_folder_before_it_trusts_it(spark, lab):
+    folder = Path(lab.write())
+    stored = pq.read_table(folder / "datavalue.parquet")
+    pq.write_table(stored.drop_columns("comment"), folder / "datavalue.parquet")
+    with pytest.raises(SourceError, match="datavalue has no column comment"):
+        publishing.publish_organism_by_sample(spark, str(folder))
+
+
+def test_zoned_event_times_are_taken_as_written_from_files_but_never_converted(
+    spark, set_conf, lab, tmp_path
+):
+    events = LabTables.from_folder(spark, lab.write()).events.where("programstageinstanceid = 4")
+    zoned = events.withColumn("executiondate", F.col("executiondate").cast("timestamp"))
+    zoned.write.parquet(str(tmp_path / "programstageinstance.parquet"))
+    set_conf("spark.sql.session.timeZone", "America/Havana")
+    (event,) = LabTables.from_folder(spark, str(tmp_path)).events.collect()
+    assert event.executiondate == datetime(2020, 3, 1)
+    with pytest.raises(SourceError, match="executiondate is timestamp,"):
+        LabTables.from_frames(spark, {"programstageinstance": zoned}).table("programstageinstance")
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     for source in (
         str(tmp_path), LabTables.from_catalog(spark, "default"), LabTables.from_frames(spark, {})

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from labtally import streaming
 from labtally.sources.storage import Location
 from labtally.streaming.feeds import file_feed
-from labtally.streaming.running_table import RunningTable, summed_by
+from labtally.streaming.running_table import RunningTable, summed_by, unused_folders
 from tests.comparing import assert_matches_statement
 from tests.labs import AMK, ECO_AW, KPN_AW, WARD, write_rows
 
@@ -77,4 +77,7 @@ def test_running_table_holds_each_batch_once_in_few_folders(spark, tmp_path):
     for batch in [0, 1, 1, 2, 3, 3, *range(4, 18)]:
         table.merge(rows(batch), batch)
         assert table.read().collect() == [("all", 2 ** (batch + 1) - 1)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    used = {Path(file).parent.name for file in table.read().inputFiles()}
+    unused = {Path(folder).name for folder in unused_folders(Location(spark, str(tmp_path)))}
+    assert len(used) == 3
+    assert unused == {folder.name for folder in tmp_path.iterdir()} - used
