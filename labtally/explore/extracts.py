@@ -47,7 +47,7 @@ def event_values(spark: SparkSession, source: Source, target: str | None = None)
     )
     folder = output_folder(spark, target, "event-values")
     # Rebalancing spares a file per task and month, and splits any part that is still too large.
-    parts = flat.withColumn("part", F.col(ELEMENT) % _PARTS_PER_MONTH)
+    parts = flat.withColumn("part", F.spark_partition_id() % _PARTS_PER_MONTH)
     balanced = parts.hint("rebalance", "period", "part").drop("part")
     balanced.write.partitionBy("period").parquet(folder.uri)
     return folder.read_table(EXTRACT_SCHEMA).select(*flat.columns)

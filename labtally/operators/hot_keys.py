@@ -48,7 +48,8 @@ class HotKeys:
         if not self:
             return spread.join(repeated, self._key)
         salts = F.least(F.coalesce("key_rows", F.lit(1)), F.lit(shuffle_partitions(spread)))
-        one_salt = F.pmod(F.xxhash64(*spread.columns), salts)
+        # The partition parts exact copies, and unlike a random number it is the same on a retry.
+        one_salt = F.pmod(F.xxhash64(*spread.columns, F.spark_partition_id()), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         left, right = (
             side.join(self._hot, self._key, "left").withColumn("salt", salt).drop("key_rows")

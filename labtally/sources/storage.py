@@ -61,9 +61,14 @@ class Location:
         if final.exists() or not self._file_system.rename(pending._path, final._path):
             raise FileExistsError(final.uri)
 
+    def write(self, rows: DataFrame, **options: object) -> None:
+        """Write a new Parquet table here, always with the marker that says it is finished."""
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.options(**options).parquet(self.uri)
+
     def write_table(self, rows: DataFrame) -> DataFrame:
-        """Write a new Parquet table here and return it as read back. Nothing is overwritten."""
-        rows.write.parquet(self.uri)
+        """:meth:`write` a table and return it as read back. Nothing is overwritten."""
+        self.write(rows)
         return self.read_table(rows.schema)
 
     def read_table(self, schema: StructType | str) -> DataFrame:

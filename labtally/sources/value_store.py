@@ -125,7 +125,7 @@ class ValueStore:
 
     def _write(self, rows: DataFrame, label: str) -> str:
         path = f"data/{unique_name(label)}"
-        rows.write.parquet((self.location / path).uri)
+        (self.location / path).write(rows)
         return path
 
     def _latest_record(self) -> dict | None:

@@ -87,7 +87,7 @@ class StreamJob:
         per_task = math.ceil(per_batch / self._spark.sparkContext.defaultParallelism)
         copy = copies / unique_name("files")
         per_file = min(per_batch, max(per_task, _MIN_REPLAY_FILE_ROWS))
-        rows.write.option("maxRecordsPerFile", per_file).parquet(copy.uri)
+        copy.write(rows, maxRecordsPerFile=per_file)
         return copy
 
 

@@ -70,7 +70,7 @@ class RunningTable:
         first = batch + 1 - span
         if earlier := _cover(self._folder, first, batch - 1):
             rows = self._open(earlier).unionByName(rows)
-        self._combine(rows).write.parquet((self._folder / unique_name(f"{first}-{batch}")).uri)
+        (self._folder / unique_name(f"{first}-{batch}")).write(self._combine(rows))
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it stands. ``narrow`` may drop whole keys before rows are combined."""

@@ -67,7 +67,9 @@ def test_table_of_several_files_is_replayed_without_a_copy(spark, messy_tables,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_running_table_holds_each_batch_once_in_few_folders(spark, tmp_path):
+def test_running_table_holds_each_batch_once_in_few_folders(spark, set_conf, tmp_path):
+    set_conf("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
     def rows(batch):
         return spark.sql(f"SELECT 'all' AS key, {2**batch}L AS bits")
 
