@@ -9,7 +9,7 @@ from labtally.columns import ELEMENT, EVENT, MONTH, SITE
 from labtally.functions.dates import month_end, month_key
 from labtally.functions.text import non_blank
 from labtally.operators.fields import in_fields, named_field_ids, placed_events, recorded
-from labtally.operators.hot_keys import HotKeys
+from labtally.operators.hot_keys import even_join
 from labtally.operators.lookups import lookup
 from labtally.settings import DEFAULTS, Fields, Settings
 from labtally.sources.csv_files import read_csv, write_csv
@@ -40,8 +40,7 @@ def event_values(spark: SparkSession, source: Source, target: str | None = None)
         EVENT, SITE, month_key(MONTH).alias("period"), MONTH, month_end(MONTH).alias("enddate")
     )
     flat = (
-        HotKeys(tables.values, EVENT)
-        .salted_join(tables.values, events)
+        even_join(tables.values, events, [EVENT])
         .join(lookup(tables.elements.select(ELEMENT, "code")), ELEMENT)
         .select(EVENT, ELEMENT, "code", "value", SITE, "period", MONTH, "enddate")
     )

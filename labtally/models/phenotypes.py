@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import EVENT
 from labtally.operators.fields import field_ids, recorded
+from labtally.operators.hot_keys import even_join
 from labtally.operators.isolates import RESULT_SETS, pack_result_sets, result_bits
 from labtally.operators.lookups import lookup
 from labtally.operators.panel import Panel
@@ -56,7 +57,7 @@ def resistance_phenotypes(
     described = assigned.join(means, "phenotype").select(
         *RESULT_SETS, "phenotype", distance.alias("squared_distance")
     )
-    return events.join(described, list(RESULT_SETS)).select(
+    return even_join(events, described, list(RESULT_SETS)).select(
         EVENT, tested, "phenotype", "squared_distance"
     )
 

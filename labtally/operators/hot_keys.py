@@ -18,14 +18,14 @@ _SALTS = 64
 
 
 class HotKeys:
-    """The values of a key column with more than ``limit`` rows. False if there are none.
+    """The values of a key with more than ``limit`` rows. False if there are none.
 
-    Finding them reads that one column and is pre-aggregated, so it costs little next to the job
-    that it protects.
+    Finding them reads only the key and is pre-aggregated, so it costs little next to the job that
+    it protects.
     """
 
-    def __init__(self, rows: DataFrame, key: str, limit: int = HOT_ROWS) -> None:
-        self._key = key
+    def __init__(self, rows: DataFrame, key: str | list[str], limit: int = HOT_ROWS) -> None:
+        self._key = [key] if isinstance(key, str) else key
         sizes = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("key_rows"))
         self._hot = lookup(sizes.where(F.col("key_rows") > limit))
 
@@ -39,14 +39,14 @@ class HotKeys:
             rows.join(self._hot, self._key, "left_semi"),
         )
 
-    def salted_join(self, spread: DataFrame, repeated: DataFrame) -> DataFrame:
-        """An inner join on the key that deals the matches of a hot key out to many tasks.
+    def salted_join(self, spread: DataFrame, repeated: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join on the key that deals the matches of a hot key out to many tasks.
 
         Unlike adaptive execution, which goes by the size of a join's input, this also helps where
         a key has few rows but many matches.
         """
         if not self:
-            return spread.join(repeated, self._key)
+            return spread.join(repeated, self._key, how)
         salts = F.least(F.coalesce("key_rows", F.lit(1)), F.lit(shuffle_partitions(spread)))
         # The partition parts exact copies, and unlike a random number it is the same on a retry.
         one_salt = F.pmod(F.xxhash64(*spread.columns, F.spark_partition_id()), salts)
@@ -55,7 +55,12 @@ class HotKeys:
             side.join(self._hot, self._key, "left").withColumn("salt", salt).drop("key_rows")
             for side, salt in ((spread, one_salt), (repeated, every_salt))
         )
-        return left.join(right, [self._key, "salt"]).drop("salt")
+        return left.join(right, [*self._key, "salt"], how).drop("salt")
+
+
+def even_join(rows: DataFrame, other: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that first looks for hot keys among ``rows``, and salts those."""
+    return HotKeys(rows, key).salted_join(rows, other, how)
 
 
 def with_totals(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:

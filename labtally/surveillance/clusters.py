@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import EVENT, PATIENT, SITE
 from labtally.operators.components import connected_components
-from labtally.operators.hot_keys import with_totals
+from labtally.operators.hot_keys import HotKeys, even_join, with_totals
 from labtally.operators.isolates import Susceptibility
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
@@ -38,18 +38,10 @@ def resistance_clusters(
         ),
         "resistant",
     )
-    in_runs = members
-    for end, key in {"a": ["organism", PATIENT], "b": ["organism", SITE, "resistant_set"]}.items():
-        runs = _runs(members, key, max_days).withColumnRenamed("run", end)
-        in_runs = in_runs.join(runs, [*key, "day"], "left")
-    linked = materialize(
-        in_runs.dropna("all", subset=["a", "b"]).select(EVENT, "organism", SITE, "a", "b"), "runs"
-    )
-
-    clustered = (
-        linked.withColumn("node", F.least("a", "b"))
-        .join(connected_components(linked, ["organism"]), ["organism", "node"], "left")
-        .select(EVENT, "organism", SITE, F.coalesce("root", "node").alias("cluster_id"))
+    linked = materialize(_in_runs(members, max_days), "runs")
+    roots = connected_components(linked, ["organism"])
+    clustered = even_join(linked, roots, ["organism", "node"], "left").select(
+        EVENT, "organism", SITE, F.coalesce("root", "node").alias("cluster_id")
     )
     sized = with_totals(
         clustered,
@@ -60,6 +52,17 @@ def resistance_clusters(
     return sized.select(EVENT, "organism", "cluster_id", "cluster_size", "cluster_sites")
 
 
+def _in_runs(members: DataFrame, max_days: int) -> DataFrame:
+    """The isolates in a run of their patient (``a``) or site (``b``). ``node`` is one of them."""
+    keys = {"a": ["organism", PATIENT], "b": ["organism", SITE, "resistant_set"]}
+    rows = members
+    for end, key in keys.items():
+        runs = _runs(members, key, max_days).withColumnRenamed("run", end)
+        rows = HotKeys(members, [*key, "day"]).salted_join(rows, runs, "left")
+    ends = rows.select(EVENT, "organism", SITE, *keys, F.least(*keys).alias("node"))
+    return ends.dropna(subset="node")
+
+
 def _runs(members: DataFrame, key: list[str], max_days: int) -> DataFrame:
     """The ``run`` of each key and day, named by its smallest event. Lone isolates have none.
 
