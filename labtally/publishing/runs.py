@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import astuple
+from dataclasses import asdict
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,6 @@ from labtally.sources.value_store import ValueStore
 
 log = logging.getLogger(__name__)
 
-_SUMMARY_SCHEMA = (
-    "report string, months_created bigint, inserted bigint, updated bigint,"
-    " skipped bigint, stored_rows bigint"
-)
-
 
 def open_target(tables: LabTables, target: str | None) -> ValueStore:
     """The store at ``target``, seeded with the source's periods and values."""
@@ -60,8 +56,8 @@ def refresh_reports(
     steps = []
     for staged in stage_reports(tables, reports, settings):
         summary = publisher.publish(staged)
-        steps.append((*astuple(summary), publisher.store.current().values.count()))
-    return spark.createDataFrame(steps, _SUMMARY_SCHEMA)
+        steps.append(asdict(summary) | {"stored_rows": publisher.store.current().values.count()})
+    return spark.createDataFrame(pa.Table.from_pylist(steps))
 
 
 def publish_report(

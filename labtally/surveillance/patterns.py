@@ -42,7 +42,7 @@ def multidrug_resistance(
             F.count_if(spans_enough_classes("nonsusceptible_set")).alias("multidrug"),
         )
         .where(F.col("assessable") > 0)
-        .withColumn("multidrug_share", F.col("multidrug") / F.col("assessable"))
+        .withColumn("multidrug_share", F.try_divide("multidrug", "assessable"))
     )
 
 
