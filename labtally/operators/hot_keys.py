@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.operators.lookups import lookup
+from labtally.operators.lookups import lookup, may_broadcast
 from labtally.session import shuffle_partitions
 
 # A key with no more rows than this is sorted by one task in a fraction of a second.
@@ -63,6 +63,15 @@ def even_join(rows: DataFrame, other: DataFrame, key: list[str], how: str = "inn
     return HotKeys(rows, key).salted_join(rows, other, how)
 
 
+def join_measured(
+    rows: DataFrame, other: DataFrame, key: list[str], other_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """A join that broadcasts ``other`` if its measured size allows, and else is an even join."""
+    if may_broadcast(other, other_bytes):
+        return rows.join(F.broadcast(other), key, how)
+    return even_join(rows, other, key, how)
+
+
 def with_totals(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, without bringing any group into one task.
 

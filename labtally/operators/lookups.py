@@ -34,7 +34,7 @@ class Lookup:
     def __init__(self, frame: DataFrame) -> None:
         head = frame.limit(_MAX_INLINE_ROWS + 1).toArrow()
         self.local: pa.Table | None = None
-        if head.num_rows <= _MAX_INLINE_ROWS and _fits(frame, head.nbytes):
+        if head.num_rows <= _MAX_INLINE_ROWS and may_broadcast(frame, head.nbytes):
             self.local = head
             self.rows = frame.sparkSession.createDataFrame(head, frame.schema)
         else:
@@ -52,7 +52,7 @@ def broadcast_within(frame: DataFrame, size_bound: int | None) -> DataFrame:
 
     Any other is written out, so that the planner goes by its true size and not by a guess.
     """
-    if size_bound is not None and _fits(frame, size_bound):
+    if size_bound is not None and may_broadcast(frame, size_bound):
         return F.broadcast(frame)
     return materialize(frame, "lookup")
 
@@ -67,7 +67,7 @@ class Shortlist:
     def __init__(self, frame: DataFrame, *key: str) -> None:
         self.rows, measured = materialize_measured(frame, "shortlist", size=F.count("*"))
         self.size: int = measured["size"]
-        self._is_small = _fits(frame, self.size * len(key) * ID_BYTES)
+        self._is_small = may_broadcast(frame, self.size * len(key) * ID_BYTES)
         keys = self.rows.select(*key)
         self.keys = F.broadcast(keys) if self._is_small else keys
 
@@ -88,5 +88,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _fits(frame: DataFrame, size: int) -> bool:
+def may_broadcast(frame: DataFrame, size: int) -> bool:
+    """Whether so many bytes are within the bound that the frame's session sets."""
     return size <= int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))

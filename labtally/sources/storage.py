@@ -53,11 +53,11 @@ class Location:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Make a file appear in this folder whole, by writing it aside and renaming it."""
         pending, final = self / f"_{unique_name(name)}", self / name
         with closing(self._file_system.create(pending._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if final.exists() or not self._file_system.rename(pending._path, final._path):
             raise FileExistsError(final.uri)
 
@@ -117,7 +117,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return (scratch / "rows").write_table(rows)
 
 
-def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, label: str, /, **metrics: Column
+) -> tuple[DataFrame, dict]:
     """:func:`materialize`, and the given aggregates, taken while the rows are written."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
