@@ -36,6 +36,8 @@ from labtally.operators.lookups import Shortlist
 # Building a suffix array takes about a hundred times the bytes of its text.
 ARRAY_BYTES = 2**20
 
+# The lengths of the anchors that are tried before the whole window, as shares of it.
+_ANCHOR_SHARES = (1 / 3, 0.7, 0.92)
 _ARRAYS_PER_TASK = 4
 _COMPARED_BYTES = 2**20
 _PLACES = (
@@ -57,13 +59,9 @@ def remove_repeated_bytes(
     text is empty. Null and repeated ids are treated as :class:`Corpus` says.
     """
     corpus = Corpus(documents)
-    marked = corpus.texts.join(_repeated_spans(corpus, window, array_bytes), "doc_id", "left")
     text = F.col("text").cast("binary")
-    cut = marked.select(
-        "doc_id",
-        F.length(text).cast("bigint").alias("n_bytes"),
-        _spans().alias("spans"),
-        _without(text, _spans()).alias("kept"),
+    cut = _with_spans(corpus.texts, corpus, window, array_bytes).withColumns(
+        {"n_bytes": F.length(text).cast("bigint"), "kept": _without(text, F.col("spans"))}
     )
     n_removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
     return cut.select("doc_id", "n_bytes", n_removed, "spans", "kept")
@@ -78,28 +76,34 @@ def strip_repeated_text(
     empty, and a null text stays null.
     """
     corpus = Corpus(documents)
-    rows = corpus.documents.select("doc_id", F.struct("*").alias("row"))
-    text = whole_text("row.text").cast("binary")
+    text = F.col("bytes")
+    rows = corpus.documents.select(
+        "doc_id", F.struct("*").alias("row"), F.col("text").isNull().alias("is_null")
+    )
     whole_characters = F.transform(
-        _spans(),
+        "spans",
         lambda span: F.struct(
             _character_border(text, span["start"], -1).alias("start"),
             _character_border(text, span["end"], 1).alias("end"),
         ),
     )
-    stripped = F.when(F.col("spans").isNotNull(), _without(text, whole_characters).cast("string"))
+    stripped = F.when(~F.col("is_null"), _without(text, whole_characters).cast("string"))
     return (
-        rows.join(_repeated_spans(corpus, window, array_bytes), "doc_id", "left")
-        .select(F.col("row").withField("text", stripped.otherwise(F.col("row.text"))).alias("row"))
-        .select("row.*")
+        _with_spans(rows, corpus, window, array_bytes)
+        .withColumn("bytes", whole_text("row.text").cast("binary"))
+        .select(F.col("row").withField("text", stripped).alias("stripped"))
+        .select("stripped.*")
     )
 
 
-def _repeated_spans(corpus: Corpus, window: int, array_bytes: int) -> DataFrame:
+def _with_spans(rows: DataFrame, corpus: Corpus, window: int, array_bytes: int) -> DataFrame:
+    """Add to each row the longest ``spans`` of its document that repeated windows cover."""
     if window < 8:
         raise ValueError("window must be at least 8 bytes")
-    sizes = {max(8, int(window * share) // 8 * 8) for share in (1 / 3, 0.7, 0.92)} | {window}
-    return _search(Blocks(corpus.texts, corpus.text_bytes), window, sorted(sizes), array_bytes)
+    sizes = {max(8, int(window * share) // 8 * 8) for share in _ANCHOR_SHARES} | {window}
+    found = _search(Blocks(corpus.texts, corpus.text_bytes), window, sorted(sizes), array_bytes)
+    longest = found.withColumn("spans", _merged(F.col("spans"), 0))
+    return rows.join(longest, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _search(
@@ -246,11 +250,6 @@ def _repeats_in(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch({"segment": owners, "spans": list_array(spans, offsets)})
 
 
-def _spans() -> Column:
-    """The longest removed runs of a document that has been joined with its repeats."""
-    return F.coalesce(_merged(F.col("spans"), 0), F.array())
-
-
 def _merged(spans: Column, overlap: int) -> Column:
     """Join ascending spans wherever two share at least ``overlap`` bytes."""
 
