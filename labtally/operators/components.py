@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.operators.hot_keys import with_totals
-from labtally.sources.storage import materialize
+from labtally.sources.storage import ScratchTable
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -25,11 +25,12 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     links = edges.select(
         *scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     ).where("node != root")
-    while True:
-        links = materialize(links.distinct(), "links")
-        if _only_stars(links, scope):
-            return links
-        links = _small_star(_large_star(links, scope).distinct(), scope)
+    current = ScratchTable(links.distinct(), "links")
+    while not _only_stars(current.rows, scope):
+        links = _small_star(_large_star(current.rows, scope).distinct(), scope)
+        spent, current = current, ScratchTable(links.distinct(), "links")
+        spent.release()
+    return current.rows
 
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:

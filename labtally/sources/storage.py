@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from contextlib import closing
-from functools import cached_property
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +17,8 @@ from labtally.errors import LabTallyError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch tables", default=None)
+
 
 class Location:
     """A file or folder on any file system that the cluster can reach."""
@@ -61,9 +65,13 @@ class Location:
         if final.exists() or not self._file_system.rename(pending._path, final._path):
             raise FileExistsError(final.uri)
 
-    def write(self, rows: DataFrame, **options: object) -> None:
-        """Write a new Parquet table here, always with the marker that says it is finished."""
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    def write(self, rows: DataFrame, split_by: str | None = None, **options: object) -> None:
+        """Write a new Parquet table here, always with the marker that says it is finished.
+
+        With ``split_by``, each value of that column gets a folder, which a filter can skip.
+        """
+        writer = rows.write if split_by is None else rows.write.partitionBy(split_by)
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.options(**options).parquet(self.uri)
 
     def write_table(self, rows: DataFrame) -> DataFrame:
@@ -82,6 +90,35 @@ class Location:
         return made
 
 
+class ScratchTable:
+    """Rows evaluated once into a new folder on shared storage, and read back as ``rows``."""
+
+    def __init__(self, rows: DataFrame, label: str) -> None:
+        self._folder = shared_folder(rows.sparkSession).new_scratch_folder(label)
+        if (scope := _scope.get()) is not None:
+            scope.append(self)
+        self.rows = (self._folder / "rows").write_table(rows)
+
+    def release(self) -> None:
+        """Remove the folder that this table made, without waiting for the application to end."""
+        file_system, path = self._folder._file_system, self._folder._path
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of a block, the scratch tables that it made."""
+    made: list[ScratchTable] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in made:
+            table.release()
+
+
 def unique_name(label: str) -> str:
     """A file name that no other run or attempt uses."""
     return f"{label}-{uuid.uuid4().hex}"
@@ -90,18 +127,22 @@ def unique_name(label: str) -> str:
 def shared_folder(spark: SparkSession) -> Location:
     """This package's corner of the folder named by ``spark.checkpoint.dir``.
 
-    A single-machine session without that setting gets a temporary folder. A cluster is
-    refused one, because its executors could not all reach it.
+    A single-machine session without that setting gets a temporary folder, which goes when the
+    process ends. A cluster is refused one, because its executors could not all reach it.
     """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise LabTallyError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="labtally-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = f"file:{_trial_folder().name}"
     return Location(spark, root) / "labtally"
 
 
+@cache
+def _trial_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="labtally-", ignore_cleanup_errors=True)
+
+
 def output_folder(spark: SparkSession, target: str | None, label: str) -> Location:
     """The caller's ``target``, or else a fresh place in the shared folder."""
     return shared_folder(spark) / unique_name(label) if target is None else Location(spark, target)
@@ -113,8 +154,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table outlives any executor, ends the lineage and gives the
     planner a true size.
     """
-    scratch = shared_folder(rows.sparkSession).new_scratch_folder(label)
-    return (scratch / "rows").write_table(rows)
+    return ScratchTable(rows, label).rows
 
 
 def materialize_measured(
