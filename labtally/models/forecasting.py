@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import MONTH, SITE
 from labtally.operators.isolates import isolates
-from labtally.operators.lookups import lookup
+from labtally.operators.lookups import MeasuredSide, lookup
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -115,7 +115,7 @@ def _organism_shares(history: DataFrame, min_isolates: int) -> DataFrame:
     share = (F.col("count") + _SHRINKAGE * network_share) / (F.col("at_site") + _SHRINKAGE)
     return (
         series.where(F.col("count") >= min_isolates)
-        .join(lookup(organisms), "organism")
+        .join(MeasuredSide(organisms).rows, "organism")
         .join(sites, SITE)
         .select(SITE, "organism", share.alias("share"))
     )

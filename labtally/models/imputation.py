@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labtally.columns import ANTIBIOTIC, EVENT
 from labtally.functions.stats import logistic, logit
 from labtally.operators.isolates import Susceptibility
-from labtally.operators.lookups import lookup
+from labtally.operators.lookups import MeasuredSide
 from labtally.operators.panel import WORD_BITS, Panel
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
@@ -47,7 +47,7 @@ def impute_untested_results(
     )
     resistant = panel.intersection("resistant_set", F.col("visible")).alias("resistant_set")
     patterns = materialize(tested.groupBy("organism", "visible", resistant).count(), "patterns")
-    shares = lookup(_usual_shares(patterns, panel, min_tested))
+    shares = MeasuredSide(_usual_shares(patterns, panel, min_tested)).rows
     shifts = _shifts(*_surrogates(patterns, shares, panel), panel)
     return (
         tested.select("*", F.posexplode(shifts).alias("position", "shift"))

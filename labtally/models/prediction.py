@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, EVENT, SITE
 from labtally.functions.stats import logistic, logit
+from labtally.operators.hot_keys import join_measured
 from labtally.operators.isolates import RESULT_SETS, Susceptibility, Trait, count_results
-from labtally.operators.lookups import lookup
+from labtally.operators.lookups import MeasuredSide, lookup
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -64,9 +65,10 @@ class _Shares:
     """Resistant shares per organism and antibiotic, shrunk towards those per antibiotic."""
 
     def __init__(self, training: DataFrame) -> None:
-        self._by_organism = lookup(count_results(training, "organism", ANTIBIOTIC))
+        self._by_organism = MeasuredSide(count_results(training, "organism", ANTIBIOTIC))
         overall = (F.sum("resistant") + 1) / (F.sum("tested") + 2)
-        self._overall = lookup(self._by_organism.groupBy(ANTIBIOTIC).agg(overall.alias("overall")))
+        by_antibiotic = self._by_organism.rows.groupBy(ANTIBIOTIC)
+        self._overall = lookup(by_antibiotic.agg(overall.alias("overall")))
 
     def attach(self, results: DataFrame) -> DataFrame:
         """Add ``share``, which is strictly between 0 and 1 also for what was never seen."""
@@ -76,7 +78,7 @@ class _Shares:
 
         resistant = seen("resistant", 0) + _SHRINKAGE * seen("overall", 0.5)
         return (
-            results.join(self._by_organism, ["organism", ANTIBIOTIC], "left")
+            join_measured(results, self._by_organism, ["organism", ANTIBIOTIC], "left")
             .join(self._overall, ANTIBIOTIC, "left")
             .withColumn("share", resistant / (seen("tested", 0) + _SHRINKAGE))
         )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.operators.lookups import lookup, may_broadcast
+from labtally.operators.lookups import MeasuredSide, has_fixed_width, lookup
 from labtally.session import shuffle_partitions
 
 # A key with no more rows than this is sorted by one task in a fraction of a second.
@@ -27,7 +27,8 @@ class HotKeys:
     def __init__(self, rows: DataFrame, key: str | list[str], limit: int = HOT_ROWS) -> None:
         self._key = [key] if isinstance(key, str) else key
         sizes = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("key_rows"))
-        self._hot = lookup(sizes.where(F.col("key_rows") > limit))
+        hot = sizes.where(F.col("key_rows") > limit)
+        self._hot = lookup(hot) if has_fixed_width(hot) else MeasuredSide(hot).rows
 
     def __bool__(self) -> bool:
         return not self._hot.isEmpty()
@@ -64,12 +65,12 @@ def even_join(rows: DataFrame, other: DataFrame, key: list[str], how: str = "inn
 
 
 def join_measured(
-    rows: DataFrame, other: DataFrame, key: list[str], other_bytes: int, how: str = "inner"
+    rows: DataFrame, side: MeasuredSide, key: list[str], how: str = "inner"
 ) -> DataFrame:
-    """A join that broadcasts ``other`` if its measured size allows, and else is an even join."""
-    if may_broadcast(other, other_bytes):
-        return rows.join(F.broadcast(other), key, how)
-    return even_join(rows, other, key, how)
+    """An inner or left join that broadcasts the side if it is small, and else is an even join."""
+    if side.is_small:
+        return rows.join(side.rows, key, how)
+    return even_join(rows, side.rows, key, how)
 
 
 def with_totals(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.operators.lookups import lookup
+from labtally.operators.hot_keys import join_measured
+from labtally.operators.lookups import MeasuredSide
 from labtally.operators.panel import WORD_BITS, Panel
 from labtally.sources.storage import materialize
 
@@ -34,8 +35,8 @@ def frequent_subsets(
         if start + _STEP < len(panel.ids):
             decided = panel.intersection("fields", panel.set_of(panel.ids[: start + _STEP]))
             rows = materialize(rows, "subsets").withColumn("decided", decided)
-            candidates = _merged(rows, [*group, "decided"]).where(is_frequent)
-            rows = rows.join(lookup(candidates), [*group, "decided"], "left_semi")
+            candidates = _merged(rows, [*group, "decided"]).where(is_frequent).drop("weight")
+            rows = join_measured(rows, MeasuredSide(candidates), [*group, "decided"])
     return rows.where(is_frequent)
 
 

@@ -12,20 +12,24 @@ from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from labtally.sources.storage import materialize, materialize_measured
 
 # Session setting: the largest side, in uncompressed bytes, that is hinted for broadcast.
 BROADCAST_BYTES = "spark.labtally.broadcastMaxBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# A lookup with more rows than this is not held by the application, but written out.
 _MAX_INLINE_ROWS = 100_000
+_OF_ANY_SIZE = (ArrayType, BinaryType, MapType, StringType, StructType)
 ID_BYTES = 8
 
 
 class Lookup:
-    """A table expected to be small, fixed so that every use sees the same rows.
+    """Metadata or other short rows, fixed so that every use sees the same ones.
 
     At most one row more than the bound is fetched. ``local`` holds the rows if that was all of
     them, and is None otherwise, in which case ``rows`` reads the whole table from shared storage.
@@ -42,11 +46,38 @@ class Lookup:
 
 
 def lookup(frame: DataFrame) -> DataFrame:
-    """Fix the small side of a join, and broadcast it if it really is small."""
+    """Fix the small side of a join, and broadcast it if it really is small.
+
+    Rows with typed texts can have any size, and belong in a :class:`MeasuredSide` instead.
+    """
     measured = Lookup(frame)
     return measured.rows if measured.local is None else F.broadcast(measured.rows)
 
 
+class MeasuredSide:
+    """A side that is derived from the facts, and so may have any number and size of rows.
+
+    The executors write it to shared storage and weigh it as they do. Only then is it known whether
+    it ``is_small``, in which case ``rows`` is hinted for broadcast.
+    """
+
+    def __init__(self, frame: DataFrame) -> None:
+        rows, measured = materialize_measured(frame, "side", size=F.sum(_row_bytes(frame)))
+        self.is_small = may_broadcast(frame, measured["size"] or 0)
+        self.rows = F.broadcast(rows) if self.is_small else rows
+
+
+def has_fixed_width(frame: DataFrame) -> bool:
+    """Whether the number of rows alone bounds the frame's size."""
+    return not any(isinstance(column.dataType, _OF_ANY_SIZE) for column in frame.schema)
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    varying = [column.name for column in frame.schema if isinstance(column.dataType, _OF_ANY_SIZE)]
+    sizes = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return sum(sizes, F.lit(len(frame.columns) * ID_BYTES).cast("bigint"))
+
+
 def broadcast_within(frame: DataFrame, size_bound: int | None) -> DataFrame:
     """Broadcast a side whose size in bytes has a known upper bound that is low enough.
 

@@ -9,9 +9,10 @@ from labtally.columns import ELEMENT, SITE
 from labtally.functions.stats import phi_coefficient
 from labtally.functions.text import comma_list
 from labtally.operators.fields import in_fields, tagged_under
+from labtally.operators.hot_keys import join_measured
 from labtally.operators.isolates import Susceptibility
 from labtally.operators.itemsets import frequent_subsets
-from labtally.operators.lookups import lookup
+from labtally.operators.lookups import MeasuredSide
 from labtally.operators.panel import Panel
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
@@ -89,11 +90,11 @@ def frequent_resistance_sets(
     panel = study.panel
     profiles = study.isolates.groupBy("organism", F.col("resistant_set").alias("fields"))
     baskets = materialize(profiles.agg(F.count("*").alias("weight")), "profiles")
-    totals = lookup(baskets.groupBy("organism").agg(F.sum("weight").alias("total")))
+    totals = MeasuredSide(baskets.groupBy("organism").agg(F.sum("weight").alias("total")))
     weight, total = F.col("weight"), F.col("total")
     is_frequent = (weight >= min_isolates) & (weight * 100 >= total * min_percent)
     found = frequent_subsets(
-        baskets.join(totals, "organism"), panel, ["organism", "total"], is_frequent
+        join_measured(baskets, totals, ["organism"]), panel, ["organism", "total"], is_frequent
     )
     return found.select(
         "organism",

@@ -9,6 +9,7 @@ from labtally.columns import ANTIBIOTIC, MONTH, SITE
 from labtally.functions.dates import month_number
 from labtally.functions.stats import wilson_limits
 from labtally.functions.text import strict_date, strict_integer
+from labtally.operators.hot_keys import join_measured
 from labtally.operators.isolates import (
     RESULT_SETS,
     Susceptibility,
@@ -16,7 +17,7 @@ from labtally.operators.isolates import (
     count_results,
     first_per_patient,
 )
-from labtally.operators.lookups import lookup
+from labtally.operators.lookups import MeasuredSide
 from labtally.settings import DEFAULTS, Fields, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -124,7 +125,7 @@ def site_resistance_ratio(
     counts = materialize(count_results(placed, SITE, *stratum), "mix")
     network = counts.groupBy(*stratum).agg((F.sum("resistant") / F.sum("tested")).alias("share"))
     return (
-        counts.join(lookup(network), stratum)
+        join_measured(counts, MeasuredSide(network), stratum)
         .groupBy(SITE, "year")
         .agg(
             F.sum("tested").alias("tested"),
