@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from labtally.llm.corpus import settle, whole_text
 from labtally.operators.hot_keys import join_measured
+from labtally.operators.lookups import MeasuredSide
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -21,7 +22,6 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 # In documents: the prior never counts for less or for more than this.
 _PRIOR_WEIGHTS = (4.0, 1000.0)
-_VERDICT_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -113,9 +113,8 @@ def _judged(documents: DataFrame, carried: Column, rules: Rules, host: Column |
     )
     measured, _ = settle(_with_failures(_measured(texts), rules), "measures")
     verdicts = host_verdicts(measured, rules.max_host_failure_rate).drop("documents", "failures")
-    (size,) = verdicts.agg(F.sum(F.octet_length("host") + _VERDICT_BYTES)).first()
     rejected = F.coalesce("host_rejected", F.lit(False))
-    return join_measured(measured, verdicts, ["host"], size or 0, "left").withColumns(
+    return join_measured(measured, MeasuredSide(verdicts), ["host"], "left").withColumns(
         {"host_rejected": rejected, "kept": ~F.col("rules_failed") & ~rejected}
     )
 
