@@ -43,7 +43,9 @@ class HitMap:
         id_lists = field_ids(tables, *(axis.fields for axis in self._axes))
         self.fields = dict(zip(self._axes, id_lists))
         matches = union_all(
-            axis.rule.matches(tables, self.fields[axis]).withColumn("axis", F.lit(position))
+            axis.rule.matches(tables, self.fields[axis]).withColumns(
+                {"axis": F.lit(position), "by_initial": F.lit(axis.rule.by_initial)}
+            )
             for position, axis in enumerate(self._axes)
         )
         possible = matches.where(non_blank("value")).distinct()
@@ -57,20 +59,36 @@ class HitMap:
         """The non-blank value rows of the axes' fields, mapped or not."""
         return recorded(values, *self.fields.values())
 
-    def per_event(self, tables: LabTables) -> DataFrame:
-        """Existing events with the set of their hit numbers, as ``hits``.
+    def matched(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """The :meth:`candidates` joined with their ``entries``.
 
-        Repeated rows collapse before the shuffle, and no set can outgrow ``entries``,
-        however many rows one event has.
+        Where an entry matches by the initial, ``spelling`` holds the whole text.
         """
+        rows = self.candidates(values)
+        initialled = [ids for axis, ids in self.fields.items() if axis.rule.by_initial]
+        if not initialled:
+            return rows.join(self.entries, [ELEMENT, "value"], how)
+        ways = F.when(in_fields(*initialled), F.lit([False, True])).otherwise(F.lit([False]))
+        compared = F.when(F.col("by_initial"), F.substring("value", 1, 1)).otherwise(F.col("value"))
         return (
-            self.candidates(tables.values)
-            .join(self.entries, [ELEMENT, "value"])
-            .groupBy(EVENT)
-            .agg(F.collect_set("hit").alias("hits"))
-            .join(placed_events(tables), EVENT)
+            rows.withColumn("by_initial", F.explode(ways))
+            .withColumn("spelling", F.when(F.col("by_initial"), F.col("value")))
+            .withColumn("value", compared)
+            .join(self.entries, [ELEMENT, "value", "by_initial"], how)
         )
 
+    def per_event(self, tables: LabTables) -> DataFrame:
+        """Existing events with the numbers of their hits, as ``hits``.
+
+        Repeated rows collapse before the shuffle, so a number is there once, however many rows the
+        event has. Only different spellings with one initial, which are different hits, repeat it.
+        """
+        rows = self.matched(tables.values)
+        hits = F.collect_set("hit")
+        if "spelling" in rows.columns:
+            hits = F.collect_set(F.struct("hit", "spelling"))["hit"]
+        return rows.groupBy(EVENT).agg(hits.alias("hits")).join(placed_events(tables), EVENT)
+
     def each_hit(self, events: DataFrame, axis: Axis, *details: Column | str) -> DataFrame:
         """Repeat each row for its hits on one axis, adding those columns of ``entries``."""
         described = self.entries.where(self.on_axis(axis)).select("hit", *details)

@@ -14,12 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.columns import COMBO, ELEMENT, OPTION
-from labtally.operators.fields import id_array, in_fields, recorded, with_tags
+from labtally.operators.fields import id_array, in_fields, with_tags
 from labtally.sources.tables import LabTables
 
 
 class Rule(ABC):
-    """Maps the texts of some fields to target ids."""
+    """Maps the texts of some fields to target ids.
+
+    If it goes ``by_initial``, the values of its matches stand for all texts that start with them.
+    """
+
+    by_initial = False
 
     @abstractmethod
     def matches(self, tables: LabTables, fields: list[int]) -> DataFrame:
@@ -107,17 +112,17 @@ class OptionByTagPair(Rule):
 
 @dataclass(frozen=True)
 class OptionByInitial(Rule):
-    """An option's code is the field's code, an underscore and the text's first character.
+    """An option's code is the field's code, an underscore and the text's first character."""
 
-    Any spelling can match, so this rule first asks the value table which ones are in use.
-    """
+    by_initial = True
 
     def matches(self, tables: LabTables, fields: list[int]) -> DataFrame:
-        spellings = recorded(tables.values, fields).select(ELEMENT, "value").distinct()
-        option_code = F.concat_ws("", "code", F.lit("_"), F.substring("value", 1, 1))
-        return (
-            spellings.join(tables.elements.select(ELEMENT, "code"), ELEMENT)
-            .withColumn("code", option_code)
-            .join(tables.options.select("code", F.col(OPTION).alias("target")), "code")
-            .select(ELEMENT, "value", "target")
+        stems = tables.elements.where(in_fields(fields)).select(
+            ELEMENT, F.concat_ws("", "code", F.lit("_")).alias("stem")
+        )
+        options = tables.options.select(
+            F.left("code", F.length("code") - 1).alias("stem"),
+            F.right("code", F.lit(1)).alias("value"),
+            F.col(OPTION).alias("target"),
         )
+        return stems.join(options, "stem").select(ELEMENT, "value", "target")

@@ -22,11 +22,12 @@ def register_reports(
     """Make each report callable in this session, as in ``SELECT * FROM organism_by_sample()``.
 
     Like any table, the functions deliver rows in no set order. They map texts by the metadata
-    as it was when they were registered; registering again replaces them.
+    as it was when they were registered; registering again replaces them. A statement that calls
+    several of them reads the values once.
     """
-    tables = open_tables(spark, source)
-    for name in reports:
-        report = Tally.of(tables, replace(preset(name, settings), ordered=False)).report()
+    plans = [replace(preset(name, settings), ordered=False) for name in reports]
+    for name, tally in zip(reports, Tally.sharing_scan(open_tables(spark, source), plans)):
+        report = tally.report()
         report.createOrReplaceTempView(f"{name}_rows")
         columns = ", ".join(f"{column} {kind}" for column, kind in report.dtypes)
         spark.sql(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import CELL, COMBO, COUNT_KEY, ELEMENT, EVENT, MEASURE, MONTH, SITE
+from labtally.columns import CELL, COMBO, COUNT_KEY, EVENT, MEASURE, MONTH, SITE
 from labtally.operators.fields import in_fields, placed_events
 from labtally.operators.lookups import union_all
 from labtally.plans import Tally, preset
@@ -103,8 +103,7 @@ def _reason_per_event(tally: Tally) -> DataFrame:
     # Like hit sets, these sets of combos and options cannot outgrow the metadata.
     reached = [F.collect_set(column).alias(column) for column in tally.cell_key]
     events = (
-        hit_map.candidates(tally.tables.values)
-        .join(hit_map.entries, [ELEMENT, "value"], "left")
+        hit_map.matched(tally.tables.values, "left")
         .withColumns(options | {"passed": passed})
         .groupBy(EVENT)
         .agg(F.coalesce(*failures).alias("gap"), *reached)
