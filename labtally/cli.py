@@ -11,6 +11,7 @@ from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from labtally import explore, models, publishing, quality, reports, streaming, surveillance
@@ -44,8 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("labtally").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (LabTallyError, ValueError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    except (AnalysisException, LabTallyError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {str(error).splitlines()[0]}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import COMBO, ELEMENT, OPTION, PATIENT
-from labtally.sources.schemas import SCHEMAS
+from labtally.sources.schemas import conform
 from labtally.sources.tables import LabTables, Reader
 
-# Columns that neither the count reports nor publishing need. They read as null where absent.
+# Columns that neither the count reports nor a full publish need. One that the database lacks stays
+# absent, so a job that does need it fails as it is planned, and names it.
 _OPTIONAL = {
     "programstageinstance": (PATIENT, "status", "deleted", "created"),
     "trackedentitydatavalue": ("lastupdated",),
@@ -52,7 +53,7 @@ def linked_tables(
         return _with_list(owners, named, key, "categories", F.col("category"))
 
     def folded(name: str) -> DataFrame:
-        table = _with_optional_columns(read("period" if name == "reportperiod" else name), name)
+        table = read("period" if name == "reportperiod" else name)
         if name == "dataelement":
             return with_tags(with_groups(table), "dataelementattributevalues", ELEMENT)
         if name == "dataelementcategoryoption":
@@ -62,7 +63,7 @@ def linked_tables(
             return with_categories(table, "categorycombos_categories", COMBO)
         return table
 
-    return LabTables.from_reader(spark, folded)
+    return LabTables(spark, lambda name: conform(folded(name), name, _OPTIONAL.get(name, ())))
 
 
 def _with_list(
@@ -70,10 +71,3 @@ def _with_list(
 ) -> DataFrame:
     lists = links.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias(name))
     return owners.drop(name).join(lists, key, "left")
-
-
-def _with_optional_columns(table: DataFrame, name: str) -> DataFrame:
-    absent = [column for column in _OPTIONAL.get(name, ()) if column not in table.columns]
-    return table.withColumns(
-        {column: F.lit(None).cast(SCHEMAS[name][column].dataType) for column in absent}
-    )

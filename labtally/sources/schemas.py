@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
@@ -32,6 +34,8 @@ _LOCAL_TIME = TimestampNTZType()
 _TEXTS = ArrayType(TEXT)
 _TAGS = ArrayType(struct_of(attributeid=ID, value=TEXT))
 
+STORED_VALUES = "datavalue"
+
 SCHEMAS: dict[str, StructType] = {
     "programstageinstance": struct_of(
         programstageinstanceid=ID,
@@ -45,7 +49,7 @@ SCHEMAS: dict[str, StructType] = {
     "trackedentitydatavalue": struct_of(
         programstageinstanceid=ID, dataelementid=ID, value=TEXT, lastupdated=_LOCAL_TIME
     ),
-    "datavalue": struct_of(
+    STORED_VALUES: struct_of(
         dataelementid=ID,
         periodid=ID,
         sourceid=ID,
@@ -91,29 +95,38 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
-def check_schema(stored: StructType, table: str, zones_matter: bool = True) -> None:
-    """Raise :class:`SourceError` unless a stored schema can be read as the table's declared one.
+def checked_schema(
+    stored: StructType, table: str, zones_matter: bool = True, optional: Collection[str] = ()
+) -> StructType:
+    """The schema to read a stored table under. Raises :class:`SourceError` if there is none.
 
-    Narrower integers and undeclared columns are fine. A missing column is not, nor is a type that
-    could only be converted by guessing, such as a time with a zone for one without.
+    Narrower integers and undeclared columns are fine. A missing column is not, unless it is
+    ``optional`` and so left out. Nor is a type that could only be converted by guessing, such as a
+    time with a zone for one without. Stored figures that are text stay text.
     """
     found = {column.name.lower(): column.dataType for column in stored}
+    readable = {}
     for column in SCHEMAS[table]:
-        if column.name not in found:
-            raise SourceError(f"table {table} has no column {column.name}")
-        kind = found[column.name]
+        kind = found.get(column.name)
         differs_in_zone = {kind, column.dataType} == {TimestampType(), _LOCAL_TIME}
-        if not (_fits(kind, column.dataType) or (differs_in_zone and not zones_matter)):
+        if kind is None:
+            if column.name not in optional:
+                raise SourceError(f"table {table} has no column {column.name}")
+        elif (table, column.name, kind) == (STORED_VALUES, "value", TEXT):
+            readable[column.name] = TEXT
+        elif _fits(kind, column.dataType) or (differs_in_zone and not zones_matter):
+            readable[column.name] = column.dataType
+        else:
             raise SourceError(
                 f"column {table}.{column.name} is {kind.simpleString()},"
                 f" expected {column.dataType.simpleString()}"
             )
+    return struct_of(**readable)
 
 
-def conform(stored: DataFrame, table: str) -> DataFrame:
+def conform(stored: DataFrame, table: str, optional: Collection[str] = ()) -> DataFrame:
     """Check a table and narrow it to its declared columns and types."""
-    check_schema(stored.schema, table)
-    return stored.to(SCHEMAS[table])
+    return stored.to(checked_schema(stored.schema, table, optional=optional))
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labtally.errors import SourceError
-from labtally.sources.schemas import SCHEMAS, check_schema, conform
+from labtally.sources.schemas import SCHEMAS, STORED_VALUES, TEXT, checked_schema, conform
 
 Reader = Callable[[str], DataFrame]
 
@@ -30,7 +30,7 @@ class LabTables:
 
     events = _Table("programstageinstance")
     values = _Table("trackedentitydatavalue")
-    stored_values = _Table("datavalue")
+    stored_values = _Table(STORED_VALUES)
     elements = _Table("dataelement")
     options = _Table("dataelementcategoryoption")
     cells = _Table("categoryoptioncombo")
@@ -55,10 +55,13 @@ class LabTables:
         """
 
         def read(name: str) -> DataFrame:
-            if verify:
-                stored = read_parquet_table(spark, folder, name)
-                check_schema(stored.schema, name, zones_matter=False)
-            return read_parquet_table(spark, folder, name, SCHEMAS[name])
+            if not verify:
+                return read_parquet_table(spark, folder, name, SCHEMAS[name])
+            stored = read_parquet_table(spark, folder, name)
+            schema = checked_schema(stored.schema, name, zones_matter=False)
+            if stored.schema == schema:
+                return stored
+            return read_parquet_table(spark, folder, name, schema)
 
         return cls(spark, read)
 
@@ -85,24 +88,32 @@ class LabTables:
 
     def table(self, name: str) -> DataFrame:
         """A table by the name it is stored under."""
-        return self._read(name)
+        rows = self._read(name)
+        if name == STORED_VALUES and rows.schema["value"].dataType == TEXT:
+            raise SourceError(f"column {name}.value is string, expected bigint")
+        return rows
+
+    @property
+    def stored_figures(self) -> DataFrame:
+        """The stored values for jobs that do not calculate with them. ``value`` may be text."""
+        return self._read(STORED_VALUES)
 
     def replace(self, **frames: DataFrame) -> LabTables:
         """The same tables with some swapped, as in ``tables.replace(events=finished)``."""
         swapped = {getattr(LabTables, role).stored_name: frame for role, frame in frames.items()}
         return LabTables(
-            self.spark, lambda name: swapped[name] if name in swapped else self.table(name)
+            self.spark, lambda name: swapped[name] if name in swapped else self._read(name)
         )
 
 
 Source = str | LabTables
 
 
-def open_tables(spark: SparkSession, source: Source, verify: bool = False) -> LabTables:
-    """The tables of a job's ``source`` argument. Jobs that publish pass ``verify``."""
+def open_tables(spark: SparkSession, source: Source) -> LabTables:
+    """The tables of a job's ``source`` argument. Those of a folder are checked as they are opened."""
     if isinstance(source, LabTables):
         return source
-    return LabTables.from_folder(spark, str(source), verify)
+    return LabTables.from_folder(spark, str(source))
 
 
 def read_parquet_table(

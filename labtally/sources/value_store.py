@@ -66,7 +66,7 @@ class ValueStore:
             return self._open(record)
         if self._seed is None:
             raise SourceError(f"nothing has been published to {self.location.uri}")
-        return Version(0, self._seed.periods, self._seed.stored_values)
+        return Version(0, self._seed.periods, self._seed.stored_figures)
 
     def overlay(self, tables: LabTables) -> LabTables:
         """The tables with this store's current periods and values, for jobs that read those."""

@@ -38,7 +38,7 @@ class StreamJob:
     """
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None, label: str) -> None:
-        self.tables = open_tables(spark, source, verify=True)
+        self.tables = open_tables(spark, source)
         self.folder = output_folder(spark, target, label)
         self._spark = spark
         self._source = source
