@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -57,7 +57,6 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
-        default=datetime.now(UTC),
         help="time stamped on published rows, with a zone (default: now)",
     )
     _add_pairs(inputs, "--set", "override a code or id of the settings")
@@ -112,7 +111,10 @@ def _run(args: argparse.Namespace) -> None:
     for name, text in args.param:
         if name not in parameters:
             raise ValueError(f"{args.job} has no parameter {name}")
-        options[name] = _like(parameters[name].default, text)
+        options[name] = _like(parameters[name], text)
+    for name, parameter in list(parameters.items())[2:]:
+        if parameter.default is parameter.empty and name not in options:
+            raise ValueError(f"{args.job} needs --param {name}=...")
 
     spark = session_builder().getOrCreate()
     source = _source(spark, args)
@@ -139,11 +141,11 @@ def _settings(overrides: list[tuple[str, str]]) -> Settings:
     return replace(DEFAULTS, **{name: type(defaults[name])(text) for name, text in overrides})
 
 
-def _like(default: object, text: str) -> object:
-    """Read a parameter as a time or text if its default is one, else as JSON where possible."""
-    if isinstance(default, datetime):
+def _like(parameter: inspect.Parameter, text: str) -> object:
+    """Read a parameter as a time or text if it is declared as one, else as JSON where possible."""
+    if parameter.annotation.startswith("datetime"):
         return datetime.fromisoformat(text)
     try:
-        return text if isinstance(default, str) else json.loads(text)
+        return text if parameter.annotation.startswith("str") else json.loads(text)
     except json.JSONDecodeError:
         return text

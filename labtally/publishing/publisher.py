@@ -31,9 +31,6 @@ from labtally.sources.value_store import ValueStore
 
 log = logging.getLogger(__name__)
 
-# Stamped on rows when the caller names no run time, which keeps trial runs reproducible.
-TRIAL_RUN_TIME = datetime(2024, 1, 1, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class PublishSummary:
@@ -69,13 +66,13 @@ class MonthPeriods:
 
 
 class Publisher:
-    """Publishes counts to one store, under one author and run time."""
+    """Publishes counts to one store, under one author and run time: by default the present."""
 
     def __init__(
         self,
         tables: LabTables,
         store: ValueStore,
-        run_time: datetime = TRIAL_RUN_TIME,
+        run_time: datetime | None = None,
         settings: Settings = DEFAULTS,
         period_ids_above: int | None = None,
     ) -> None:
@@ -118,7 +115,7 @@ class Publisher:
             F.count_if("is_inserted").alias("inserted"),
             F.count_if("is_updated").alias("updated"),
         )
-        self.store.commit(base, months.extended, merged, months.ids)
+        self.store.commit(base, months.extended, merged, months.ids, staged.report, self._run_time)
 
         summary = PublishSummary(
             staged.report, len(months.created), skipped=staged.skipped, **changes.get
@@ -134,8 +131,10 @@ class Publisher:
         return summary
 
 
-def checked_run_time(run_time: datetime) -> datetime:
-    """Reject a run time whose meaning would depend on the machine's time zone."""
+def checked_run_time(run_time: datetime | None) -> datetime:
+    """The given run time, or else the present. One without a zone could mean anything."""
+    if run_time is None:
+        return datetime.now(UTC)
     if run_time.tzinfo is None:
         raise ValueError(f"run time {run_time} has no time zone")
     return run_time

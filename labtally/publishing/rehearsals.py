@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from labtally.columns import PERIOD
 from labtally.errors import LabTallyError
 from labtally.functions.dates import local_time
 from labtally.plans.presets import MAIN_REPORT, ORGANISM_REPORT
-from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher
+from labtally.publishing.publisher import Publisher
 from labtally.publishing.runs import open_target, publish_report
 from labtally.publishing.staging import stage_reports
 from labtally.settings import DEFAULTS, Settings
@@ -34,9 +34,10 @@ def republish_after_late_data(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
+    *,
+    earlier_run_time: datetime,
     report: str = ORGANISM_REPORT,
-    earlier_run_time: datetime = datetime(2023, 7, 1, tzinfo=UTC),
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish what was known at an earlier time, then everything, into the same target.
@@ -66,7 +67,7 @@ def publish_restart_after_stop(
     source: Source,
     target: str | None = None,
     report: str = MAIN_REPORT,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Stop a publish between its two writes, run it again, and show what readers saw.

@@ -2,7 +2,8 @@
 
 Each writes to ``target``, a :class:`~labtally.sources.value_store.ValueStore` folder that
 starts as the source's period and value tables. The source itself is never changed. Without
-a target, a run goes to a fresh folder under ``spark.checkpoint.dir``.
+a target, a run goes to a fresh folder under ``spark.checkpoint.dir``. Without a ``run_time``,
+it stamps its rows with the present time.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import EVENT, MONTH, SITE
+from labtally.columns import EVENT, MONTH
 from labtally.functions.dates import local_time
+from labtally.operators.changes import SiteMonths, around_events
 from labtally.operators.fields import placed_events
 from labtally.operators.lookups import Shortlist
 from labtally.plans import Tally, preset
 from labtally.plans.presets import MAIN_REPORT, ORGANISM_REPORT, SCHEDULED_REPORTS, check_names
-from labtally.publishing.publisher import TRIAL_RUN_TIME, MonthPeriods, Publisher, period_type_id
+from labtally.publishing.publisher import MonthPeriods, Publisher, period_type_id
 from labtally.publishing.staging import stage_reports, stage_tally
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import output_folder
@@ -42,7 +44,7 @@ def refresh_reports(
     source: Source,
     target: str | None = None,
     reports: Sequence[str] = SCHEDULED_REPORTS,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The scheduled run: publish reports one after another and say what each changed.
@@ -65,7 +67,7 @@ def publish_report(
     source: Source,
     report: str,
     target: str | None = None,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Count one standard report, create its missing months and upsert its counts.
@@ -82,7 +84,7 @@ def publish_susceptibility_by_sample_ward(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The main job: publish antibiotic results per organism, by sample type and ward type."""
@@ -93,7 +95,7 @@ def publish_susceptibility_by_code(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish antibiotic results per organism and sample type, mapped by the shape of codes."""
@@ -104,7 +106,7 @@ def publish_organism_by_sample_ward(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish organism counts by sample type and ward type."""
@@ -115,7 +117,7 @@ def publish_organism_by_sample(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish organism counts by sample type."""
@@ -126,35 +128,33 @@ def incremental_refresh(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    since: datetime = datetime(2023, 12, 1),
+    *,
+    since: datetime,
     report: str = MAIN_REPORT,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Republish only the site-months in which an event or value was written since a local time.
 
-    Those site-months are counted in full, so their figures equal a full run's. Returns the
-    whole value table as written.
+    Those site-months are counted in full, so their figures equal a full run's. Every scan gets
+    a literal condition on times or event ids, and only the touched periods of the target are
+    opened. Returns the whole value table as written.
     """
     tables = open_tables(spark, source)
     publisher = Publisher(tables, open_target(tables, target), run_time, settings)
     entered = tables.events.where(F.col("created") >= local_time(since)).select(EVENT)
     edited = tables.values.where(F.col("lastupdated") >= local_time(since)).select(EVENT)
+    changed = Shortlist(entered.union(edited).distinct(), EVENT)
     events = placed_events(tables)
-    touched = site_months(events.join(entered.union(edited).distinct(), EVENT, "left_semi"))
-    recounted = Shortlist(touched.filter(events).select(*tables.events.columns), EVENT)
+    touched = SiteMonths(changed.filter(events.where(around_events(changed.rows))))
+    recounted = Shortlist(touched.filter_events(events).select(*tables.events.columns), EVENT)
+    values = recounted.thin(tables.values.where(around_events(recounted.rows)))
 
     tally = Tally.of(tables, preset(report, settings))
-    narrowed = tally.over(recounted.rows, recounted.thin(tables.values))
-    publisher.publish(stage_tally(report, narrowed))
+    publisher.publish(stage_tally(report, tally.over(recounted.rows, values)))
     return publisher.store.current().values
 
 
-def site_months(rows: DataFrame) -> Shortlist:
-    """The distinct pairs of non-null site and month among some rows."""
-    return Shortlist(rows.select(SITE, MONTH).dropna().distinct(), SITE, MONTH)
-
-
 def append_periods(
     spark: SparkSession, source: Source, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import ATTRIBUTE_COMBO, CELL, ELEMENT, MEASURE, MONTH, PERIOD, SITE
+from labtally.errors import PublishRefused
 from labtally.functions.dates import month_end
 from labtally.operators.lookups import lookup, union_all
 from labtally.operators.periods import BOUNDS, periods_of_type
 from labtally.plans import Tally, preset
 from labtally.plans.presets import MAIN_REPORT, SCHEDULED_REPORTS, check_names
-from labtally.publishing.publisher import TRIAL_RUN_TIME, checked_run_time
+from labtally.publishing.publisher import checked_run_time
 from labtally.publishing.runs import open_target
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import Source, open_tables
@@ -62,18 +63,23 @@ def retire_stale_values(
     source: Source,
     target: str | None = None,
     reports: Sequence[str] = SCHEDULED_REPORTS,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Mark as deleted the published monthly counts that none of the reports produces any more.
 
     An upsert never touches a cell whose count has fallen to zero. Only rows stored by this
     package's author are marked; clerks' figures stay. Returns the whole value table as written.
+
+    A target that also holds a report which is not named is refused, as all its counts would go.
     """
     check_names(reports)
     tables = open_tables(spark, source)
     store = open_target(tables, target)
     base = store.current()
+    if unnamed := sorted(base.reports.difference(reports)):
+        raise PublishRefused(f"{store.location.uri} also holds {', '.join(unnamed)}")
+    run_time = checked_run_time(run_time)
     months = lookup(periods_of_type(tables.replace(periods=base.periods), settings.period_type))
     key = [ELEMENT, PERIOD, SITE, CELL]
     tallies = Tally.sharing_scan(tables, [preset(name, settings) for name in reports])
@@ -84,7 +90,7 @@ def retire_stale_values(
         & (F.col(ATTRIBUTE_COMBO) == settings.attribute_option_combo_id)
         & F.expr("period_type IS NOT NULL AND deleted IS NOT TRUE AND is_produced IS NULL")
     )
-    marks = {"deleted": F.lit(True), "lastupdated": F.lit(checked_run_time(run_time))}
+    marks = {"deleted": F.lit(True), "lastupdated": F.lit(run_time)}
     values = (
         base.values.join(months.select(PERIOD, "period_type"), PERIOD, "left")
         .join(produced.withColumn("is_produced", F.lit(True)), key, "left")
@@ -92,7 +98,7 @@ def retire_stale_values(
             {name: F.when(stale, mark).otherwise(F.col(name)) for name, mark in marks.items()}
         )
     )
-    return store.commit(base, base.periods, values).values
+    return store.commit(base, base.periods, values, run_time=run_time).values
 
 
 def _by_bounds(tally: Tally) -> DataFrame:

@@ -5,7 +5,7 @@ every write goes to a new folder, and a small numbered record, written last, say
 folders make up the tables::
 
     <target>/data/periods-<id>/      the whole period table
-    <target>/data/values-<id>/       all rows of the periods that one run touched
+    <target>/data/values-<id>/       all rows of the periods that one run touched, by period
     <target>/versions/00000001.json
 
 Readers follow the highest record. A run that stops early leaves only folders that no record
@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import PERIOD
 from labtally.errors import PublishRefused, SourceError
-from labtally.sources.schemas import SCHEMAS
+from labtally.sources.schemas import SCHEMAS, STORED_VALUES
 from labtally.sources.storage import Location, unique_name
 from labtally.sources.tables import LabTables
 
@@ -40,12 +41,17 @@ class ValueFolder:
 
 @dataclass(frozen=True)
 class Version:
-    """Both tables as of one commit. Number 0 stands for the seed, before any commit."""
+    """Both tables as of one commit. Number 0 stands for the seed, before any commit.
+
+    ``reports`` names all that have been published so far, and ``run_time`` is that of this commit.
+    """
 
     number: int
     periods: DataFrame
     values: DataFrame
     value_folders: tuple[ValueFolder, ...] = ()
+    reports: frozenset[str] = frozenset()
+    run_time: datetime | None = None
 
     @property
     def is_seed(self) -> bool:
@@ -79,8 +85,10 @@ class ValueStore:
         periods: DataFrame,
         values: DataFrame,
         period_ids: list[int] | None = None,
+        report: str | None = None,
+        run_time: datetime | None = None,
     ) -> Version:
-        """Write the version that follows ``base``.
+        """Write the version that follows ``base``, and note which ``report`` it publishes.
 
         ``values`` replaces the rows of ``period_ids``, or all rows if none are named. The
         first commit copies the seed's other rows; later ones leave them where they are.
@@ -96,6 +104,8 @@ class ValueStore:
             "periods": periods_path,
             "values": [asdict(folder) for folder, _ in _visible(newest_first)],
             "value_schema": ", ".join(f"{name} {kind}" for name, kind in values.dtypes),
+            "reports": sorted(base.reports | {report} - {None}),
+            "run_time": run_time and run_time.isoformat(),
         }
         try:
             self._records.create_file(f"{record['number']:08d}.json", json.dumps(record))
@@ -121,11 +131,11 @@ class ValueStore:
 
     def write_values(self, values: DataFrame) -> str:
         """Write value rows that no reader sees yet, and return their relative path."""
-        return self._write(values, "values")
+        return self._write(values.hint("rebalance", PERIOD), "values", PERIOD)
 
-    def _write(self, rows: DataFrame, label: str) -> str:
+    def _write(self, rows: DataFrame, label: str, split_by: str | None = None) -> str:
         path = f"data/{unique_name(label)}"
-        (self.location / path).write(rows)
+        (self.location / path).write(rows, split_by)
         return path
 
     def _latest_record(self) -> dict | None:
@@ -141,7 +151,15 @@ class ValueStore:
             for folder, replaced in _visible(folders)
         ]
         periods = (self.location / record["periods"]).read_table(SCHEMAS["reportperiod"])
-        return Version(record["number"], periods, reduce(DataFrame.union, parts), tuple(folders))
+        run_time = record.get("run_time")
+        return Version(
+            record["number"],
+            periods,
+            reduce(DataFrame.unionByName, parts).select(SCHEMAS[STORED_VALUES].names),
+            tuple(folders),
+            frozenset(record.get("reports", ())),
+            run_time and datetime.fromisoformat(run_time),
+        )
 
 
 def _visible(newest_first: list[ValueFolder]) -> Iterator[tuple[ValueFolder, list[int]]]:

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labtally.errors import SourceError
+from labtally.session import overridden
 from labtally.sources.schemas import SCHEMAS
-from labtally.sources.storage import Location, output_folder, unique_name
+from labtally.sources.storage import Location, output_folder, scratch_scope, unique_name
 from labtally.sources.tables import LabTables, Source, open_tables, table_path
 
-REPLAY_BATCHES = 3
-_MIN_REPLAY_FILE_ROWS = 100_000
+# Session setting: about how many bytes of a table's files make one batch when it is replayed.
+BATCH_BYTES = "spark.labtally.replayBatchBytes"
+_DEFAULT_BATCH_BYTES = 64 * 2**30
+
+# A small table is still replayed in parts, so that a trial shows the job at work across batches.
+_MIN_BATCHES = 3
 
 # No row is ever too late, so state is never evicted and must be able to spill to disk.
 _STATE_DEFAULTS = {
@@ -34,7 +40,10 @@ def file_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 class StreamJob:
     """The static tables of a streaming job, and the folder with its checkpoint and output.
 
-    Running a job again on the same folder resumes it.
+    Running a job again on the same folder resumes it. A replayed table is followed: files that
+    have been added to its folder since are fed in. If a file that was there before has changed or
+    gone, or the table is not read from a folder of tables, nothing says which rows are new, and the
+    job refuses to resume.
     """
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None, label: str) -> None:
@@ -56,13 +65,19 @@ class StreamJob:
 
         After a stop the last batch may come again, under the same number.
         """
+
+        def take_and_tidy(rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                take_batch(rows, batch)
+
         writer = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(take_batch)
+            .foreachBatch(take_and_tidy)
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
             .trigger(availableNow=True)
         )
-        with _unless_set(self._spark, _STATE_DEFAULTS):
+        chosen = {key: self._spark.conf.get(key, usual) for key, usual in _STATE_DEFAULTS.items()}
+        with overridden(self._spark, chosen):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -71,34 +86,46 @@ class StreamJob:
 
     def _replay(self, table: str) -> DataFrame:
         """A stored table as a stream of several batches, which is how a job is backfilled."""
-        files = self._replay_files(table)
-        count = len(files.read_table(SCHEMAS[table]).inputFiles())
-        return file_feed(self._spark, files.uri, table, max(1, math.ceil(count / REPLAY_BATCHES)))
-
-    def _replay_files(self, table: str) -> Location:
-        """The table's own folder if that has enough files, else a copy cut into more."""
+        rows = self.tables.table(table).select(SCHEMAS[table].names)
         copies = self.folder / "replay" / table
-        if finished := copies.finished_tables():
-            return copies / finished[0]
-        rows = self.tables.table(table)
-        if not isinstance(self._source, LabTables) and len(rows.inputFiles()) >= REPLAY_BATCHES:
-            return Location(self._spark, table_path(str(self._source), table))
-        per_batch = max(1, math.ceil(rows.count() / REPLAY_BATCHES))
-        per_task = math.ceil(per_batch / self._spark.sparkContext.defaultParallelism)
-        copy = copies / unique_name("files")
-        per_file = min(per_batch, max(per_task, _MIN_REPLAY_FILE_ROWS))
-        copy.write(rows, maxRecordsPerFile=per_file)
-        return copy
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query takes to start."""
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        if isinstance(self._source, LabTables):
+            if copies.finished_tables():
+                raise SourceError(f"cannot tell which rows of {table} are new; resume with a feed")
+            files = _cut_into_files(rows, copies, _MIN_BATCHES)
+            batches = self._batches_for(_listing(files))
+        else:
+            files = Location(self._spark, table_path(str(self._source), table))
+            batches = self._batches_for(self._followed(table, _listing(files)))
+            if files.is_file():
+                files = _cut_into_files(rows, copies, batches)
+        count = len(files.read_table(SCHEMAS[table]).inputFiles())
+        return file_feed(self._spark, files.uri, table, max(1, math.ceil(count / batches)))
+
+    def _followed(self, table: str, listing: DataFrame) -> DataFrame:
+        """Record the files of a table, after checking that those of the last call are unchanged."""
+        records = self.folder / "sources" / table
+        earlier = records.finished_tables()
+        if earlier:
+            lost = (records / earlier[-1]).read_table(listing.schema).subtract(listing).first()
+            if lost:
+                raise SourceError(f"cannot resume, as {lost['path']} has changed or is gone")
+        return (records / unique_name(f"{len(earlier):08d}")).write_table(listing)
+
+    def _batches_for(self, listing: DataFrame) -> int:
+        (size,) = listing.agg(F.sum("length")).first()
+        per_batch = int(self._spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
+        return max(_MIN_BATCHES, math.ceil((size or 0) / per_batch))
+
+
+def _listing(table: Location) -> DataFrame:
+    """The path, length and time of each file of a table. No file is opened."""
+    return table.spark.read.format("binaryFile").load(table.uri).drop("content")
+
+
+def _cut_into_files(rows: DataFrame, copies: Location, parts: int) -> Location:
+    """A copy in about so many files or more, since a stream takes whole files from a folder."""
+    if finished := copies.finished_tables():
+        return copies / finished[0]
+    copy = copies / unique_name("files")
+    copy.write(rows, maxRecordsPerFile=max(1, math.ceil(rows.count() / parts)))
+    return copy

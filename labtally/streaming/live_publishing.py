@@ -8,25 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import ELEMENT, EVENT, MONTH, PERIOD, PERIOD_TYPE, SITE
+from labtally.operators.changes import SiteMonths, around_events
 from labtally.operators.fields import placed_events
 from labtally.operators.hot_keys import HotKeys
 from labtally.operators.lookups import lookup
 from labtally.operators.periods import BOUNDS
 from labtally.plans import Tally, preset
 from labtally.plans.presets import MAIN_REPORT
-from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher
-from labtally.publishing.runs import site_months
+from labtally.publishing.publisher import Publisher
 from labtally.publishing.staging import stage_tally
 from labtally.settings import DEFAULTS, Settings
+from labtally.sources.storage import materialize
 from labtally.sources.tables import Source
 from labtally.sources.value_store import ValueStore
 from labtally.streaming.feeds import StreamJob
-from labtally.streaming.running_table import RunningTable, numbered
-
-_RECEIVED_SCHEMA = (
-    "batch bigint, programstageinstanceid bigint, dataelementid bigint, value string,"
-    " sourceid bigint, startdate date"
-)
+from labtally.streaming.running_table import RunningTable
 
 
 def stream_publish_susceptibility(
@@ -34,13 +30,13 @@ def stream_publish_susceptibility(
     source: Source,
     target: str | None = None,
     values: DataFrame | None = None,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """After each batch, bring the main report's counts in ``<target>/published`` up to date.
 
-    The rows received so far are kept with their site and month. A batch recounts just the
-    site-months it touches and replaces their counts, so a row or a batch that comes twice adds
+    The rows received so far are kept by month. A batch opens only the months it touches, recounts
+    its own sites in them and replaces their counts, so a row or a batch that comes twice adds
     nothing. Calling the job again with the same target resumes it.
 
     Months get their ids in the order they turn up, clear of every id that stored values use. The
@@ -54,20 +50,21 @@ def stream_publish_susceptibility(
     tally = Tally.of(tables, preset(MAIN_REPORT, settings))
 
     events = placed_events(tables).dropna(subset=[SITE, MONTH])
-    received = RunningTable(job.folder / "received", _RECEIVED_SCHEMA, combine=lambda rows: rows)
+    places = events.select(EVENT, SITE, MONTH)
+    stream = tally.hit_map.candidates(job.values(values)).select(EVENT, ELEMENT, "value")
+    schema = stream.join(places, EVENT).schema
+    received = RunningTable(job.folder / "received", schema, lambda rows: rows, split_by=MONTH)
 
     def take_batch(rows: DataFrame, batch: int) -> None:
         # A flood of rows for one event loses its repeats before it would meet in one task.
         ordinary, hot = HotKeys(rows, EVENT).split(rows)
-        placed = ordinary.union(hot.distinct()).join(events.select(EVENT, SITE, MONTH), EVENT)
-        received.merge(numbered(placed, batch), batch)
-        so_far = received.read()
-        touched = site_months(so_far.where(F.col("batch") == batch))
-        if touched.size:
-            narrowed = tally.over(touched.filter(events), touched.filter(so_far))
+        placed = ordinary.union(hot.distinct()).join(places.where(around_events(rows)), EVENT)
+        placed = materialize(placed, "batch")
+        received.merge(placed, batch)
+        if touched := SiteMonths(placed):
+            narrowed = tally.over(touched.filter_events(events), received.read(touched.filter))
             publisher.publish(stage_tally(MAIN_REPORT, narrowed))
 
-    stream = tally.hit_map.candidates(job.values(values)).select(EVENT, ELEMENT, "value")
     job.run(stream, take_batch)
     final = store.current()
     others = [name for name in final.values.columns if name not in (ELEMENT, PERIOD)]

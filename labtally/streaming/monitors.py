@@ -9,11 +9,14 @@ depends on the order or batching of the rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, ELEMENT, EVENT, MONTH, SITE, UNIT
 from labtally.functions.dates import day_of
+from labtally.operators.changes import around_events, months_of
 from labtally.operators.fields import (
     field_ids,
     in_fields,
@@ -24,6 +27,7 @@ from labtally.operators.fields import (
 )
 from labtally.operators.lookups import Shortlist, union_all
 from labtally.settings import DEFAULTS, Settings
+from labtally.sources.storage import materialize
 from labtally.sources.tables import Source
 from labtally.streaming.feeds import StreamJob
 from labtally.streaming.running_table import (
@@ -34,6 +38,9 @@ from labtally.streaming.running_table import (
     summed_by,
 )
 
+# The month under which the history of events without a date is filed.
+_UNDATED = date(1900, 1, 1)
+
 
 def stream_current_values(
     spark: SparkSession, source: Source, target: str | None = None, values: DataFrame | None = None
@@ -75,16 +82,10 @@ def stream_monthly_organism_counts(
 def _first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before they are shuffled, so a flood of
-    one row does not land in one task. A row is new while it has been seen at one batch time only.
+    Copies are first dropped per input partition, so a flood of one row does not land in one task.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    parted = stream.withColumn("part", F.spark_partition_id())
+    return parted.dropDuplicates().drop("part").dropDuplicates()
 
 
 def stream_daily_intake(
@@ -161,7 +162,8 @@ def stream_new_resistance_alerts(
     """The first time each site recorded an organism as resistant to an antibiotic.
 
     A finding needs an event's organism and its resistant result, which may be batches apart. So
-    the earliest time of each is kept, and a batch looks again only at the events it touches.
+    the earliest time of each is kept, by the event's month. A batch opens only its own months, and
+    looks again only at the events it touches.
     """
     job = StreamJob(spark, source, target, "resistance-alerts")
     axes = named_field_ids(
@@ -178,31 +180,38 @@ def stream_new_resistance_alerts(
             "lastupdated",
         )
     )
-    sites = placed_events(job.tables).select(EVENT, SITE).dropna()
+    month = F.coalesce(MONTH, F.lit(_UNDATED)).alias(MONTH)
+    places = placed_events(job.tables).select(EVENT, SITE, month).dropna(subset=SITE)
     halves = RunningTable(
-        job.folder / "halves", stream.schema, least_by(EVENT, "organism", ANTIBIOTIC)
+        job.folder / "halves",
+        stream.join(places, EVENT).schema,
+        least_by(EVENT, "organism", ANTIBIOTIC, SITE, MONTH),
+        split_by=MONTH,
     )
     alerts = RunningTable(
         job.folder / "alerts",
-        _findings(halves.read(), sites).schema,
+        _findings(halves.read()).schema,
         least_by(SITE, "organism", ANTIBIOTIC),
     )
 
     def take_batch(rows: DataFrame, batch: int) -> None:
-        halves.merge(rows, batch)
-        touched = Shortlist(rows.select(EVENT).distinct().join(sites, EVENT), EVENT)
-        alerts.merge(_findings(halves.read(touched.thin), touched.rows), batch)
+        earliest = least_by(EVENT, "organism", ANTIBIOTIC)(rows)
+        placed = materialize(earliest.join(places.where(around_events(rows)), EVENT), "batch")
+        halves.merge(placed, batch)
+        touched = Shortlist(placed.select(EVENT).distinct(), EVENT)
+        in_months = F.col(MONTH).isin(months_of(placed))
+        known = halves.read(lambda history: touched.filter(history.where(in_months)))
+        alerts.merge(_findings(materialize(known, "halves")), batch)
 
     job.run(stream, take_batch)
     return alerts.read().select(SITE, "organism", ANTIBIOTIC, EVENT, "alerted_at")
 
 
-def _findings(halves: DataFrame, sites: DataFrame) -> DataFrame:
+def _findings(halves: DataFrame) -> DataFrame:
     """Each organism of an event with each antibiotic it resists, dated by the later of the two."""
     organisms = halves.where(F.col("organism").isNotNull()).select(
-        EVENT, "organism", F.col("lastupdated").alias("named_at")
+        EVENT, SITE, "organism", F.col("lastupdated").alias("named_at")
     )
-    results = halves.where(F.col(ANTIBIOTIC).isNotNull()).drop("organism")
+    results = halves.where(F.col(ANTIBIOTIC).isNotNull()).select(EVENT, ANTIBIOTIC, "lastupdated")
     alerted_at = F.greatest("named_at", "lastupdated").alias("alerted_at")
-    findings = organisms.join(sites, EVENT).join(results, EVENT)
-    return findings.select(SITE, "organism", ANTIBIOTIC, alerted_at, EVENT)
+    return organisms.join(results, EVENT).select(SITE, "organism", ANTIBIOTIC, alerted_at, EVENT)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labtally.operators.lookups import union_all
 from labtally.sources.storage import Location, unique_name
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -55,12 +56,18 @@ class RunningTable:
     a range of batches: every 4th batch is combined with the 3 before it, every 16th with the 15
     before it, and so on. A row is rewritten a logarithmic number of times, and a reader combines
     a logarithmic number of folders. Half-written folders and repeats of a batch are passed over.
+
+    With ``split_by``, a folder has a subfolder for each value of that column, and a reader that
+    narrows the table to some of the values opens only theirs.
     """
 
-    def __init__(self, folder: Location, schema: StructType | str, combine: Transform) -> None:
+    def __init__(
+        self, folder: Location, schema: StructType, combine: Transform, split_by: str | None = None
+    ) -> None:
         self._folder = folder
         self._schema = schema
         self._combine = combine
+        self._split_by = split_by
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch. Batches are numbered from 0; merging one again is harmless."""
@@ -70,7 +77,10 @@ class RunningTable:
         first = batch + 1 - span
         if earlier := _cover(self._folder, first, batch - 1):
             rows = self._open(earlier).unionByName(rows)
-        (self._folder / unique_name(f"{first}-{batch}")).write(self._combine(rows))
+        rows = self._combine(rows)
+        if self._split_by:
+            rows = rows.hint("rebalance", self._split_by)
+        (self._folder / unique_name(f"{first}-{batch}")).write(rows, self._split_by)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it stands. ``narrow`` may drop whole keys before rows are combined."""
@@ -79,7 +89,10 @@ class RunningTable:
 
     def _open(self, names: list[str]) -> DataFrame:
         reader = self._folder.spark.read.schema(self._schema)
-        return reader.parquet(*((self._folder / name).uri for name in names))
+        folders = [(self._folder / name).uri for name in names]
+        if self._split_by and folders:
+            return union_all(map(reader.parquet, folders)).select(self._schema.names)
+        return reader.parquet(*folders)
 
 
 def unused_folders(table: Location) -> list[str]:
