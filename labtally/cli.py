@@ -138,7 +138,13 @@ def _settings(overrides: list[tuple[str, str]]) -> Settings:
     defaults = asdict(DEFAULTS)
     if unknown := [name for name, _ in overrides if name not in defaults]:
         raise ValueError(f"unknown settings {unknown}; choose from {', '.join(defaults)}")
-    return replace(DEFAULTS, **{name: type(defaults[name])(text) for name, text in overrides})
+
+    def read(default: object, text: str) -> object:
+        if isinstance(default, tuple):
+            return tuple(int(part) for part in text.split(",") if part)
+        return type(default)(text)
+
+    return replace(DEFAULTS, **{name: read(defaults[name], text) for name, text in overrides})
 
 
 def _like(parameter: inspect.Parameter, text: str) -> object:

@@ -26,6 +26,18 @@ def phi_coefficient(both: Column, only_a: Column, only_b: Column, neither: Colum
     return F.try_divide(excess.cast("double"), F.sqrt(spread_a * spread_b))
 
 
+def log_likelihood_ratio(
+    hits: Column, trials: Column, all_hits: Column, all_trials: Column
+) -> Column:
+    """How much better two rates, one for some trials and one for the rest, fit than a single one."""
+
+    def fit(hits: Column, trials: Column) -> Column:
+        outcomes = (hits, trials - hits)
+        return sum(F.zeroifnull(count * F.log(F.try_divide(count, trials))) for count in outcomes)
+
+    return fit(hits, trials) + fit(all_hits - hits, all_trials - trials) - fit(all_hits, all_trials)
+
+
 def logit(share: Column) -> Column:
     """The log odds of a share strictly between 0 and 1."""
     return F.log(share / (1 - share))

@@ -47,6 +47,9 @@ class Settings:
     antibiotic_attribute_id: int = 2
     drug_class_attribute_id: int = 4
 
+    # The ids under which records of unknown patients are entered.
+    placeholder_patients: tuple[int, ...] = (999999,)
+
     # Recorded texts with a clinical meaning.
     resistant: str = "Resistant"
     intermediate: str = "Intermediate"

@@ -6,8 +6,6 @@ a patient's history fits in a task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,15 +97,14 @@ def patient_transfers(
     spark: SparkSession,
     source: Source,
     max_days: int = 90,
-    placeholder_patients: Sequence[int] = (),
     hot_events: int = HOT_ROWS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The routes along which patients, and with them resistant strains, move between sites.
 
     A transfer is two consecutive events of a patient at different sites within ``max_days``.
-    ``after_resistance`` counts those whose first event had a resistant result. Name the ids that
-    stand for unknown patients, or they will look like one person who is always on the move.
+    ``after_resistance`` counts those whose first event had a resistant result. The settings'
+    placeholder patients are left out, or each would look like one person who is always on the move.
     """
     tables = open_tables(spark, source)
     results = recorded(tables.values, *field_ids(tables, settings.antibiotic_fields))
@@ -116,7 +113,7 @@ def patient_transfers(
         placed_events(tables)
         .select(PATIENT, SITE, *TIME_ORDER)
         .dropna()
-        .where(~F.col(PATIENT).isin(list(placeholder_patients)))
+        .where(~F.col(PATIENT).isin(list(settings.placeholder_patients)))
     )
     steps = Succession([PATIENT], TIME_ORDER, [SITE, "is_resistant"]).with_previous(
         visits.join(resistant.withColumn("is_resistant", F.lit(True)), EVENT, "left"),

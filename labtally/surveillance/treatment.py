@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, EVENT, SITE
+from labtally.functions.stats import log_likelihood_ratio
 from labtally.operators.fields import distinct_texts
+from labtally.operators.hot_keys import join_measured
 from labtally.operators.isolates import RESULT_SETS, Susceptibility
-from labtally.operators.lookups import lookup
+from labtally.operators.lookups import MeasuredSide
+from labtally.operators.significance import with_adjusted_p
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source, open_tables
@@ -52,37 +55,47 @@ def selective_testing(
     spark: SparkSession,
     source: Source,
     min_isolates: int = 10,
-    deviations: float = 2.0,
+    min_shortfall: float = 0.25,
+    false_discovery_rate: float = 0.05,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Where a site tests an organism for an antibiotic markedly less often than the network does.
+    """Where a site tests an organism for an antibiotic markedly less often than the other sites do.
 
-    Such a site probably tests only its hard cases, so its resistance rate overstates. A line is
-    listed if its tests fall more than ``deviations`` binomial standard deviations short of those
-    expected from the network's share in the same year.
+    Such a site probably tests only its hard cases, so its resistance rate overstates. There is a
+    line for each site, year and organism with ``min_isolates``, and each antibiotic that another
+    site tested it for. ``p_value`` is the likelihood-ratio bound on the chance of so large a
+    shortfall if all tested alike, and ``adjusted_p`` allows for the number of lines. A line
+    ``is_selective`` if that is within the false-discovery rate and its tested share also lies
+    ``min_shortfall`` below the others', relatively.
     """
     study = Susceptibility(open_tables(spark, source), settings)
-    group, stratum = [SITE, "year", "organism"], ["year", "organism", ANTIBIOTIC]
+    kind, group = ["year", "organism"], [SITE, "year", "organism"]
     tested = _with_any_result(study, study.isolates, group)
-    found = tested.groupBy(*group).agg(F.count("*").alias("isolates"))
+    found = materialize(tested.groupBy(*group).agg(F.count("*").alias("isolates")), "found")
     tests = study.results(tested).groupBy(*group, ANTIBIOTIC).agg(F.count("*").alias("tested"))
-    network = (
-        study.results(tested)
-        .groupBy(*stratum)
-        .agg(F.count("*").alias("tested"))
-        .join(tested.groupBy("year", "organism").count(), ["year", "organism"])
-        .select(*stratum, (F.col("tested") / F.col("count")).alias("network_share"))
+    tests = materialize(tests, "tests")
+    network = MeasuredSide(
+        tests.groupBy(*kind, ANTIBIOTIC)
+        .agg(F.sum("tested").alias("all_tested"))
+        .join(found.groupBy(*kind).agg(F.sum("isolates").alias("all_isolates")), kind)
     )
-    expected = F.col("isolates") * F.col("network_share")
-    spread = F.sqrt(expected * (1 - F.col("network_share")))
-    return (
-        found.where(F.col("isolates") >= min_isolates)
-        .join(lookup(network), ["year", "organism"])
+    own = F.col("tested"), F.col("isolates")
+    everywhere = F.col("all_tested"), F.col("all_isolates")
+    others = F.try_divide(everywhere[0] - own[0], everywhere[1] - own[1])
+    lines = (
+        join_measured(found.where(F.col("isolates") >= min_isolates), network, kind)
         .join(tests, [*group, ANTIBIOTIC], "left")
         .fillna(0, "tested")
-        .where(F.col("tested") < expected - deviations * spread)
-        .withColumn("tested_share", F.col("tested") / F.col("isolates"))
-        .select(SITE, *stratum, "isolates", "tested", "tested_share", "network_share")
+        .where("all_tested > tested")
+        .withColumns({"tested_share": own[0] / own[1], "others_share": others})
+    )
+    share = F.col("tested_share")
+    surprise = F.when(share < others, log_likelihood_ratio(*own, *everywhere))
+    is_marked = share <= (1 - min_shortfall) * others
+    is_selective = is_marked & (F.col("adjusted_p") <= false_discovery_rate)
+    figures = ["isolates", "tested", "tested_share", "others_share", "p_value", "adjusted_p"]
+    return with_adjusted_p(lines, surprise).select(
+        *group, ANTIBIOTIC, *figures, is_selective.alias("is_selective")
     )
 
 
