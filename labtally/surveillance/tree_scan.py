@@ -95,12 +95,13 @@ def _series(monthly: DataFrame) -> DataFrame:
     )
     cases_so_far = F.sum("cases").over(Window.partitionBy(*_SERIES).orderBy(MONTH))
     step = F.struct(MONTH, "cases", "cases_so_far", "load", "load_so_far")
+    steps = F.sort_array(F.collect_list(step)).alias("steps")
     return (
         measured.dropna(subset="profile")
         .join(workload, [UNIT, "among", MONTH])
         .withColumn("cases_so_far", cases_so_far)
         .groupBy(*_SERIES, "all_load", "months")
-        .agg(F.sum("cases").alias("all_cases"), F.collect_list(step).alias("steps"))
+        .agg(F.sum("cases").alias("all_cases"), steps)
     )
 
 
@@ -119,9 +120,8 @@ def _scored_windows(series: DataFrame) -> DataFrame:
     observed, expected, total = F.col("observed"), F.col("expected"), F.col("all_cases")
     ratio = log_term(observed, expected) + log_term(total - observed, total - expected)
     return (
-        series.withColumn("first", F.explode("steps"))
-        .withColumn("last", F.explode("steps"))
-        .where("first.startdate <= last.startdate")
+        series.select("*", F.posexplode("steps").alias("skipped", "first"))
+        .withColumn("last", F.explode(F.slice("steps", F.col("skipped") + 1, F.size("steps"))))
         .withColumns(
             {"observed": inside("cases"), "expected": inside("load") / F.col("all_load") * total}
         )
