@@ -1,5 +1,6 @@
 """Writing counts into the stored values, and looking after what has been written."""
 
+from labtally.publishing.exchange import export_value_sets
 from labtally.publishing.rehearsals import publish_restart_after_stop, republish_after_late_data
 from labtally.publishing.runs import (
     append_periods,
@@ -14,6 +15,7 @@ from labtally.publishing.upkeep import publish_dry_run, retire_stale_values
 
 __all__ = [
     "append_periods",
+    "export_value_sets",
     "incremental_refresh",
     "publish_dry_run",
     "publish_organism_by_sample",

@@ -1,5 +1,6 @@
 """Checks that tell a data team how far the counts can be trusted, and what to mend."""
 
+from labtally.quality.cleaning import clean_lab_records
 from labtally.quality.events import audit_sample, duplicate_events, field_completeness
 from labtally.quality.integrity import ambiguous_metadata, dangling_references, load_source_tables
 from labtally.quality.timeliness import (
@@ -20,6 +21,7 @@ __all__ = [
     "approx_frequent_values",
     "approx_reporting_delay",
     "audit_sample",
+    "clean_lab_records",
     "conflicting_values",
     "dangling_references",
     "duplicate_events",

@@ -44,21 +44,23 @@ def with_verdict(tables: LabTables) -> DataFrame:
     """
     used = tables.values.select(EVENT).distinct()
     missing = Shortlist(used.join(tables.events, EVENT, "left_anti"), EVENT)
+    flagged = tables.values.join(missing.keys.withColumn("is_missing", F.lit(True)), EVENT, "left")
+    return judged(flagged, tables, F.col("is_missing")).select(*tables.values.columns, "verdict")
+
+
+def judged(values: DataFrame, tables: LabTables, lacks_event: Column) -> DataFrame:
+    """Add the ``verdict`` to rows with a field and a value."""
     fields = lookup(tables.elements.select(ELEMENT, "valuetype", F.lit(True).alias("is_field")))
     value, kind = F.col("value"), F.col("valuetype")
     verdict = (
-        F.when(F.col("is_missing"), "unknown_event")
+        F.when(lacks_event, "unknown_event")
         .when(F.col("is_field").isNull(), "unknown_field")
         .when(~non_blank("value"), "blank")
         .when((kind == "INTEGER") & strict_integer(value, 9, signed=True).isNull(), "bad_integer")
         .when((kind == "DATE") & strict_date(value).isNull(), "bad_date")
         .otherwise("ok")
     )
-    return (
-        tables.values.join(missing.keys.withColumn("is_missing", F.lit(True)), EVENT, "left")
-        .join(fields, ELEMENT, "left")
-        .select(*tables.values.columns, verdict.alias("verdict"))
-    )
+    return values.join(fields, ELEMENT, "left").select(*values.columns, verdict.alias("verdict"))
 
 
 def conflicting_values(spark: SparkSession, source: Source, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -139,8 +141,7 @@ def suggest_value_mappings(
     no near match is missed.
     """
     tables = open_tables(spark, source)
-    axes = {axis: settings.reporting_fields[axis] for axis in ("organism", "sample", "ward")}
-    known = lookup(_known_texts(tables, settings))
+    known = lookup(known_texts(tables, settings))
     neighbours = known.select(
         "axis",
         F.col("value").alias("suggestion"),
@@ -151,7 +152,7 @@ def suggest_value_mappings(
     within_reach = F.length("typed") <= known.agg(F.max(F.length("value")) + 1).scalar()
     match = F.struct(F.levenshtein("typed", "known").alias("distance"), "suggestion")
     return (
-        with_axis(tables.values, named_field_ids(tables, axes))
+        with_axis(tables.values, coded_fields(tables, settings))
         .join(known, ["axis", "value"], "left_anti")
         .groupBy("axis", "value")
         .agg(F.count("*").alias("value_rows"))
@@ -164,7 +165,14 @@ def suggest_value_mappings(
     )
 
 
-def _known_texts(tables: LabTables, settings: Settings) -> DataFrame:
+def coded_fields(tables: LabTables, settings: Settings) -> dict[str, list[int]]:
+    """The fields of each axis whose texts should come from a list."""
+    axes = {axis: settings.reporting_fields[axis] for axis in ("organism", "sample", "ward")}
+    return named_field_ids(tables, axes)
+
+
+def known_texts(tables: LabTables, settings: Settings) -> DataFrame:
+    """Those lists, as rows of ``axis`` and ``value``."""
     organisms = tagged_under(tables.elements, settings.organism_attribute_id).select(
         F.lit("organism").alias("axis"), "value"
     )
