@@ -16,6 +16,9 @@ _BATCH_ROWS = 256
 _LEARNING_RATE = 0.3
 _INITIAL_SPREAD = 0.02
 
+# Factors act on all pairs at once, so they move more slowly than the weights.
+_FACTOR_PACE = 0.2
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -58,18 +61,22 @@ class FactorizationMachine:
         features: int,
         rank: int,
         steps: int,
-        sparsity: float = 1e-4,
         shrinkage: float = 3e-3,
     ) -> FactorizationMachine:
         """Minimise the log loss by AdaGrad on random batches. The same rows give the same model.
 
-        ``sparsity`` is an L1 penalty on the weights, and ``shrinkage`` an L2 penalty on the factors.
+        ``shrinkage`` is an L2 penalty on the factors. A weight starts at what its feature says by
+        itself, so a rare but sure sign counts even if it was only ever seen beside commoner ones.
         """
         random = np.random.default_rng(0)
-        positives = labels.sum()
+        share = (labels.sum() + 1) / (len(labels) + 2)
+        seen = np.bincount(rows.features, minlength=features)
+        positive = np.bincount(rows.features, np.repeat(labels, np.diff(rows.offsets)), features)
+        bias = _log_odds(share)
+        alone = _log_odds((positive + share) / (seen + 1))
         model = cls(
-            float(np.log((positives + 1) / (len(labels) - positives + 1))),
-            np.zeros(features),
+            bias,
+            np.where(alone > 0, alone - bias, 0.0),
             random.normal(0, _INITIAL_SPREAD, (features, rank)),
         )
         history = np.full((features, 1 + rank), 1e-4)
@@ -87,9 +94,12 @@ class FactorizationMachine:
 
             history += gradient**2
             bias_history += errors.sum() ** 2
-            rates = _LEARNING_RATE / np.sqrt(history)
-            moved = model.weights - rates[:, 0] * gradient[:, 0]
-            model.weights = np.sign(moved) * np.maximum(np.abs(moved) - rates[:, 0] * sparsity, 0)
-            model.factors -= 0.2 * rates[:, 1:] * gradient[:, 1:]
+            update = _LEARNING_RATE * gradient / np.sqrt(history)
+            model.weights -= update[:, 0]
+            model.factors -= _FACTOR_PACE * update[:, 1:]
             model.bias -= _LEARNING_RATE * errors.sum() / np.sqrt(bias_history)
         return model
+
+
+def _log_odds(share: float | np.ndarray) -> float | np.ndarray:
+    return np.log(share / (1 - share))
