@@ -67,7 +67,7 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _merge_and_estimate(entries: np.ndarray) -> np.ndarray:
     seeds = (entries >> _COUNT_BITS).astype(np.uint64)
-    counts = entries & _MAX_COUNT
+    counts = (entries & _MAX_COUNT).view(np.uint32)
     width = COUNTERS_PER_KEY * len(entries)
     least = np.full(len(entries), np.iinfo(np.uint32).max, np.uint32)
     for row in range(DEPTH):
