@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -9,9 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from labtally import cli, trials
 from labtally.sources.schemas import SCHEMAS
 from labtally.statements import statement
 
+# Every job by name. Those that depend on the clock are taken with the fixed one.
+JOBS = {name: getattr(trials, name, job) for name, job in cli.JOBS.items()}
+
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB with the folder's tables as views."""
@@ -30,8 +35,13 @@ def statement_rows(folder: str, name: str) -> list[dict]:
 
 
 def assert_matches_statement(result: DataFrame, folder: str, name: str, min_rows: int = 0) -> None:
+    """:func:`assert_matches_sql` for one of the package's statements."""
+    assert_matches_sql(result, folder, statement(name), min_rows)
+
+
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, min_rows: int = 0) -> None:
     """Same columns, types and rows, in any order; doubles may differ in their last digits."""
-    actual, expected = result.toArrow(), run_sql(folder, statement(name))
+    actual, expected = result.toArrow(), run_sql(folder, sql)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows >= min_rows
@@ -46,3 +56,14 @@ def assert_matches_statement(result: DataFrame, folder: str, name: str, min_rows
             row_pairs = zip(actual.to_pylist(), expected.to_pylist())
             first = next(pair for pair in row_pairs if pair[0][column.name] != pair[1][column.name])
             raise AssertionError(f"{column.name} differs: got {first[0]}, expected {first[1]}")
+
+
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """Exactly these rows in any order, with doubles equal to six places."""
+
+    def tidy(rows) -> Counter:
+        return Counter(
+            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row) for row in rows
+        )
+
+    assert tidy(result.collect()) == tidy(expected)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import calendar
 import itertools
 import random
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -109,6 +111,18 @@ def write_rows(rows: list[dict], table: str, path: Path) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Blank some files for the length of a block, so that a job which opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def tag_list(tags) -> list:
     return [tag and {"attributeid": tag[0], "value": tag[1]} for tag in tags]
 

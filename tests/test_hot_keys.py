@@ -6,10 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from labtally.cli import JOBS
 from labtally.operators.hot_keys import HOT_ROWS, HotKeys, with_totals
 from labtally.operators.sequences import Succession, sliced
-from tests.comparing import assert_matches_statement
+from tests.comparing import JOBS, assert_matches_statement
 from tests.labs import AMK, AMP, CIP, ORGANISM
 
 

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from labtally import LabTables, quality, reports, surveillance
-from labtally.cli import JOBS
-from labtally.operators.lookups import BROADCAST_BYTES, Shortlist, lookup
+from labtally.operators.hot_keys import join_measured
+from labtally.operators.lookups import BROADCAST_BYTES, MeasuredSide, Shortlist, lookup
+from labtally.plans import REPORT_NAMES
 from labtally.sources.bucketed import save_bucketed
-from tests.comparing import assert_matches_statement
+from tests.comparing import JOBS, assert_matches_statement
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +39,7 @@ def value_scans(plan: str) -> list[str]:
         "organism_by_sample",
         "organism_by_sample_ward",
         "susceptibility_by_attribute",
+        "susceptibility_by_code",
         "susceptibility_by_sample_ward",
         "report_version_diff",
         "event_drop_reasons",
@@ -57,6 +59,23 @@ def test_one_pruned_scan_and_only_equi_joins_in_the_jvm(spark, tiny_tables, fina
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas", plan)
 
 
+@pytest.mark.parametrize("name", [*REPORT_NAMES, "report_version_diff", "sql_report_functions"])
+def test_reports_are_planned_without_reading_a_value(spark, tiny_tables, name):
+    tables = LabTables.from_folder(spark, tiny_tables)
+    alarmed = tables.values.where("raise_error('the values were read') IS NULL")
+    assert JOBS[name](spark, tables.replace(values=alarmed)).columns
+
+
+def test_a_side_of_long_texts_is_weighed_without_being_fetched(spark, set_conf, monkeypatch):
+    set_conf(BROADCAST_BYTES, "10000")
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", None)
+    for size, is_small in ((10, True), (10_000, False)):
+        rows = spark.range(30).selectExpr(f"repeat(string(id % 3), {size}) AS organism")
+        side = MeasuredSide(rows.groupBy("organism").count())
+        assert side.is_small == is_small
+        assert join_measured(rows, side, ["organism"]).select("count").collect() == [(10,)] * 30
+
+
 def test_main_report_shuffles_values_events_and_counts_once_each(spark, tiny_tables, final_plan):
     plan = final_plan(reports.susceptibility_by_sample_ward(spark, tiny_tables))
     first_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan)

@@ -4,20 +4,24 @@ import logging
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from labtally import LabTables, PublishRefused, SourceError, publishing, reports
-from labtally.publishing.publisher import TRIAL_RUN_TIME, Publisher
+from labtally.publishing.publisher import Publisher
 from labtally.publishing.staging import stage_counts
 from labtally.sources.storage import Location
 from labtally.sources.value_store import ValueStore
-from tests.labs import BY_WARD, CAMPAIGN, ECO, KPN, MONTHLY
+from labtally.trials import RUN_TIME
+from tests.labs import BY_WARD, CAMPAIGN, ECO, KPN, MONTHLY, ORGANISM, SAMPLE, WARD, unreadable
 
 LATER = datetime(2024, 2, 1, tzinfo=UTC)
 COUNTS = "deid long, sourceid long, startdate date, categoryoptioncomboid long, value long"
 
-publish = publishing.publish_organism_by_sample_ward
+
+def publish(spark, source, target, run_time=RUN_TIME):
+    return publishing.publish_organism_by_sample_ward(spark, source, target, run_time)
 
 
 @pytest.fixture
@@ -41,7 +45,7 @@ def test_inserts_new_keys_and_changes_three_columns_of_stored_ones(spark, lab, t
     before.update(created=None, comment="keep", followup=None, deleted=True)
     values = by_measure(publish(spark, lab.write(), target))
 
-    stamp = {"storedby": "lab_counts", "lastupdated": TRIAL_RUN_TIME}
+    stamp = {"storedby": "lab_counts", "lastupdated": RUN_TIME}
     assert values[ECO] == before | stamp | {"value": 2}
     assert values[KPN] == stamp | {
         "dataelementid": KPN,
@@ -50,7 +54,7 @@ def test_inserts_new_keys_and_changes_three_columns_of_stored_ones(spark, lab, t
         "categoryoptioncomboid": lab.cell(BY_WARD, "URINE", "OPD"),
         "attributeoptioncomboid": 20,
         "value": 1,
-        "created": TRIAL_RUN_TIME,
+        "created": RUN_TIME,
         "comment": None,
         "followup": False,
         "deleted": False,
@@ -109,10 +113,44 @@ def test_counts_without_site_or_month_are_skipped_and_announced(spark, lab, targ
 
 
 def test_counts_take_the_type_of_a_text_value_column(spark, lab, target):
-    tables = LabTables.from_folder(spark, lab.write())
-    as_text = tables.stored_values.withColumn("value", F.col("value").cast("string"))
-    values = publish(spark, tables.replace(stored_values=as_text), target)
-    assert sorted(row.value for row in values.collect()) == ["1", "2"]
+    for site in (1, 9):
+        lab.stored(ECO, 7, site, lab.cell(BY_WARD, "BLOOD", "ICU"), 0)
+    folder = lab.write()
+    stored = pq.read_table(f"{folder}/datavalue.parquet")
+    as_text = stored.drop_columns("value").append_column("value", [["many", "~007"]])
+    pq.write_table(as_text, f"{folder}/datavalue.parquet")
+    values = publish(spark, folder, target)
+    assert sorted(row.value for row in values.collect()) == ["1", "2", "~007"]
+    with pytest.raises(SourceError, match="datavalue.value is string"):
+        reports.published_period_totals(spark, folder)
+
+
+def test_a_run_without_a_time_is_stamped_with_one_present_instant(spark, lab, target):
+    before = datetime.now(UTC)
+    rows = by_measure(publish(spark, lab.write(), target, run_time=None)).values()
+    (stamp,) = {row[column] for row in rows for column in ("created", "lastupdated")}
+    assert before <= stamp <= datetime.now(UTC)
+    assert ValueStore(Location(spark, target)).current().run_time == stamp
+
+
+def test_retiring_refuses_a_target_with_a_report_that_it_was_not_told_of(spark, lab, target):
+    folder = lab.write()
+    publishing.publish_organism_by_sample(spark, folder, target)
+    with pytest.raises(PublishRefused, match="also holds organism_by_sample"):
+        publishing.retire_stale_values(spark, folder, target)
+    values = publishing.retire_stale_values(spark, folder, target, ["organism_by_sample"])
+    assert [row.deleted for row in values.collect()] == [False, False]
+
+
+def test_an_incremental_refresh_opens_only_the_stored_values_of_its_own_month(spark, lab, target):
+    publish(spark, lab.write(), target)
+    lab.event(7, 2, "2020-03-20", {ORGANISM: "kpn", SAMPLE: "URINE", WARD: "OPD"})
+    with unreadable(Path(target).glob("data/*/periodid=7/*.parquet")):
+        values = publishing.incremental_refresh(
+            spark, lab.write(), target, since=datetime(2020, 3, 2), report="organism_by_sample_ward"
+        )
+    found = {key: (row["value"], row["lastupdated"]) for key, row in by_measure(values).items()}
+    assert found[ECO] == (2, RUN_TIME) and (2, RUN_TIME) < found[KPN] < (3, RUN_TIME)
 
 
 @pytest.mark.parametrize(

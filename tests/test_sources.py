@@ -14,7 +14,7 @@ from labtally import LabTables, LabTallyError, SourceError, explore, publishing,
 from labtally.sources.csv_files import read_csv, write_csv
 from labtally.sources.linked import linked_tables
 from labtally.sources.schemas import SCHEMAS
-from labtally.sources.storage import Location, materialize, shared_folder
+from labtally.sources.storage import Location, materialize, scratch_scope, shared_folder
 from tests.comparing import assert_matches_statement
 from tests.labs import AGE
 
@@ -55,6 +55,13 @@ def test_publishing_checks_a_folder_before_it_trusts_it(spark, lab):
         publishing.publish_organism_by_sample(spark, str(folder))
 
 
+def test_a_report_refuses_a_missing_column_instead_of_counting_nothing(spark, lab):
+    path = Path(lab.write()) / "trackedentitydatavalue.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"value": "text"}), path)
+    with pytest.raises(SourceError, match="trackedentitydatavalue has no column value"):
+        reports.susceptibility_by_sample_ward(spark, str(path.parent))
+
+
 def test_zoned_event_times_are_taken_as_written_from_files_but_never_converted(
     spark, set_conf, lab, tmp_path
 ):
@@ -119,6 +126,14 @@ def test_link_tables_give_the_same_report(spark, messy_tables):
     assert (categories["ICU"], categories["F"]) == (["ward"], ["3"])
 
 
+def test_jobs_that_need_an_absent_column_name_it(spark, lab):
+    tables = linked_tables(spark, unfolded(LabTables.from_folder(spark, lab.write())).get)
+    with pytest.raises(AnalysisException, match="`created`"):
+        publishing.incremental_refresh(spark, tables, since=datetime(2020, 1, 1))
+    with pytest.raises(AnalysisException, match="`status`"):
+        reports.completed_event_counts(spark, tables)
+
+
 def test_csv_gives_every_text_and_microsecond_back(spark, tmp_path):
     # Deliberately awkward texts, made up for the test.
     pieces = [
@@ -168,6 +183,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).uri.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3), "test")
+    before = shared_folder(spark).names()
+    with scratch_scope():
+        assert materialize(outside, "test").count() == 3
+    assert shared_folder(spark).names() == before and outside.count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LabTallyError, match="spark.checkpoint.dir"):

@@ -1,19 +1,22 @@
 """Streaming jobs resume after a stop without losing or doubling anything."""
 
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from labtally import streaming
+from labtally import LabTables, SourceError, streaming
 from labtally.sources.storage import Location
-from labtally.streaming.feeds import file_feed
+from labtally.streaming.feeds import BATCH_BYTES, file_feed
 from labtally.streaming.running_table import RunningTable, summed_by, unused_folders
+from labtally.trials import RUN_TIME
 from tests.comparing import assert_matches_statement
-from tests.labs import AMK, ECO_AW, KPN_AW, WARD, write_rows
+from tests.labs import AMK, ECO_AW, KPN_AW, WARD, unreadable, write_rows
 
-VALUES = "trackedentitydatavalue"
+EVENTS, VALUES = "programstageinstance", "trackedentitydatavalue"
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
@@ -21,6 +24,8 @@ def test_resumes_after_a_batch_was_written_but_not_acknowledged(
     spark, messy_tables, tmp_path, monkeypatch, name
 ):
     job, target = getattr(streaming, name), str(tmp_path / "job")
+    if job is streaming.stream_publish_susceptibility:
+        job = partial(job, run_time=RUN_TIME)
     merge, merged = RunningTable.merge, []
 
     def merge_and_stop_once(table, rows, batch):
@@ -67,6 +72,53 @@ def test_table_of_several_files_is_replayed_without_a_copy(spark, messy_tables,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("files", [1, 2, 3, 5])
+def test_a_file_that_is_added_to_the_source_is_fed_in(spark, set_conf, lab, tmp_path, files):
+    set_conf(BATCH_BYTES, "1")
+    folder = tmp_path / "source" / f"{EVENTS}.parquet"
+    folder.mkdir(parents=True)
+
+    def entered_after(*added: int) -> int:
+        for at in added:
+            write_rows([lab.rows[EVENTS][at]], EVENTS, folder / f"{at}.parquet")
+        intake = streaming.stream_daily_intake(spark, str(folder.parent), str(tmp_path / "job"))
+        return sum(row.events for row in intake.collect())
+
+    assert entered_after(*range(files)) == files
+    assert entered_after(files) == files + 1
+    assert len(list((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]"))) == files + 1
+
+
+def test_a_source_that_cannot_be_followed_is_refused_on_resume(spark, lab, tmp_path):
+    source, target = lab.write(), str(tmp_path / "job")
+    streaming.stream_daily_intake(spark, source, target)
+    write_rows(lab.rows[EVENTS][:2], EVENTS, Path(source) / f"{EVENTS}.parquet")
+    with pytest.raises(SourceError, match="has changed or is gone"):
+        streaming.stream_daily_intake(spark, source, target)
+    with pytest.raises(SourceError, match="cannot tell which rows"):
+        streaming.stream_daily_intake(spark, LabTables.from_folder(spark, source), target)
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_before", "rows_after"),
+    [(streaming.stream_publish_susceptibility, 2, 3), (streaming.stream_new_resistance_alerts, 1, 2)],
+)
+def test_a_batch_opens_only_its_own_month(spark, lab, tmp_path, job, rows_before, rows_after):
+    source, landing, target = lab.write(), tmp_path / "landing", tmp_path / "job"
+    landing.mkdir()
+
+    def deliver(name, rows):
+        write_rows(rows, VALUES, landing / f"{name}.parquet")
+        return job(spark, source, str(target), file_feed(spark, str(landing), VALUES, 1))
+
+    assert deliver("history", lab.rows[VALUES]).count() == rows_before
+    lab.value(4, AMK, "Resistant", datetime(2020, 3, 2))
+    february = ("startdate=2020-02-01", "periodid=7")
+    with unreadable(file for file in target.rglob("*.parquet") if file.parent.name in february):
+        result = deliver("march", lab.rows[VALUES][-1:])
+    assert result.count() == rows_after
+
+
 def test_running_table_holds_each_batch_once_in_few_folders(spark, set_conf, tmp_path):
     set_conf("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
