@@ -110,12 +110,19 @@ class ScratchTable:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release, at the end of a block, the scratch tables that it made."""
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """Release, at the end of a block or function, the scratch tables that it made.
+
+    With ``keep_last``, the table that was made last is the result, and stays.
+    """
     made: list[ScratchTable] = []
-    token = _scope.set(made)
+    enclosing, token = _scope.get(), _scope.set(made)
     try:
         yield
+        if keep_last:
+            result = made.pop()
+            if enclosing is not None:
+                enclosing.append(result)
     finally:
         _scope.reset(token)
         for table in made:

@@ -45,7 +45,7 @@ def stream_publish_susceptibility(
     job = StreamJob(spark, source, target, "live-counts")
     tables = job.tables
     store = ValueStore(job.folder / "published", seed=tables)
-    (largest_used,) = store.current().values.agg(F.max(PERIOD)).first()
+    (largest_used,) = tables.stored_figures.agg(F.max(PERIOD)).first()
     publisher = Publisher(tables, store, run_time, settings, period_ids_above=largest_used)
     tally = Tally.of(tables, preset(MAIN_REPORT, settings))
 
