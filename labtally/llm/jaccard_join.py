@@ -31,6 +31,7 @@ from labtally.llm.linking import linked_groups
 from labtally.llm.texts import Texts, Words
 from labtally.operators.hot_keys import with_totals
 from labtally.operators.lookups import Shortlist
+from labtally.sources.storage import scratch_scope
 
 MAX_MATCHES = 6
 
@@ -80,6 +81,7 @@ class JaccardJoin:
         """Every link between two representatives, as ``a`` < ``b`` and their ``similarity``."""
         return self._verified(self._remaining_candidates(groups=None))
 
+    @scratch_scope(keep_last=True)
     def components(self) -> DataFrame:
         """Each ``doc_id``, its ``n_shingles``, and the least id it reaches as ``component_id``."""
         links, groups = self._copies, None
@@ -105,6 +107,7 @@ class JaccardJoin:
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce(name, "doc_id").alias(name)
         )
 
+    @scratch_scope(keep_last=True)
     def _index(self) -> tuple[DataFrame, int]:
         """One row for each shingle of a chosen prefix that another prefix may have too."""
         chosen = self._copies.where("doc_id = representative").select("doc_id")
@@ -249,6 +252,7 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.searchsorted(distinct, offsets)
 
 
+@scratch_scope(keep_last=True)
 def _described_sets(corpus: Corpus, width: int, threshold: Fraction) -> DataFrame:
     """The size of every set, and what the join needs of those that can have a link at all.
 

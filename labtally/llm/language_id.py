@@ -25,6 +25,7 @@ from labtally.llm.corpus import settle, whole_text
 from labtally.llm.tasks import ship_code, text_function, text_portions
 from labtally.llm.texts import Texts
 from labtally.operators.lookups import lookup
+from labtally.sources.storage import scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
@@ -91,6 +92,7 @@ class LanguageModel:
         )
 
 
+@scratch_scope()
 def learn_languages(
     examples: DataFrame, order: int = 3, max_nodes: int = 1_000_000
 ) -> LanguageModel:

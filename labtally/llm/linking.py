@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from labtally.llm.corpus import settle
 from labtally.llm.tasks import ship_code
 from labtally.operators.components import connected_components
+from labtally.sources.storage import scratch_scope
 
 LOT_LINKS = 2**19
 
 
+@scratch_scope(keep_last=True)
 def linked_groups(links: DataFrame) -> DataFrame:
     """Pair each ``node`` at an end ``a`` or ``b`` with the least node that it reaches, its ``root``.
 

@@ -52,24 +52,19 @@ def judge_documents(
     Every row is judged and counts for its host, also one with a null or repeated id. A null text
     has no words. A row without host has no rate, and only the rules decide on it.
     """
-    judged = _judged(documents, F.col("doc_id"), rules, host)
-    return judged.select(
-        F.col("carried").alias("doc_id"),
-        *MEASURES,
-        "base_failed",
-        "kept",
-        "rules_failed",
-        "host",
-        "host_failure_rate",
-        "host_rejected",
-    )
+    verdict = ["base_failed", "kept", "rules_failed", "host", "host_failure_rate", "host_rejected"]
+    return _judged(documents, rules, host).select("doc_id", *MEASURES, *verdict)
 
 
 def keep_good_documents(
     documents: DataFrame, rules: Rules = Rules(), host: Column | str = "source"
 ) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns."""
-    return _judged(documents, F.struct("*"), rules, host).where("kept").select("carried.*")
+    row = [F.xxhash64("doc_id"), _digest(host)]
+    rejected = _judged(documents, rules, host).where("NOT kept").select(row[0], "digest")
+    keys = Shortlist(rejected.toDF("id", "digest").distinct(), "id", "digest").keys
+    keyed = documents.select(F.struct("*"), *row).toDF("row", *keys.columns)
+    return keyed.join(keys, keys.columns, "left_anti").select("row.*")
 
 
 def host_verdicts(failures: DataFrame, max_rate: float) -> DataFrame:
@@ -105,12 +100,10 @@ def beta_prior(
     return mean * weight, (1 - mean) * weight
 
 
-def _judged(documents: DataFrame, carried: Column, rules: Rules, host: Column | str) -> DataFrame:
+def _judged(documents: DataFrame, rules: Rules, host: Column | str) -> DataFrame:
     """Measure the texts once, and bring the verdicts of their hosts back to them."""
-    host = (F.col(host) if isinstance(host, str) else host).cast("string")
-    texts = documents.select(
-        carried.alias("carried"), host.alias("host"), whole_text().alias("text")
-    )
+    texts = documents.select("doc_id", host, whole_text(), _digest(host))
+    texts = texts.toDF("doc_id", "host", "text", "digest")
     measured, _ = settle(_with_failures(_measured(texts), rules), "measures")
     verdicts = host_verdicts(measured, rules.max_host_failure_rate).drop("documents", "failures")
     rejected = F.coalesce("host_rejected", F.lit(False))
@@ -119,6 +112,11 @@ def _judged(documents: DataFrame, carried: Column, rules: Rules, host: Column |
     )
 
 
+def _digest(host: Column | str) -> Column:
+    """Tells apart the rows that share an id but may get different verdicts."""
+    return F.xxhash64(whole_text(), host)
+
+
 def _measured(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its measures. Each array is a column of its own, so is made only once."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))

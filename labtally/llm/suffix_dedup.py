@@ -32,6 +32,7 @@ from labtally.llm.suffix_array import suffix_array
 from labtally.llm.texts import Texts
 from labtally.operators.hot_keys import even_join
 from labtally.operators.lookups import Shortlist
+from labtally.sources.storage import scratch_scope
 
 # Building a suffix array takes about a hundred times the bytes of its text.
 ARRAY_BYTES = 2**20
@@ -106,6 +107,7 @@ def _with_spans(rows: DataFrame, corpus: Corpus, window: int, array_bytes: int)
     return rows.join(longest, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
+@scratch_scope(keep_last=True)
 def _search(
     blocks: Blocks, window: int, anchor_sizes: Sequence[int], array_bytes: int
 ) -> DataFrame:

@@ -19,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labtally.functions.stats import log_likelihood_ratio
 from labtally.llm.arrays import list_array, owners, reseeded, run_offsets
 from labtally.llm.corpus import Corpus, document_id, settle, whole_text
 from labtally.llm.factorization_machine import FactorizationMachine, SparseRows
 from labtally.llm.tasks import map_texts, text_function
 from labtally.llm.texts import DIGIT, LETTER, Texts, Words
 from labtally.operators.lookups import lookup
+from labtally.sources.storage import scratch_scope
 
 THRESHOLD = 0.7
 STEM_BYTES = (4, 5)
@@ -59,6 +61,7 @@ class ToxicityModel:
         return self.machine.probabilities(_features(texts, self.terms))
 
 
+@scratch_scope()
 def learn_toxicity(
     documents: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
@@ -177,23 +180,13 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> n
     counts = map_texts(examples, count, "term bigint, texts bigint, toxic bigint")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     counts, found = settle(counts.where("texts > 1"), "terms")
-    evidence = (
-        _log_likelihood(F.col("toxic"), F.col("texts"))
-        + _log_likelihood(toxic - F.col("toxic"), total - F.col("texts"))
-        - _log_likelihood(F.lit(toxic), F.lit(total))
-    )
+    evidence = log_likelihood_ratio(F.col("toxic"), F.col("texts"), F.lit(toxic), F.lit(total))
     ranked = counts.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
     terms, evidence = (column.to_numpy() for column in ranked.limit(limit).toArrow().columns)
     convincing = np.flatnonzero(evidence > np.log(found["rows"] / np.arange(1, len(terms) + 1)) + 1)
     return np.sort(terms[: convincing.max(initial=-1) + 1])
 
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    """That of so many hits, at the rate that fits them best."""
-    parts = (hits, trials - hits)
-    return sum(F.when(part > 0, part * F.log(F.try_divide(part, trials))).otherwise(0) for part in parts)
-
-
 def _within(described: DataFrame, max_entries: int) -> DataFrame:
     """The examples that are drawn first and together have no more entries than allowed."""
     sizes = described.select("draw", F.size("features").alias("entries")).toArrow().sort_by("draw")
