@@ -38,8 +38,9 @@ MAX_MATCHES = 6
 # A list of more documents than this is a crowd, and is first linked through its centre.
 CROWD = 16
 
-# A list is split into slices whose documents have about this many shingles in all.
-SLICE_SHINGLES = 2**17
+# A list is joined in slices of so many documents, and verified in lots of so many shingles.
+SLICE_DOCUMENTS = 1024
+LOT_SHINGLES = 2**17
 
 # Of the documents that share one more shingle by chance, the share that has the next one too. It is
 # high because shingles overlap.
@@ -50,7 +51,7 @@ _SETS = (
     "doc_id bigint, size bigint, digest binary, parity array<bigint>,"
     " tokens array<bigint>, first_position bigint"
 )
-_TILE = ("token", "slice_a", "slice_b")
+_TILE = ("token", "lot_a", "lot_b")
 
 
 class JaccardJoin:
@@ -116,8 +117,13 @@ class JaccardJoin:
         postings = sets.select("*", F.posexplode("tokens").alias("step", "token")).select(
             "token", "doc_id", "size", position.alias("position")
         )
-        slices = F.ceil(F.sum("size") / SLICE_SHINGLES)
-        listed = with_totals(postings, ["token"], listed=F.count("*"), slices=slices)
+        listed = with_totals(
+            postings,
+            ["token"],
+            listed=F.count("*"),
+            slices=F.ceil(F.count("*") / SLICE_DOCUMENTS),
+            lots=F.ceil(F.sum("size") / LOT_SHINGLES),
+        )
         listed, _ = settle(listed.where("listed > 1"), "lists")
 
         top, bottom = self._threshold.as_integer_ratio()
@@ -147,10 +153,10 @@ class JaccardJoin:
             .select("token", "b", _each_of("slices").alias("slice"))
         )
         members = crowded.select(
-            "token", "listed", "slices", _entry().alias("a"), _slice("doc_id").alias("slice")
+            "token", "listed", "lots", _entry().alias("a"), _slice("doc_id").alias("slice")
         )
         meetings = members.join(centres, ["token", "slice"]).where("a.doc_id != b.doc_id")
-        best = F.max(F.struct("listed", "token", "slices", "b")).alias("best")
+        best = F.max(F.struct("listed", "token", "lots", "b")).alias("best")
         return self._candidates(meetings).groupBy("a").agg(best).select("a", "best.*")
 
     def _remaining_candidates(self, groups: DataFrame | None) -> DataFrame:
@@ -174,7 +180,7 @@ class JaccardJoin:
         everyone = postings.select(
             "token",
             "listed",
-            "slices",
+            "lots",
             "inside",
             entry.alias("b"),
             _each_of("outer").alias("row"),
@@ -210,18 +216,16 @@ class JaccardJoin:
             possible.groupBy(first.alias("a"), second.alias("b"), matches.alias("matches"))
             .agg(
                 F.count("*").alias("shared"),
-                F.max(F.struct("listed", "token", "slices")).alias("home"),
+                F.max(F.struct("listed", "token", "lots")).alias("home"),
             )
             .where("shared >= matches")
             .select("a", "b", "home.*")
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are links. Texts travel once per pair of slices, not once per pair."""
-        tiled = candidates.select(
-            "token", _slice("a").alias("slice_a"), _slice("b").alias("slice_b"), "a", "b"
-        )
-        pairs, _ = settle(tiled, "candidates")
+        """The candidates that are links. Texts travel once per pair of lots, not per candidate."""
+        lots = [_slice(end, "lots").alias(f"lot_{end}") for end in "ab"]
+        pairs, _ = settle(candidates.select("token", *lots, "a", "b"), "candidates")
         ends = pairs.select(*_TILE, F.explode(F.array("a", "b")).alias("doc_id"))
         needed = Shortlist(ends.distinct(), "doc_id")
         texts = needed.rows.join(needed.thin(self._corpus.texts), "doc_id")
@@ -315,13 +319,13 @@ def _with_largest_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
     postings = postings.join(groups.toDF("doc_id", "root"), "doc_id", "left").withColumns(
         {"group": F.coalesce("root", "group"), "slice": _slice("doc_id")}
     )
-    outer = F.ceil((F.sum("weight") - F.max("weight")) / SLICE_SHINGLES)
+    outer = F.ceil((F.sum("count") - F.max("count")) / SLICE_DOCUMENTS)
     crowds = (
         postings.where(F.col("listed") > CROWD)
         .groupBy("token", "slices", "group")
-        .agg(F.sum("size").alias("weight"))
+        .count()
         .groupBy("token", "slices")
-        .agg(F.max(F.struct("weight", "group"))["group"].alias("largest"), outer.alias("outer"))
+        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), outer.alias("outer"))
         .select("token", "largest", "outer", _each_of("slices").alias("slice"))
     )
     marked = postings.join(crowds, ["token", "slice"], "left").withColumns(

@@ -13,7 +13,7 @@ One suffix array over a corpus fits nowhere, but equal strings need only meet in
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +61,9 @@ def remove_repeated_bytes(
     """
     corpus = Corpus(documents)
     text = F.col("text").cast("binary")
+    kept = _without(text, lambda _: F.col("spans"))
     cut = _with_spans(corpus.texts, corpus, window, array_bytes).withColumns(
-        {"n_bytes": F.length(text).cast("bigint"), "kept": _without(text, F.col("spans"))}
+        {"n_bytes": F.length(text).cast("bigint"), "kept": kept}
     )
     n_removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
     return cut.select("doc_id", "n_bytes", n_removed, "spans", "kept")
@@ -77,24 +78,21 @@ def strip_repeated_text(
     empty, and a null text stays null.
     """
     corpus = Corpus(documents)
-    text = F.col("bytes")
-    rows = corpus.documents.select(
-        "doc_id", F.struct("*").alias("row"), F.col("text").isNull().alias("is_null")
-    )
-    whole_characters = F.transform(
-        "spans",
-        lambda span: F.struct(
-            _character_border(text, span["start"], -1).alias("start"),
-            _character_border(text, span["end"], 1).alias("end"),
-        ),
-    )
-    stripped = F.when(~F.col("is_null"), _without(text, whole_characters).cast("string"))
-    return (
-        _with_spans(rows, corpus, window, array_bytes)
-        .withColumn("bytes", whole_text("row.text").cast("binary"))
-        .select(F.col("row").withField("text", stripped).alias("stripped"))
-        .select("stripped.*")
-    )
+    rows = corpus.documents.select("doc_id", F.struct("*").alias("row"))
+
+    def whole_characters(data: Column) -> Column:
+        return F.transform(
+            "spans",
+            lambda span: F.struct(
+                _character_border(data, span["start"], -1).alias("start"),
+                _character_border(data, span["end"], 1).alias("end"),
+            ),
+        )
+
+    kept = _without(whole_text("row.text").cast("binary"), whole_characters).cast("string")
+    stripped = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), kept))
+    marked = _with_spans(rows, corpus, window, array_bytes)
+    return marked.select(stripped.alias("stripped")).select("stripped.*")
 
 
 def _with_spans(rows: DataFrame, corpus: Corpus, window: int, array_bytes: int) -> DataFrame:
@@ -265,14 +263,19 @@ def _merged(spans: Column, overlap: int) -> Column:
     )
 
 
-def _without(text: Column, spans: Column) -> Column:
-    """The bytes outside the spans. Casting them to strings only relabels them, to be joined."""
-    between = F.zip_with(
-        F.array_prepend(spans["end"], F.lit(0).cast("bigint")),
-        F.array_append(spans["start"], F.length(text).cast("bigint")),
-        lambda start, end: F.substr(text, start + 1, end - start).cast("string"),
-    )
-    return F.array_join(between, "").cast("binary")
+def _without(text: Column, spans_in: Callable[[Column], Column]) -> Column:
+    """The bytes outside some spans. Casting them to strings only relabels them, to be joined."""
+
+    def cut(data: Column) -> Column:
+        spans = spans_in(data)
+        return F.zip_with(
+            F.array_prepend(spans["end"], F.lit(0).cast("bigint")),
+            F.array_append(spans["start"], F.length(data).cast("bigint")),
+            lambda start, end: F.substr(data, start + 1, end - start).cast("string"),
+        )
+
+    # As the argument of a lambda the text is fetched once, where a column is copied for every span.
+    return F.array_join(F.transform(F.array(text), cut)[0], "").cast("binary")
 
 
 def _character_border(text: Column, at: Column, direction: int) -> Column:

@@ -25,7 +25,8 @@ def texts():
 
 @pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8")])
 def test_equals_comparing_all_pairs(spark, monkeypatch, texts, width, threshold):
-    monkeypatch.setattr(jaccard_join, "SLICE_SHINGLES", 4_000)
+    monkeypatch.setattr(jaccard_join, "SLICE_DOCUMENTS", 25)
+    monkeypatch.setattr(jaccard_join, "LOT_SHINGLES", 4_000)
     join = JaccardJoin(untidy_table(spark, texts), width, float(threshold))
     links = brute_force.links(texts, width, threshold)
     least = brute_force.components(texts, links)
