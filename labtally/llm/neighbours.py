@@ -50,7 +50,7 @@ class Search:
     """
 
     projections: int = 12
-    confidence: float = 0.95
+    confidence: float = 0.97
     shard_rows: int = 16_384
     block_rows: int = 4_096
     seed: int = 0
