@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labtally.llm.corpus import settle, whole_text
 from labtally.operators.hot_keys import join_measured
-from labtally.operators.lookups import MeasuredSide
+from labtally.operators.lookups import MeasuredSide, Shortlist
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
