@@ -5,13 +5,17 @@ size, so their numbers grow with the corpus. A block sends each shard one row of
 with every key once, and the shard answers with one byte per record. So a key that a third of all
 documents have is still only one record per block.
 
-Records do not say where in the block they came from. The block derives its keys again, in the same
-order, and lays the answers beside them. Every step is a pure function of its group, so lost tasks
-can simply run again.
+With very many shards, such a row would hold only a few records. They then travel by way of relays,
+each of which serves a range of blocks and a range of shards, and thins out repeated keys again.
+
+Records do not say where they came from. A block or relay derives them again, in the same order, and
+lays the answers beside them. Every step is a pure function of its group, so lost tasks can simply
+run again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,15 +25,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.llm.arrays import run_offsets
+from labtally.llm.arrays import offsets_of, run_offsets
 from labtally.llm.tasks import ship_code
 from labtally.llm.texts import Texts
 
 BLOCK_BYTES = 2**22
 SHARD_KEYS = 2**20
+MAX_DIRECT_SHARDS = 2**14
 
-QUESTIONS = "shard bigint, block bigint, records binary"
-_ANSWERS = "block bigint, topic string, shard bigint, answers binary"
+QUESTIONS = "address bigint, sender bigint, records binary, routes binary"
+_ANSWERS = "address bigint, sender bigint, topic string, answers binary"
+_ROUTE = np.dtype("<u2")
 
 
 @dataclass(frozen=True)
@@ -41,20 +47,24 @@ class Block:
     texts: Texts
     mail: pa.Table | None
 
-    def ask(self, keys: np.ndarray, records: np.ndarray, shards: int) -> dict:
-        """Rows of ``QUESTIONS`` that take each record to the shard of its key. Keys ascend."""
-        shard = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-        offsets = run_offsets(shard)
-        return {
-            "shard": shard[offsets[:-1]],
-            "block": np.full(len(offsets) - 1, self.number),
-            "records": Texts(records.view(np.uint8), offsets * records.itemsize).to_binary(),
-        }
-
-    def answers(self, topic: str) -> np.ndarray:
+    def answers(self, topic: Topic) -> np.ndarray:
         """One byte for each record that was asked about, in the order of asking."""
-        mail = self.mail.filter(pc.equal(self.mail["topic"], topic))
-        return Texts.of(mail.sort_by("shard")["answers"]).data
+        return _opened(self.mail.filter(pc.equal(self.mail["topic"], topic.name)))
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A kind of question.
+
+    ``decide`` sees all records of a shard and gives a byte for each. ``stand_ins`` sees the shards
+    and records in a relay, and names for each record the one whose answer it can take: itself if it
+    must be passed on, or -1 if its answer is 1 anyway.
+    """
+
+    name: str
+    record: np.dtype
+    decide: Callable[[np.ndarray], np.ndarray]
+    stand_ins: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Blocks:
@@ -63,14 +73,16 @@ class Blocks:
     def __init__(self, texts: DataFrame, text_bytes: int) -> None:
         ship_code(texts.sparkSession)
         count = max(_parts(text_bytes, BLOCK_BYTES), _cores(texts))
-        self.text_bytes = text_bytes
+        self._text_bytes = text_bytes
         self._rows = texts.select(
             F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"), "doc_id", "text"
         )
 
-    def shards_for(self, keys: int) -> int:
-        """How many shards so many keys need."""
-        return max(_parts(keys, SHARD_KEYS), _cores(self._rows))
+    def inquiry(self, topic: Topic, bytes_per_key: int) -> Inquiry:
+        """An inquiry with enough shards, if roughly so much text gives one key."""
+        keys = self._text_bytes // bytes_per_key
+        shards = max(_parts(keys, SHARD_KEYS), _cores(self._rows))
+        return Inquiry(topic, shards, 1 if shards <= MAX_DIRECT_SHARDS else math.isqrt(shards) + 1)
 
     def apply(
         self, work: Callable[[Block], dict], schema: str, answers: DataFrame | None = None
@@ -85,27 +97,100 @@ class Blocks:
         blocks = self._rows.groupBy("block")
         if answers is None:
             return blocks.applyInArrow(lambda rows: run(rows, None), schema)
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(run, schema)
-
-
-def answer(
-    questions: DataFrame, topic: str, record: np.dtype, decide: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Let ``decide`` see all records of a shard, and return its byte for each to their blocks."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        packed = Texts.of(rows["records"])
-        decided = decide(packed.data.view(record)).astype(np.uint8)
-        return pa.table(
-            {
-                "block": rows["block"],
-                "topic": pa.repeat(topic, len(rows)),
-                "shard": rows["shard"],
-                "answers": Texts(decided, packed.offsets // record.itemsize).to_binary(),
-            }
+        return blocks.cogroup(answers.groupBy("sender")).applyInArrow(run, schema)
+
+
+@dataclass(frozen=True)
+class Inquiry:
+    """Questions on one topic to some ``shards``, of which each ``bundle`` has one address."""
+
+    topic: Topic
+    shards: int
+    bundle: int
+
+    def ask(self, block: Block, keys: np.ndarray, records: np.ndarray) -> dict:
+        """Rows of ``QUESTIONS`` that take each record to the shard of its key. Keys ascend."""
+        shard = ((keys >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
+        if self.bundle == 1:
+            return _packed(block.number, shard, records)
+        address, route = np.divmod(shard, self.bundle)
+        return _packed(block.number, address, records, route.astype(_ROUTE))
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """The answers to all blocks' questions, for :meth:`Blocks.apply`."""
+        if self.bundle == 1:
+            return self._decided(questions)
+        team = F.call_function("div", "sender", F.lit(self.bundle)).alias("team")
+        relays = questions.select("*", team).groupBy("address", "team")
+        passed_on = relays.applyInArrow(lambda rows: _Relay(self, rows).pass_on(), QUESTIONS)
+        relay = F.call_function("div", "address", F.lit(self.bundle)).alias("relay")
+        returned = self._decided(passed_on).select("*", relay).groupBy("relay", "sender")
+        return relays.cogroup(returned).applyInArrow(
+            lambda rows, mail: _Relay(self, rows).pass_back(mail), _ANSWERS
         )
 
-    return questions.groupBy("shard").applyInArrow(run, _ANSWERS)
+    def _decided(self, questions: DataFrame) -> DataFrame:
+        def decide(rows: pa.Table) -> pa.Table:
+            records = Texts.of(rows["records"]).data.view(self.topic.record)
+            return _replies(rows, self.topic, self.topic.decide(records))
+
+        return questions.groupBy("address").applyInArrow(decide, _ANSWERS)
+
+
+class _Relay:
+    """The questions of one team of blocks to one bundle of shards."""
+
+    def __init__(self, inquiry: Inquiry, rows: pa.Table) -> None:
+        self._topic, self._rows = inquiry.topic, rows.sort_by("sender")
+        self._records = Texts.of(self._rows["records"]).data.view(self._topic.record)
+        routes = Texts.of(self._rows["routes"]).data.view(_ROUTE).astype(np.int64)
+        self._shards = routes + rows["address"][0].as_py() * inquiry.bundle
+        self._stand_ins = self._topic.stand_ins(self._shards, self._records)
+        sent = np.flatnonzero(self._stand_ins == np.arange(len(routes)))
+        self._sent = sent[np.argsort(routes[sent], kind="stable")]
+
+    def pass_on(self) -> pa.Table:
+        team = self._rows["team"][0].as_py()
+        return pa.table(_packed(team, self._shards[self._sent], self._records[self._sent]))
+
+    def pass_back(self, mail: pa.Table) -> pa.Table:
+        answers = np.ones(len(self._records) + 1, np.uint8)
+        answers[self._sent] = _opened(mail)
+        return _replies(self._rows, self._topic, answers[self._stand_ins])
+
+
+def _packed(
+    sender: int, addresses: np.ndarray, records: np.ndarray, routes: np.ndarray | None = None
+) -> dict:
+    offsets = run_offsets(addresses)
+
+    def by_address(values: np.ndarray | None) -> pa.Array:
+        if values is None:
+            return pa.nulls(len(offsets) - 1, pa.binary())
+        return Texts(values.view(np.uint8), offsets * values.itemsize).to_binary()
+
+    return {
+        "address": addresses[offsets[:-1]],
+        "sender": np.full(len(offsets) - 1, sender),
+        "records": by_address(records),
+        "routes": by_address(routes),
+    }
+
+
+def _replies(questions: pa.Table, topic: Topic, answers: np.ndarray) -> pa.Table:
+    offsets = offsets_of(pc.binary_length(questions["records"]).to_numpy() // topic.record.itemsize)
+    return pa.table(
+        {
+            "address": questions["address"],
+            "sender": questions["sender"],
+            "topic": pa.repeat(topic.name, len(questions)),
+            "answers": Texts(answers.astype(np.uint8), offsets).to_binary(),
+        }
+    )
+
+
+def _opened(mail: pa.Table) -> np.ndarray:
+    return Texts.of(mail.sort_by("address")["answers"]).data
 
 
 def _parts(total: int, each: int) -> int:

@@ -16,17 +16,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from labtally.llm.arrays import reseeded, run_offsets
-from labtally.llm.blocks import QUESTIONS, Block, Blocks, answer
+from labtally.llm.blocks import QUESTIONS, Block, Blocks, Topic
 from labtally.llm.corpus import settle
 from labtally.llm.texts import Texts
 
 DEPTH = 3
 COUNTERS_PER_KEY = 4
 
-_TOPIC = "frequency"
 _ENTRY = np.dtype("<u4")
 _COUNT_BITS = 5
 _MAX_COUNT = 2**_COUNT_BITS - 1
+_MAX_RELAYED = 32
 
 
 def sketch_keys(
@@ -36,24 +36,23 @@ def sketch_keys(
 
     ``bytes_per_key`` says roughly how much text gives one key, and only sizes the shards.
     """
-    shards = blocks.shards_for(blocks.text_bytes // bytes_per_key)
+    inquiry = blocks.inquiry(_FREQUENCY, bytes_per_key)
 
     def sparse_sketch(block: Block) -> dict:
         keys, counts = _tally(keys_of(block.texts))
         entries = keys.astype(_ENTRY) << _COUNT_BITS | np.minimum(counts, _MAX_COUNT).astype(_ENTRY)
-        return block.ask(keys, entries, shards)
+        return inquiry.ask(block, keys, entries)
 
-    sketches = blocks.apply(sparse_sketch, QUESTIONS)
-    return settle(answer(sketches, _TOPIC, _ENTRY, _merge_and_estimate), "estimates")[0]
+    return settle(inquiry.answer(blocks.apply(sparse_sketch, QUESTIONS)), "estimates")[0]
 
 
 def frequencies(block: Block, keys: np.ndarray) -> np.ndarray:
     """How frequent each of the keys that a block was sketched with is in the whole corpus.
 
     The scale is logarithmic, and a key has the same level in every block. Level 0 proves that it
-    occurs only once. A block counts a key up to 31 times, which evens out the very frequent ones.
+    occurs only once. Counters saturate on the way, which evens out the very frequent keys.
     """
-    levels = block.answers(_TOPIC)
+    levels = block.answers(_FREQUENCY)
     repeated = np.flatnonzero(levels)
     found = pd.Index(_tally(keys)[0][repeated]).get_indexer(keys)
     return np.append(levels[repeated], np.uint8(0))[found]
@@ -76,3 +75,17 @@ def _merge_and_estimate(entries: np.ndarray) -> np.ndarray:
         np.add.at(counters, cells, counts)
         np.minimum(least, counters[cells], out=least)
     return np.ceil(7 * np.log2(least, dtype=np.float32))
+
+
+def _saturate(shards: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """Pass on the first few entries for the same counters. The others take the first's estimate."""
+    counters = shards << 32 | entries >> _COUNT_BITS
+    order = np.argsort(counters, kind="stable")
+    offsets = run_offsets(counters[order])
+    firsts = np.repeat(offsets[:-1], np.diff(offsets))
+    stand_ins = np.empty_like(order)
+    stand_ins[order] = np.where(np.arange(len(order)) - firsts < _MAX_RELAYED, order, order[firsts])
+    return stand_ins
+
+
+_FREQUENCY = Topic("frequency", _ENTRY, _merge_and_estimate, _saturate)

@@ -22,13 +22,12 @@ from labtally.llm.arrays import (
     run_offsets,
     sums,
 )
-from labtally.llm.blocks import QUESTIONS, Block, Blocks, answer
+from labtally.llm.blocks import QUESTIONS, Block, Blocks, Topic
 from labtally.llm.corpus import Corpus
 from labtally.llm.count_min import frequencies, sketch_keys
 from labtally.llm.texts import Texts, Words
 
 _BYTES_PER_WORD = 6
-_TOPIC = "seen before"
 _SIGHTING = np.dtype([("key", "<u8"), ("check", "<u8"), ("doc_id", "<i8")])
 
 
@@ -47,16 +46,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
         raise ValueError("window must be positive")
     corpus = Corpus(documents)
     blocks = Blocks(corpus.texts, corpus.text_bytes)
-    shards = blocks.shards_for(corpus.text_bytes // _BYTES_PER_WORD)
+    inquiry = blocks.inquiry(_SEEN_BEFORE, _BYTES_PER_WORD)
 
     def report_suspects(block: Block) -> dict:
         suspects = _Suspects(block, _Windows(block.texts, window))
-        return block.ask(suspects.sightings["key"], suspects.sightings, shards)
+        return inquiry.ask(block, suspects.sightings["key"], suspects.sightings)
 
     def cut(block: Block) -> dict:
         windows = _Windows(block.texts, window)
         words = windows.words
-        starts = _Suspects(block, windows).repeats(block.answers(_TOPIC))
+        starts = _Suspects(block, windows).repeats(block.answers(_SEEN_BEFORE))
         is_removed = covered(starts, starts + window, len(words.starts))
         return {
             "doc_id": block.ids,
@@ -66,8 +65,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
         }
 
     estimates = sketch_keys(blocks, lambda texts: _Windows(texts, window).keys, _BYTES_PER_WORD)
-    suspects = blocks.apply(report_suspects, QUESTIONS, estimates)
-    verdicts = answer(suspects, _TOPIC, _SIGHTING, _seen_before)
+    verdicts = inquiry.answer(blocks.apply(report_suspects, QUESTIONS, estimates))
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"
     return blocks.apply(cut, schema, estimates.union(verdicts))
 
@@ -128,6 +126,14 @@ def _seen_before(sightings: np.ndarray) -> np.ndarray:
     return seen
 
 
+def _earliest(_: np.ndarray, sightings: np.ndarray) -> np.ndarray:
+    """Of some blocks' sightings, only the earliest of each window can be the corpus's first."""
+    return np.where(_seen_before(sightings), -1, np.arange(len(sightings)))
+
+
+_SEEN_BEFORE = Topic("seen before", _SIGHTING, _seen_before, _earliest)
+
+
 def _joined(words: Words, kept: np.ndarray) -> pa.StringArray:
     """The kept words of each text, with one space between them."""
     offsets = np.searchsorted(kept, words.offsets)

@@ -14,8 +14,14 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, edited, numbered, prose, table, untidy_table
 
 
+@pytest.fixture(params=["direct", "relayed"])
+def routing(request, monkeypatch):
+    if request.param == "relayed":
+        monkeypatch.setattr("labtally.llm.blocks.MAX_DIRECT_SHARDS", 0)
+
+
 @pytest.mark.parametrize("window", [3, 20])
-def test_equals_remembering_every_window(spark, window):
+def test_equals_remembering_every_window(spark, routing, window):
     chance = random.Random(3)
     passage = prose(chance, 45)
     quoting = [f"{prose(chance, 30)}\n{edited(chance, passage, n % 3)}\t" for n in range(90)]
@@ -38,7 +44,7 @@ def test_tables_without_a_word(spark, texts):
     assert rows == [(doc_id, 0, 0, "") for doc_id in texts]
 
 
-def test_the_sketch_never_underestimates_and_seldom_overestimates(spark):
+def test_the_sketch_never_underestimates_and_seldom_overestimates(spark, routing):
     chance = random.Random(4)
     texts = numbered([prose(chance, 300, vocabulary=100_000) for _ in range(200)])
     blocks = Blocks(table(spark, texts), text_bytes=0)
@@ -53,3 +59,11 @@ def test_the_sketch_never_underestimates_and_seldom_overestimates(spark):
     assert len(set(rows)) == len(counts)
     assert all(level >= 7 * np.log2(counts[key]) - 1e-6 for key, level in rows)
     assert np.mean([level > 0 for key, level in rows if counts[key] == 1]) < 0.03
+
+
+def test_a_passage_in_every_block_stays_once_when_relays_thin_it_out(spark, monkeypatch):
+    for name, value in {"MAX_DIRECT_SHARDS": 0, "BLOCK_BYTES": 200, "SHARD_KEYS": 1}.items():
+        monkeypatch.setattr(f"labtally.llm.blocks.{name}", value)
+    texts = dict.fromkeys(range(500), "one and the same passage in all documents")
+    rows = remove_repeated_passages(table(spark, texts), window=7).collect()
+    assert {row.doc_id: row.text for row in rows} == dict.fromkeys(texts, "") | {0: texts[0]}
