@@ -105,8 +105,10 @@ def resolved_results(
     hit_map = HitMap(tables, [axis])
     antibiotics = tables.elements.select(ELEMENT, "name").toDF(ANTIBIOTIC, "antibiotic_name")
     options = tables.options.select(OPTION, "name").toDF(OPTION, "option_name")
+    # Events are put into ranges while each is one short row, which leaves the sort no shuffle.
+    events = hit_map.per_event(tables).select(EVENT, SITE, "hits").repartitionByRange(EVENT)
     return (
-        hit_map.each_hit(hit_map.per_event(tables), axis, ELEMENT, "value", "target")
+        hit_map.each_hit(events, axis, ELEMENT, "value", "target")
         .withColumnsRenamed({ELEMENT: ANTIBIOTIC, "value": "ris_code", "target": OPTION})
         .join(lookup(antibiotics), ANTIBIOTIC)
         .join(lookup(options), OPTION)

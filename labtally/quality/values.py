@@ -13,27 +13,26 @@ from labtally.operators.fields import named_field_ids, placed_events, tagged_und
 from labtally.operators.hot_keys import HOT_ROWS, HotKeys
 from labtally.operators.lookups import Shortlist, lookup, union_all
 from labtally.operators.matching import ElementByTag, OptionByCode, OptionByTagPair
+from labtally.session import overridden
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import output_folder
 from labtally.sources.tables import LabTables, Source, open_tables
 
 
 def validate_values(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Split the value table into ``accepted`` and ``quarantine`` tables under ``target``.
+    """Split the value table into an accepted and a quarantine table under ``target``.
 
-    Quarantined rows carry their ``verdict``. Returns the written rows per field and verdict.
+    One pass writes both, as ``outcome=accepted/verdict=ok`` and ``outcome=quarantine``. The latter's
+    rows carry their ``verdict``. Returns the written rows per field and verdict.
     """
-    tables = open_tables(spark, source)
-    checked = with_verdict(tables)
+    outcome = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
+    checked = with_verdict(open_tables(spark, source)).withColumn("outcome", outcome)
     folder = output_folder(spark, target, "validated")
-    is_ok = F.col("verdict") == "ok"
-    accepted = (folder / "accepted").write_table(checked.where(is_ok).drop("verdict"))
-    quarantined = (folder / "quarantine").write_table(checked.where(~is_ok))
-    return (
-        quarantined.unionByName(accepted.withColumn("verdict", F.lit("ok")))
-        .groupBy(ELEMENT, "verdict")
-        .agg(F.count("*").alias("value_rows"))
-    )
+    # With a file open for each verdict, no task has to sort its rows.
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        checked.write.partitionBy("outcome", "verdict").parquet(folder.uri)
+    written = folder.read_table(checked.schema)
+    return written.groupBy(ELEMENT, "verdict").agg(F.count("*").alias("value_rows"))
 
 
 def with_verdict(tables: LabTables) -> DataFrame:

@@ -33,24 +33,21 @@ def value_scans(plan: str) -> list[str]:
     return re.findall(r"FileScan .*trackedentitydatavalue.*", plan)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "organism_by_sample",
-        "organism_by_sample_ward",
-        "susceptibility_by_attribute",
-        "susceptibility_by_code",
-        "susceptibility_by_sample_ward",
-        "report_version_diff",
-        "event_drop_reasons",
-        "antibiogram",
-        "resistance_by_patient_group",
-        "co_resistance",
-        "top_organisms",
-        "organism_subtotals",
-        "suggest_value_mappings",
-    ],
-)
+ONE_SCAN = [
+    *REPORT_NAMES,
+    "report_version_diff",
+    "sql_report_functions",
+    "event_drop_reasons",
+    "antibiogram",
+    "resistance_by_patient_group",
+    "co_resistance",
+    "top_organisms",
+    "suggest_value_mappings",
+]
+
+
+# Subtotals look for hot events first, which reads the two id columns once more.
+@pytest.mark.parametrize("name", [*ONE_SCAN, "organism_subtotals"])
 def test_one_pruned_scan_and_only_equi_joins_in_the_jvm(spark, tiny_tables, final_plan, name):
     plan = final_plan(JOBS[name](spark, tiny_tables))
     (scan,) = value_scans(plan)
@@ -59,8 +56,8 @@ def test_one_pruned_scan_and_only_equi_joins_in_the_jvm(spark, tiny_tables, fina
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas", plan)
 
 
-@pytest.mark.parametrize("name", [*REPORT_NAMES, "report_version_diff", "sql_report_functions"])
-def test_reports_are_planned_without_reading_a_value(spark, tiny_tables, name):
+@pytest.mark.parametrize("name", ONE_SCAN)
+def test_no_value_is_read_while_the_plan_is_built(spark, tiny_tables, name):
     tables = LabTables.from_folder(spark, tiny_tables)
     alarmed = tables.values.where("raise_error('the values were read') IS NULL")
     assert JOBS[name](spark, tables.replace(values=alarmed)).columns

@@ -127,7 +127,8 @@ def test_link_tables_give_the_same_report(spark, messy_tables):
 
 
 def test_jobs_that_need_an_absent_column_name_it(spark, lab):
-    tables = linked_tables(spark, unfolded(LabTables.from_folder(spark, lab.write())).get)
+    stored = unfolded(LabTables.from_folder(spark, lab.write()))
+    tables = linked_tables(spark, lambda name: materialize(stored[name], name))
     with pytest.raises(AnalysisException, match="`created`"):
         publishing.incremental_refresh(spark, tables, since=datetime(2020, 1, 1))
     with pytest.raises(AnalysisException, match="`status`"):
@@ -164,7 +165,8 @@ def test_validation_splits_the_rows_into_two_tables(spark, lab, tmp_path):
     lab.value(1, AGE, "forty")
     quality.validate_values(spark, lab.write(), str(tmp_path / "split"))
     accepted, quarantined = (
-        spark.read.parquet(str(tmp_path / "split" / name)) for name in ("accepted", "quarantine")
+        spark.read.parquet(str(tmp_path / "split" / name))
+        for name in ("outcome=accepted/verdict=ok", "outcome=quarantine")
     )
     assert sorted(row.verdict for row in quarantined.collect()) == ["bad_integer", "blank", "blank"]
     assert accepted.columns == SCHEMAS["trackedentitydatavalue"].names
