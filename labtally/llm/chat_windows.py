@@ -60,6 +60,7 @@ def format_conversations(
 
     Rows are ordered by turn, null last, then by role and text. Repeated rows are separate turns. A
     null role or text is empty. Rows without ``conv_id`` belong nowhere and are left out.
+    A long conversation is split over tasks by its turn numbers, so those should mostly differ.
     """
     if budget < 1 or history < 0:
         raise ValueError("budget must be positive and history must not be negative")

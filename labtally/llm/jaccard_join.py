@@ -75,7 +75,7 @@ class JaccardJoin:
         self._postings, self._longest_list = self._index()
 
     def members(self) -> DataFrame:
-        """Each ``doc_id``, its ``n_shingles``, and the least id with its set as ``representative``."""
+        """Each ``doc_id``, its ``n_shingles``, and as ``representative`` its set's least id."""
         return self._labelled(self._copies, "representative")
 
     def pairs(self) -> DataFrame:
@@ -100,7 +100,7 @@ class JaccardJoin:
         return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
     def required_matches(self) -> DataFrame:
-        """The number of shared prefix shingles that each indexed ``doc_id`` chose, as ``matches``."""
+        """How many prefix ``matches`` each indexed ``doc_id`` chose to require."""
         return self._postings.select("doc_id", "matches").distinct()
 
     def _labelled(self, labels: DataFrame, name: str) -> DataFrame:
@@ -241,7 +241,7 @@ class JaccardJoin:
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed shingles of each text in ascending order, and the offsets between texts."""
+    """The distinct hashed shingles of each text, ascending, and the offsets between texts."""
     words = Words(texts.lower_ascii())
     # Blanks after each text fill up the one shingle of a text that is too short.
     firsts = offsets_of(words.counts + width - 1)

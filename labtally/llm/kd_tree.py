@@ -40,7 +40,7 @@ class KdTree:
     def shell(
         self, centres: np.ndarray, asking: np.ndarray, inner: np.ndarray, outer: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of an ``asking`` centre and a point beyond its ``inner``, within its ``outer`` reach.
+        """Pairs of an ``asking`` centre and a point between its ``inner`` and ``outer`` reach.
 
         A centre enters only the boxes that its outer reach touches. The pairs come leaf by leaf.
         """

@@ -17,7 +17,7 @@ LOT_LINKS = 2**19
 
 @scratch_scope(keep_last=True)
 def linked_groups(links: DataFrame) -> DataFrame:
-    """Pair each ``node`` at an end ``a`` or ``b`` with the least node that it reaches, its ``root``.
+    """Pair each ``node`` at an end ``a`` or ``b`` with the least one it reaches, its ``root``.
 
     Roots get no row. The links are dealt into lots of bounded size, each of which is contracted in
     memory. That leaves few passes to the distributed contraction that joins the lots.

@@ -78,10 +78,10 @@ def nearest_neighbours(
         queries.count() // search.block_rows + 1,
         math.ceil(2 * spark.sparkContext.defaultParallelism / shards),
     )
-    indexed = _usable(vectors).withColumn("shard", _one_of(shards)).withColumn("block", _all(blocks))
+    stored = _usable(vectors).withColumn("shard", _one_of(shards)).withColumn("block", _all(blocks))
     asking = _usable(queries).withColumn("block", _one_of(blocks)).withColumn("shard", _all(shards))
     found = (
-        indexed.groupBy(*_TILE)
+        stored.groupBy(*_TILE)
         .cogroup(asking.groupBy(*_TILE))
         .applyInArrow(lambda shard, block: _search_tile(shard, block, count, search), _FOUND)
         .select("query_id", F.inline("found"))

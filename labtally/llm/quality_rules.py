@@ -68,7 +68,7 @@ def keep_good_documents(
 
 
 def host_verdicts(failures: DataFrame, max_rate: float) -> DataFrame:
-    """Per ``host`` of rows with ``rules_failed``: the posterior mean failure rate, and a verdict."""
+    """Per ``host`` of rows with ``rules_failed``: the shrunk failure rate, and a verdict."""
     tallies = failures.dropna(subset="host").groupBy("host")
     rate = F.col("failures") / F.col("documents")
     hosts, moments = settle(

@@ -35,7 +35,7 @@ class Segments:
         text, starts, ends = text[runs], cuts[runs], cuts[runs + 1]
         self.sightings = anchors[np.searchsorted(changes, starts, "right") - 1]
 
-        # In periodic text the anchor moves on without changing. Such runs are joined, up to a point.
+        # In periodic text the anchor moves on without changing. Such runs are joined in stretches.
         offsets = run_offsets(self.sightings, text, (starts - firsts[text]) // window)
         heads = offsets[:-1]
         self.anchor, self.text, self.start = self.sightings[heads], text[heads], starts[heads]

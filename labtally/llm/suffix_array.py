@@ -122,7 +122,8 @@ class _Groups:
         done = 0
         while done < len(slots):
             blocked = needs.searchsorted(groups[done])
-            wave = slice(done, groups.searchsorted(groups[blocked]) if blocked < len(slots) else None)
+            end = groups.searchsorted(groups[blocked]) if blocked < len(slots) else None
+            wave = slice(done, end)
             placed = members[wave][(tiers[wave] + self.slot[following[wave]]).argsort()]
             self.order[slots[wave]], self.slot[placed] = placed, slots[wave]
             done += len(placed)

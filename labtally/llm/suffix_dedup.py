@@ -55,9 +55,9 @@ def remove_repeated_bytes(
     That place may be in the same document and may overlap, but no window spans two documents. All
     occurrences go, and windows are judged on the input, not on what is left of it.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the longest removed runs, as ``start``
-    from 0 and ``end``) and ``kept``, the other bytes, which may be cut within a character. A null
-    text is empty. Null and repeated ids are treated as :class:`Corpus` says.
+    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the longest removed runs, with
+    ``start`` from 0 and ``end``) and ``kept``, the other bytes, which may be cut within a
+    character. A null text is empty. Null and repeated ids are treated as :class:`Corpus` says.
     """
     corpus = Corpus(documents)
     text = F.col("text").cast("binary")

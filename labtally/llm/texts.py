@@ -69,7 +69,7 @@ class Texts:
         return Texts(self.data + is_capital * np.uint8(32), self.offsets)
 
     def classes(self) -> np.ndarray:
-        """For every byte, whether its character is a ``LETTER``, ``DIGIT``, ``BLANK`` or ``SYMBOL``."""
+        """For every byte, its character's class: ``LETTER``, ``DIGIT``, ``BLANK`` or ``SYMBOL``."""
         table = _class_table()
         classes = translated(self.data, table[:256])
         wide = np.flatnonzero(self.data >= 0x80)

@@ -108,7 +108,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
     return documents.where(_score(documents, model) < threshold)
 
@@ -178,7 +180,7 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> n
         }
 
     counts = map_texts(examples, count, "term bigint, texts bigint, toxic bigint")
-    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
     counts, found = settle(counts.where("texts > 1"), "terms")
     evidence = log_likelihood_ratio(F.col("toxic"), F.col("texts"), F.lit(toxic), F.lit(total))
     ranked = counts.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "two words",
-    "two words",
-    "Été ÉTÉ été 😀 \x00 ﻿",
+    "two\u00a0words",
+    "Été ÉTÉ été 😀 \x00 \ufeff",
     "a" * 700,
     "ab " * 300,
     "日本語のテキスト。" * 40,

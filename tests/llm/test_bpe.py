@@ -23,7 +23,7 @@ from tests.llm.samples import ODD_TEXTS, table
 RANKS = "byte_bpe_50k.tiktoken"
 
 # Made up so that contractions, blanks and wide characters meet in every way.
-TRICKY = "''''stremvld   \n\t\x1c  　aZé日1٣².!😀́"
+TRICKY = "''''stremvld   \n\t\x1c\u00a0\u2003\u3000aZé日1٣².!😀\u0301"
 
 
 def tricky_texts() -> list[str]:
@@ -67,7 +67,8 @@ def test_equals_the_tokenizers_library():
     library.encode_special_tokens = True
     texts = tricky_texts()
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert encoded(Codec(SimpleNamespace(value=Vocabulary.from_tokenizer_json(path))), texts) == expected
+    codec = Codec(SimpleNamespace(value=Vocabulary.from_tokenizer_json(path)))
+    assert encoded(codec, texts) == expected
 
 
 def test_other_kinds_of_tokenizer_are_refused():
@@ -91,7 +92,7 @@ def test_round_trip_with_offsets(spark, vocabulary):
 
 def test_invalid_bytes_are_replaced_and_unknown_ids_refused(spark, vocabulary):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert encode_documents(broken, vocabulary, with_decoded=True).first().decoded == "a�b".encode()
+    assert encode_documents(broken, vocabulary, with_decoded=True).first().decoded == "a\ufffdb".encode()
     with pytest.raises(ValueError, match="not in the vocabulary"):
         Codec(SimpleNamespace(value=vocabulary)).spell(np.array([60_000]))
 

@@ -36,7 +36,7 @@ def test_round_trip_of_odd_conversations(spark):
     roles = ["user", "assistant"] * 4 + ["system", None, "to\nol<|im_end|>"]
     texts = [*FORGERIES, *ODD_TEXTS[:-1], *(prose(chance, size) for size in range(30))]
     rows = [
-        (conv_id, chance.choice([None, turn, turn, -turn, 999 * turn]), *map(chance.choice, (roles, texts)))
+        (conv_id, *map(chance.choice, ([None, turn, turn, -turn, 999 * turn], roles, texts)))
         for conv_id, size in enumerate([1, 2, 5, 9, 300])
         for turn in range(size)
     ]
@@ -63,8 +63,8 @@ def test_digests(spark):
     digests = conversation_digests(table(spark, rows, TURNS))
     spoken, learned = "user\n\nassistant\né<|\nassistant\n😀\n", "é<|😀"
     formatted = written(("user", ""), ("assistant", "é<\\|"), ("assistant", "😀"))
-    spoken_digest, learned_digest = (sha256(text.encode()).hexdigest() for text in (spoken, learned))
-    assert digests.collect() == [(5, 3, spoken_digest, 4, learned_digest, len(formatted), 1)]
+    of_spoken, of_learned = (sha256(text.encode()).hexdigest() for text in (spoken, learned))
+    assert digests.collect() == [(5, 3, of_spoken, 4, of_learned, len(formatted), 1)]
 
 
 def test_empty_table(spark):

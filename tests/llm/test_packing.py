@@ -72,7 +72,8 @@ def test_sequences_hold_every_token_of_every_document(spark, vocabulary):
 
 
 def test_repeated_pieces_get_seats_of_their_own(spark):
-    pieces = spark.createDataFrame([(1, 0, 4, "mine", -1)] * 5, f"{PIECES}, rank string, offset int")
+    schema = f"{PIECES}, rank string, offset int"
+    pieces = spark.createDataFrame([(1, 0, 4, "mine", -1)] * 5, schema)
     rows = pack_pieces(pieces, 8).collect()
     assert fills((row.sequence_id, row.offset, row.length) for row in rows) == [4, 8, 8]
     assert {row.rank for row in rows} == {"mine"}
