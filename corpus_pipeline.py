@@ -29,7 +29,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what breaks a rule, as null and empty texts do, or comes from a source that mostly does."""
+    """Drop what breaks a rule, as null and empty texts do, or whose source mostly does."""
     return keep_good_documents(docs)
 
 
