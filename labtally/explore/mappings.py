@@ -25,7 +25,7 @@ def organism_sample_labels(
     This needs no mapping, so it is a cross-check on the reports. Several texts on one side
     are run together in code point order, and a side without any stays empty.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).opened("values", "events", "elements")
     organism_ids, sample_ids = field_ids(tables, settings.organism_fields, settings.sample_fields)
     entries = {
         side: F.when(in_fields(ids), F.struct("value", ELEMENT))

@@ -29,7 +29,7 @@ def phi_coefficient(both: Column, only_a: Column, only_b: Column, neither: Colum
 def log_likelihood_ratio(
     hits: Column, trials: Column, all_hits: Column, all_trials: Column
 ) -> Column:
-    """How much better two rates, one for some trials and one for the rest, fit than a single one."""
+    """How much better two rates, one for some trials and one for the rest, fit than one."""
 
     def fit(hits: Column, trials: Column) -> Column:
         outcomes = (hits, trials - hits)

@@ -25,6 +25,11 @@ from labtally.operators.periods import BOUNDS, attach_period
 from labtally.session import side_by_side
 from labtally.sources.tables import LabTables
 
+# The tables that every count reads.
+COUNTED_TABLES = (
+    "values", "events", "elements", "options", "combo_cells", "cell_options", "periods"
+)
+
 # What a line of cells is counted under.
 _LINE = (MEASURE, SITE, MONTH)
 

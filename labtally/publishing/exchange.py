@@ -16,7 +16,11 @@ from labtally.sources.tables import LabTables, Source, open_tables
 
 _UIDS = ["element_uid", "cell_uid", "attribute_uid"]
 _FIGURE = [*_UIDS, "value", "storedby", "lastupdated", "comment", "followup", "deleted"]
-_JSON = {"encoding": "UTF-8", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_JSON = {
+    "encoding": "UTF-8",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def export_value_sets(

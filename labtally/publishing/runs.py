@@ -12,6 +12,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,12 @@ from labtally.operators.fields import placed_events
 from labtally.operators.lookups import Shortlist
 from labtally.plans import Tally, preset
 from labtally.plans.presets import MAIN_REPORT, ORGANISM_REPORT, SCHEDULED_REPORTS, check_names
+from labtally.plans.tally import COUNTED_TABLES
 from labtally.publishing.publisher import MonthPeriods, Publisher, period_type_id
 from labtally.publishing.staging import stage_reports, stage_tally
+from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.storage import output_folder
+from labtally.sources.storage import output_folder, scratch_scope
 from labtally.sources.tables import LabTables, Source, open_tables
 from labtally.sources.value_store import ValueStore
 
@@ -39,6 +42,7 @@ def open_target(tables: LabTables, target: str | None) -> ValueStore:
     return ValueStore(output_folder(tables.spark, target, "published"), seed=tables)
 
 
+@scratch_scope()
 def refresh_reports(
     spark: SparkSession,
     source: Source,
@@ -62,6 +66,7 @@ def refresh_reports(
     return spark.createDataFrame(pa.Table.from_pylist(steps))
 
 
+@scratch_scope()
 def publish_report(
     spark: SparkSession,
     source: Source,
@@ -74,9 +79,13 @@ def publish_report(
 
     Returns the whole value table as written. Repeating the run changes only ``lastupdated``.
     """
-    tables = open_tables(spark, source)
-    publisher = Publisher(tables, open_target(tables, target), run_time, settings)
-    publisher.publish(*stage_reports(tables, [report], settings))
+    tables = open_tables(spark, source).opened(*COUNTED_TABLES)
+    publisher, tally = side_by_side(
+        spark,
+        partial(Publisher, tables, open_target(tables, target), run_time, settings),
+        partial(Tally.of, tables, preset(report, settings)),
+    )
+    publisher.publish(stage_tally(report, tally))
     return publisher.store.current().values
 
 
@@ -124,6 +133,7 @@ def publish_organism_by_sample(
     return publish_report(spark, source, "organism_by_sample", target, run_time, settings)
 
 
+@scratch_scope()
 def incremental_refresh(
     spark: SparkSession,
     source: Source,

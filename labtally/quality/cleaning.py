@@ -22,9 +22,9 @@ def clean_lab_records(
 ) -> DataFrame:
     """Write event and value tables without what is invalid, deleted, corrected or entered twice.
 
-    ``target`` gets the two tables under their usual names and schemas, and ``cleaning_log.parquet``,
-    which is returned. It has a row for each distinct event, field and text, with the first
-    ``outcome`` that applies:
+    ``target`` gets the two tables under their usual names and schemas, and the log, which is
+    returned. It has a row for each distinct event, field and text, with the first ``outcome`` that
+    applies:
 
     - the verdict of ``validate_values``, unless that is ``ok``;
     - ``deleted``, if the event is;
@@ -55,7 +55,7 @@ def clean_lab_records(
 
 
 def _with_faults(tables: LabTables, settings: Settings) -> DataFrame:
-    """Each distinct text of an event and field, with its ``repair`` and any ``fault`` of its own."""
+    """Each distinct text of an event and field, with its ``repair`` and any own ``fault``."""
     fields = coded_fields(tables, settings)
     texts = materialize(
         tables.values.groupBy(EVENT, ELEMENT, "value").agg(
@@ -80,8 +80,8 @@ def _with_faults(tables: LabTables, settings: Settings) -> DataFrame:
         .when(F.col("is_deleted"), "deleted")
         .when(latest.isNotNull() & ~latest.eqNullSafe(F.col("lastupdated")), "superseded")
     )
-    checked = judged(rows, tables, F.col("is_deleted").isNull())
-    return _with_repair(checked.select(*texts.columns, fault.alias("fault")), tables, settings, fields)
+    checked = judged(rows, tables, F.col("is_deleted").isNull()).withColumn("fault", fault)
+    return _with_repair(checked.select(*texts.columns, "fault"), tables, settings, fields)
 
 
 def _with_repair(

@@ -22,8 +22,8 @@ from labtally.sources.tables import LabTables, Source, open_tables
 def validate_values(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Split the value table into an accepted and a quarantine table under ``target``.
 
-    One pass writes both, as ``outcome=accepted/verdict=ok`` and ``outcome=quarantine``. The latter's
-    rows carry their ``verdict``. Returns the written rows per field and verdict.
+    One pass writes both, as ``outcome=accepted/verdict=ok`` and ``outcome=quarantine``. The
+    latter's rows carry their ``verdict``. Returns the written rows per field and verdict.
     """
     outcome = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
     checked = with_verdict(open_tables(spark, source)).withColumn("outcome", outcome)

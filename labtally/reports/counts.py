@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from labtally.plans import Axis, ReportPlan, Tally, preset
 from labtally.plans.presets import MAIN_REPORT, ORGANISM_REPORT, sample_axis, sex_axis, ward_axis
+from labtally.plans.tally import COUNTED_TABLES
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import Source, open_tables
 
@@ -24,7 +25,7 @@ FINISHED_EVENTS = "status = 'COMPLETED' AND deleted IS NOT TRUE"
 
 def run_report(spark: SparkSession, source: Source, plan: ReportPlan) -> DataFrame:
     """The report that a plan describes."""
-    return Tally.of(open_tables(spark, source), plan).report()
+    return Tally.of(open_tables(spark, source).opened(*COUNTED_TABLES), plan).report()
 
 
 def susceptibility_by_sample_ward(

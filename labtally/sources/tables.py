@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labtally.errors import SourceError
+from labtally.session import side_by_side
 from labtally.sources.schemas import SCHEMAS, STORED_VALUES, TEXT, checked_schema, conform
 
 Reader = Callable[[str], DataFrame]
@@ -98,6 +99,11 @@ class LabTables:
         """The stored values for jobs that do not calculate with them. ``value`` may be text."""
         return self._read(STORED_VALUES)
 
+    def opened(self, *roles: str) -> LabTables:
+        """The same tables, with the named ones opened side by side, as each check mostly waits."""
+        side_by_side(self.spark, *(partial(getattr, self, role) for role in roles))
+        return self
+
     def replace(self, **frames: DataFrame) -> LabTables:
         """The same tables with some swapped, as in ``tables.replace(events=finished)``."""
         swapped = {getattr(LabTables, role).stored_name: frame for role, frame in frames.items()}
@@ -110,7 +116,7 @@ Source = str | LabTables
 
 
 def open_tables(spark: SparkSession, source: Source) -> LabTables:
-    """The tables of a job's ``source`` argument. Those of a folder are checked as they are opened."""
+    """The tables of a job's ``source`` argument. Those of a folder are checked when opened."""
     if isinstance(source, LabTables):
         return source
     return LabTables.from_folder(spark, str(source))

@@ -63,7 +63,8 @@ def assert_rows(result: DataFrame, *expected: tuple) -> None:
 
     def tidy(rows) -> Counter:
         return Counter(
-            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row) for row in rows
+            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row)
+            for row in rows
         )
 
     assert tidy(result.collect()) == tidy(expected)

@@ -99,7 +99,9 @@ def test_counts_are_traced_to_events_and_to_missing_cells(spark, lab):
     options = [lab.options[code] for code in ("BLOOD", "AMP_S", "ICU")]
     assert_rows(reports.missing_cells(spark, folder), (ECO_AW, *options, BY_WARD_RESULT, 1, 1))
     assert_rows(
-        reports.count_inflation(spark, folder), (ECO, 1, FEBRUARY, 3, 2, 1), (KPN, 2, MARCH, 1, 1, 0)
+        reports.count_inflation(spark, folder),
+        (ECO, 1, FEBRUARY, 3, 2, 1),
+        (KPN, 2, MARCH, 1, 1, 0),
     )
 
 
@@ -111,7 +113,8 @@ def test_each_spelling_counts_by_code_also_one_that_turns_up_after_registering(s
     register_reports(spark, tables, ["susceptibility_by_code"])
     total = "SELECT sum(value) FROM susceptibility_by_code()"
     assert_rows(spark.sql(total), (4,))
-    spark.sql(f"INSERT INTO growing_values VALUES (1, {AMK}, 'Res.', NULL), (1, {AMK}, 'Res.', NULL)")
+    added = f"(1, {AMK}, 'Res.', NULL)"
+    spark.sql(f"INSERT INTO growing_values VALUES {added}, {added}")
     assert_rows(spark.sql(total), (5,))
     cell = lab.cell(BY_RESULT, "BLOOD", "AMK_R")
     assert_rows(reports.report_version_diff(spark, tables), (ECO_AW, 1, FEBRUARY, cell, 4, 3, -1))
@@ -134,19 +137,24 @@ def test_figures_from_the_stored_values(spark, lab):
         reports.published_period_totals(spark, folder),
         (30, "Quarterly", ECO_AW, 1, resistant, 20, 3, 2),
     )
-    assert_rows(reports.published_resistance_rates(spark, folder), (ECO_AW, 2020, "AMK", 20, 15, 0.75))
+    rates = reports.published_resistance_rates(spark, folder)
+    assert_rows(rates, (ECO_AW, 2020, "AMK", 20, 15, 0.75))
     april = f"periodid = 9 AND categoryoptioncomboid = {resistant}"
     assert_rows(
         reports.site_hierarchy_rollup(spark, folder).where(april),
-        *((unit, ECO_AW, 9, resistant, *sums) for unit, *sums in [(1, 4, 1), (2, 12, 2), (3, 12, 2)]),
+        (1, ECO_AW, 9, resistant, 4, 1),
+        (2, ECO_AW, 9, resistant, 12, 2),
+        (3, ECO_AW, 9, resistant, 12, 2),
     )
 
 
 def test_a_dry_run_and_a_restart_tell_what_publishing_does(spark, lab):
-    cell = {code: lab.cell(BY_WARD_RESULT, "BLOOD", "ICU", code) for code in ("AMK_R", "AMK_S", "AMK_I", "AMP_S")}
+    codes = ("AMK_R", "AMK_S", "AMK_I", "AMP_S")
+    cell = {code: lab.cell(BY_WARD_RESULT, "BLOOD", "ICU", code) for code in codes}
     for code, value in {"AMK_R": 2, "AMP_S": None, "AMK_S": 9}.items():
         lab.stored(ECO_AW, 7, 1, cell[code], value)
-    lab.event(7, 1, "2020-03-05", {ORGANISM: "eco", SAMPLE: "BLOOD", WARD: "ICU", AMK: "Intermediate"})
+    texts = {ORGANISM: "eco", SAMPLE: "BLOOD", WARD: "ICU", AMK: "Intermediate"}
+    lab.event(7, 1, "2020-03-05", texts)
     folder = lab.write()
     assert_rows(
         publishing.publish_dry_run(spark, folder).drop("dataelementid", "sourceid", "enddate"),
@@ -229,7 +237,8 @@ def test_cleaning_logs_every_text_and_writes_tables_that_jobs_can_read(spark, la
         (404, AGE, None, 2, "unknown_event", None),
     )
     cleaned = LabTables.from_folder(spark, str(tmp_path / "clean"))
-    assert_rows(cleaned.values, (1, ORGANISM, "eco", LATER), (1, SAMPLE, "BLOOD", datetime(2020, 2, 3)))
+    taken = datetime(2020, 2, 3)
+    assert_rows(cleaned.values, (1, ORGANISM, "eco", LATER), (1, SAMPLE, "BLOOD", taken))
     assert cleaned.events.schema == SCHEMAS["programstageinstance"]
     assert_rows(cleaned.events.select("programstageinstanceid"), (1,))
 
@@ -272,6 +281,7 @@ def test_streams_of_the_six_events(spark, lab):
         (2, MARCH, "kpn", 1),
     )
     third = "programstageinstanceid = 3"
-    assert_rows(streaming.stream_event_completion(spark, folder).where(third), (3, 1, LATER, "ward"))
+    complete = streaming.stream_event_completion(spark, folder)
+    assert_rows(complete.where(third), (3, 1, LATER, "ward"))
     current = streaming.stream_current_values(spark, folder)
     assert_rows(current.where(f"{third} AND dataelementid = {WARD}"), (3, WARD, "OPD", LATER))

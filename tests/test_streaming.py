@@ -101,7 +101,10 @@ def test_a_source_that_cannot_be_followed_is_refused_on_resume(spark, lab, tmp_p
 
 @pytest.mark.parametrize(
     ("job", "rows_before", "rows_after"),
-    [(streaming.stream_publish_susceptibility, 2, 3), (streaming.stream_new_resistance_alerts, 1, 2)],
+    [
+        (streaming.stream_publish_susceptibility, 2, 3),
+        (streaming.stream_new_resistance_alerts, 1, 2),
+    ],
 )
 def test_a_batch_opens_only_its_own_month(spark, lab, tmp_path, job, rows_before, rows_after):
     source, landing, target = lab.write(), tmp_path / "landing", tmp_path / "job"

@@ -107,8 +107,8 @@ def test_multidrug_resistance_takes_three_classes(spark, lab, culture):
 
 def test_a_signal_needs_three_deviations_and_a_year_of_history(spark, lab, culture):
     # After twelve isolates in a year, four in a month are exactly three deviations above the mean.
-    for site, earlier, isolates in [(1, "2020-01-31", 4), (2, "2020-01-31", 5), (3, "2020-02-01", 5)]:
-        culture(day=earlier, site=site, times=12)
+    for site, earlier, isolates in [(1, "01-31", 4), (2, "01-31", 5), (3, "02-01", 5)]:
+        culture(day=f"2020-{earlier}", site=site, times=12)
         culture(site=site, times=isolates)
     for site, isolates in [(4, 2), (5, 3)]:
         culture(day="2019-12-31", site=site)
@@ -149,7 +149,8 @@ def test_a_certain_but_slight_shortfall_is_not_selective(spark, lab, culture):
     culture({AMK: S, AMP: S}, site=2, times=450)
     culture({AMK: S}, site=2, times=50)
     lines = surveillance.selective_testing(spark, lab.write()).where("adjusted_p < 1e-9")
-    assert_rows(lines.drop("p_value", "adjusted_p"), (2, 2021, "eco", AMP, 500, 450, 0.9, 1.0, False))
+    slight = (2, 2021, "eco", AMP, 500, 450, 0.9, 1.0, False)
+    assert_rows(lines.drop("p_value", "adjusted_p"), slight)
 
 
 def test_coverage_weighs_organisms_by_how_often_they_are_found(spark, lab, culture):
