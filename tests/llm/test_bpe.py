@@ -92,7 +92,8 @@ def test_round_trip_with_offsets(spark, vocabulary):
 
 def test_invalid_bytes_are_replaced_and_unknown_ids_refused(spark, vocabulary):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert encode_documents(broken, vocabulary, with_decoded=True).first().decoded == "a\ufffdb".encode()
+    (row,) = encode_documents(broken, vocabulary, with_decoded=True).collect()
+    assert row.decoded == "a\ufffdb".encode()
     with pytest.raises(ValueError, match="not in the vocabulary"):
         Codec(SimpleNamespace(value=vocabulary)).spell(np.array([60_000]))
 
