@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from labtally.errors import LabTallyError
+from labtally.session import overridden
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -73,9 +74,14 @@ class Location:
 
         With ``split_by``, each value of that column gets a folder, which a filter can skip.
         """
-        writer = rows.write if split_by is None else rows.write.partitionBy(split_by)
+        writer, settings = rows.write, {}
+        if split_by is not None:
+            writer = rows.hint("rebalance", split_by).write.partitionBy(split_by)
+            # Every file takes its time however small it is, so even few rows go to all cores.
+            settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.options(**options).parquet(self.uri)
+        with overridden(rows.sparkSession, settings):
+            marked.options(**options).parquet(self.uri)
 
     def write_table(self, rows: DataFrame) -> DataFrame:
         """:meth:`write` a table and return it as read back. Nothing is overwritten."""

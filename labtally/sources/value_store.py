@@ -19,7 +19,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,8 @@ class ValueStore:
         self.location = location
         self._records = location / "versions"
         self._seed = seed
+        # A folder never changes, so it need be listed only once.
+        self._read = lru_cache(lambda path, schema: (location / path).read_table(schema))
 
     def current(self) -> Version:
         """The latest complete version."""
@@ -131,7 +133,7 @@ class ValueStore:
 
     def write_values(self, values: DataFrame) -> str:
         """Write value rows that no reader sees yet, and return their relative path."""
-        return self._write(values.hint("rebalance", PERIOD), "values", PERIOD)
+        return self._write(values, "values", PERIOD)
 
     def _write(self, rows: DataFrame, label: str, split_by: str | None = None) -> str:
         path = f"data/{unique_name(label)}"
@@ -145,9 +147,7 @@ class ValueStore:
     def _open(self, record: dict) -> Version:
         folders = [ValueFolder(**folder) for folder in record["values"]]
         parts = [
-            (self.location / folder.path)
-            .read_table(record["value_schema"])
-            .where(~F.col(PERIOD).isin(replaced))
+            self._read(folder.path, record["value_schema"]).where(~F.col(PERIOD).isin(replaced))
             for folder, replaced in _visible(folders)
         ]
         periods = (self.location / record["periods"]).read_table(SCHEMAS["reportperiod"])
