@@ -65,10 +65,17 @@ class HitMap:
         Where an entry matches by the initial, ``spelling`` holds the whole text.
         """
         rows = self.candidates(values)
-        initialled = [ids for axis, ids in self.fields.items() if axis.rule.by_initial]
+        whole, initialled = (
+            [ids for axis, ids in self.fields.items() if axis.rule.by_initial == way]
+            for way in (False, True)
+        )
         if not initialled:
             return rows.join(self.entries, [ELEMENT, "value"], how)
-        ways = F.when(in_fields(*initialled), F.lit([False, True])).otherwise(F.lit([False]))
+        ways = (
+            F.when(~in_fields(*initialled), F.lit([False]))
+            .when(~in_fields(*whole), F.lit([True]))
+            .otherwise(F.lit([False, True]))
+        )
         compared = F.when(F.col("by_initial"), F.substring("value", 1, 1)).otherwise(F.col("value"))
         return (
             rows.withColumn("by_initial", F.explode(ways))
