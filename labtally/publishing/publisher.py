@@ -27,7 +27,7 @@ from labtally.publishing.staging import StagedCounts, refuse_doubled
 from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import LabTables
-from labtally.sources.value_store import ValueStore
+from labtally.sources.value_store import ValueStore, by_period
 
 log = logging.getLogger(__name__)
 
@@ -109,8 +109,10 @@ class Publisher:
             }
         )
         stored = base.values.where(F.col(PERIOD).isin(months.ids))
+        merged = upsert_values(stored, counts, self._settings.stored_by, self._run_time)
+        # Observed after the last shuffle, a row counts once even if its task runs twice.
         changes = Observation()
-        merged = upsert_values(stored, counts, self._settings.stored_by, self._run_time).observe(
+        merged = by_period(merged).observe(
             changes,
             F.count_if("is_inserted").alias("inserted"),
             F.count_if("is_updated").alias("updated"),

@@ -17,7 +17,7 @@ from labtally.publishing.runs import open_target, publish_report
 from labtally.publishing.staging import stage_reports
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import LabTables, Source, open_tables
-from labtally.sources.value_store import ValueStore, Version
+from labtally.sources.value_store import ValueStore, Version, by_period
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def publish_restart_after_stop(
     doomed = Publisher(tables, StoppingStore(store.location, tables), run_time, settings)
     start = store.current()
     if start.is_seed:
-        store.commit(start, start.periods, start.values)
+        store.commit(start, start.periods, by_period(start.values))
     reader = ValueStore(store.location)
 
     try:

@@ -19,6 +19,7 @@ from labtally.publishing.publisher import checked_run_time
 from labtally.publishing.runs import open_target
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import Source, open_tables
+from labtally.sources.value_store import by_period
 
 
 def publish_dry_run(
@@ -98,7 +99,7 @@ def retire_stale_values(
             {name: F.when(stale, mark).otherwise(F.col(name)) for name, mark in marks.items()}
         )
     )
-    return store.commit(base, base.periods, values, run_time=run_time).values
+    return store.commit(base, base.periods, by_period(values), run_time=run_time).values
 
 
 def _by_bounds(tally: Tally) -> DataFrame:

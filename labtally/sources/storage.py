@@ -72,11 +72,12 @@ class Location:
     def write(self, rows: DataFrame, split_by: str | None = None, **options: object) -> None:
         """Write a new Parquet table here, always with the marker that says it is finished.
 
-        With ``split_by``, each value of that column gets a folder, which a filter can skip.
+        With ``split_by``, each value of that column gets a folder, which a filter can skip. The
+        rows should have been rebalanced by it, or each task writes a file into each folder.
         """
         writer, settings = rows.write, {}
         if split_by is not None:
-            writer = rows.hint("rebalance", split_by).write.partitionBy(split_by)
+            writer = writer.partitionBy(split_by)
             # Every file takes its time however small it is, so even few rows go to all cores.
             settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -93,12 +93,13 @@ class ValueStore:
         """Write the version that follows ``base``, and note which ``report`` it publishes.
 
         ``values`` replaces the rows of ``period_ids``, or all rows if none are named. The
-        first commit copies the seed's other rows; later ones leave them where they are.
+        first commit copies the seed's other rows; later ones leave them where they are. Pass
+        the rows through :func:`by_period` first.
         """
         values = values.select(*base.values.columns)
         if base.is_seed and period_ids is not None:
-            values = values.unionByName(base.values.where(~F.col(PERIOD).isin(period_ids)))
-            period_ids = None
+            untouched = base.values.where(~F.col(PERIOD).isin(period_ids))
+            values, period_ids = values.unionByName(by_period(untouched)), None
         periods_path = self.write_periods(periods)
         newest_first = [ValueFolder(self.write_values(values), period_ids), *base.value_folders]
         record = {
@@ -162,6 +163,11 @@ class ValueStore:
         )
 
 
+def by_period(values: DataFrame) -> DataFrame:
+    """Bring the rows of a period together, as far as one task should write them."""
+    return values.hint("rebalance", PERIOD)
+
+
 def _visible(newest_first: list[ValueFolder]) -> Iterator[tuple[ValueFolder, list[int]]]:
     """The folders that still hold current rows, each with the periods rewritten since."""
     replaced: set[int] = set()

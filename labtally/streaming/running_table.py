@@ -77,7 +77,10 @@ class RunningTable:
         first = batch + 1 - span
         if earlier := _cover(self._folder, first, batch - 1):
             rows = self._open(earlier).unionByName(rows)
-        (self._folder / unique_name(f"{first}-{batch}")).write(self._combine(rows), self._split_by)
+        rows = self._combine(rows)
+        if self._split_by:
+            rows = rows.hint("rebalance", self._split_by)
+        (self._folder / unique_name(f"{first}-{batch}")).write(rows, self._split_by)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it stands. ``narrow`` may drop whole keys before rows are combined."""
