@@ -20,6 +20,7 @@ from labtally.llm.queries import read_table, tokenizer_file
 from labtally.llm.suffix_dedup import strip_repeated_text
 from labtally.llm.toxicity import drop_toxic, learn_toxicity
 from labtally.llm.vocabulary import Vocabulary
+from labtally.sources.storage import scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +64,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each result to shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs, _ = settle(stage(spark, docs, sf_dir), name)
-    return docs
+    return _after(STAGES, spark, sf_dir)
+
+
+@scratch_scope(keep_last=True)
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of some stages. Once it is written, that of the stage before is released."""
+    *earlier, (name, stage) = stages
+    docs = _after(earlier, spark, sf_dir) if earlier else read_table(spark, sf_dir, "documents")
+    return settle(stage(spark, docs, sf_dir), name)[0]
