@@ -1,7 +1,7 @@
 """Listings, checks and publishing figures worked out by hand, mostly on the six-event lab."""
 
 import json
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from labtally import LabTables, explore, publishing, quality, reports, streaming
 from labtally.reports.sql_access import register_reports
@@ -171,6 +171,43 @@ def test_a_dry_run_and_a_restart_tell_what_publishing_does(spark, lab):
     )
 
 
+def test_published_results_and_the_sql_functions(spark, lab):
+    folder = lab.write()
+    amk, amp = (lab.cell(BY_WARD_RESULT, "BLOOD", "ICU", code) for code in ("AMK_R", "AMP_S"))
+    main = publishing.publish_susceptibility_by_sample_ward(spark, folder)
+    assert_rows(main.select("periodid", "categoryoptioncomboid", "value"), (7, amk, 2), (7, amp, 1))
+    # Without a ward axis, the event that has no ward counts too, and all count under both wards.
+    by_code = publishing.publish_susceptibility_by_code(spark, folder)
+    assert_rows(by_code.select("value"), (3,), (3,), (1,), (1,))
+    assert_rows(
+        reports.sql_report_functions(spark, folder).select("report", "deid", "value"),
+        ("organism_by_sample_ward", ECO, 2),
+        ("organism_by_sample_ward", KPN, 1),
+        ("susceptibility_by_sample_ward", ECO_AW, 2),
+        ("susceptibility_by_sample_ward", ECO_AW, 1),
+    )
+
+
+def test_late_data_corrects_a_count_that_keeps_its_first_time(spark, lab):
+    earlier, now = (datetime(2020, month, 15, tzinfo=UTC) for month in (2, 4))
+    values = publishing.republish_after_late_data(
+        spark, lab.write(), earlier_run_time=earlier, run_time=now
+    )
+    stamps = values.selectExpr("dataelementid", "value", "month(created)", "month(lastupdated)")
+    assert_rows(stamps, (ECO, 2, 2, 4), (KPN, 1, 4, 4))
+
+
+def test_dangling_ids_are_counted_by_row_and_by_id(spark, lab):
+    lab.add("organisationunit", 1)
+    for event in (404, 404, 405):
+        lab.value(event, AGE, "1")
+    found = {row[:2]: row[3:] for row in quality.dangling_references(spark, lab.write()).collect()}
+    assert {pointer: counts for pointer, counts in found.items() if any(counts)} == {
+        ("trackedentitydatavalue", "programstageinstanceid"): (3, 2, 404),
+        ("programstageinstance", "organisationunitid"): (1, 1, 2),
+    }
+
+
 def test_checks_of_texts(spark, lab):
     lab.value(1, WARD, "icu ", LATER)
     lab.value(1, WARD, "icu ", None)
