@@ -71,7 +71,7 @@ class FactorizationMachine:
         random = np.random.default_rng(0)
         share = (labels.sum() + 1) / (len(labels) + 2)
         seen = np.bincount(rows.features, minlength=features)
-        positive = np.bincount(rows.features, np.repeat(labels, np.diff(rows.offsets)), features)
+        positive = np.bincount(rows.take(np.flatnonzero(labels)).features, minlength=features)
         bias = _log_odds(share)
         alone = _log_odds((positive + share) / (seen + 1))
         model = cls(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.functions.stats import log_likelihood_ratio
-from labtally.llm.arrays import list_array, owners, reseeded, run_offsets
+from labtally.llm.arrays import list_array, offsets_of, owners, reseeded, run_offsets
 from labtally.llm.corpus import Corpus, document_id, settle, whole_text
 from labtally.llm.factorization_machine import FactorizationMachine, SparseRows
 from labtally.llm.tasks import map_texts, text_function
@@ -86,14 +86,8 @@ def learn_toxicity(
 
     schema = "draw bigint, toxic boolean, features array<int>, values array<float>"
     described, _ = settle(map_texts(examples, describe, schema), "features")
-    sample = _within(described, training.max_entries).toArrow().sort_by("draw")
-    features, values = (sample[name].combine_chunks() for name in ("features", "values"))
-    rows = SparseRows(
-        features.flatten().to_numpy(), values.flatten().to_numpy(), features.offsets.to_numpy()
-    )
-    machine = FactorizationMachine.fit(
-        rows, sample["toxic"].to_numpy(), len(terms), training.rank, training.steps
-    )
+    rows, toxic = _fetched(_within(described, training.max_entries))
+    machine = FactorizationMachine.fit(rows, toxic, len(terms), training.rank, training.steps)
     return ToxicityModel(terms, machine)
 
 
@@ -196,3 +190,11 @@ def _within(described: DataFrame, max_entries: int) -> DataFrame:
     if fitting == len(sizes):
         return described
     return described.where(F.col("draw") < sizes["draw"][fitting].as_py())
+
+
+def _fetched(described: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The rows and labels of the sample in the order of their draw, copied only once."""
+    sample = described.orderBy("draw").toArrow()
+    features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
+    offsets = offsets_of(pc.list_value_length(sample["features"]).to_numpy())
+    return SparseRows(features, values, offsets), sample["toxic"].to_numpy().astype(bool)
