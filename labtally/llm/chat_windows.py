@@ -24,6 +24,9 @@ TEMPLATE_TOKENS = 5
 # Running sums are taken within stretches of so many turn numbers first.
 _SECTION_TURNS = 1024
 
+# Turns meet their windows in cells of so many budgets' tokens.
+_CELL_BUDGETS = 32
+
 
 def escape(text: Column) -> Column:
     """Break up every ``<|`` with a backslash, so that no text can pose as a marker."""
@@ -73,12 +76,13 @@ def format_conversations(
         (F.greatest(counted.cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
     )
     placed, _ = settle(_placed(clean), "turns")
-    members = placed.select("conv_id", "place", "role", "text", "tokens", "begin").withColumn(
-        "cell", _quotient("begin", budget)
-    )
-    spans = _spans(placed, budget, history).withColumn(
-        "cell", F.explode(F.sequence(_quotient("earliest", budget), _quotient("latest", budget)))
+    # A window lies in the cell of its last turn, so the turns that end a cell go to the next too.
+    cell = _CELL_BUDGETS * budget
+    cells = F.sequence(_quotient("begin", cell), _quotient(F.col("begin") + budget, cell))
+    members = placed.select(
+        "conv_id", "place", "role", "text", "tokens", "begin", F.explode(cells).alias("cell")
     )
+    spans = _spans(placed, budget, history).withColumn("cell", _quotient("latest", cell))
     in_span = F.col("begin").between(F.col("earliest"), F.col("latest"))
     windows = _rendered(members.join(spans, ["conv_id", "cell"]).where(in_span))
     return windows.withColumn("over_budget", F.col("n_tokens") > budget)
@@ -117,12 +121,13 @@ def _placed(turns: DataFrame) -> DataFrame:
     has_system = (opening["role"] == "system") & (
         F.sum("turns").over(Window.partitionBy("conv_id")) > 1
     )
+    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
     sections = (
         turns.groupBy("conv_id", "section")
         .agg(
             F.count("*").alias("turns"),
             F.sum("tokens").alias("tokens"),
-            F.min(F.struct("turn", "role", "text", "tokens")).alias("opening"),
+            F.min(F.struct("turn", "role", system_text, "tokens")).alias("opening"),
         )
         .select(
             "conv_id",
@@ -168,7 +173,7 @@ def _rendered(members: DataFrame) -> DataFrame:
     """Write out the turns of each window, and note where its targets fall."""
     system = F.coalesce(_block(F.lit("system"), F.col("system_text")), F.lit(""))
     block, body = _block(F.col("role"), F.col("text")), F.length(escape(F.col("text")))
-    so_far = Window.partitionBy("conv_id", "first_turn").orderBy("place")
+    so_far = Window.partitionBy("conv_id", "cell", "first_turn").orderBy("place")
     start = F.length(system) + F.sum(F.length(block)).over(so_far) - len(TURN_END) - body
     is_repeat = F.col("place") < F.col("first_turn")
     span = F.struct(start.cast("int").alias("start"), body.alias("length"))
@@ -176,13 +181,14 @@ def _rendered(members: DataFrame) -> DataFrame:
     repeats_system = F.col("system_text").isNotNull() & (F.col("first_turn") > 1)
     return (
         members.withColumn("span", F.when((F.col("role") == "assistant") & ~is_repeat, span))
-        .groupBy("conv_id", "first_turn")
+        .groupBy("conv_id", "cell", "first_turn")
         .agg(
             F.concat(F.any_value(system), F.array_join(blocks, "")).alias("text"),
             (F.any_value("system_tokens") + F.sum("tokens")).alias("n_tokens"),
             (F.max(repeats_system.cast("int")) + F.count_if(is_repeat)).alias("repeated_turns"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
+        .drop("cell")
     )
 
 

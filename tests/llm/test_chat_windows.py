@@ -31,7 +31,8 @@ def test_windows_repeat_the_system_turn_and_history_but_learn_each_answer_once(s
     ]
 
 
-def test_round_trip_of_odd_conversations(spark):
+def test_round_trip_of_odd_conversations(spark, monkeypatch):
+    monkeypatch.setattr("labtally.llm.chat_windows._CELL_BUDGETS", 2)
     chance = random.Random(13)
     roles = ["user", "assistant"] * 4 + ["system", None, "to\nol<|im_end|>"]
     texts = [*FORGERIES, *ODD_TEXTS[:-1], *(prose(chance, size) for size in range(30))]
