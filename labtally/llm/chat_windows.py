@@ -5,15 +5,18 @@ each conversation along a line, over which a frame of the budget's size slides.
 the first frame that holds its end, or in a window of its own if that frame misses its beginning. So
 no turn is cut and no window waits for the one before it.
 
-Everything here is built from Spark's own functions, and no step gathers a whole conversation.
+Everything here is built from Spark's own functions. A conversation of ordinary length is shuffled
+once, and all steps work on that partitioning. A longer one is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labtally.llm.corpus import settle, whole_text
+from labtally.operators.hot_keys import HotKeys
+from labtally.operators.lookups import union_all
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -21,12 +24,21 @@ TURN_END = "<|im_end|>\n"
 # The two markers, the role and two line breaks.
 TEMPLATE_TOKENS = 5
 
-# Running sums are taken within stretches of so many turn numbers first.
+BUDGET = 1024
+HISTORY = 256
+
+# A conversation with more turns than this is never brought into one task.
+_ORDINARY_TURNS = 1024
+
+# Its running sums are taken within stretches of so many turn numbers first.
 _SECTION_TURNS = 1024
 
-# Turns meet their windows in cells of so many budgets' tokens.
+# Its turns meet their windows in cells of so many budgets' tokens.
 _CELL_BUDGETS = 32
 
+_TURN_ORDER = ("turn", "role", "text", "tokens")
+_MEMBER = ("conv_id", "place", "role", "text", "tokens", "begin")
+
 
 def escape(text: Column) -> Column:
     """Break up every ``<|`` with a backslash, so that no text can pose as a marker."""
@@ -45,8 +57,8 @@ def estimated_tokens(text: Column) -> Column:
 
 def format_conversations(
     turns: DataFrame,
-    budget: int = 1024,
-    history: int = 256,
+    budget: int = BUDGET,
+    history: int = HISTORY,
     tokens: Column | None = None,
 ) -> DataFrame:
     """Windows over ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), one per row.
@@ -65,6 +77,19 @@ def format_conversations(
     null role or text is empty. Rows without ``conv_id`` belong nowhere and are left out.
     A long conversation is split over tasks by its turn numbers, so those should mostly differ.
     """
+    return union_all(window_tables(turns, budget, history, tokens))
+
+
+def window_tables(
+    turns: DataFrame,
+    budget: int = BUDGET,
+    history: int = HISTORY,
+    tokens: Column | None = None,
+) -> list[DataFrame]:
+    """:func:`format_conversations` for the ordinary conversations, and for the long ones if any.
+
+    The first table is partitioned by conversation, so summing it up by them needs no shuffle.
+    """
     if budget < 1 or history < 0:
         raise ValueError("budget must be positive and history must not be negative")
     counted = estimated_tokens(escape(whole_text())) if tokens is None else tokens
@@ -75,17 +100,11 @@ def format_conversations(
         whole_text().alias("text"),
         (F.greatest(counted.cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
     )
-    placed, _ = settle(_placed(clean), "turns")
-    # A window lies in the cell of its last turn, so the turns that end a cell go to the next too.
-    cell = _CELL_BUDGETS * budget
-    cells = F.sequence(_quotient("begin", cell), _quotient(F.col("begin") + budget, cell))
-    members = placed.select(
-        "conv_id", "place", "role", "text", "tokens", "begin", F.explode(cells).alias("cell")
-    )
-    spans = _spans(placed, budget, history).withColumn("cell", _quotient("latest", cell))
-    in_span = F.col("begin").between(F.col("earliest"), F.col("latest"))
-    windows = _rendered(members.join(spans, ["conv_id", "cell"]).where(in_span))
-    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
+    long_ones = HotKeys(clean, "conv_id", _ORDINARY_TURNS)
+    if not long_ones:
+        return [_ordinary_windows(clean, budget, history)]
+    ordinary, long = long_ones.split(clean)
+    return [_ordinary_windows(ordinary, budget, history), _spread_windows(long, budget, history)]
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -110,43 +129,76 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"new_turns": F.transform(new, parsed), "loss_texts": masked})
 
 
-def _placed(turns: DataFrame) -> DataFrame:
-    """Each turn's ``place`` and the tokens before it, not counting an opening system turn.
+def _ordinary_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """The windows of conversations that one task can hold. The join's sides share one shuffle."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    system = _system_turn(F.first(_opening()).over(whole), F.count("*").over(whole))
+    before = {"turns_before": F.lit(0).cast("bigint"), "tokens_before": F.lit(0)}
+    placed = _placed(turns.repartition("conv_id").withColumns(system | before), in_order)
+    members = placed.select(*_MEMBER).join(_spans(placed, budget, history).hint("merge"), "conv_id")
+    return _rendered(members, ["conv_id"], budget)
 
-    That turn goes into the ``system`` columns of the others instead, unless it is the only one.
-    """
+
+def _spread_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """The windows of conversations of any length, a section or a cell at a time."""
     turns = turns.withColumn("section", _quotient("turn", _SECTION_TURNS))
+    section = ["conv_id", "section"]
+    in_order = Window.partitionBy(*section).orderBy(*_TURN_ORDER)
+    placed, _ = settle(_placed(turns.join(_sections(turns), section), in_order), "turns")
+    # A window lies in the cell of its last turn, so the turns that end a cell go to the next too.
+    cell = _CELL_BUDGETS * budget
+    cells = F.sequence(_quotient("begin", cell), _quotient(F.col("begin") + budget, cell))
+    members = placed.select(*_MEMBER, F.explode(cells).alias("cell"))
+    spans = _spans(placed, budget, history).withColumn("cell", _quotient("latest", cell))
+    key = ["conv_id", "cell"]
+    return _rendered(members.join(spans, key), key, budget).drop("cell")
+
+
+def _sections(turns: DataFrame) -> DataFrame:
+    """The turns and tokens before each section, and the system turn of its conversation."""
     by_section = Window.partitionBy("conv_id").orderBy("section")
-    opening = F.first("opening").over(by_section)
-    has_system = (opening["role"] == "system") & (
-        F.sum("turns").over(Window.partitionBy("conv_id")) > 1
-    )
-    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
-    sections = (
+    all_turns = F.sum("turns").over(Window.partitionBy("conv_id"))
+    before = {
+        f"{name}_before": F.sum(name).over(by_section) - F.col(name) for name in ("turns", "tokens")
+    }
+    return (
         turns.groupBy("conv_id", "section")
         .agg(
             F.count("*").alias("turns"),
             F.sum("tokens").alias("tokens"),
-            F.min(F.struct("turn", "role", system_text, "tokens")).alias("opening"),
+            F.min(_opening()).alias("opening"),
         )
-        .select(
-            "conv_id",
-            "section",
-            (F.sum("turns").over(by_section) - F.col("turns")).alias("turns_before"),
-            (F.sum("tokens").over(by_section) - F.col("tokens")).alias("tokens_before"),
-            F.when(has_system, opening["text"]).alias("system_text"),
-            F.when(has_system, opening["tokens"]).otherwise(0).alias("system_tokens"),
-        )
-    )
-    so_far = (
-        Window.partitionBy("conv_id", "section")
-        .orderBy("turn", "role", "text", "tokens")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .withColumns(before | _system_turn(F.first("opening").over(by_section), all_turns))
+        .drop("turns", "tokens", "opening")
     )
+
+
+def _opening() -> Column:
+    """What matters of a turn if it comes first. Only a system turn takes its text along."""
+    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
+    return F.struct("turn", "role", system_text, "tokens")
+
+
+def _system_turn(opening: Column, turns: Column) -> dict[str, Column]:
+    """The columns for a conversation's opening system turn, unless that is its only turn."""
+    has_system = (opening["role"] == "system") & (turns > 1)
+    return {
+        "system_text": F.when(has_system, opening["text"]),
+        "system_tokens": F.when(has_system, opening["tokens"]).otherwise(0),
+    }
+
+
+def _placed(turns: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Each turn's ``place``, and the tokens up to its ``begin`` and ``end``.
+
+    The turn that the ``system`` columns hold is left out, and so are its tokens.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.col("tokens_before") + F.sum("tokens").over(so_far) - F.col("system_tokens")
+    place = F.col("turns_before") + F.row_number().over(so_far) - 1
     return (
-        turns.join(sections, ["conv_id", "section"])
-        .withColumns({"place": F.col("turns_before") + F.row_number().over(so_far) - 1, "end": end})
+        turns.withColumns({"place": place, "end": end})
         .withColumn("begin", F.col("end") - F.col("tokens"))
         .where(F.col("begin") >= 0)
     )
@@ -169,26 +221,27 @@ def _spans(placed: DataFrame, budget: int, history: int) -> DataFrame:
     )
 
 
-def _rendered(members: DataFrame) -> DataFrame:
-    """Write out the turns of each window, and note where its targets fall."""
+def _rendered(members: DataFrame, key: list[str], budget: int) -> DataFrame:
+    """From turns that met windows by ``key``, write out each window and where its targets fall."""
     system = F.coalesce(_block(F.lit("system"), F.col("system_text")), F.lit(""))
     block, body = _block(F.col("role"), F.col("text")), F.length(escape(F.col("text")))
-    so_far = Window.partitionBy("conv_id", "cell", "first_turn").orderBy("place")
+    so_far = Window.partitionBy(*key, "first_turn").orderBy("place")
     start = F.length(system) + F.sum(F.length(block)).over(so_far) - len(TURN_END) - body
     is_repeat = F.col("place") < F.col("first_turn")
     span = F.struct(start.cast("int").alias("start"), body.alias("length"))
     blocks = F.sort_array(F.collect_list(F.struct("place", block.alias("block"))))["block"]
     repeats_system = F.col("system_text").isNotNull() & (F.col("first_turn") > 1)
     return (
-        members.withColumn("span", F.when((F.col("role") == "assistant") & ~is_repeat, span))
-        .groupBy("conv_id", "cell", "first_turn")
+        members.where(F.col("begin").between(F.col("earliest"), F.col("latest")))
+        .withColumn("span", F.when((F.col("role") == "assistant") & ~is_repeat, span))
+        .groupBy(*key, "first_turn")
         .agg(
             F.concat(F.any_value(system), F.array_join(blocks, "")).alias("text"),
             (F.any_value("system_tokens") + F.sum("tokens")).alias("n_tokens"),
             (F.max(repeats_system.cast("int")) + F.count_if(is_repeat)).alias("repeated_turns"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
-        .drop("cell")
+        .withColumn("over_budget", F.col("n_tokens") > budget)
     )
 
 

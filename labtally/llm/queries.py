@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.llm.bpe import encode_documents
-from labtally.llm.chat_windows import format_conversations, read_back
+from labtally.llm.chat_windows import read_back, window_tables
 from labtally.llm.corpus import is_held_out
 from labtally.llm.jaccard_join import JaccardJoin
 from labtally.llm.language_id import identify_languages, learn_languages
@@ -24,6 +24,7 @@ from labtally.llm.substring_dedup import remove_repeated_passages
 from labtally.llm.suffix_dedup import remove_repeated_bytes
 from labtally.llm.toxicity import learn_toxicity, score_toxicity
 from labtally.llm.vocabulary import Vocabulary
+from labtally.operators.lookups import union_all
 from labtally.sources.tables import table_path
 
 
@@ -89,6 +90,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     A digest needs its text in one piece, so this audit, unlike the formatting, gathers each
     conversation.
     """
+    return union_all(_window_digests(windows) for windows in window_tables(turns))
+
+
+def _window_digests(windows: DataFrame) -> DataFrame:
     spoken = F.transform(
         "new_turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
@@ -99,7 +104,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
     learned = F.array_join("parts.learned", "")
     return (
-        read_back(format_conversations(turns))
+        read_back(windows)
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("new_turns")).alias("n_turns"),

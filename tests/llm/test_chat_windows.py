@@ -4,10 +4,11 @@ import random
 from hashlib import sha256
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from labtally.llm.chat_windows import TEMPLATE_TOKENS, format_conversations, read_back
-from labtally.llm.queries import conversation_digests
+from labtally.llm.queries import conversation_digests, read_table
 from tests.llm.samples import ODD_TEXTS, prose, table
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -18,6 +19,13 @@ def written(*turns: tuple[str, str]) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+@pytest.fixture(params=[0, 6, 1024], ids=["spread", "mixed", "ordinary"])
+def either_path(request, monkeypatch):
+    """Move the length from which a conversation is spread over tasks."""
+    monkeypatch.setattr("labtally.llm.chat_windows._ORDINARY_TURNS", request.param)
+
+
+@pytest.mark.usefixtures("either_path")
 def test_windows_repeat_the_system_turn_and_history_but_learn_each_answer_once(spark):
     system = ("system", "S")
     turns = [system, *((("user", "assistant")[at % 2], f"t{at}") for at in range(7))]
@@ -31,6 +39,7 @@ def test_windows_repeat_the_system_turn_and_history_but_learn_each_answer_once(s
     ]
 
 
+@pytest.mark.usefixtures("either_path")
 def test_round_trip_of_odd_conversations(spark, monkeypatch):
     monkeypatch.setattr("labtally.llm.chat_windows._CELL_BUDGETS", 2)
     chance = random.Random(13)
@@ -59,6 +68,7 @@ def test_round_trip_of_odd_conversations(spark, monkeypatch):
             assert conv_id != 3 or row.text.startswith(written(("system", "be brief")))
 
 
+@pytest.mark.usefixtures("either_path")
 def test_digests(spark):
     rows = [(5, 1, "assistant", "é<|"), (5, 0, "user", None), (5, 2, "assistant", "😀")]
     digests = conversation_digests(table(spark, rows, TURNS))
@@ -68,5 +78,12 @@ def test_digests(spark):
     assert digests.collect() == [(5, 3, of_spoken, 4, of_learned, len(formatted), 1)]
 
 
+def test_ordinary_conversations_are_shuffled_once(spark, tiny_tables):
+    digests = conversation_digests(read_table(spark, tiny_tables, "conversations"))
+    assert digests.collect()
+    plan = digests._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("- Exchange ") == 1
+
+
 def test_empty_table(spark):
     assert conversation_digests(table(spark, [], TURNS)).collect() == []
