@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# A cut lies this far beside its median, so that no rounding error moves that point across it.
+_CLEARANCE = 1e-9
+
 
 class KdTree:
     """Points split at the median of their widest axis, down to leaves of ``leaf_size`` or more.
@@ -60,3 +63,29 @@ class KdTree:
     def _distances(self, centres: np.ndarray) -> np.ndarray:
         norms = np.einsum("ij,ij->i", centres, centres)
         return np.maximum(norms[:, None] + self._norms - 2 * centres @ self._points, 0)
+
+
+class TopLevels:
+    """The first ``depth`` levels of a kd-tree, which part all of space into numbered cells.
+
+    They are fitted to a sample. Node ``n`` has the halves ``2n`` and ``2n + 1``; the root is 1.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        self._depth = depth
+        self._axes, self._cuts = np.zeros(2**depth, np.int64), np.zeros(2**depth)
+        parts = {1: sample}
+        for node in range(1, 2**depth):
+            own = parts.pop(node)
+            if len(own):
+                self._axes[node] = np.argmax(own.var(axis=0))
+                self._cuts[node] = np.median(own[:, self._axes[node]]) + _CLEARANCE
+            is_upper = own[:, self._axes[node]] > self._cuts[node]
+            parts[2 * node], parts[2 * node + 1] = own[~is_upper], own[is_upper]
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(self._depth):
+            nodes = 2 * nodes + (points[rows, self._axes[nodes]] > self._cuts[nodes])
+        return nodes - 2**self._depth

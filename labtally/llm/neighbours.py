@@ -1,21 +1,17 @@
-"""Approximate nearest neighbours through a few stable projections.
+"""Approximate nearest neighbours from one kd-tree of ``projections`` that spans the cluster.
 
-The method is that of Sun et al., "SRS: solving c-approximate nearest neighbor queries in high
-dimensional Euclidean space with a tiny index" (2014). Under ``m`` Gaussian projections, a squared
-distance is multiplied by a chi-square variable with ``m`` degrees of freedom. A query takes its
-neighbours in the projected space from a kd-tree, nearest first, and verifies them on the original
-vectors. It stops once anything better than what it holds would most likely have turned up.
+The top levels of the tree are fitted to a bounded sample, and deal every row into a cell. The
+levels below are built within the tasks. A query searches its own cell first. What it finds there
+sets a floor, and it then travels only to the cells that the stopping test does not rule out.
 
-The largest inner product becomes the least distance when all vectors are lifted onto a sphere by
-one more coordinate (Neyshabur and Srebro, 2015).
-
-The rows are dealt into shards, each with a tree of its own, and the queries into blocks. Both go by
-id, so a vector with very many copies crowds no task.
+A full cell is split into shards, and its visitors into blocks. Both go by id, so a vector with very
+many copies crowds no task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,21 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.llm.arrays import list_array, ranges, run_offsets
-from labtally.llm.kd_tree import KdTree
+from labtally.llm.arrays import list_array, offsets_of, run_offsets
+from labtally.llm.corpus import settle
+from labtally.llm.kd_tree import TopLevels
+from labtally.llm.projections import ProjectedIndex, Projection
 from labtally.llm.tasks import ship_code
+from labtally.operators.lookups import lookup
 
-_TILE = ("dimension", "shard", "block")
+_TILE = ("dimension", "cell", "shard", "block")
+_PLACE = "cell bigint, point array<double>, norm double"
 _FOUND = "query_id bigint, found array<struct<vec_id: bigint, score: double>>"
-_LEAF_POINTS = 64
 _QUERIES_AT_ONCE = 256
-_VERIFIED_COMPONENTS = 2**15
-
-# Each shell reaches this much further than the last, in squared distance.
-_GROWTH = 1.4
-
-# Keeps a shell's edge clear of the rounding errors of the distance that it was taken from.
-_MARGIN = 1e-9
+_SAMPLE_PER_CELL = 32
+_MIN_DEPTH = 3
 
 
 @dataclass(frozen=True)
@@ -46,15 +40,20 @@ class Search:
     """How to search.
 
     Each true neighbour is found with at least the probability ``confidence``. A task holds about
-    ``shard_rows`` vectors and ``block_rows`` queries.
+    ``shard_rows`` vectors and ``block_rows`` queries at most. There are up to ``2 ** max_depth``
+    cells, and the application holds 32 sampled projections and one box for each.
     """
 
     projections: int = 12
     confidence: float = 0.97
     shard_rows: int = 16_384
     block_rows: int = 4_096
+    max_depth: int = 13
     seed: int = 0
 
+    def projection(self) -> Projection:
+        return Projection(self.projections, self.confidence, self.seed)
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, count: int = 20, search: Search = Search()
@@ -71,108 +70,153 @@ def nearest_neighbours(
     """
     if count < 1 or not 0 < search.confidence < 1:
         raise ValueError("count must be positive, and confidence between 0 and 1")
-    spark = vectors.sparkSession
-    ship_code(spark)
-    shards = vectors.count() // search.shard_rows + 1
-    blocks = max(
-        queries.count() // search.block_rows + 1,
-        math.ceil(2 * spark.sparkContext.defaultParallelism / shards),
-    )
-    stored = _usable(vectors).withColumn("shard", _one_of(shards)).withColumn("block", _all(blocks))
-    asking = _usable(queries).withColumn("block", _one_of(blocks)).withColumn("shard", _all(shards))
-    found = (
-        stored.groupBy(*_TILE)
-        .cogroup(asking.groupBy(*_TILE))
-        .applyInArrow(lambda shard, block: _search_tile(shard, block, count, search), _FOUND)
-        .select("query_id", F.inline("found"))
-    )
+    index = VectorIndex(vectors, search)
+    at_home, visits = index.search_at_home(queries, count)
+    found = at_home.union(index.search(visits, count)).select("query_id", F.inline("found"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= count)
 
 
-def chi_square_quantile(probability: float, freedom: int) -> float:
-    """The value that a chi-square variable stays below with the given probability."""
-
-    def below(value: float) -> float:
-        shapes = (freedom / 2 + step for step in range(int(value) + 100))
-        half = value / 2
-        return sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in shapes)
-
-    low, high = 0.0, 10.0 * freedom + 100
-    while high - low > 1e-6:
-        middle = (low + high) / 2
-        low, high = (middle, high) if below(middle) < probability else (low, middle)
-    return high
-
-
-class ProjectedIndex:
-    """The vectors of one shard, and a kd-tree of their projections."""
-
-    def __init__(self, vectors: np.ndarray, count: int, search: Search) -> None:
-        shape = (vectors.shape[1] + 1, search.projections)
-        self._vectors = vectors
-        self._count = min(count, len(vectors))
-        self._projection = np.random.default_rng(search.seed).standard_normal(shape)
-        self._quantile = chi_square_quantile(search.confidence, search.projections)
-        norms = _norms(vectors)
-        self._radius = norms.max()
-        lift = np.sqrt(1 - (norms / self._radius) ** 2)
-        lifted = np.column_stack([vectors / self._radius, lift])
-        self._tree = KdTree(lifted @ self._projection, max(_LEAF_POINTS, count))
-        self.verified = 0
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The best finds as (query, vector, score), by query and from the best down."""
-        norms = _norms(queries)
-        centres = queries / norms[:, None] @ self._projection[:-1]
-        inner = np.full(len(queries), -1.0)
-        outer = self._tree.reach_for(centres, self._count) + _MARGIN
-        to_beat = np.full(len(queries), -np.inf)
-        best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        asking = np.arange(len(queries))
-        while len(asking):
-            finds = [best]
-            for query, vector in self._tree.shell(centres, asking, inner, outer):
-                scores = self._verify(queries, query, vector)
-                good = scores >= to_beat[query]
-                finds.append((query[good], vector[good], scores[good]))
-            best = self._best(*map(np.concatenate, zip(*finds)))
-            to_beat = best[2][self._count - 1 :: self._count]
-
-            distance = np.clip(2 - 2 * to_beat / norms / self._radius, 0, 4)
-            enough = self._quantile * distance
-            asking = np.flatnonzero(outer < enough)
-            inner = outer.copy()
-            outer[asking] = np.minimum(outer * _GROWTH, enough + _MARGIN)[asking]
-        return best
-
-    def _verify(self, queries: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        self.verified += len(query)
-        scores = np.empty(len(query))
-        step = max(1, _VERIFIED_COMPONENTS // queries.shape[1])
-        for first in range(0, len(query), step):
-            some = slice(first, first + step)
-            pairs = queries.take(query[some], axis=0), self._vectors.take(vector[some], axis=0)
-            np.einsum("ij,ij->i", *pairs, out=scores[some])
-        return scores
-
-    def _best(self, query: np.ndarray, vector: np.ndarray, scores: np.ndarray) -> tuple:
-        order = np.lexsort((vector, -scores, query))
-        firsts = run_offsets(query[order])[:-1]
-        kept = order[ranges(firsts, np.full(len(firsts), self._count))]
-        return query[kept], vector[kept], scores[kept]
-
-
-def _search_tile(shard: pa.Table, block: pa.Table, count: int, search: Search) -> pa.Table:
+class VectorIndex:
+    """All usable vectors by cell and shard. ``cells`` has one row for each cell that holds any."""
+
+    def __init__(self, vectors: DataFrame, search: Search) -> None:
+        ship_code(vectors.sparkSession)
+        self._search = search
+        self._projection = search.projection()
+        rows, size = _usable(vectors)
+        self._top = self._fitted_levels(rows, size)
+        placed = self._placed(rows, self._top)
+        axes = [F.col("point")[axis] for axis in range(search.projections)]
+        self.cells = lookup(
+            placed.groupBy("cell").agg(
+                F.ceil(F.count("*") / search.shard_rows).alias("shards"),
+                F.min("norm").alias("shortest"),
+                F.max("norm").alias("radius"),
+                F.array(*map(F.min, axes)).alias("low"),
+                F.array(*map(F.max, axes)).alias("high"),
+            )
+        )
+        self._stored = self._in_own_shard(placed)
+
+    def search_at_home(self, queries: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+        """What queries find in their own shard, and the visits to others that are still due."""
+        asking, _ = settle(self._placed(_usable(queries)[0], self._top), "queries")
+        no_floor = F.lit(-math.inf)
+        first_visits = self._in_own_shard(asking).withColumn("floor", no_floor)
+        at_home, _ = settle(self.search(first_visits, count), "finds")
+
+        floor = F.get("found", count - 1)["score"].alias("floor")
+        floors = at_home.select(F.col("query_id").alias("id"), floor)
+        informed = asking.join(floors, "id", "left").withColumns(
+            {"floor": F.coalesce("floor", no_floor), "home": F.col("cell")}
+        )
+        routed, _ = settle(self._with_cells_in_reach(informed), "routes")
+        visits = (
+            routed.withColumn("cell", F.explode("cells"))
+            .join(self.cells, "cell")
+            .withColumn("shard", _each_of("shards"))
+            .where((F.col("cell") != F.col("home")) | (F.col("shard") != _one_of("shards")))
+        )
+        return at_home, visits
+
+    def search(self, visits: DataFrame, count: int) -> DataFrame:
+        """For each visit of a query to a shard, the best there that are not below its floor."""
+        loads = visits.groupBy("cell", "shard").count().groupBy("cell")
+        blocks = lookup(loads.agg(F.ceil(F.max("count") / self._search.block_rows).alias("blocks")))
+        stored = self._stored.join(blocks, "cell").withColumn("block", _each_of("blocks"))
+        asking = visits.join(blocks, "cell").withColumn("block", _one_of("blocks"))
+        projection = self._projection
+        return (
+            stored.select(*_TILE, "id", "vector", "radius")
+            .groupBy(*_TILE)
+            .cogroup(asking.select(*_TILE, "id", "vector", "floor").groupBy(*_TILE))
+            .applyInArrow(lambda rows, asked: _search_tile(rows, asked, count, projection), _FOUND)
+        )
+
+    def _fitted_levels(self, rows: DataFrame, size: int) -> TopLevels:
+        """As many levels as give cells of one shard, from a sample that is drawn by hashed ids."""
+        needed = (size // self._search.shard_rows).bit_length()
+        depth = min(max(needed, _MIN_DEPTH), self._search.max_depth)
+        wanted = _SAMPLE_PER_CELL * 2**depth
+        drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(size // wanted + 1)) == 0)
+        unsplit = TopLevels(np.zeros((0, self._projection.axes)), 0)
+        sample = self._placed(drawn, unsplit).select(F.xxhash64("id").alias("draw"), "point")
+        points = sample.orderBy("draw").limit(wanted).toArrow()["point"]
+        return TopLevels(_matrix(points, self._projection.axes), depth)
+
+    def _placed(self, rows: DataFrame, top: TopLevels) -> DataFrame:
+        """Add the projected direction as ``point``, its ``cell``, and the vector's ``norm``."""
+        projection = self._projection
+
+        def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+            sizes = batch["dimension"].to_numpy()
+            points, norms = np.empty((len(sizes), projection.axes)), np.empty(len(sizes))
+            for size in np.unique(sizes):
+                some = sizes == size
+                matrix = _matrix(batch["vector"].filter(some), size)
+                points[some], norms[some] = projection.directions(matrix)
+            listed = list_array(points.ravel(), np.arange(len(sizes) + 1) * projection.axes)
+            added = {"cell": top.cells(points), "point": listed, "norm": norms}
+            return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
+
+        schema = f"{rows.schema.toDDL()}, {_PLACE}"
+        return rows.mapInArrow(lambda batches: map(place, batches), schema)
+
+    def _in_own_shard(self, placed: DataFrame) -> DataFrame:
+        return placed.join(self.cells, "cell").withColumn("shard", _one_of("shards"))
+
+    def _with_cells_in_reach(self, queries: DataFrame) -> DataFrame:
+        """List for each query the ``cells`` that may hold something as good as its floor."""
+        boxes = _Boxes(self.cells.toArrow(), self._projection)
+        shared = queries.sparkSession.sparkContext.broadcast(boxes)
+        carried = ["id", "vector", "dimension", "home", "floor"]
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, len(batch), _QUERIES_AT_ONCE):
+                    some = batch.slice(first, _QUERIES_AT_ONCE)
+                    yield some.select(carried).append_column("cells", shared.value.in_reach(some))
+
+        schema = f"{queries.select(carried).schema.toDDL()}, cells array<bigint>"
+        return queries.mapInArrow(route, schema)
+
+
+class _Boxes:
+    """For each cell, a box that holds the projections of all its lifted vectors."""
+
+    def __init__(self, cells: pa.Table, projection: Projection) -> None:
+        self._projection = projection
+        self._cells, self._radius = cells["cell"].to_numpy(), cells["radius"].to_numpy()
+        low, high = (_matrix(cells[side], projection.axes) for side in ("low", "high"))
+        shares = cells["shortest"].to_numpy() / self._radius
+        lift = projection.lift(shares)
+        self._low = np.minimum(low, low * shares[:, None]) + np.minimum(lift, 0)
+        self._high = np.maximum(high, high * shares[:, None]) + np.maximum(lift, 0)
+
+    def in_reach(self, queries: pa.RecordBatch) -> pa.ListArray:
+        centres = _matrix(queries["point"], self._projection.axes)
+        norms, floors = (queries[name].to_numpy()[:, None] for name in ("norm", "floor"))
+        distances = np.zeros((len(queries), len(self._cells)))
+        for own, low, high in zip(centres.T[:, :, None], self._low.T, self._high.T):
+            distances += (own - own.clip(low, high)) ** 2
+        is_near = distances <= self._projection.reach(floors, norms, self._radius)
+        return list_array(self._cells[is_near.nonzero()[1]], offsets_of(is_near.sum(axis=1)))
+
+
+def _search_tile(shard: pa.Table, block: pa.Table, count: int, projection: Projection) -> pa.Table:
     """The best of one shard for each query of one block, with one to spare for the query itself."""
     finds = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(block):
-        (ids, vectors), (query_ids, queries) = _matrix(shard), _matrix(block)
-        index = ProjectedIndex(vectors, count + 1, search)
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            query, vector, scores = index.search(queries[first : first + _QUERIES_AT_ONCE])
-            asked, found = query_ids[first + query], ids[vector]
+        shard, block = shard.sort_by("id"), block.sort_by("id")
+        dimension, radius = shard["dimension"][0].as_py(), shard["radius"][0].as_py()
+        index = ProjectedIndex(_matrix(shard["vector"], dimension), count + 1, projection, radius)
+        ids = shard["id"].to_numpy()
+        for some in block.to_batches(_QUERIES_AT_ONCE):
+            queries = _matrix(some["vector"], dimension)
+            query, vector, scores = index.search(queries, some["floor"].to_numpy())
+            asked, found = some["id"].to_numpy()[query], ids[vector]
             finds.append(tuple(column[asked != found] for column in (asked, found, scores)))
     asked, found, scores = map(np.concatenate, zip(*finds))
     offsets = run_offsets(asked)
@@ -180,38 +224,30 @@ def _search_tile(shard: pa.Table, block: pa.Table, count: int, search: Search) -
     return pa.table({"query_id": asked[offsets[:-1]], "found": list_array(entries, offsets)})
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct ids, and their vectors in double precision."""
-    ids = rows["id"].to_numpy()
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-    order = np.argsort(ids)
-    lasts = run_offsets(ids[order])[1:] - 1
-    if len(lasts) < len(ids):
-        order = np.lexsort((*vectors.T[::-1], ids))
-    return ids[order[lasts]], vectors[order[lasts]].astype(np.float64)
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    """Lengths, taken so that neither tiny nor huge components leave the range of a double."""
-    scale = np.abs(vectors).max(axis=1)
-    return scale * np.linalg.norm(vectors / scale[:, None], axis=1)
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of one length as rows, in double precision."""
+    return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(-1, width)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The ``id``, ``vector`` and ``dimension`` of the rows that take part, and their number."""
     vector = F.col("embedding")
     # Spark orders NaN above infinity, and looking for a value gives null if only nulls could be it.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     is_finite = ~F.array_contains(vector, math.inf) & (largest < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & is_finite & (largest > 0)).select(
-        F.col("vec_id").cast("bigint").alias("id"),
-        vector.alias("vector"),
-        F.size(vector).alias("dimension"),
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & (largest > 0)).select(
+        F.col("vec_id").cast("bigint").alias("id"), vector.alias("vector")
     )
+    size, ids = usable.agg(F.count("*"), F.count_distinct("id")).first()
+    if size > ids:
+        usable, _ = settle(usable.groupBy("id").agg(F.max("vector").alias("vector")), "vectors")
+    return usable.withColumn("dimension", F.size("vector")), ids
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+def _one_of(parts: str) -> Column:
+    """A part by id. Hashing its name too keeps shards and blocks independent of each other."""
+    return F.pmod(F.xxhash64("id", F.lit(parts)), F.col(parts))
 
 
-def _all(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))

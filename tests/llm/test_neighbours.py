@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from labtally.llm.kd_tree import KdTree
-from labtally.llm.neighbours import ProjectedIndex, Search, chi_square_quantile, nearest_neighbours
+from labtally.llm.kd_tree import KdTree, TopLevels
+from labtally.llm.neighbours import Search, VectorIndex, nearest_neighbours
+from labtally.llm.projections import ProjectedIndex, chi_square_quantile
 from labtally.llm.queries import embedding_neighbours, read_table
 from tests.llm.samples import table
 
@@ -48,13 +49,31 @@ def test_clustered_vectors_are_mostly_never_verified():
     random = np.random.default_rng(1)
     vectors = random.normal(size=(80, 32)).repeat(50, axis=0) + random.normal(0, 0.1, (4_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index = ProjectedIndex(vectors, 10, Search())
+    index = ProjectedIndex(vectors, 10, Search().projection(), radius=1.0)
     _, found, _ = index.search(vectors[::100])
     best = np.argsort(-vectors[::100] @ vectors.T, axis=1)[:, :10]
     assert np.isin(best, found).mean() >= 0.9
     assert index.verified < 0.05 * 40 * 4_000
 
 
+def test_clustered_queries_travel_to_few_cells(spark):
+    random = np.random.default_rng(3)
+    matrix = random.normal(size=(80, 32)).repeat(50, axis=0) + random.normal(0, 0.1, (4_000, 32))
+    vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    stored, search = table(spark, vectors, VECTORS), Search(shard_rows=125)
+    queries = stored.where("vec_id % 20 = 0")
+    index = VectorIndex(stored, search)
+    _, visits = index.search_at_home(queries, 5)
+    assert visits.count() < 0.25 * 200 * index.cells.count()
+    assert recall(nearest_neighbours(stored, queries, 5, search).collect(), vectors, 5) >= 0.9
+
+
+def test_top_levels_halve_their_sample_and_place_any_point():
+    sample = np.random.default_rng(4).normal(size=(64, 3))
+    assert np.bincount(TopLevels(sample, 3).cells(sample)).tolist() == [8] * 8
+    assert set(TopLevels(sample[:0], 2).cells(sample * 1e9)) <= set(range(4))
+
+
 def test_shells_hand_out_each_point_within_reach_once():
     random = np.random.default_rng(2)
     points, centres = random.normal(size=(500, 3)), random.normal(size=(7, 3))
