@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from labtally import cli, trials
-from labtally.sources.schemas import SCHEMAS
 from labtally.statements import statement
 
 # Every job by name. Those that depend on the clock are taken with the fixed one.
@@ -22,10 +21,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
