@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,17 @@ class Corpus:
 
     def __init__(self, documents: DataFrame) -> None:
         named = documents.where(F.col("doc_id").isNotNull())
-        rows, ids, size = named.agg(
-            F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))
-        ).first()
+        rows, ids = named.agg(F.count("*"), F.count_distinct("doc_id")).first()
         if rows > ids:
             greatest = F.max_by(F.struct("*"), F.struct("text")).alias("row")
             named = named.groupBy("doc_id").agg(greatest).select("row.*")
         self.documents = named
         self.texts = named.select(document_id(), whole_text().alias("text"))
-        self.text_bytes: int = size or 0
+
+    @cached_property
+    def text_bytes(self) -> int:
+        """The size of all texts, which takes a scan of them to find."""
+        return self.documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def document_id() -> Column:
@@ -37,6 +41,11 @@ def document_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
+def column_named(name: str) -> Column:
+    """A caller's column, whose name may hold dots and backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def whole_text(column: str = "text") -> Column:
     """A text that is never null. Bytes that are no valid UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from labtally.llm.bpe import encode_documents
 from labtally.llm.chat_windows import read_back, window_tables
 from labtally.llm.corpus import is_held_out
+from labtally.llm.exact_search import highest_products
+from labtally.llm.filter_audit import audit_filters
 from labtally.llm.jaccard_join import JaccardJoin
 from labtally.llm.language_id import identify_languages, learn_languages
+from labtally.llm.lexical_search import search_documents
 from labtally.llm.neighbours import nearest_neighbours
 from labtally.llm.packing import cut_documents, pack_pieces
 from labtally.llm.quality_rules import judge_documents
 from labtally.llm.substring_dedup import remove_repeated_passages
 from labtally.llm.suffix_dedup import remove_repeated_bytes
+from labtally.llm.text_filters import FILTERS, filter_failures, with_labels
 from labtally.llm.toxicity import learn_toxicity, score_toxicity
 from labtally.llm.vocabulary import Vocabulary
 from labtally.operators.lookups import union_all
@@ -143,6 +147,32 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _with_fold(score_toxicity(documents, model))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters, called A to E, remove per language in each order and at each step."""
+    verdicts = filter_failures(read_table(spark, folder, "documents"), carried=["lang"])
+    audit = audit_filters(
+        with_labels(verdicts, read_table(spark, folder, "labels")),
+        failures={letter: F.col(name) for letter, name in zip("ABCDE", FILTERS)},
+        part=F.col("lang"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to spot leaked test data."""
+    items = read_table(spark, folder, "benchmark").select("item_id", "text")
+    documents = read_table(spark, folder, "documents")
+    found = search_documents(documents, items.toDF("query_id", "text"), count=20)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def exact_embedding_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest products of every fiftieth embedding with the others, in 256ths."""
+    vectors = read_table(spark, folder, "embeddings")
+    return highest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), count=5, scale=256)
+
+
 def _with_fold(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", is_held_out().alias("held_out"), *rows.columns[1:])
 

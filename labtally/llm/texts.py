@@ -93,12 +93,17 @@ class Words:
         joined = np.zeros(len(in_word) + 1, bool)
         np.logical_and(in_word[:-1], in_word[1:], out=joined[1:-1])
         joined[texts.offsets] = False
-        self.texts = texts
+        self.texts, self._in_word = texts, in_word
         self.starts = np.flatnonzero(in_word > joined[:-1])
         self.ends = np.flatnonzero(in_word > joined[1:]) + 1
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.counts = np.diff(self.offsets)
 
+    def spellings(self) -> pa.BinaryArray:
+        """The words themselves, for comparisons that must not rest on a hash."""
+        letters = self.texts.data[self._in_word]
+        return Texts(letters, offsets_of(self.ends - self.starts)).to_binary()
+
     def heads(self, size: int) -> np.ndarray:
         """The first ``size`` bytes of each word, up to eight, as a number."""
         kept = _LOW_BYTES[np.minimum(self.ends - self.starts, size)]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import base64
+import math
 import re
 import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, groupby
+from itertools import combinations, groupby, permutations
 
 import tiktoken
 
@@ -137,6 +138,65 @@ def partial_match_chances(training: list[bytes], text: bytes, order: int) -> lis
     return chances
 
 
+def audited(rows: list[tuple[set, set]], filters: str, marks: str) -> dict[tuple, tuple]:
+    """The counts by order and step, for rows given as their failed filters and their marks."""
+    steps, credit = {}, Counter()
+    for order in permutations(filters):
+        left, gone = rows, []
+        for step, name in enumerate(order, 1):
+            removed = [row for row in left if name in row[0]]
+            left = [row for row in left if name not in row[0]]
+            redundant = sum(name in failed for failed, _ in gone)
+            unique = sum(failed == {name} for failed, _ in rows)
+            lost = [sum(mark in marked for _, marked in removed) for mark in marks]
+            steps[order, step] = (len(left), len(removed), redundant, unique, *lost)
+            credit[name] += len(removed)
+            gone = gone + removed
+    return {key: (*counts, credit[key[0][key[1] - 1]]) for key, counts in steps.items()}
+
+
+def ranked_by_terms(texts: dict, queries: dict, count: int, k1: int = 12, b: int = 25) -> list:
+    def terms(text: str | None) -> list[str]:
+        return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").translate(_LOWER))
+
+    bags = {doc_id: Counter(terms(text)) for doc_id, text in texts.items() if terms(text)}
+    lengths = {doc_id: bag.total() for doc_id, bag in bags.items()}
+    size, total = len(bags), sum(lengths.values())
+    holders = Counter(term for bag in bags.values() for term in bag)
+
+    def score(doc_id: int, term: str) -> int:
+        weight = math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1)))
+        uses, norm = bags[doc_id][term], 100 - b + b * lengths[doc_id] * size // total
+        return uses and weight * (10**9 * uses // (1000 * uses + k1 * norm))
+
+    rows = []
+    for query_id, text in queries.items():
+        scores = {doc_id: sum(score(doc_id, term) for term in terms(text)) for doc_id in bags}
+        rows += _leaders(query_id, {key: score for key, score in scores.items() if score}, count)
+    return sorted(rows)
+
+
+def ranked_by_product(vectors: dict, queries: dict, count: int, scale: int) -> list:
+    def whole(given: dict) -> dict:
+        return {
+            key: [math.floor(scale * part) for part in vector]
+            for key, vector in given.items()
+            if vector is not None and None not in vector and all(map(math.isfinite, vector))
+        }
+
+    rows, stored = [], whole(vectors)
+    for query_id, query in whole(queries).items():
+        others = stored.keys() - {query_id}
+        scores = {key: sum(a * b for a, b in zip(query, stored[key])) for key in others}
+        rows += _leaders(query_id, scores, count)
+    return sorted(rows)
+
+
+def _leaders(query_id: int, scores: dict, count: int) -> list[tuple]:
+    best = sorted(scores, key=lambda key: (-scores[key], key))[:count]
+    return [(query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
+
+
 @cache
 def tiktoken_encoding(name: str) -> tiktoken.Encoding:
     lines = (line.split() for line in tokenizer_file(name).read_bytes().splitlines())

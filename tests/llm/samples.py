@@ -12,6 +12,9 @@ CLASHING = ["block", "size", "spans", "row", "words", "score", "kept", "host", "
 
 LONG_TEXT = " ".join(f"w{number * number % 99_991}x{number % 7}" for number in range(30_000))
 
+# Longer than any portion or block of text that a task is handed.
+HUGE_TEXT = " ".join(f"h{number}-{number * 7919 % 10**12:012}" for number in range(230_000))
+
 ODD_TEXTS = [
     None,
     "",
