@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,10 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and overridden setting: its original value, and the blocks that hold it.
+_held: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+_guard = Lock()
+
 
 def session_builder(name: str = "labtally") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are the caller's."""
@@ -36,18 +41,34 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+    """Change session settings for the length of a block.
+
+    Other jobs of the session see them meanwhile, so they must be settings that change no result.
+    Where blocks overlap, the last one to end restores what the first one found.
+    """
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(_holding(spark, key, value))
+        yield
+
+
+@contextmanager
+def _holding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _guard:
+        original, holders = _held.get((spark, key)) or (spark.conf.get(key, None), 0)
         spark.conf.set(key, value)
+        _held[spark, key] = (original, holders + 1)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _guard:
+            _, holders = _held.pop((spark, key))
+            if holders > 1:
+                _held[spark, key] = (original, holders - 1)
+            elif original is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, original)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
