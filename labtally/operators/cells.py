@@ -6,6 +6,7 @@ axes than the report counts an event in every cell along the extra ones.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.columns import CELL, COMBO, OPTION
+from labtally.operators.containment import InvertedSets
 from labtally.operators.hits import Axis, HitMap
-from labtally.operators.lookups import ID_BYTES, Lookup, broadcast_within
+from labtally.operators.hot_keys import join_measured
+from labtally.operators.lookups import ID_BYTES, Lookup, MeasuredSide, broadcast_within
 from labtally.sources.tables import LabTables
 
 
@@ -70,23 +73,52 @@ def cells_in_scope(tables: LabTables, scope: CellScope, measure: Axis) -> Lookup
 
 
 class CellIndex:
-    """Each cell listed, in ``rows``, under every choice of one of its options per axis.
+    """Finds the cells of the option ``sets`` that hold a combination, in one of two ways.
 
-    This turns "holds all these options" into a single hash probe per combination, instead of a
-    test against every cell of the combo. Its size is known before it is built. ``fans_out`` tells
-    whether most cells have an axis that the report lacks.
+    As a rule, each cell is listed under every choice of one of its options per axis, which makes
+    "holds all these options" a single hash probe. That index grows with a power of a cell's size.
+    So where cells hold many options of an axis, it ``is_inverted`` instead: one row per link, and
+    probed by the rarest option first. Either size is known before the index is built.
+
+    ``fans_out`` tells whether a combination mostly meets several cells, or candidates for them.
     """
 
     def __init__(self, sets: Lookup, hit_map: HitMap, axes: Sequence[Axis]) -> None:
-        index = sets.rows
-        for axis in axes:
-            targets = hit_map.entries.where(hit_map.on_axis(axis)).select("target")
-            index = index.withColumn(axis.option_column, F.explode("options"))
-            index = index.join(targets.toDF(axis.option_column), axis.option_column, "left_semi")
-
-        size_bound, self.fans_out = None, False
-        if sets.local is not None:
-            sizes = pc.list_value_length(sets.local["options"]).to_pylist()
-            size_bound = sum(size ** len(axes) for size in sizes) * (len(axes) + 2) * ID_BYTES
-            self.fans_out = sum(size > len(axes) for size in sizes) > len(sizes) / 2
-        self.rows = broadcast_within(index.drop("options"), size_bound)
+        self.sets = sets.rows
+        self.key = [COMBO, *(axis.option_column for axis in axes)]
+        sizes, width = _cells_by_size(sets), len(axes)
+        choices = sum(size**width * cells for size, cells in sizes.items())
+        spare = sum(cells for size, cells in sizes.items() if size > width)
+        # The bound is twice what cells with one axis more than the report would need.
+        self.is_inverted = choices > 2 * (width + 1) ** width * sizes.total()
+        self.fans_out = self.is_inverted or spare > sizes.total() / 2
+
+        if self.is_inverted:
+            links = self.sets.select(COMBO, CELL, F.explode("options").alias(OPTION))
+            self._inverted = InvertedSets(links, sum(size * cells for size, cells in sizes.items()))
+        else:
+            listed = _under_each_choice(self.sets, hit_map, axes)
+            self._listed = broadcast_within(listed, choices * (width + 2) * ID_BYTES)
+
+    def join(self, combinations: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left or anti join of rows that have the ``key`` columns with their cells."""
+        if not self.is_inverted:
+            return combinations.join(self._listed, self.key, how)
+        if how == "inner":
+            return self._inverted.containing(combinations, self.key[1:])
+        matched = MeasuredSide(self.join(combinations.select(self.key).distinct()))
+        return join_measured(combinations, matched, self.key, how)
+
+
+def _cells_by_size(sets: Lookup) -> Counter[int]:
+    if sets.local is not None:
+        return Counter(pc.list_value_length(sets.local["options"]).to_pylist())
+    return Counter(dict(sets.rows.groupBy(F.size("options")).count().collect()))
+
+
+def _under_each_choice(sets: DataFrame, hit_map: HitMap, axes: Sequence[Axis]) -> DataFrame:
+    for axis in axes:
+        targets = hit_map.entries.where(hit_map.on_axis(axis)).select("target")
+        sets = sets.withColumn(axis.option_column, F.explode("options"))
+        sets = sets.join(targets.toDF(axis.option_column), axis.option_column, "left_semi")
+    return sets.drop("options")

@@ -7,6 +7,7 @@ resolved in one scan of the value table and brought together by one shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,12 @@ class HitMap:
         possible = matches.where(non_blank("value")).distinct()
         self.entries = lookup(possible.withColumn("hit", F.monotonically_increasing_id()))
 
+    def renumbered(self, entries: DataFrame) -> HitMap:
+        """The same hits under the numbers that another table of their entries gives them."""
+        other = copy(self)
+        other.entries = lookup(entries.select(self.entries.columns))
+        return other
+
     def on_axis(self, axis: Axis) -> Column:
         """Whether a row of ``entries`` belongs to the axis."""
         return F.col("axis") == self._axes.index(axis)

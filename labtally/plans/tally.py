@@ -64,6 +64,7 @@ class Tally:
     plan: ReportPlan
     hit_map: HitMap
     cells: CellIndex
+    given_hits: DataFrame | None = None
 
     @classmethod
     def of(cls, tables: LabTables, plan: ReportPlan) -> Tally:
@@ -88,25 +89,32 @@ class Tally:
         """The same resolved plan, counting only these events and value rows."""
         return replace(self, tables=self.tables.replace(events=events, values=values))
 
+    def over_hits(self, events: DataFrame) -> Tally:
+        """The same resolved plan, counting these rows of :meth:`resolved_events`."""
+        return replace(self, given_hits=events)
+
     @property
     def cell_key(self) -> list[str]:
         """The columns on which a combination meets the cell index."""
-        return [COMBO, *(axis.option_column for axis in self.plan.axes)]
+        return self.cells.key
+
+    def resolved_events(self) -> DataFrame:
+        """The events with their site, their month and the numbers of their ``hits``."""
+        return self.hit_map.per_event(self.tables) if self.given_hits is None else self.given_hits
 
     def combinations(self) -> DataFrame:
         """One row per event and choice of one hit for the measure and for each axis."""
-        events = self.hit_map.per_event(self.tables)
-        measured = self.hit_map.with_measures(events, self.plan.measure)
+        measured = self.hit_map.with_measures(self.resolved_events(), self.plan.measure)
         combined = self.hit_map.with_options(measured, self.plan.axes)
         return combined.withColumn(COMBO, self.plan.cells.combo())
 
     def contributions(self) -> DataFrame:
         """One row per combination and cell that it counts in."""
-        return self.combinations().join(self.cells.rows, self.cell_key)
+        return self.cells.join(self.combinations())
 
     def lost_combinations(self) -> DataFrame:
         """The combinations that no cell holds."""
-        return self.combinations().join(self.cells.rows, self.cell_key, "left_anti")
+        return self.cells.join(self.combinations(), "left_anti")
 
     def counts(self) -> DataFrame:
         """The ``value`` of each measure, site, month and cell with a contribution."""
@@ -128,8 +136,7 @@ class Tally:
 
     def _into_cells(self, counted: DataFrame) -> DataFrame:
         """Add up combinations that are partitioned by line, which takes no further shuffle."""
-        in_cells = counted.join(self.cells.rows, self.cell_key)
-        return in_cells.groupBy(*COUNT_KEY).agg(F.sum("count").alias("value"))
+        return self.cells.join(counted).groupBy(*COUNT_KEY).agg(F.sum("count").alias("value"))
 
     def _with_periods(self, counts: DataFrame) -> DataFrame:
         rows = attach_period(counts, self.tables.periods)

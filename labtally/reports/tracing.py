@@ -112,7 +112,7 @@ def _reason_per_event(tally: Tally) -> DataFrame:
         events = events.withColumn(column, F.explode_outer(column))
     outcome = F.when(F.count(CELL) > 0, "counted").otherwise("no_cell")
     return (
-        events.join(tally.cells.rows, tally.cell_key, "left")
+        tally.cells.join(events, "left")
         .groupBy(EVENT, "gap")
         .agg(F.coalesce("gap", outcome).alias("reason"))
     )
