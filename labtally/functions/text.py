@@ -35,3 +35,8 @@ def fold_ascii(text: Column | str) -> Column:
 def comma_list(ids: Column) -> Column:
     """An array of ids as decimals joined by commas."""
     return F.array_join(ids.cast("array<string>"), ",")
+
+
+def sql_literal(text: str) -> str:
+    """The text in quotes for a Spark SQL statement, safe from variable substitution too."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -27,7 +28,7 @@ from labtally.publishing.staging import StagedCounts, refuse_doubled
 from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import LabTables
-from labtally.sources.value_store import ValueStore, by_period
+from labtally.sources.value_store import Store, by_period
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,7 @@ class Publisher:
     def __init__(
         self,
         tables: LabTables,
-        store: ValueStore,
+        store: Store,
         run_time: datetime | None = None,
         settings: Settings = DEFAULTS,
         period_ids_above: int | None = None,
@@ -99,17 +100,22 @@ class Publisher:
 
     def publish(self, staged: StagedCounts) -> PublishSummary:
         """Create the months that the counts need and upsert them, as one commit."""
-        log.info("Publishing %s to %s", staged.report, self.store.location.uri)
-        base = self.store.current()
-        months = MonthPeriods(staged.rows, base.periods, self._type_id, self._period_ids_above)
-        counts = staged.rows.join(months.rows, MONTH).withColumns(
+        counts = staged.rows.withColumns(
             {
                 ELEMENT: F.col(MEASURE),
                 ATTRIBUTE_COMBO: F.lit(self._settings.attribute_option_combo_id).cast("bigint"),
             }
         )
+        upsert = partial(upsert_values, author=self._settings.stored_by)
+        return self.merge(replace(staged, rows=counts), upsert)
+
+    def merge(self, staged: StagedCounts, upsert: Callable[..., DataFrame]) -> PublishSummary:
+        """:meth:`publish` any rows that have a month and the rest of a key, by any ``upsert``."""
+        log.info("Publishing %s to %s", staged.report, self.store.target)
+        base = self.store.current()
+        months = MonthPeriods(staged.rows, base.periods, self._type_id, self._period_ids_above)
         stored = base.values.where(F.col(PERIOD).isin(months.ids))
-        merged = upsert_values(stored, counts, self._settings.stored_by, self._run_time)
+        merged = upsert(stored, staged.rows.join(months.rows, MONTH), run_time=self._run_time)
         # Observed after the last shuffle, a row counts once even if its task runs twice.
         changes = Observation()
         merged = by_period(merged).observe(

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from labtally.columns import PERIOD
 from labtally.errors import LabTallyError
 from labtally.functions.dates import local_time
+from labtally.operators.lookups import union_all
 from labtally.plans.presets import MAIN_REPORT, ORGANISM_REPORT
 from labtally.publishing.publisher import Publisher
 from labtally.publishing.runs import open_target, publish_report
 from labtally.publishing.staging import stage_reports
 from labtally.settings import DEFAULTS, Settings
+from labtally.sources.catalog import Database, Onlooker
+from labtally.sources.catalog_store import CatalogStore, open_store
+from labtally.sources.schemas import SCHEMAS, STORED_VALUES
+from labtally.sources.storage import scratch_scope
 from labtally.sources.tables import LabTables, Source, open_tables
-from labtally.sources.value_store import ValueStore, Version, by_period
+from labtally.sources.value_store import Version
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +50,7 @@ def republish_after_late_data(
     The second run corrects old months in place. Returns the whole value table after it.
     """
     tables = open_tables(spark, source)
-    target = open_target(tables, target).location.uri
+    target = open_target(tables, target).target
     earlier = known_before(tables, earlier_run_time)
     publish_report(spark, earlier, report, target, earlier_run_time, settings)
     return publish_report(spark, tables, report, target, run_time, settings)
@@ -55,11 +60,8 @@ class RunStopped(LabTallyError):
     """A rehearsal stopped a run on purpose."""
 
 
-class StoppingStore(ValueStore):
-    """A store that lets a run write its periods and stops it before its values."""
-
-    def write_values(self, values: DataFrame) -> str:
-        raise RunStopped(f"stopped between the two writes to {self.location.uri}")
+def _stop() -> None:
+    raise RunStopped("stopped between the two writes")
 
 
 def publish_restart_after_stop(
@@ -77,21 +79,53 @@ def publish_restart_after_stop(
     """
     tables = open_tables(spark, source)
     store = open_target(tables, target)
-    doomed = Publisher(tables, StoppingStore(store.location, tables), run_time, settings)
-    start = store.current()
-    if start.is_seed:
-        store.commit(start, start.periods, by_period(start.values))
-    reader = ValueStore(store.location)
+    doomed = Publisher(tables, open_store(spark, store.target, tables, _stop), run_time, settings)
+    store.start()
+    reader = open_store(spark, store.target)
 
     try:
         doomed.publish(*stage_reports(tables, [report], settings))
     except RunStopped as stop:
         log.info("Rehearsal: %s", stop)
     stopped = _period_totals(reader.current(), "stopped")
-    publish_report(spark, tables, report, store.location.uri, run_time, settings)
+    publish_report(spark, tables, report, store.target, run_time, settings)
     return stopped.unionByName(_period_totals(reader.current(), "restarted"))
 
 
+@scratch_scope()
+def publish_named_tables(
+    spark: SparkSession,
+    source: Source,
+    database: str | None = None,
+    report: str = MAIN_REPORT,
+    run_time: datetime | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish under the names ``period`` and ``datavalue``, and show what an SQL user saw.
+
+    A second session, which knows only the names in ``database``, reads both while the run is
+    ``pending`` between its two writes, and again once it is ``published``. Returns each phase's
+    value rows with the bounds of their periods, and a row for each period without values. The first
+    phase must be the target as it was before. For a plain run, give any publishing job the target
+    ``catalog:<database>``.
+    """
+    tables = open_tables(spark, source)
+    home = Database.named_or_new(spark, database, "published")
+    reader, seen = Onlooker(home), []
+
+    def look(phase: str) -> None:
+        columns = ", ".join([*SCHEMAS[STORED_VALUES].names, "startdate", "enddate"])
+        both = f"datavalue FULL JOIN period USING ({PERIOD})"
+        seen.append(reader.read(f"SELECT '{phase}' AS phase, {columns} FROM {both}"))
+
+    watched = CatalogStore(home, tables, between_writes=lambda: look("pending"))
+    publisher = Publisher(tables, watched, run_time, settings)
+    CatalogStore(home, tables).start()
+    publisher.publish(*stage_reports(tables, [report], settings))
+    look("published")
+    return union_all(seen)
+
+
 def _period_totals(version: Version, phase: str) -> DataFrame:
     totals = version.values.groupBy(PERIOD).agg(
         F.count("*").alias("stored_rows"), F.sum("value").alias("total")

@@ -79,7 +79,7 @@ def retire_stale_values(
     store = open_target(tables, target)
     base = store.current()
     if unnamed := sorted(base.reports.difference(reports)):
-        raise PublishRefused(f"{store.location.uri} also holds {', '.join(unnamed)}")
+        raise PublishRefused(f"{store.target} also holds {', '.join(unnamed)}")
     run_time = checked_run_time(run_time)
     months = lookup(periods_of_type(tables.replace(periods=base.periods), settings.period_type))
     key = [ELEMENT, PERIOD, SITE, CELL]

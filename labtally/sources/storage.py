@@ -10,7 +10,7 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from labtally.errors import LabTallyError
@@ -75,14 +75,8 @@ class Location:
         With ``split_by``, each value of that column gets a folder, which a filter can skip. The
         rows should have been rebalanced by it, or each task writes a file into each folder.
         """
-        writer, settings = rows.write, {}
-        if split_by is not None:
-            writer = writer.partitionBy(split_by)
-            # Every file takes its time however small it is, so even few rows go to all cores.
-            settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        with overridden(rows.sparkSession, settings):
-            marked.options(**options).parquet(self.uri)
+        with writing(rows, split_by) as writer:
+            writer.options(**options).parquet(self.uri)
 
     def write_table(self, rows: DataFrame) -> DataFrame:
         """:meth:`write` a table and return it as read back. Nothing is overwritten."""
@@ -116,6 +110,18 @@ class ScratchTable:
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def writing(rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrameWriter]:
+    """A writer that is set up as :meth:`Location.write` describes, for the length of a block."""
+    writer, settings = rows.write, {}
+    if split_by is not None:
+        writer = writer.partitionBy(split_by)
+        # Every file takes its time however small it is, so even few rows go to all cores.
+        settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with overridden(rows.sparkSession, settings):
+        yield writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 @contextmanager
 def scratch_scope(keep_last: bool = False) -> Iterator[None]:
     """Release, at the end of a block or function, the scratch tables that it made.

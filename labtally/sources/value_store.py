@@ -16,13 +16,15 @@ overtaken is refused.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labtally.columns import PERIOD
 from labtally.errors import PublishRefused, SourceError
@@ -58,24 +60,33 @@ class Version:
         return self.number == 0
 
 
-class ValueStore:
-    """A publishing target. Until its first commit it shows the tables of ``seed``."""
+class Store(ABC):
+    """A publishing target. Until its first commit it shows the tables of ``seed``.
 
-    def __init__(self, location: Location, seed: LabTables | None = None) -> None:
-        self.location = location
-        self._records = location / "versions"
+    ``target`` is the name by which jobs know it. A rehearsal can pass ``between_writes``, which is
+    called when a commit has written its periods but not yet its values.
+    """
+
+    def __init__(
+        self, target: str, seed: LabTables | None, between_writes: Callable[[], None] | None
+    ) -> None:
+        self.target = target
         self._seed = seed
-        # A folder never changes, so it need be listed only once.
-        self._read = lru_cache(lambda path, schema: (location / path).read_table(schema))
+        self._between_writes = between_writes
 
     def current(self) -> Version:
         """The latest complete version."""
         if record := self._latest_record():
             return self._open(record)
         if self._seed is None:
-            raise SourceError(f"nothing has been published to {self.location.uri}")
+            raise SourceError(f"nothing has been published to {self.target}")
         return Version(0, self._seed.periods, self._seed.stored_figures)
 
+    def start(self) -> Version:
+        """Commit the seed as it is, unless there is a commit, so that readers find the tables."""
+        base = self.current()
+        return self.commit(base, base.periods, by_period(base.values)) if base.is_seed else base
+
     def overlay(self, tables: LabTables) -> LabTables:
         """The tables with this store's current periods and values, for jobs that read those."""
         version = self.current()
@@ -100,67 +111,107 @@ class ValueStore:
         if base.is_seed and period_ids is not None:
             untouched = base.values.where(~F.col(PERIOD).isin(period_ids))
             values, period_ids = values.unionByName(by_period(untouched)), None
-        periods_path = self.write_periods(periods)
-        newest_first = [ValueFolder(self.write_values(values), period_ids), *base.value_folders]
+        periods_path = self._write(periods.hint("rebalance"), "periods")
+        if self._between_writes is not None:
+            self._between_writes()
+        newest = ValueFolder(self._write(values, "values", PERIOD), period_ids)
         record = {
             "number": base.number + 1,
             "periods": periods_path,
-            "values": [asdict(folder) for folder, _ in _visible(newest_first)],
+            "values": [asdict(folder) for folder, _ in _visible([newest, *base.value_folders])],
             "value_schema": ", ".join(f"{name} {kind}" for name, kind in values.dtypes),
             "reports": sorted(base.reports | {report} - {None}),
             "run_time": run_time and run_time.isoformat(),
         }
-        try:
-            self._records.create_file(f"{record['number']:08d}.json", json.dumps(record))
-        except FileExistsError as error:
-            raise PublishRefused(f"another run has published to {self.location.uri}") from error
+        if not self._show(record):
+            raise PublishRefused(f"another run has published to {self.target}")
         return self._open(record)
 
+    @abstractmethod
+    def _write(self, rows: DataFrame, label: str, split_by: str | None = None) -> str:
+        """Write rows that no reader sees yet, and return the path by which records name them."""
+
+    @abstractmethod
+    def _read(self, path: str, schema: StructType | str) -> DataFrame:
+        """Open what :meth:`_write` wrote."""
+
+    @abstractmethod
+    def _latest_record(self) -> dict | None:
+        """The record of the version that readers see, if there is one."""
+
+    @abstractmethod
+    def _show(self, record: dict) -> bool:
+        """Make a version the one that readers see, unless another has taken its number."""
+
+    def _paths_in_use(self) -> set[str]:
+        if record := self._latest_record():
+            return {record["periods"], *(folder["path"] for folder in record["values"])}
+        return set()
+
+    def _open(self, record: dict) -> Version:
+        visible = visible_parts(record)
+        parts = [
+            self._read(folder.path, record["value_schema"]).where(~F.col(PERIOD).isin(replaced))
+            for folder, replaced in visible
+        ]
+        run_time = record.get("run_time")
+        return Version(
+            record["number"],
+            self._read(record["periods"], SCHEMAS["reportperiod"]),
+            reduce(DataFrame.unionByName, parts).select(SCHEMAS[STORED_VALUES].names),
+            tuple(folder for folder, _ in visible),
+            frozenset(record.get("reports", ())),
+            run_time and datetime.fromisoformat(run_time),
+        )
+
+
+class ValueStore(Store):
+    """A target in a folder."""
+
+    def __init__(
+        self,
+        location: Location,
+        seed: LabTables | None = None,
+        between_writes: Callable[[], None] | None = None,
+    ) -> None:
+        super().__init__(location.uri, seed, between_writes)
+        self.location = location
+        self._records = location / "versions"
+        # A folder never changes, so it need be listed only once.
+        self._listed = lru_cache(lambda path, schema: (location / path).read_table(schema))
+
     def unused_folders(self) -> list[str]:
         """The data folders that the current version does not need.
 
         Nothing is ever removed here. An operator may remove these once no run is under way and
         no reader still has an older version open.
         """
-        used = set()
-        if record := self._latest_record():
-            used = {record["periods"], *(folder["path"] for folder in record["values"])}
-        data = self.location / "data"
+        used, data = self._paths_in_use(), self.location / "data"
         return [(data / name).uri for name in data.names() if f"data/{name}" not in used]
 
-    def write_periods(self, periods: DataFrame) -> str:
-        """Write a period table that no reader sees yet, and return its relative path."""
-        return self._write(periods.hint("rebalance"), "periods")
-
-    def write_values(self, values: DataFrame) -> str:
-        """Write value rows that no reader sees yet, and return their relative path."""
-        return self._write(values, "values", PERIOD)
-
     def _write(self, rows: DataFrame, label: str, split_by: str | None = None) -> str:
         path = f"data/{unique_name(label)}"
         (self.location / path).write(rows, split_by)
         return path
 
+    def _read(self, path: str, schema: StructType | str) -> DataFrame:
+        return self._listed(path, schema)
+
     def _latest_record(self) -> dict | None:
         names = [name for name in self._records.names() if name.endswith(".json")]
         return json.loads((self._records / names[-1]).read_text()) if names else None
 
-    def _open(self, record: dict) -> Version:
-        folders = [ValueFolder(**folder) for folder in record["values"]]
-        parts = [
-            self._read(folder.path, record["value_schema"]).where(~F.col(PERIOD).isin(replaced))
-            for folder, replaced in _visible(folders)
-        ]
-        periods = (self.location / record["periods"]).read_table(SCHEMAS["reportperiod"])
-        run_time = record.get("run_time")
-        return Version(
-            record["number"],
-            periods,
-            reduce(DataFrame.unionByName, parts).select(SCHEMAS[STORED_VALUES].names),
-            tuple(folders),
-            frozenset(record.get("reports", ())),
-            run_time and datetime.fromisoformat(run_time),
-        )
+    def _show(self, record: dict) -> bool:
+        try:
+            self._records.create_file(f"{record['number']:08d}.json", json.dumps(record))
+        except FileExistsError:
+            return False
+        return True
+
+
+def visible_parts(record: dict) -> list[tuple[ValueFolder, list[int]]]:
+    """The parts of a version's values, each with the periods that later runs have rewritten."""
+    return list(_visible([ValueFolder(**folder) for folder in record["values"]]))
 
 
 def by_period(values: DataFrame) -> DataFrame:
