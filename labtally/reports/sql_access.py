@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtally.plans import Tally, preset
 from labtally.plans.presets import SCHEDULED_REPORTS
+from labtally.reports.routines import calling
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.tables import Source, open_tables
 
@@ -44,6 +45,4 @@ def sql_report_functions(
 ) -> DataFrame:
     """Register reports as SQL table functions and read them all in one statement."""
     register_reports(spark, source, reports, settings)
-    return spark.sql(
-        " UNION ALL ".join(f"SELECT '{name}' AS report, * FROM {name}()" for name in reports)
-    )
+    return spark.sql(calling(reports))
