@@ -1,9 +1,9 @@
 """Publishing runs.
 
-Each writes to ``target``, a :class:`~labtally.sources.value_store.ValueStore` folder that
-starts as the source's period and value tables. The source itself is never changed. Without
-a target, a run goes to a fresh folder under ``spark.checkpoint.dir``. Without a ``run_time``,
-it stamps its rows with the present time.
+Each writes to ``target``, which starts as the source's period and value tables. It is a folder, or
+``catalog:<database>`` for tables that SQL users can read by name. The source itself is never
+changed. Without a target, a run goes to a fresh folder under ``spark.checkpoint.dir``. Without a
+``run_time``, it stamps its rows with the present time.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import EVENT, MONTH
 from labtally.functions.dates import local_time
+from labtally.indexes.shelves import records_in
 from labtally.operators.changes import SiteMonths, around_events
 from labtally.operators.fields import placed_events
 from labtally.operators.lookups import Shortlist
@@ -30,16 +31,17 @@ from labtally.publishing.publisher import MonthPeriods, Publisher, period_type_i
 from labtally.publishing.staging import stage_reports, stage_tally
 from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
+from labtally.sources.catalog_store import open_store
 from labtally.sources.storage import output_folder, scratch_scope
 from labtally.sources.tables import LabTables, Source, open_tables
-from labtally.sources.value_store import ValueStore
+from labtally.sources.value_store import Store
 
 log = logging.getLogger(__name__)
 
 
-def open_target(tables: LabTables, target: str | None) -> ValueStore:
+def open_target(tables: LabTables, target: str | None) -> Store:
     """The store at ``target``, seeded with the source's periods and values."""
-    return ValueStore(output_folder(tables.spark, target, "published"), seed=tables)
+    return open_store(tables.spark, target, seed=tables)
 
 
 @scratch_scope()
@@ -140,6 +142,7 @@ def incremental_refresh(
     target: str | None = None,
     *,
     since: datetime,
+    shelves: str | None = None,
     report: str = MAIN_REPORT,
     run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
@@ -148,7 +151,8 @@ def incremental_refresh(
 
     Those site-months are counted in full, so their figures equal a full run's. Every scan gets
     a literal condition on times or event ids, and only the touched periods of the target are
-    opened. Returns the whole value table as written.
+    opened. With the folder of ``shelves``, the old values of other site-months are not read at all.
+    Returns the whole value table as written.
     """
     tables = open_tables(spark, source)
     publisher = Publisher(tables, open_target(tables, target), run_time, settings)
@@ -157,11 +161,9 @@ def incremental_refresh(
     changed = Shortlist(entered.union(edited).distinct(), EVENT)
     events = placed_events(tables)
     touched = SiteMonths(changed.filter(events.where(around_events(changed.rows))))
-    recounted = Shortlist(touched.filter_events(events).select(*tables.events.columns), EVENT)
-    values = recounted.thin(tables.values.where(around_events(recounted.rows)))
 
     tally = Tally.of(tables, preset(report, settings))
-    publisher.publish(stage_tally(report, tally.over(recounted.rows, values)))
+    publisher.publish(stage_tally(report, tally.over(*records_in(tables, touched, shelves))))
     return publisher.store.current().values
 
 
