@@ -40,6 +40,19 @@ class SiteMonths:
         return self._pairs.filter(events.where(_sampled_in(self.months)))
 
 
+def signed_difference(before: DataFrame, after: DataFrame, weight: str | None = None) -> DataFrame:
+    """The rows that two tables have unequally often, with their ``delta`` and number ``after``.
+
+    With a ``weight``, a row stands for as many as that column says. Nulls equal each other.
+    """
+    key = [name for name in after.columns if name != weight]
+    number = F.lit(1) if weight is None else F.col(weight)
+    taken = before.select(*key, (-number).alias("delta"), F.lit(0).alias("after"))
+    added = after.select(*key, number.alias("delta"), number.alias("after"))
+    summed = taken.union(added).groupBy(key).agg(*(F.sum(x).alias(x) for x in ("delta", "after")))
+    return summed.where(F.col("delta") != 0)
+
+
 def months_of(rows: DataFrame) -> list[date]:
     """The distinct non-null months of some rows, in order. The calendar bounds their number."""
     return sorted(month for (month,) in rows.select(MONTH).dropna().distinct().collect())

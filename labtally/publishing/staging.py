@@ -36,7 +36,12 @@ def stage_reports(
 
 def stage_tally(report: str, tally: Tally) -> StagedCounts:
     """Count any resolved plan."""
-    return _stage({report: tally.counts()})[0]
+    return stage_distinct(report, tally.counts())
+
+
+def stage_distinct(report: str, counts: DataFrame) -> StagedCounts:
+    """Take counts that are known to have each key once."""
+    return _stage({report: counts.select(*COUNT_KEY, "value")})[0]
 
 
 def stage_counts(report: str, counts: DataFrame) -> StagedCounts:
