@@ -38,3 +38,25 @@ def upsert_values(
         .withColumns(changes | {"is_inserted": inserted, "is_updated": counted & ~inserted})
         .select(*stored.columns, "is_inserted", "is_updated")
     )
+
+
+def replace_values(stored: DataFrame, figures: DataFrame, run_time: datetime) -> DataFrame:
+    """:func:`upsert_values` for figures that bring their own author, time, comment and flags.
+
+    A figure replaces all of those, with nulls too. Only ``created`` stays, or is the run time.
+    """
+    brought = [column for column in stored.schema if column.name not in (*STORED_KEY, "created")]
+    figure = F.struct(*(F.col(one.name).cast(one.dataType).alias(one.name) for one in brought))
+    old = stored.withColumn("is_stored", F.lit(True))
+    new = figures.select(*STORED_KEY, figure.alias("figure"))
+    given, inserted = F.col("figure").isNotNull(), F.col("is_stored").isNull()
+    changes = {
+        column.name: F.when(given, F.col("figure")[column.name]).otherwise(F.col(column.name))
+        for column in brought
+    }
+    changes["created"] = F.when(inserted, F.lit(run_time)).otherwise(F.col("created"))
+    return (
+        old.join(new, STORED_KEY, "full_outer")
+        .withColumns(changes | {"is_inserted": inserted, "is_updated": given & ~inserted})
+        .select(*stored.columns, "is_inserted", "is_updated")
+    )

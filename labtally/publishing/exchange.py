@@ -11,18 +11,19 @@ from labtally.functions.text import non_blank
 from labtally.operators.lookups import lookup
 from labtally.operators.periods import periods_of_type
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.storage import output_folder
+from labtally.sources.storage import materialize, output_folder, scratch_scope
 from labtally.sources.tables import LabTables, Source, open_tables
 
 _UIDS = ["element_uid", "cell_uid", "attribute_uid"]
 _FIGURE = [*_UIDS, "value", "storedby", "lastupdated", "comment", "followup", "deleted"]
-_JSON = {
+JSON_OPTIONS = {
     "encoding": "UTF-8",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
+@scratch_scope()
 def export_value_sets(
     spark: SparkSession, source: Source, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -33,16 +34,16 @@ def export_value_sets(
     period is no calendar month, whose element, cell or attribute combo has no uid of its own, or
     whose site is not registered. Returns both as read back, each row with its ``outcome``.
     """
-    named = _named(open_tables(spark, source), settings)
+    named = materialize(_named(open_tables(spark, source), settings), "named")
     folder = output_folder(spark, target, "value-sets")
     is_exported = F.col("outcome") == "exported"
     # The metadata bounds a list, as a site and month have each element and cell only once.
     figures = F.sort_array(F.collect_list(F.struct(*_FIGURE))).alias("figures")
     sets = named.where(is_exported).groupBy(SITE, "period").agg(figures)
-    sets.write.options(**_JSON).json((folder / "value_sets").uri)
+    sets.write.options(**JSON_OPTIONS).json((folder / "value_sets").uri)
     rejects = (folder / "rejects").write_table(named.where(~is_exported))
 
-    reader = spark.read.schema(sets.schema).options(mode="FAILFAST", **_JSON)
+    reader = spark.read.schema(sets.schema).options(mode="FAILFAST", **JSON_OPTIONS)
     exported = reader.json((folder / "value_sets").uri).select(
         SITE, "period", F.inline("figures"), F.lit("exported").alias("outcome")
     )

@@ -1,6 +1,7 @@
 """Checks that tell a data team how far the counts can be trusted, and what to mend."""
 
 from labtally.quality.cleaning import clean_lab_records
+from labtally.quality.dumps import load_text_dumps
 from labtally.quality.events import audit_sample, duplicate_events, field_completeness
 from labtally.quality.integrity import ambiguous_metadata, dangling_references, load_source_tables
 from labtally.quality.timeliness import (
@@ -28,6 +29,7 @@ __all__ = [
     "field_completeness",
     "late_arrival_profile",
     "load_source_tables",
+    "load_text_dumps",
     "site_reporting_gaps",
     "suggest_value_mappings",
     "unresolved_values",
