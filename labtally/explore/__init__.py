@@ -1,6 +1,7 @@
 """Looking at the metadata and the lab records as they are."""
 
 from labtally.explore.extracts import event_values, export_line_list
+from labtally.explore.labels import label_index
 from labtally.explore.mappings import (
     event_option_arrays,
     events_with_known_organism,
@@ -27,6 +28,7 @@ __all__ = [
     "events_with_known_organism",
     "events_with_known_sample",
     "export_line_list",
+    "label_index",
     "list_metadata",
     "organism_mappings",
     "organism_sample_labels",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import ANTIBIOTIC, ELEMENT, EVENT, MONTH, OPTION, SITE
+from labtally.functions.collation import Alphabet
 from labtally.functions.dates import month_key
 from labtally.functions.text import comma_list, non_blank
 from labtally.operators.fields import field_ids, in_fields, placed_events, recorded
@@ -18,13 +19,15 @@ from labtally.sources.tables import LabTables, Source, open_tables
 
 
 def organism_sample_labels(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, locale: str | None = None
 ) -> DataFrame:
     """Events per raw ``organism:sample`` label, month and site, ordered by label.
 
     This needs no mapping, so it is a cross-check on the reports. Several texts on one side
-    are run together in code point order, and a side without any stays empty.
+    are run together in code point order, and a side without any stays empty. The labels themselves
+    sort by code point too, unless a ``locale`` is named.
     """
+    by_label = Alphabet(spark, locale).order("so")
     tables = open_tables(spark, source).opened("values", "events", "elements")
     organism_ids, sample_ids = field_ids(tables, settings.organism_fields, settings.sample_fields)
     entries = {
@@ -44,7 +47,7 @@ def organism_sample_labels(
         .groupBy("so", MONTH, SITE)
         .count()
         .select("so", "count", month_key(MONTH).alias("period"), SITE)
-        .orderBy("so", F.asc_nulls_last("period"), F.asc_nulls_last(SITE))
+        .orderBy(*by_label, F.asc_nulls_last("period"), F.asc_nulls_last(SITE))
     )
 
 

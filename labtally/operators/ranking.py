@@ -1,4 +1,4 @@
-"""The first few rows of each group, however large the group."""
+"""Ranking and numbering rows without bringing many of them into one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labtally.operators.lookups import lookup
 from labtally.session import shuffle_partitions
+from labtally.sources.storage import materialize
 
 
 def top_per_group(
@@ -28,3 +30,17 @@ def top_per_group(
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
         rows = ranked(rows, *group, salt)
     return ranked(rows, *group)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows with their ``position`` from 1 under a total order.
+
+    Each task numbers its own range of the sorted rows. The one window, which adds up the ranges
+    before it, sees a row per task.
+    """
+    marks = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    marked = materialize(rows.orderBy(*order).withColumns(marks), "sorted")
+    ranges = marked.groupBy("range").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("range")) - F.col("last")
+    shifted = marked.join(lookup(ranges.select("range", shift.alias("shift"))), "range")
+    return shifted.select((F.col("serial") + F.col("shift")).alias("position"), *rows.columns)
