@@ -14,13 +14,15 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from labtally import explore, models, publishing, quality, reports, streaming, surveillance
+from labtally import explore, indexes, models, publishing, quality, reports, streaming, surveillance
 from labtally.errors import LabTallyError
 from labtally.plans.presets import REPORT_NAMES, SCHEDULED_REPORTS
+from labtally.reports.routines import define_functions, standard_plans
 from labtally.session import session_builder
 from labtally.settings import DEFAULTS, Settings
+from labtally.sources.catalog import Database
+from labtally.sources.catalog_store import open_store
 from labtally.sources.linked import linked_tables
-from labtally.sources.storage import Location
 from labtally.sources.tables import (
     LabTables,
     Source,
@@ -28,11 +30,10 @@ from labtally.sources.tables import (
     read_catalog_table,
     read_parquet_table,
 )
-from labtally.sources.value_store import ValueStore
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
-    for package in (reports, publishing, explore, quality, surveillance, models, streaming)
+    for package in (reports, publishing, indexes, explore, quality, surveillance, models, streaming)
     for name in package.__all__
 }
 
@@ -66,10 +67,17 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name and describe the jobs").set_defaults(command=_list)
 
     refresh = commands.add_parser("refresh", parents=[inputs], help="publish reports")
-    refresh.add_argument("--target", required=True, help="folder of the published tables")
+    refresh.add_argument("--target", required=True, help="a folder, or catalog:<database>")
     refresh.add_argument("--reports", nargs="+", choices=REPORT_NAMES, default=SCHEDULED_REPORTS)
     refresh.set_defaults(command=_refresh)
 
+    define = commands.add_parser("define", help="keep reports in the catalog as SQL functions")
+    define.add_argument("--database", required=True, help="where the functions go")
+    define.add_argument("--tables", help="namespace of the lab tables (default: the database)")
+    define.add_argument("--reports", nargs="+", choices=REPORT_NAMES, default=SCHEDULED_REPORTS)
+    _add_pairs(define, "--set", "override a code or id of the settings")
+    define.set_defaults(command=_define)
+
     run = commands.add_parser("run", parents=[inputs], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help="new folder for the result as Parquet (default: show it)")
@@ -103,6 +111,11 @@ def _refresh(args: argparse.Namespace) -> None:
     summary.show(truncate=False)
 
 
+def _define(args: argparse.Namespace) -> None:
+    plans = standard_plans(args.reports, _settings(args.set))
+    define_functions(Database(session_builder().getOrCreate(), args.database), plans, args.tables)
+
+
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     parameters = inspect.signature(job).parameters
@@ -119,7 +132,7 @@ def _run(args: argparse.Namespace) -> None:
     spark = session_builder().getOrCreate()
     source = _source(spark, args)
     if args.published:
-        source = ValueStore(Location(spark, args.published)).overlay(open_tables(spark, source))
+        source = open_store(spark, args.published).overlay(open_tables(spark, source))
     result = job(spark, source, **options)
     if args.output:
         result.write.parquet(args.output)

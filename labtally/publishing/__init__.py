@@ -1,7 +1,17 @@
 """Writing counts into the stored values, and looking after what has been written."""
 
+from labtally.publishing.corrections import (
+    refresh_after_metadata_edit,
+    refresh_from_snapshots,
+    snapshot_count_changes,
+)
 from labtally.publishing.exchange import export_value_sets
-from labtally.publishing.rehearsals import publish_restart_after_stop, republish_after_late_data
+from labtally.publishing.importing import import_value_sets
+from labtally.publishing.rehearsals import (
+    publish_named_tables,
+    publish_restart_after_stop,
+    republish_after_late_data,
+)
 from labtally.publishing.runs import (
     append_periods,
     incremental_refresh,
@@ -16,14 +26,19 @@ from labtally.publishing.upkeep import publish_dry_run, retire_stale_values
 __all__ = [
     "append_periods",
     "export_value_sets",
+    "import_value_sets",
     "incremental_refresh",
     "publish_dry_run",
+    "publish_named_tables",
     "publish_organism_by_sample",
     "publish_organism_by_sample_ward",
     "publish_restart_after_stop",
     "publish_susceptibility_by_code",
     "publish_susceptibility_by_sample_ward",
+    "refresh_after_metadata_edit",
+    "refresh_from_snapshots",
     "refresh_reports",
     "republish_after_late_data",
     "retire_stale_values",
+    "snapshot_count_changes",
 ]

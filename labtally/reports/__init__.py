@@ -9,6 +9,8 @@ from labtally.reports.counts import (
     susceptibility_by_code,
     susceptibility_by_sample_ward,
 )
+from labtally.reports.groups import drug_class_counts
+from labtally.reports.routines import catalog_report_functions
 from labtally.reports.sql_access import sql_report_functions
 from labtally.reports.stored import (
     published_period_totals,
@@ -25,9 +27,11 @@ from labtally.reports.tracing import (
 )
 
 __all__ = [
+    "catalog_report_functions",
     "cell_drilldown",
     "completed_event_counts",
     "count_inflation",
+    "drug_class_counts",
     "event_drop_reasons",
     "missing_cells",
     "organism_by_sample",

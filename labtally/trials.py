@@ -10,7 +10,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtally import publishing, streaming
+from labtally import indexes, publishing, streaming
+from labtally.sources.storage import output_folder
 from labtally.sources.tables import Source
 
 RUN_TIME = datetime(2024, 1, 1, tzinfo=UTC)
@@ -43,6 +44,30 @@ def incremental_refresh(spark: SparkSession, source: Source) -> DataFrame:
     return publishing.incremental_refresh(spark, source, since=A_MONTH_BEFORE, run_time=RUN_TIME)
 
 
+def shelved_refresh(spark: SparkSession, source: Source) -> DataFrame:
+    """The same, but with the older values read from shelves that were filled a month before."""
+    shelves = output_folder(spark, None, "shelves").uri
+    indexes.shelve_values(spark, source, shelves, as_of=A_MONTH_BEFORE)
+    return publishing.incremental_refresh(
+        spark, source, since=A_MONTH_BEFORE, shelves=shelves, run_time=RUN_TIME
+    )
+
+
+def shelve_values(spark: SparkSession, source: Source) -> DataFrame:
+    """The shelves of the values that were there a month before."""
+    return indexes.shelve_values(spark, source, as_of=A_MONTH_BEFORE)
+
+
+def index_texts(spark: SparkSession, source: Source) -> DataFrame:
+    """The index of the texts that were there a month before."""
+    return indexes.index_texts(spark, source, as_of=A_MONTH_BEFORE)
+
+
+def publish_named_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """What a second session sees during and after a run under table names."""
+    return publishing.publish_named_tables(spark, source, run_time=RUN_TIME)
+
+
 def republish_after_late_data(spark: SparkSession, source: Source) -> DataFrame:
     """The stored values after two runs that are half a year apart."""
     return publishing.republish_after_late_data(

@@ -13,8 +13,19 @@ from pyspark.sql import DataFrame
 from labtally import cli, trials
 from labtally.statements import statement
 
-# Every job by name. Those that depend on the clock are taken with the fixed one.
-JOBS = {name: getattr(trials, name, job) for name, job in cli.JOBS.items()}
+# These need more than a folder of tables, and their own tests make that input.
+WITH_OWN_INPUT = {
+    "import_value_sets",
+    "load_text_dumps",
+    "refresh_after_metadata_edit",
+    "refresh_from_snapshots",
+    "snapshot_count_changes",
+}
+
+# Every other job by name. Those that depend on the clock are taken with the fixed one.
+JOBS = {
+    name: getattr(trials, name, job) for name, job in cli.JOBS.items() if name not in WITH_OWN_INPUT
+}
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
