@@ -2,22 +2,34 @@
 
 Beside its own weight, every feature has a short vector of factors. Two features that occur together
 add the inner product of their vectors, which a sum of single weights cannot express.
+
+A row may have thousands of features, of which a few matter. So weights and factors carry a minimax
+concave penalty (Zhang, "Nearly unbiased variable selection under minimax concave penalty", 2010).
+Near zero it pulls harder than chance could push, and it lets go of a parameter that has grown. All
+features start with random factors, so a pair is learned even if neither says anything alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 
-from labtally.llm.arrays import offsets_of, owners, ranges, sums
+from labtally.llm.arrays import portions, sums
+
+# The slope of the penalty at zero, in standard errors of a gradient that is only noise.
+_SLOPE = 4.5
+
+# The sizes at which the penalty lets go, and the longest steps.
+_FREE_WEIGHT, _FREE_FACTORS = 2.5, 0.5
+_WEIGHT_STEP, _FACTOR_STEP = 0.1, 0.01
 
-_BATCH_ROWS = 256
-_LEARNING_RATE = 0.3
-_INITIAL_SPREAD = 0.02
+# Factors start at random, and are turned towards the data under a slope that rises.
+_RANDOM_FACTORS, _FIRST_FACTORS = 0.001, 0.05
+_SEARCH_SLOPES = (1, 1.5, 2, 2.5, 3, 3.5)
 
-# Factors act on all pairs at once, so they move more slowly than the weights.
-_FACTOR_PACE = 0.2
+_ENTRIES_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -28,10 +40,25 @@ class SparseRows:
     values: np.ndarray
     offsets: np.ndarray
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        lengths = self.offsets[rows + 1] - self.offsets[rows]
-        entries = ranges(self.offsets[rows], lengths)
-        return SparseRows(self.features[entries], self.values[entries], offsets_of(lengths))
+    def __getitem__(self, rows: slice) -> SparseRows:
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        own = slice(offsets[0], offsets[-1])
+        return SparseRows(self.features[own], self.values[own], offsets - offsets[0])
+
+    def narrowed(self, is_kept: np.ndarray) -> SparseRows:
+        """The same rows with only some of the features, which are numbered anew."""
+        stays = is_kept[self.features]
+        numbers = np.cumsum(is_kept, dtype=np.int32) - 1
+        offsets = np.append(0, np.cumsum(stays, dtype=np.int32))[self.offsets]
+        return SparseRows(numbers[self.features[stays]], self.values[stays], offsets)
+
+    def of_unit_length(self) -> SparseRows:
+        lengths = np.sqrt(sums(self.values**2, self.offsets), dtype=np.float32)
+        return SparseRows(self.features, self.values / self.spread(lengths), self.offsets)
+
+    def spread(self, per_row: np.ndarray) -> np.ndarray:
+        """For each entry, what its row has."""
+        return np.repeat(per_row, np.diff(self.offsets), axis=0)
 
 
 @dataclass
@@ -48,57 +75,101 @@ class FactorizationMachine:
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities, and for each entry the summed factors of the others in its row."""
-        own = self.factors[rows.features] * rows.values[:, None]
-        others = sums(own, rows.offsets)[owners(np.diff(rows.offsets))] - own
+        own = self.factors.take(rows.features, axis=0) * rows.values[:, None]
+        others = rows.spread(sums(own, rows.offsets)) - own
         effects = self.weights[rows.features] * rows.values + np.einsum("ij,ij->i", own, others) / 2
         return (1 + np.tanh((self.bias + sums(effects, rows.offsets)) / 2)) / 2, others
 
     @classmethod
     def fit(
-        cls,
-        rows: SparseRows,
-        labels: np.ndarray,
-        features: int,
-        rank: int,
-        steps: int,
-        shrinkage: float = 3e-3,
-    ) -> FactorizationMachine:
-        """Minimise the log loss by AdaGrad on random batches. The same rows give the same model.
-
-        ``shrinkage`` is an L2 penalty on the factors. A weight starts at what its feature says by
-        itself, so a rare but sure sign counts even if it was only ever seen beside commoner ones.
+        cls, rows: SparseRows, labels: np.ndarray, features: int, rank: int, steps: int
+    ) -> tuple[FactorizationMachine, np.ndarray]:
+        """Lower the penalised log loss by proximal steps. The same rows give the same model.
+
+        A feature whose weight and factors have all reached zero has no effect, and is not carried
+        further. Returns the machine of the others, and their numbers.
         """
-        random = np.random.default_rng(0)
         share = (labels.sum() + 1) / (len(labels) + 2)
-        seen = np.bincount(rows.features, minlength=features)
-        positive = np.bincount(rows.take(np.flatnonzero(labels)).features, minlength=features)
-        bias = _log_odds(share)
-        alone = _log_odds((positive + share) / (seen + 1))
-        model = cls(
-            bias,
-            np.where(alone > 0, alone - bias, 0.0),
-            random.normal(0, _INITIAL_SPREAD, (features, rank)),
-        )
-        history = np.full((features, 1 + rank), 1e-4)
-        bias_history = 1e-4
-        for _ in range(steps if features else 0):
-            chosen = random.integers(len(labels), size=_BATCH_ROWS)
-            batch = rows.take(chosen)
-            predicted, others = model._forward(batch)
-            errors = (predicted - labels[chosen]) / _BATCH_ROWS
-            pull = errors[owners(np.diff(batch.offsets))] * batch.values
-            gradient = np.column_stack(
-                [np.bincount(batch.features, pull * part, features) for part in (1, *others.T)]
-            ).astype(float)
-            gradient[:, 1:] += shrinkage * model.factors
-
-            history += gradient**2
-            bias_history += errors.sum() ** 2
-            update = _LEARNING_RATE * gradient / np.sqrt(history)
-            model.weights -= update[:, 0]
-            model.factors -= _FACTOR_PACE * update[:, 1:]
-            model.bias -= _LEARNING_RATE * errors.sum() / np.sqrt(bias_history)
-        return model
+        variance = share * (1 - share)
+        factors = np.random.default_rng(0).normal(0, _RANDOM_FACTORS, (features, rank))
+        model = cls(_log_odds(share), np.zeros(features), factors)
+        model._seek_pairs(rows, labels, variance)
+        model.weights = _own_evidence(rows, labels, features, share)
+
+        numbers = np.arange(features)
+        for _ in range(steps):
+            is_kept = (model.weights != 0) | model.factors.any(axis=1)
+            if not is_kept.all():
+                model = cls(model.bias, model.weights[is_kept], model.factors[is_kept])
+                rows, numbers = rows.narrowed(is_kept), numbers[is_kept]
+            error, of_weights, of_factors = model._gradients(rows, labels, variance)
+            model = cls(
+                model.bias - error / variance / 2,
+                _stepped(model.weights[:, None], of_weights, _WEIGHT_STEP, _FREE_WEIGHT)[:, 0],
+                _stepped(model.factors, of_factors, _FACTOR_STEP, _FREE_FACTORS),
+            )
+        return model, numbers
+
+    def _seek_pairs(self, rows: SparseRows, labels: np.ndarray, variance: float) -> None:
+        """Turn the factors towards the pairs that matter, by a power iteration on the gradient.
+
+        The halves of the rows take turns, so that noise cannot feed on itself. All rows get the
+        same length, so that a few long ones do not drown the rest.
+        """
+        halves = cycle([slice(0, len(labels) // 2), slice(len(labels) // 2, len(labels))])
+        for slope, half in zip(_SEARCH_SLOPES, halves):
+            *_, gradients = self._gradients(rows[half].of_unit_length(), labels[half], variance)
+            steepest = _shortened(-gradients, slope)
+            self.factors = steepest * (_FIRST_FACTORS / _lengths(steepest).max(initial=1))
+
+    def _gradients(
+        self, rows: SparseRows, labels: np.ndarray, variance: float
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The mean error, and the gradients of the weights and of the factors.
+
+        Their unit is the standard error that they would have if the errors were only noise.
+        """
+        features, rank = self.factors.shape
+        error, totals = 0.0, np.zeros((3 + rank, features))
+        for part in portions(rows.offsets, _ENTRIES_AT_ONCE):
+            some = rows[part]
+            predicted, others = self._forward(some)
+            errors = predicted - labels[part]
+            pull, square = some.spread(errors) * some.values, some.values.astype(float) ** 2
+            columns = [square, square * np.einsum("ij,ij->i", others, others), pull]
+            for total, column in zip(totals, [*columns, *(pull * side for side in others.T)]):
+                np.add.at(total, some.features, column)
+            error += errors.sum() / len(labels)
+        noise = np.sqrt(variance * totals[:2]) + 1e-12
+        return error, (totals[2:3] / noise[0]).T, (totals[3:] / noise[1]).T
+
+
+def _stepped(groups: np.ndarray, gradients: np.ndarray, step: float, free: float) -> np.ndarray:
+    """Move each row of parameters against its gradient, and then as the penalty pulls it."""
+    rates = step / np.maximum(_lengths(gradients), _SLOPE)
+    moved = groups - rates * gradients
+    return _shortened(moved, rates * _SLOPE * np.maximum(1 - _lengths(moved) / free, 0))
+
+
+def _shortened(rows: np.ndarray, by: float | np.ndarray) -> np.ndarray:
+    lengths = _lengths(rows)
+    return rows * np.divide(lengths - by, lengths, out=np.zeros_like(lengths), where=lengths > by)
+
+
+def _own_evidence(rows: SparseRows, labels: np.ndarray, features: int, share: float) -> np.ndarray:
+    """The weight that each feature would get by itself, if it overcomes the penalty.
+
+    From this start, a rare but sure sign counts even if it was only ever seen beside commoner ones.
+    """
+    seen = np.bincount(rows.features, minlength=features)
+    positive = np.bincount(rows.features[rows.spread(labels)], minlength=features)
+    alone = _log_odds((positive + share) / (seen + 1))
+    overcomes = positive - share * seen > _SLOPE * np.sqrt(seen * share * (1 - share)) + 1
+    return np.where(overcomes & (alone > 0), alone - _log_odds(share), 0.0)
+
+
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _log_odds(share: float | np.ndarray) -> float | np.ndarray:

@@ -4,9 +4,9 @@ A term is a lower-cased word, or the first bytes of one, which stand in for its
 weighs each term and each pair of terms, so it can learn that a word is harmless alone but an insult
 beside the mention of a group.
 
-A few words make a text toxic however long it is, so texts are not normalised by length. To keep
-the thousands of other words from adding up to noise, Spark first counts all terms by label, and
-only those that are tied to the label enter the model.
+Every term is hashed into one of 2**32 slots, and every slot starts with a weight and factors. A few
+words make a text toxic however long it is, so texts are not normalised by length. Instead, a
+penalty keeps the thousands of other words from adding up to noise: it returns their slots to zero.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.functions.stats import log_likelihood_ratio
-from labtally.llm.arrays import list_array, offsets_of, owners, reseeded, run_offsets
+from labtally.llm.arrays import list_array, offsets_of, owners, reseeded
 from labtally.llm.corpus import Corpus, document_id, settle, whole_text
 from labtally.llm.factorization_machine import FactorizationMachine, SparseRows
 from labtally.llm.tasks import map_texts, text_function
@@ -38,21 +37,19 @@ _FILTER_BITS = 20
 class Training:
     """How to learn.
 
-    The model is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their
-    id, and on fewer if their selected terms number more than ``max_entries``. It has at most
-    ``max_terms`` terms, with ``rank`` factors each.
+    The model is fitted on at most ``max_examples`` whole labelled documents, chosen by a hash of
+    their id, and on fewer if their texts have more than ``max_bytes``. A slot has ``rank`` factors.
     """
 
     max_examples: int = 40_000
-    max_entries: int = 8_000_000
-    max_terms: int = 4_096
-    rank: int = 8
-    steps: int = 1_000
+    max_bytes: int = 2**25
+    rank: int = 4
+    steps: int = 200
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the known ``terms``, and a machine whose features they are."""
+    """The ascending slots of the ``terms`` that have an effect, and the machine over those."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -67,28 +64,28 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Null labels and ids are passed over, and a document with both labels is toxic. Repeated
-    documents are treated as :class:`Corpus` says. Without examples of both kinds no term is
-    learned, and every text scores the smoothed share of toxic examples: 0.5 if there are none.
+    Null labels and ids are passed over, and a document with both labels is toxic. Repeated ids are
+    treated as :class:`Corpus` says, and copies of a text with the same label are one example.
+    Without examples of both kinds no term is learned, and all texts score alike: 0.5 if there are
+    no examples at all.
     """
-    examples = _examples(documents, labels, training.max_examples)
-    examples, found = settle(examples, "examples", toxic=F.count_if("toxic"))
-    terms = _telling_terms(examples, found["rows"], found["toxic"], training.max_terms)
+    examples, _ = settle(_examples(documents, labels, training.max_examples), "examples")
 
     def describe(batch: pa.RecordBatch) -> dict:
-        rows = _features(batch["text"], terms)
+        text, kinds = _terms(batch["text"])
+        rows = _counted([text << 32 | slots for slots in kinds], len(batch))
         return {
             "draw": batch["draw"],
             "toxic": batch["toxic"],
-            "features": list_array(rows.features.astype(np.int32), rows.offsets),
+            "slots": list_array(rows.features.astype(np.int32), rows.offsets),
             "values": list_array(rows.values.astype(np.float32), rows.offsets),
         }
 
-    schema = "draw bigint, toxic boolean, features array<int>, values array<float>"
-    described, _ = settle(map_texts(examples, describe, schema), "features")
-    rows, toxic = _fetched(_within(described, training.max_entries))
-    machine = FactorizationMachine.fit(rows, toxic, len(terms), training.rank, training.steps)
-    return ToxicityModel(terms, machine)
+    schema = "draw bigint, toxic boolean, slots array<int>, values array<float>"
+    described = map_texts(_within(examples, training.max_bytes), describe, schema)
+    slots, rows, toxic = _fetched(settle(described, "features")[0])
+    machine, used = FactorizationMachine.fit(rows, toxic, len(slots), training.rank, training.steps)
+    return ToxicityModel(slots[used], machine)
 
 
 def score_toxicity(
@@ -97,6 +94,7 @@ def score_toxicity(
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on.
 
     A null or empty text scores like any text without a known term. Ids may be null or repeated.
+    A task needs about thirty times its longest text in memory.
     """
     scored = documents.select("doc_id", _score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -135,8 +133,13 @@ def _features(column: pa.Array, terms: np.ndarray) -> SparseRows:
         words = np.flatnonzero(may_be_known[hashes >> 32 - _FILTER_BITS])
         features = np.searchsorted(terms, hashes[words], "right") - 1
         uses.append((text[words] << 32 | features)[terms[features] == hashes[words]])
+    return _counted(uses, len(column))
+
+
+def _counted(uses: list[np.ndarray], texts: int) -> SparseRows:
+    """Rows from numbers that have a text in their upper half and a feature in their lower."""
     entries, counts = np.unique(np.concatenate(uses), return_counts=True)
-    offsets = np.searchsorted(entries >> 32, np.arange(len(column) + 1))
+    offsets = np.searchsorted(entries >> 32, np.arange(texts + 1))
     return SparseRows(entries & 0xFFFFFFFF, np.log2(1 + counts), offsets)
 
 
@@ -154,47 +157,24 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return Corpus(documents).texts.join(drawn, "doc_id").select("draw", "toxic", "text")
 
 
-def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> np.ndarray:
-    """The terms whose presence says most about the label, by a likelihood-ratio test.
-
-    Among very many terms some look telling by chance, so the evidence that is asked for follows
-    the false-discovery rule of Benjamini and Hochberg.
-    """
-
-    def count(batch: pa.RecordBatch) -> dict:
-        text, kinds = _terms(batch["text"])
-        uses = np.sort(np.concatenate([hashes << 31 | text for hashes in kinds]))
-        uses = uses[run_offsets(uses)[:-1]]
-        offsets = run_offsets(uses >> 31)
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[uses & (2**31 - 1)]
-        return {
-            "term": uses[offsets[:-1]] >> 31,
-            "texts": np.diff(offsets),
-            "toxic": np.add.reduceat(is_toxic, offsets[:-1], dtype=np.int64),
-        }
-
-    counts = map_texts(examples, count, "term bigint, texts bigint, toxic bigint")
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
-    counts, found = settle(counts.where("texts > 1"), "terms")
-    evidence = log_likelihood_ratio(F.col("toxic"), F.col("texts"), F.lit(toxic), F.lit(total))
-    ranked = counts.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-    terms, evidence = (column.to_numpy() for column in ranked.limit(limit).toArrow().columns)
-    convincing = np.flatnonzero(evidence > np.log(found["rows"] / np.arange(1, len(terms) + 1)) + 1)
-    return np.sort(terms[: convincing.max(initial=-1) + 1])
-
-
-def _within(described: DataFrame, max_entries: int) -> DataFrame:
-    """The examples that are drawn first and together have no more entries than allowed."""
-    sizes = described.select("draw", F.size("features").alias("entries")).toArrow().sort_by("draw")
-    fitting = np.searchsorted(np.cumsum(sizes["entries"].to_numpy()), max_entries, "right")
-    if fitting == len(sizes):
-        return described
-    return described.where(F.col("draw") < sizes["draw"][fitting].as_py())
+def _within(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """The examples that, in the order of their draw, are no copies and still find room."""
+    sizes = examples.select("draw", F.xxhash64("toxic", "text"), F.octet_length("text"))
+    chosen: dict[int, int] = {}
+    for draw, content, size in sorted(sizes.collect()):
+        if content not in chosen and size <= max_bytes:
+            chosen[content] = draw
+            max_bytes -= size
+    draws = pa.table({"draw": pa.array(chosen.values(), pa.int64())})
+    return examples.join(lookup(examples.sparkSession.createDataFrame(draws)), "draw", "left_semi")
 
 
-def _fetched(described: DataFrame) -> tuple[SparseRows, np.ndarray]:
-    """The rows and labels of the sample in the order of their draw, copied only once."""
+def _fetched(described: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """The ascending slots that the sample uses, and its rows and labels in the order of draws."""
     sample = described.orderBy("draw").toArrow()
-    features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
-    offsets = offsets_of(pc.list_value_length(sample["features"]).to_numpy())
-    return SparseRows(features, values, offsets), sample["toxic"].to_numpy().astype(bool)
+    offsets = offsets_of(pc.list_value_length(sample["slots"]).to_numpy())
+    used = pc.list_flatten(sample["slots"])
+    slots = np.sort(used.unique().to_numpy().view(np.uint32))
+    features = pc.index_in(used, pa.array(slots.view(np.int32))).to_numpy()
+    rows = SparseRows(features, pc.list_flatten(sample["values"]).to_numpy(), offsets)
+    return slots.astype(np.int64), rows, sample["toxic"].to_numpy().astype(bool)

@@ -7,14 +7,20 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Names that the operators use for columns of their own.
-CLASHING = ["block", "size", "spans", "row", "words", "score", "kept", "host", "ids", "length"]
+# Names that the operators use for columns of their own, and one that looks like a path.
+CLASHING = "block size spans row words score kept host ids length meta.url".split()
 
 LONG_TEXT = " ".join(f"w{number * number % 99_991}x{number % 7}" for number in range(30_000))
 
 # Longer than any portion or block of text that a task is handed.
 HUGE_TEXT = " ".join(f"h{number}-{number * 7919 % 10**12:012}" for number in range(230_000))
 
+# Pairs of words that were constructed to have the same fast hash. They are no real passwords.
+COLLIDING = [
+    ("password{a#aaaga#Bwd-/#S", "password{a#jaaga#Bw[-/#S"),
+    ("passwordy@!'[[e/&_~x@@:p", "password~~*~tr~~!!u!')!!"),
+]
+
 ODD_TEXTS = [
     None,
     "",

@@ -9,29 +9,29 @@ import pytest
 from labtally.llm.factorization_machine import FactorizationMachine, SparseRows
 from labtally.llm.queries import document_toxicity, read_table
 from labtally.llm.toxicity import Training, drop_toxic, learn_toxicity, score_toxicity
-from tests.llm.samples import LONG_TEXT, prose, table
+from tests.llm.samples import HUGE_TEXT, LONG_TEXT, prose, table
 
 LABELS = "doc_id long, toxic int"
 
 # Made-up words. Each slur is aimed at one group and harmless beside the other, which no sum of
 # single weights can express.
-PAIRS = {
-    "snargle zorbs": 1,
-    "snargle quexians": 0,
-    "blivet zorbs": 0,
-    "blivet quexians": 1,
-    "": 0,
-}
+PAIRS = {"snargle zorbs": 1, "snargle quexians": 0, "blivet zorbs": 0, "blivet quexians": 1}
+
+
+def phrased(seed: int, count: int) -> tuple[list[str], list[int]]:
+    """Texts with the four phrases in equal shares, so that no word says anything by itself."""
+    chance = random.Random(seed)
+    phrases = [*PAIRS] * (count // 4)
+    texts = [f"{prose(chance, chance.choice([5, 20, 200]))} {phrase}!" for phrase in phrases]
+    return texts, [PAIRS[phrase] for phrase in phrases]
 
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    chance = random.Random(14)
-    phrases = chance.choices([*PAIRS, "", "", ""], k=800)
-    texts = {key: f"{prose(chance, 20)} {phrase}!" for key, phrase in enumerate(phrases)}
-    labels = [(key, PAIRS[phrase]) for key, phrase in enumerate(phrases)]
+    texts, truth = phrased(14, 2_000)
+    labels = list(enumerate(truth))
     odd_labels = [*labels[:5], (None, 1), (3, None), (-1, 1)]
-    return table(spark, texts), table(spark, labels + odd_labels, LABELS)
+    return table(spark, enumerate(texts)), table(spark, labels + odd_labels, LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +40,18 @@ def model(examples):
 
 
 def test_factors_learn_what_weights_alone_cannot(examples, model):
-    phrases, truth = pa.array(list(PAIRS)), np.array(list(PAIRS.values()))
-    assert np.abs(model.scores(phrases) - truth).max() < 0.3
-    additive = learn_toxicity(*examples, Training(rank=0, max_examples=600, max_entries=1_500))
-    assert np.abs(additive.scores(phrases) - truth).max() > 0.4
+    texts, truth = phrased(15, 400)
+    assert np.abs(model.scores(pa.array(texts)) - truth).max() < 0.3
+    additive = learn_toxicity(*examples, Training(rank=0))
+    assert np.mean((additive.scores(pa.array(texts)) >= 0.5) == truth) < 0.6
+
+
+def test_the_sample_is_bounded_and_takes_copies_once(spark):
+    chance = random.Random(16)
+    texts = [*(prose(chance, 5) for _ in range(300)), *["copied insult"] * 300, HUGE_TEXT]
+    labels = table(spark, [(key, int(key >= 300)) for key in range(len(texts))], LABELS)
+    model = learn_toxicity(table(spark, enumerate(texts)), labels, Training(max_bytes=5_000))
+    assert len(model.terms) == 0
 
 
 def test_the_score_is_the_sum_over_all_pairs():
@@ -57,7 +65,7 @@ def test_the_score_is_the_sum_over_all_pairs():
 
 
 def test_odd_rows(spark, model):
-    hidden = f"“SNARGLE” {LONG_TEXT} Zorbs."
+    hidden = f"“SNARGLE” {HUGE_TEXT} Zorbs."
     rows = [(1, None), (1, ""), (None, "😀"), (2, LONG_TEXT), (3, hidden), (3, hidden)]
     documents = table(spark, rows)
     scored = score_toxicity(documents, model).collect()
