@@ -24,11 +24,11 @@ from labtally.llm.arrays import run_offsets, sums
 from labtally.llm.corpus import settle, whole_text
 from labtally.llm.tasks import ship_code, text_function, text_portions
 from labtally.llm.texts import Texts
-from labtally.operators.lookups import lookup
+from labtally.operators.hot_keys import join_measured
+from labtally.operators.lookups import MeasuredSide
 from labtally.sources.storage import scratch_scope
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 4096
 
 # A task sends its counts on when it holds this many.
 _PENDING_COUNTS = 1_000_000
@@ -93,14 +93,13 @@ class LanguageModel:
 
 
 @scratch_scope()
-def learn_languages(
-    examples: DataFrame, order: int = 3, max_nodes: int = 1_000_000
-) -> LanguageModel:
-    """Count the contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
-
-    All rows are counted, repeated ones each time. ``max_nodes`` bounds the model, which is sent to
-    every executor: a language that has more than its equal share loses its rarest grams, so that
-    its tree stays deep only where there is evidence. A language without any text is not learned.
+def learn_languages(examples: DataFrame, order: int = 3, max_bytes: int = 2**24) -> LanguageModel:
+    """Count the contexts of up to ``order`` bytes in whole ``text`` rows that have a ``lang``.
+
+    ``max_bytes`` bounds the labelled sample, and with it the model that every executor gets. A
+    language with more than its equal share of text contributes rows in the order of their hashes
+    until it has about that share. Every gram of the sample is kept, and repeated rows count each
+    time. A language without any text is not learned.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -108,7 +107,7 @@ def learn_languages(
     labelled = examples.dropna(subset="lang").select(
         F.col("lang").cast("string"), whole_text().alias("text")
     )
-    longest = labelled.mapInArrow(
+    longest = _sample(labelled.where(F.col("text") != ""), max_bytes).mapInArrow(
         lambda batches: _count_grams(batches, order), "lang string, gram bigint, count bigint"
     )
     endings = [
@@ -116,9 +115,7 @@ def learn_languages(
         for size in range(1, order + 2)
     ]
     every = _summed(longest).withColumn("gram", F.explode(F.array(*endings))).dropna(subset="gram")
-    counts, _ = settle(_summed(every), "grams")
-
-    nodes = _most_frequent(counts, max_nodes).groupBy("lang")
+    nodes = _summed(every).groupBy("lang")
     packed = nodes.agg(F.collect_list(F.struct("gram", "count")).alias("nodes")).toArrow()
     trees = {
         name.as_py(): ContextTree(*(part.to_numpy() for part in nodes.values.flatten()), order)
@@ -132,7 +129,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the language's probability if all are equally likely beforehand; of tied languages
     the first by name wins. A text that is null or has no letter gets ``und``, the score 0 and no
-    bits, as does every text if no language was learned. Ids may be null or repeated.
+    bits, as does every text if no language was learned. Ids may be null or repeated. A task needs
+    about forty times its longest text in memory.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -200,25 +198,17 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, max_nodes: int) -> DataFrame:
-    """Per language, the grams above the lowest count that keeps it within its share of nodes.
+def _sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
+    """Each language's rows up to the first band of hashes that fills its share.
 
-    A gram's endings are at least as frequent as the gram, so they stay with it.
+    Each band is a few percent wider than the one before, so a short histogram finds that band for
+    a language of any size.
     """
-    languages = counts.select("lang").distinct().count()
-    if languages > min(MAX_LANGUAGES, max_nodes // 256):
-        raise ValueError(f"{languages} languages are too many for a model of {max_nodes} nodes")
-    banded = counts.withColumn("band", F.floor(4 * F.log2("count")))
-    is_single_byte = F.col("gram") < 512
-    nodes = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    too_rare = (
-        banded.where(~is_single_byte)
-        .groupBy("lang", "band")
-        .count()
-        .withColumn("nodes", nodes)
-        .where(F.col("nodes") > max_nodes // max(languages, 1) - 256)
-        .groupBy("lang")
-        .agg(F.max("band").alias("too_rare"))
-    )
-    stays = is_single_byte | (F.col("band") > F.coalesce("too_rare", F.lit(-1)))
-    return banded.join(lookup(too_rare), "lang", "left").where(stays)
+    band = F.floor(16 * F.log1p(F.shiftrightunsigned(F.xxhash64("text"), 1)))
+    sizes = labelled.groupBy("lang", band.alias("band")).agg(F.sum(F.octet_length("text")))
+    sizes, _ = settle(sizes.toDF("lang", "band", "size"), "sizes")
+    share = max_bytes / max(sizes.select("lang").distinct().count(), 1)
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("band")) - F.col("size")
+    needed = sizes.withColumn("before", before).where(F.col("before") < share)
+    limits = MeasuredSide(needed.groupBy("lang").agg(F.max("band").alias("last")))
+    return join_measured(labelled, limits, ["lang"]).where(band <= F.col("last")).drop("last")

@@ -1,5 +1,7 @@
 """Code lengths are those of the textbook model, and they tell unseen texts' languages."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from labtally.llm.language_id import identify_languages, learn_languages
 from labtally.llm.queries import document_languages, read_table
 from labtally.llm.texts import Texts
 from tests.llm.brute_force import partial_match_chances
-from tests.llm.samples import LONG_TEXT, table
+from tests.llm.samples import HUGE_TEXT, prose, table
 
 LABELLED = "lang string, text string"
 
@@ -42,18 +44,36 @@ def test_code_lengths_equal_coding_byte_by_byte(model):
     np.testing.assert_allclose(model.code_lengths(Texts.of(pa.array(texts))), expected)
 
 
-def test_a_pruned_tree_is_still_a_complete_code(examples, model):
-    pruned = learn_languages(examples, order=3, max_nodes=2 * (256 + 40))
+def test_every_tree_is_a_complete_code(model):
     for context in (b"", b"the", b"abr", b"xyz", b"r k"):
         texts = Texts.of(pa.array([context, *(context + bytes([byte]) for byte in range(256))]))
-        bits = pruned.code_lengths(texts)
+        bits = model.code_lengths(texts)
         np.testing.assert_allclose(np.exp2(bits[:, :1] - bits[:, 1:]).sum(axis=1), 1)
-    assert not np.allclose(bits, model.code_lengths(texts))
+
+
+def test_thousands_of_languages_keep_all_their_grams(spark):
+    chance = random.Random(17)
+    rows = [(f"l{number:04}", prose(chance, 4)) for number in range(5_000)]
+    model, text = learn_languages(table(spark, rows, LABELLED)), rows[7][1].encode()
+    expected = [-np.log2(partial_match_chances([one.encode()], text, 3)).sum() for _, one in rows]
+    np.testing.assert_allclose(model.code_lengths(Texts.of(pa.array([text])))[:, 0], expected)
+
+
+def test_the_bound_is_on_whole_rows_and_spares_a_small_language(spark):
+    letters = [chr(octet) for octet in range(28, 128)]
+    rows = [*(("big", letter * 10) for letter in letters), ("small", "ab"), ("small", "cd")]
+    model = learn_languages(table(spark, rows, LABELLED), max_bytes=400)
+    big, small = model.code_lengths(Texts.of(pa.array(letters)))
+    drawn = [letter.encode() * 10 for letter, bits in zip(letters, big) if bits < big.max()]
+    assert 20 <= len(drawn) <= 25
+    for bits, seen in ((big, drawn), (small, [b"ab", b"cd"])):
+        chances = [partial_match_chances(seen, letter.encode(), 3)[0] for letter in letters]
+        np.testing.assert_allclose(bits, -np.log2(chances))
 
 
 def test_odd_rows(spark, model):
     rows = [(1, "the dog"), (1, "the dog"), (None, "die küche"), (2, None), (3, ""), (4, "12 😀 ?")]
-    found = identify_languages(table(spark, [*rows, (5, LONG_TEXT)]), model).collect()
+    found = identify_languages(table(spark, [*rows, (5, HUGE_TEXT)]), model).collect()
     assert [row.lang_pred for row in found[:-1]] == ["en", "en", "de", "und", "und", "und"]
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 <= row.score <= 1 for row in found)
     assert identify_languages(table(spark, {}), model).collect() == []
