@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labtally.llm.corpus import settle, whole_text
+from labtally.llm.token_bounds import most_tokens
+from labtally.llm.vocabulary import Vocabulary
 from labtally.operators.hot_keys import HotKeys
 from labtally.operators.lookups import union_all
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
-# The two markers, the role and two line breaks.
+# What a turn adds to a caller's count of its text: two markers, the role and two line breaks.
 TEMPLATE_TOKENS = 5
 
 BUDGET = 1024
@@ -30,8 +32,8 @@ HISTORY = 256
 # A conversation with more turns than this is never brought into one task.
 _ORDINARY_TURNS = 1024
 
-# Its running sums are taken within stretches of so many turn numbers first.
-_SECTION_TURNS = 1024
+# Its running sums are taken within sections first, whose borders go by this much of a text.
+_BORDER_CHARACTERS = 256
 
 # Its turns meet their windows in cells of so many budgets' tokens.
 _CELL_BUDGETS = 32
@@ -50,22 +52,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*\|)", r"<$1")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """One token for up to four letters, three digits, a line break or any other visible sign."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\p{N}{1,3}|\S|\n"))
-
-
 def format_conversations(
     turns: DataFrame,
     budget: int = BUDGET,
     history: int = HISTORY,
-    tokens: Column | None = None,
+    tokens: Column | Vocabulary | None = None,
 ) -> DataFrame:
     """Windows over ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), one per row.
 
     Each window has the conversation's opening system turn, if any; then up to ``history`` tokens of
-    turns that an earlier window had; then its own turns. ``tokens`` counts a turn's text, and by
-    default is an estimate. The columns are:
+    turns that an earlier window had; then its own turns.
+
+    ``tokens`` may be a column with the exact count of each text. Otherwise a turn with its markers
+    is charged the most that it can take under that vocabulary, or under any byte-level one. So no
+    window is longer than it says, but it may be shorter. The columns are:
 
     - ``conv_id`` and ``first_turn``, the place from 0 of the window's first own turn;
     - ``text``, and its ``n_tokens``;
@@ -75,7 +75,7 @@ def format_conversations(
 
     Rows are ordered by turn, null last, then by role and text. Repeated rows are separate turns. A
     null role or text is empty. Rows without ``conv_id`` belong nowhere and are left out.
-    A long conversation is split over tasks by its turn numbers, so those should mostly differ.
+    A long conversation is split over tasks, also if its turn numbers are equal or null.
     """
     return union_all(window_tables(turns, budget, history, tokens))
 
@@ -84,7 +84,7 @@ def window_tables(
     turns: DataFrame,
     budget: int = BUDGET,
     history: int = HISTORY,
-    tokens: Column | None = None,
+    tokens: Column | Vocabulary | None = None,
 ) -> list[DataFrame]:
     """:func:`format_conversations` for the ordinary conversations, and for the long ones if any.
 
@@ -92,13 +92,16 @@ def window_tables(
     """
     if budget < 1 or history < 0:
         raise ValueError("budget must be positive and history must not be negative")
-    counted = estimated_tokens(escape(whole_text())) if tokens is None else tokens
+    if isinstance(tokens, Column):
+        charged = F.greatest(tokens.cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS
+    else:
+        charged = most_tokens(_block(whole_text("role"), whole_text()), tokens).cast("bigint")
     clean = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
-        (F.greatest(counted.cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
+        charged.alias("tokens"),
     )
     long_ones = HotKeys(clean, "conv_id", _ORDINARY_TURNS)
     if not long_ones:
@@ -129,6 +132,17 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"new_turns": F.transform(new, parsed), "loss_texts": masked})
 
 
+def in_sections(turns: DataFrame) -> DataFrame:
+    """Add a ``section`` that rises with the order of turns, and holds one task's share of them."""
+    start = F.left("text", F.lit(_BORDER_CHARACTERS))
+    # Where that is the whole text, equal rows can go to different sections.
+    origin = F.when(F.length("text") < _BORDER_CHARACTERS, F.struct("tokens", "origin"))
+    ranged = turns.withColumn("origin", F.spark_partition_id()).repartitionByRange(
+        "conv_id", "turn", "role", start, origin
+    )
+    return settle(ranged.drop("origin").withColumn("section", F.spark_partition_id()), "ranged")[0]
+
+
 def _ordinary_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
     """The windows of conversations that one task can hold. The join's sides share one shuffle."""
     in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
@@ -142,7 +156,7 @@ def _ordinary_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
 
 def _spread_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
     """The windows of conversations of any length, a section or a cell at a time."""
-    turns = turns.withColumn("section", _quotient("turn", _SECTION_TURNS))
+    turns = in_sections(turns)
     section = ["conv_id", "section"]
     in_order = Window.partitionBy(*section).orderBy(*_TURN_ORDER)
     placed, _ = settle(_placed(turns.join(_sections(turns), section), in_order), "turns")

@@ -88,13 +88,14 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Format conversations, and sum up per conversation what can be read back from its windows.
 
     A digest needs its text in one piece, so this audit, unlike the formatting, gathers each
     conversation.
     """
-    return union_all(_window_digests(windows) for windows in window_tables(turns))
+    vocabulary = Vocabulary.from_tokenizer_json(tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return union_all(map(_window_digests, window_tables(turns, tokens=vocabulary)))
 
 
 def _window_digests(windows: DataFrame) -> DataFrame:
