@@ -2,8 +2,9 @@
 
 Most windows of words occur once, and grouping them all would shuffle several times the corpus. A
 first pass therefore only sketches them. The sketch never underestimates, so every repeated window
-passes it, along with about two in a hundred of the others. A second pass groups just those by a
-128-bit fingerprint, first within each block and then across blocks, to find the earliest of each.
+passes it, along with about two in a hundred of the others. A second pass groups just those, first
+within each block and then across blocks, to find the earliest of each. It goes by the sketch's key
+together with a secret fingerprint of the words, which is independent of that key: 128 bits in all.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from labtally.llm.arrays import (
 from labtally.llm.blocks import QUESTIONS, Block, Blocks, Topic
 from labtally.llm.corpus import Corpus
 from labtally.llm.count_min import frequencies, sketch_keys
+from labtally.llm.fingerprints import Fingerprints
 from labtally.llm.texts import Texts, Words
 
 _BYTES_PER_WORD = 6
@@ -40,22 +42,23 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the other words joined by spaces.
     A null text has no words, and one with fewer than ``window`` loses none. Null and repeated ids
-    are treated as :class:`Corpus` says.
+    are treated as :class:`Corpus` says. A task needs about thirty times its longest text in memory.
     """
     if window < 1:
         raise ValueError("window must be positive")
     corpus = Corpus(documents)
     blocks = Blocks(corpus.texts, corpus.text_bytes)
     inquiry = blocks.inquiry(_SEEN_BEFORE, _BYTES_PER_WORD)
+    fingerprints = Fingerprints()
 
     def report_suspects(block: Block) -> dict:
-        suspects = _Suspects(block, _Windows(block.texts, window))
+        suspects = _Suspects(block, _Windows(block.texts, window), fingerprints)
         return inquiry.ask(block, suspects.sightings["key"], suspects.sightings)
 
     def cut(block: Block) -> dict:
         windows = _Windows(block.texts, window)
         words = windows.words
-        starts = _Suspects(block, windows).repeats(block.answers(_SEEN_BEFORE))
+        starts = _Suspects(block, windows, fingerprints).repeats(block.answers(_SEEN_BEFORE))
         is_removed = covered(starts, starts + window, len(words.starts))
         return {
             "doc_id": block.ids,
@@ -77,21 +80,20 @@ class _Windows:
         self.words = Words(texts)
         self.starts = ranges(self.words.offsets[:-1], np.maximum(self.words.counts - width + 1, 0))
         self._width = width
-        self._hashes = self.words.hashes()
-        self.keys = mix(rolling_hash(self._hashes, width)[self.starts])
+        self.keys = mix(rolling_hash(self.words.hashes(), width)[self.starts])
 
-    def checks(self, starts: np.ndarray) -> np.ndarray:
-        """The other half of the fingerprint."""
-        return rolling_hash(reseeded(self._hashes, 1), self._width)[starts]
+    def checks(self, starts: np.ndarray, fingerprints: Fingerprints) -> np.ndarray:
+        """What tells the windows at some starts apart where their keys do not."""
+        return fingerprints.of_runs(fingerprints.of_words(self.words), self._width)[starts]
 
 
 class _Suspects:
     """A block's windows that may be repeated, and as ``sightings`` the first of each kind."""
 
-    def __init__(self, block: Block, windows: _Windows) -> None:
+    def __init__(self, block: Block, windows: _Windows, fingerprints: Fingerprints) -> None:
         chosen = np.flatnonzero(frequencies(block, windows.keys))
         starts, keys = windows.starts[chosen], windows.keys[chosen]
-        checks = windows.checks(starts)
+        checks = windows.checks(starts, fingerprints)
         order, offsets = _grouped(keys, checks)
         self._starts = starts
         self._firsts = np.minimum.reduceat(order, offsets[:-1])

@@ -4,6 +4,7 @@ One suffix array over a corpus fits nowhere, but equal strings need only meet in
 
 1. Texts are cut into ``segments``, so that equal windows lie in segments with the same anchor.
    Segments whose anchor is certain to be unique go no further, and equal ones are kept once.
+   Those are known by their anchor together with a secret fingerprint of all their bytes.
 2. The others are dealt by anchor into portions of bounded size. Each portion gets a
    ``suffix_array``, in which equal windows are neighbours, and these are compared byte by byte.
 3. An anchor with more text than a portion holds, such as a line that a third of all documents
@@ -18,7 +19,6 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from labtally.llm.arrays import list_array, offsets_of, portions, ranges, run_of
 from labtally.llm.blocks import Block, Blocks
 from labtally.llm.corpus import Corpus, settle, whole_text
 from labtally.llm.count_min import frequencies, sketch_keys
+from labtally.llm.fingerprints import Fingerprints
 from labtally.llm.segments import Segments
 from labtally.llm.suffix_array import suffix_array
 from labtally.llm.texts import Texts
@@ -57,7 +58,8 @@ def remove_repeated_bytes(
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the longest removed runs, with
     ``start`` from 0 and ``end``) and ``kept``, the other bytes, which may be cut within a
-    character. A null text is empty. Null and repeated ids are treated as :class:`Corpus` says.
+    character. A null text is empty. Null and repeated ids are treated as :class:`Corpus` says. A
+    task needs about fifty times its longest text in memory.
     """
     corpus = Corpus(documents)
     text = F.col("text").cast("binary")
@@ -140,6 +142,7 @@ def _search(
 
 def _shared_places(blocks: Blocks, window: int, anchor_bytes: int) -> DataFrame:
     """Where the segments stand whose anchor may recur. A block gives each distinct text once."""
+    fingerprints = Fingerprints()
 
     def locate(block: Block) -> dict:
         cut = Segments(block.texts, window, anchor_bytes)
@@ -148,7 +151,7 @@ def _shared_places(blocks: Blocks, window: int, anchor_bytes: int) -> DataFrame:
         starts, text, data = cut.start[chosen], cut.text[chosen], block.texts.data.tobytes()
         bounds = zip(starts.tolist(), (starts + cut.length[chosen]).tolist())
         contents = [data[start:end] for start, end in bounds]
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+        digests = fingerprints.of_strings(np.array(contents, object)).view(np.int64)
         anchors = cut.anchor[chosen].view(np.int64)
         order = np.lexsort((digests, anchors))
         is_copy = np.ones(len(chosen), bool)
