@@ -5,15 +5,22 @@ If both prefixes are made ``m - 1`` longer, they must share ``m``. Longer prefix
 but leave fewer pairs to verify, so each document picks the ``m`` that its own lists make cheapest
 (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 
+How late in its set a shingle stands limits the size of any partner that it can lead to. The smaller
+set of a pair is therefore *at home* only in the lists of a much shorter prefix, and the larger one
+*visits* only the bands of sizes that it could match. Pages that share a template but differ too
+much are at home in none of the template's lists, and so never meet.
+
 Equal sets are joined as one. To find groups, a family of near copies is not joined pair by pair
 either: its members are first verified against its most central one, and after that only pairs
 from different groups are looked at. No link that would connect anything is missed.
 
-Shingles are compared by 64-bit hashes.
+The filters go by secret 64-bit fingerprints, and equal sets by two independent ones. Every other
+link is verified on the words themselves.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from itertools import pairwise
 
@@ -23,14 +30,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.llm.arrays import mix, offsets_of, owners, ranges, rolling_hash, run_offsets, sums
+from labtally.llm.arrays import offsets_of, owners, ranges, run_offsets, sums
 from labtally.llm.blocks import Block, Blocks
 from labtally.llm.corpus import Corpus, settle
 from labtally.llm.count_min import frequencies, sketch_keys
+from labtally.llm.fingerprints import Fingerprints, Numbering
 from labtally.llm.linking import linked_groups
 from labtally.llm.texts import Texts, Words
 from labtally.operators.hot_keys import with_totals
 from labtally.operators.lookups import Shortlist
+from labtally.session import shuffle_partitions
 from labtally.sources.storage import scratch_scope
 
 MAX_MATCHES = 6
@@ -42,6 +51,10 @@ CROWD = 16
 SLICE_DOCUMENTS = 1024
 LOT_SHINGLES = 2**17
 
+# The sizes that one set can match span about so many bands of a crowd.
+_BANDS = 2
+_TASK_MEETINGS, _MAX_TASKS = 2**22, 2**16
+
 # Of the documents that share one more shingle by chance, the share that has the next one too. It is
 # high because shingles overlap.
 _CHANCE_OF_ANOTHER = 0.25
@@ -59,7 +72,10 @@ class JaccardJoin:
 
     Words are parted by ASCII white space, with A to Z in lower case. A text with fewer words than
     ``width`` is one shingle. One that is null or has no words has none, and is linked with nothing.
-    Null and repeated ids are treated as :class:`Corpus` says.
+    Null and repeated ids are treated as :class:`Corpus` says. A task needs about thirty times its
+    longest text in memory.
+
+    ``meetings`` tells how often two documents met in a list during the latest search for links.
     """
 
     def __init__(self, documents: DataFrame, width: int = 5, threshold: float = 0.8) -> None:
@@ -73,6 +89,7 @@ class JaccardJoin:
         copies = with_totals(linkable, ["digest"], representative=F.min("doc_id"))
         self._copies, _ = settle(copies.drop("digest"), "copies")
         self._postings, self._longest_list = self._index()
+        self.meetings = 0
 
     def members(self) -> DataFrame:
         """Each ``doc_id``, its ``n_shingles``, and as ``representative`` its set's least id."""
@@ -117,24 +134,32 @@ class JaccardJoin:
         postings = sets.select("*", F.posexplode("tokens").alias("step", "token")).select(
             "token", "doc_id", "size", position.alias("position")
         )
+        # The least number of matches at which a posting is in its prefix, and at which it is home.
+        overlap = _share_of_size(self._threshold)
+        among_equals = _share_of_size(2 * self._threshold / (1 + self._threshold))
+        remaining = F.col("size") - F.col("position")
+        needed_from, home_from = overlap - remaining + 1, among_equals - remaining + 1
         listed = with_totals(
             postings,
             ["token"],
             listed=F.count("*"),
+            homes=F.count_if(home_from <= 1),
             slices=F.ceil(F.count("*") / SLICE_DOCUMENTS),
             lots=F.ceil(F.sum("size") / LOT_SHINGLES),
         )
         listed, _ = settle(listed.where("listed > 1"), "lists")
 
-        top, bottom = self._threshold.as_integer_ratio()
-        overlap = F.call_function("div", F.col("size") * top + bottom - 1, F.lit(bottom))
-        needed_from = F.col("position") - (F.col("size") - overlap) + 1
         plans = listed.groupBy("doc_id", "size").agg(
-            F.least(_cheapest_matches(needed_from), overlap).alias("matches")
+            F.least(_cheapest_matches(needed_from, home_from), overlap).alias("matches"),
+            F.max(remaining).alias("shareable"),
         )
-        planned = listed.join(plans.drop("size"), "doc_id").where(needed_from <= F.col("matches"))
+        top, bottom = self._threshold.as_integer_ratio()
+        reach = F.least(remaining + F.col("matches") - 1, "shareable")
+        partner = F.call_function("div", reach * (top + bottom), F.lit(top)) - F.col("size")
+        planned = listed.join(plans.drop("size"), "doc_id").withColumn("largest_partner", partner)
+        hopeful = planned.where(F.col("largest_partner") >= overlap).drop("homes", "shareable")
         postings, found = settle(
-            planned.join(sets.select("doc_id", "parity"), "doc_id"),
+            hopeful.join(sets.select("doc_id", "parity"), "doc_id"),
             "postings",
             longest=F.max("listed"),
         )
@@ -162,34 +187,55 @@ class JaccardJoin:
     def _remaining_candidates(self, groups: DataFrame | None) -> DataFrame:
         """The pairs that meet in a list and are not yet known to be in one of the ``groups``.
 
-        Members of a crowd's largest group are set only against its other members. Both sides are
-        sliced, so that a task meets a bounded number of each.
+        A band's homes are sliced into columns and its visitors into rows, so a tile has a bounded
+        number of each. The homes of its largest group take the last columns, which the visitors of
+        that group leave out.
         """
-        postings = self._postings.withColumn("group", F.col("doc_id"))
-        if groups is None:
-            postings = postings.withColumns({"inside": F.lit(False), "outer": F.col("slices")})
-        else:
-            postings = _with_largest_groups(postings, groups)
-        entry = _entry().withField("group", F.col("group"))
-        outsiders = postings.where(~F.col("inside")).select(
-            "token",
-            entry.alias("a"),
-            _slice("doc_id", "outer").alias("row"),
-            _each_of("slices").alias("column"),
+        entries, found = settle(
+            _with_band_plans(self._banded(groups)),
+            "open",
+            meetings=F.sum(F.when(F.col("visited") > 0, F.col("hosts"))),
         )
-        everyone = postings.select(
-            "token",
-            "listed",
-            "lots",
-            "inside",
-            entry.alias("b"),
-            _each_of("outer").alias("row"),
-            _slice("doc_id").alias("column"),
+        self.meetings = found["meetings"] or 0
+        entry = _entry().withField("group", F.col("group"))
+        tile = ["token", "band", "column", "row"]
+        visitors = (
+            entries.where(F.col("visited") > 0)
+            .withColumn("column", _each_of("visited"))
+            .withColumn("rows", F.expr("if(`column` < outer_columns, all_rows, outer_rows)"))
+            .select(*tile[:3], _slice("doc_id", "rows").alias("row"), entry.alias("a"))
         )
-        meetings = outsiders.join(everyone, ["token", "row", "column"]).where(
-            "a.group != b.group AND (inside OR a.doc_id < b.doc_id)"
+        column = F.when(F.col("inside"), F.col("outer_columns") + _slice("doc_id", "inner_columns"))
+        homes = (
+            entries.where("is_home")
+            .withColumn("column", column.otherwise(_slice("doc_id", "outer_columns")))
+            .select(*tile[:3], "listed", "lots", entry.alias("b"))
+            .join(visitors.select(tile).distinct(), tile[:3])
         )
-        return self._candidates(meetings, ordered=True)
+        # A tile is few bytes but many pairs, so the tasks are not left to be merged by size.
+        tasks = max(shuffle_partitions(entries), min(self.meetings // _TASK_MEETINGS, _MAX_TASKS))
+        meetings = visitors.repartition(tasks, *tile).join(homes.repartition(tasks, *tile), tile)
+        is_due = "a.group != b.group AND struct(b.size, b.doc_id) < struct(a.size, a.doc_id)"
+        return self._candidates(meetings.where(is_due), ordered=True)
+
+    def _banded(self, groups: DataFrame | None) -> DataFrame:
+        """Each posting with its ``group``, in each ``band`` of sizes up to its own that it fits.
+
+        It ``is_home`` in its own band if it could match a set as large as itself.
+        """
+        postings = self._postings.withColumn("group", F.col("doc_id"))
+        if groups is not None:
+            postings = postings.join(groups.toDF("doc_id", "root"), "doc_id", "left")
+            postings = postings.withColumn("group", F.coalesce("root", "group")).drop("root")
+        band_width = max(-math.log(self._threshold) / _BANDS, 1e-3)
+
+        def band(size: Column) -> Column:
+            return F.when(F.col("listed") > CROWD, F.floor(F.ln(size) / band_width)).otherwise(0)
+
+        size, partner = F.col("size"), F.col("largest_partner")
+        fitting = F.sequence(band(_share_of_size(self._threshold)), band(F.least(size, partner)))
+        is_home = (partner >= size) & (F.col("band") == band(size))
+        return postings.withColumn("band", F.explode(fitting)).withColumn("is_home", is_home)
 
     def _candidates(self, meetings: DataFrame, ordered: bool = False) -> DataFrame:
         """The pairs whose entries ``a`` and ``b`` meet early enough in enough lists.
@@ -240,15 +286,17 @@ class JaccardJoin:
         )
 
 
-def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed shingles of each text, ascending, and the offsets between texts."""
+def shingle_sets(
+    texts: Texts, width: int, names: Fingerprints | Numbering
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of each text's distinct shingles, ascending, and the offsets between texts."""
     words = Words(texts.lower_ascii())
     # Blanks after each text fill up the one shingle of a text that is too short.
     firsts = offsets_of(words.counts + width - 1)
     spaced = np.zeros(firsts[-1], np.uint64)
-    spaced[ranges(firsts[:-1], words.counts)] = words.hashes()
+    spaced[ranges(firsts[:-1], words.counts)] = names.of_words(words)
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    shingles = mix(rolling_hash(spaced, width)[ranges(firsts[:-1], counts)])
+    shingles = names.of_runs(spaced, width)[ranges(firsts[:-1], counts)]
     offsets = offsets_of(counts)
     for start, end in pairwise(offsets.tolist()):
         shingles[start:end].sort()
@@ -263,19 +311,23 @@ def _described_sets(corpus: Corpus, width: int, threshold: Fraction) -> DataFram
     ``tokens`` is the longest prefix that may be chosen, without the shingles at its head that no
     other document has. A set whose shortest prefix has only such shingles has no link.
     """
+    first, second = Fingerprints(), Fingerprints()
 
     def describe(block: Block) -> dict:
-        shingles, offsets = shingle_sets(block.texts, width)
+        shingles, offsets = shingle_sets(block.texts, width, first)
         levels = frequencies(block, shingles)
         sizes, unique = np.diff(offsets), sums(levels == 0, offsets)
         spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
+        linkable = np.flatnonzero((unique <= spare) & (sizes > 0))
+        again = Texts.of(block.texts.to_binary().take(linkable))
+        checks, borders = shingle_sets(again, width, second)
         digests, parities, prefixes = ([None] * len(sizes) for _ in range(3))
-        for at in np.flatnonzero((unique <= spare) & (sizes > 0)):
+        for at, check in zip(linkable, np.split(checks, borders[1:-1])):
             own = slice(offsets[at], offsets[at + 1])
             tokens = shingles[own].view(np.int64)
             rare_first = np.argsort(levels[own], kind="stable")
             cells = np.bincount(tokens & (64 * _PARITY_WORDS - 1), minlength=64 * _PARITY_WORDS)
-            digests[at] = xxhash.xxh3_128_digest(tokens)
+            digests[at] = xxhash.xxh3_64_digest(tokens) + xxhash.xxh3_64_digest(check)
             parities[at] = np.packbits(cells & 1).view(np.int64)
             prefixes[at] = tokens[rare_first[unique[at] : spare[at] + MAX_MATCHES]]
         return {
@@ -288,19 +340,22 @@ def _described_sets(corpus: Corpus, width: int, threshold: Fraction) -> DataFram
         }
 
     blocks = Blocks(corpus.texts, corpus.text_bytes)
-    estimates = sketch_keys(blocks, lambda texts: shingle_sets(texts, width)[0], _BYTES_PER_WORD)
+    estimates = sketch_keys(
+        blocks, lambda texts: shingle_sets(texts, width, first)[0], _BYTES_PER_WORD
+    )
     return settle(blocks.apply(describe, _SETS, estimates), "sets")[0]
 
 
-def _cheapest_matches(needed_from: Column) -> Column:
+def _cheapest_matches(needed_from: Column, home_from: Column) -> Column:
     """The number of matches at which a document's lists and candidates together cost least.
 
-    Reading a list costs its length, and verifying a candidate the size of the set. ``needed_from``
-    is the least number of matches whose prefix has a given posting.
+    A posting meets its whole list from ``home_from`` matches on, and the list's homes from
+    ``needed_from`` on. Verifying a candidate costs the size of the set.
     """
 
     def cost(matches: int) -> Column:
-        read = F.sum(F.when(needed_from <= matches, F.col("listed") - 1).otherwise(0))
+        met = F.when(home_from <= matches, F.col("listed") - 1)
+        read = F.sum(met.when(needed_from <= matches, F.col("homes")).otherwise(0))
         candidates = read * _CHANCE_OF_ANOTHER ** (matches - 1)
         return read + candidates * F.col("size")
 
@@ -311,32 +366,56 @@ def _cheapest_matches(needed_from: Column) -> Column:
     return F.least(*choices)["matches"]
 
 
-def _with_largest_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Mark who is ``inside`` the largest group of a crowd, and give the others ``outer`` slices.
+def _with_band_plans(entries: DataFrame) -> DataFrame:
+    """Add how each band is sliced, and whether an entry is ``inside`` the band's largest group.
 
-    A crowd that is all one group has nothing left to find, and is dropped.
+    ``visited`` is the number of columns that an entry visits, and ``hosts`` that of their homes. A
+    band without homes, or that is all one group, has nothing to find and is dropped.
     """
-    postings = postings.join(groups.toDF("doc_id", "root"), "doc_id", "left").withColumns(
-        {"group": F.coalesce("root", "group"), "slice": _slice("doc_id")}
-    )
-    outer = F.ceil((F.sum("count") - F.max("count")) / SLICE_DOCUMENTS)
-    crowds = (
-        postings.where(F.col("listed") > CROWD)
-        .groupBy("token", "slices", "group")
-        .count()
-        .groupBy("token", "slices")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), outer.alias("outer"))
-        .select("token", "largest", "outer", _each_of("slices").alias("slice"))
+    band, at_home = ["token", "band", "slices"], F.col("is_home")
+    plans = (
+        entries.groupBy(*band, "group")
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(at_home).alias("homes"),
+            F.min(F.when(at_home, F.col("size"))).alias("least"),
+            F.max(F.when(at_home, F.col("largest_partner"))).alias("most"),
+        )
+        .groupBy(band)
+        .agg(
+            F.max(F.struct("entries", "homes", "group")).alias("main"),
+            *(F.sum(name).alias(name) for name in ("entries", "homes")),
+            F.min("least").alias("least"),
+            F.max("most").alias("most"),
+        )
+        .where("homes > 0 AND entries > main.entries")
+        .withColumn("slice", _each_of("slices"))
     )
-    marked = postings.join(crowds, ["token", "slice"], "left").withColumns(
-        {"inside": F.expr("`group` <=> largest"), "outer": F.coalesce("outer", "slices")}
+    inside = F.col("group") == F.col("main.group")
+    outer_homes = F.col("homes") - F.col("main.homes")
+    hosts = F.when(inside, outer_homes).otherwise(F.col("homes"))
+    may_match = F.expr("size BETWEEN `least` AND most AND largest_partner >= `least`")
+    sliced = {
+        "all_rows": F.col("entries"),
+        "outer_rows": F.col("entries") - F.col("main.entries"),
+        "inner_columns": F.col("main.homes"),
+        "outer_columns": outer_homes,
+    }
+    slices = {name: F.ceil(number / SLICE_DOCUMENTS) for name, number in sliced.items()}
+    columns = slices["outer_columns"] + F.when(inside, 0).otherwise(slices["inner_columns"])
+    planned = entries.withColumn("slice", _slice("doc_id")).join(plans, [*band, "slice"])
+    return planned.where(at_home | may_match).select(
+        *entries.columns,
+        inside.alias("inside"),
+        hosts.alias("hosts"),
+        F.when(may_match, columns).otherwise(0).alias("visited"),
+        *(number.alias(name) for name, number in slices.items()),
     )
-    return settle(marked.where(F.col("outer") > 0).drop("root", "slice", "largest"), "open")[0]
 
 
 def _links_among(pairs: pa.Table, texts: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     texts = texts.sort_by("doc_id")
-    shingles, offsets = shingle_sets(Texts.of(texts["text"]), width)
+    shingles, offsets = shingle_sets(Texts.of(texts["text"]), width, Numbering())
     sets = np.split(shingles, offsets[1:-1])
     a, b = (np.searchsorted(texts["doc_id"].to_numpy(), pairs[end].to_numpy()) for end in "ab")
     shared = np.array([_overlap(sets[one], sets[other]) for one, other in zip(a, b)], np.int64)
@@ -351,6 +430,12 @@ def _overlap(one: np.ndarray, other: np.ndarray) -> int:
     return np.count_nonzero(merged[1:] == merged[:-1])
 
 
+def _share_of_size(share: Fraction) -> Column:
+    """That share of a set's size, rounded up."""
+    top, bottom = share.as_integer_ratio()
+    return F.call_function("div", F.col("size") * top + bottom - 1, F.lit(bottom))
+
+
 def _entry() -> Column:
     return F.struct("doc_id", "size", "position", "matches", "parity")
 

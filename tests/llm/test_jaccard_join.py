@@ -42,6 +42,19 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, texts, width, threshold)
     assert len({row.matches for row in join.required_matches().collect()}) > 2
 
 
+@pytest.mark.parametrize(("width", "threshold", "own"), [(3, 0.9, 9), (5, 0.8, 21)])
+def test_pages_of_one_template_do_not_meet_in_its_lists(spark, width, threshold, own):
+    """Most pages have just too many words of their own to link, each shared with one other page."""
+    chance = random.Random(18)
+    template, parts = prose(chance, 186), [prose(chance, own, 10**9) for _ in range(1_501)]
+    pages = [f"{one} {template} {other}" for one, other in zip(parts, parts[1:])]
+    close = [f"{template} {prose(chance, own - chance.randrange(3), 10**9)}" for _ in range(500)]
+    join = JaccardJoin(table(spark, enumerate([*pages, *close])), width, threshold)
+    least = dict(join.components().select("doc_id", "component_id").collect())
+    assert least == {key: min(key, len(pages)) for key in range(2_000)}
+    assert join.meetings < 40 * len(least)
+
+
 def test_the_threshold_is_inclusive_and_the_least_id_survives(spark):
     words = [f"w{number}" for number in range(30)]
     texts = {1: words[:9], 2: words[:10], 3: words[10:18], 4: words[10:19], 5: [], 6: []}
