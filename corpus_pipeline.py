@@ -35,12 +35,18 @@ def without_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the least id of each group that is linked by 80% of its five-word shingles.
+
+    Null and empty texts are linked with nothing, so all of them stay.
+    """
     return JaccardJoin(docs, width=5, threshold=0.8).survivors()
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all strings of 200 bytes that occur twice, and bring ``n_chars`` up to date."""
+    """Cut out all strings of 200 bytes that occur twice, and bring ``n_chars`` up to date.
+
+    A null text stays null, and a document stays even if nothing is left of its text.
+    """
     stripped = strip_repeated_text(docs)
     if "n_chars" not in docs.columns:
         return stripped
@@ -48,7 +54,10 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and return each piece with its ``ids`` and its place in a 2048-token sequence."""
+    """Tokenise, and return each piece with its ``ids`` and its place in a 2048-token sequence.
+
+    A null or empty text, also one that the stage before has emptied, is a piece of the lone id 0.
+    """
     vocabulary = Vocabulary.from_tokenizer_json(tokenizer_file("byte_bpe_50k.json"))
     return pack_pieces(cut_documents(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids")))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from labtally.llm.arrays import offsets_of, owners, ranges
 from labtally.llm.bpe import Codec, id_column
-from labtally.llm.corpus import Corpus, settle
+from labtally.llm.corpus import Corpus, column_named, settle
 from labtally.llm.tasks import map_texts
 from labtally.llm.texts import Texts
 from labtally.llm.vocabulary import Vocabulary
@@ -86,9 +86,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rows are partitioned.
     """
     names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    keyed = pieces.select(
-        "doc_id", "piece", F.col("length").cast("bigint"), F.struct(*names).alias("row")
-    )
+    row = F.struct(*map(column_named, names)).alias("row")
+    keyed = pieces.select("doc_id", "piece", F.col("length").cast("bigint"), row)
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     keyed, found = settle(keyed, "pieces", misfits=F.count_if(~fits))
     if found["misfits"]:
