@@ -12,6 +12,7 @@ expression applies both:
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable
 from itertools import groupby
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from labtally.llm.vocabulary import Vocabulary
 
+_VOWELS = "aeio"
+
 
 def most_tokens(text: Column, vocabulary: Vocabulary | None = None) -> Column:
     """At least the number of the text's tokens. Without a vocabulary, it holds for every one."""
@@ -34,16 +37,38 @@ def most_tokens(text: Column, vocabulary: Vocabulary | None = None) -> Column:
     is_reached = pc.equal(pc.list_value_length(vocabulary.merge(plain)), 1)
     tokens = sorted(plain.filter(is_reached).cast(pa.string()).to_pylist())
     word = _any_of(token[1:] for token in tokens if token[0] == " ")
-    pair = _any_of(token for token in tokens if token[0] != " " and len(token) == 2)
-    # A contraction can end a piece between two letters.
-    savings = rf" {word}(?![A-Za-z]|\P{{ASCII}})|(?<!'|'.){pair}([A-Za-z]?)"
+    pair = _pairs_among(set(tokens))
+    # The pair must not be where a contraction could end a piece between its letters.
+    savings = rf" {word}(?![A-Za-z\P{{ASCII}}])|(?:{pair})(?<!'...?)([A-Za-z]?)"
     return F.octet_length(F.regexp_replace(text, savings, "_$1"))
 
 
+def _pairs_among(tokens: set[str]) -> str:
+    """A pattern for the letters that form a token before, or after, every vowel.
+
+    That is most pairs in a text, and far quicker to test than a list of all.
+    """
+    before, after = (
+        "".join(
+            letter
+            for letter in string.ascii_lowercase
+            if tokens.issuperset((letter + vowel)[::way] for vowel in _VOWELS)
+        )
+        for way in (1, -1)
+    )
+    sides = ((before, _VOWELS), (_VOWELS, after))
+    return "|".join(f"[{left}][{right}]" for left, right in sides if left and right) or "(?!)"
+
+
 def _any_of(ascending: Iterable[str]) -> str:
-    """A pattern for some strings of letters, in which those with a common start share it."""
-    branches = [
-        first + _any_of(string[1:] for string in group) if first else ""
-        for first, group in groupby(ascending, lambda string: string[:1])
-    ]
+    """A pattern for some words, in which those with a common start share it.
+
+    Branches are tried one by one, so last letters form a class and the fullest branches come first.
+    """
+    groups = groupby(ascending, lambda word: word[:1])
+    rests = {first: [word[1:] for word in group] for first, group in groups}
+    last = "".join(first for first, rest in rests.items() if rest == [""])
+    longer = sorted(rests.keys() - {"", *last}, key=lambda first: (-len(rests[first]), first))
+    branches = [first + _any_of(rests[first]) for first in longer]
+    branches += [f"[{last}]"] * bool(last) + [""] * ("" in rests)
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches or ['(?!)'])})"
