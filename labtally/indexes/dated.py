@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from datetime import datetime
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +16,17 @@ from labtally.functions.dates import local_time
 from labtally.sources.storage import Location, scratch_scope
 from labtally.sources.tables import LabTables
 
+# Spark pushes no condition on a local time into Parquet, but one on this skips whole files.
+_FILE = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 class DatedIndex(ABC):
     """A folder that is derived from the value rows with no time, or with one before ``as_of``.
 
-    Whoever uses it takes the later rows from the source, by a condition that skips the old files.
-    So it is never updated, and stays right while rows are only added under their own times. Build
-    a new one when the later rows have become many, or when old rows were changed or removed.
+    Whoever uses it takes the later rows from the source, leaving out the files that had none and
+    have not changed since. So it is never updated, and stays right while rows are only added under
+    their own times. Build it from the source that it will serve, without a filter. Build a new one
+    when the later rows have become many, or when old rows were changed or removed.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -37,12 +42,18 @@ class DatedIndex(ABC):
         earlier = tables.values.where(F.col("lastupdated").isNull() | ~_is_later(as_of))
         with scratch_scope():
             facts = cls._write(tables.replace(values=earlier), folder, **options)
-        folder.create_file(cls._record_name(), json.dumps(facts | {"as_of": as_of.isoformat()}))
+        facts |= {"as_of": as_of.isoformat(), "covered_files": _covered_files(tables.values, as_of)}
+        folder.create_file(cls._record_name(), json.dumps(facts))
         return cls(folder)
 
-    def later_values(self, tables: LabTables) -> DataFrame:
-        """The source's value rows that the index does not cover."""
-        return tables.values.where(_is_later(self.as_of))
+    def later_values(self, tables: LabTables, since: datetime | None = None) -> DataFrame:
+        """The source's value rows from a local time on: by default, those that are not covered."""
+        rows, since = tables.values, since or self.as_of
+        covered = ", ".join(map(str, self.record["covered_files"]))
+        may_skip = since.replace(tzinfo=None) >= self.as_of.replace(tzinfo=None)
+        if covered and may_skip and _knows_its_files(rows):
+            rows = rows.where(f"{_FILE} NOT IN ({covered})")
+        return rows.where(_is_later(since))
 
     @classmethod
     @abstractmethod
@@ -56,3 +67,19 @@ class DatedIndex(ABC):
 
 def _is_later(as_of: datetime) -> Column:
     return F.col("lastupdated") >= local_time(as_of)
+
+
+def _covered_files(values: DataFrame, as_of: datetime) -> list[int]:
+    """A number for each file without later rows. The application holds their list anyway."""
+    if not _knows_its_files(values):
+        return []
+    files = values.groupBy(F.expr(_FILE)).agg(F.count_if(_is_later(as_of)).alias("later"))
+    return sorted(file for file, _ in files.where("later = 0").collect())
+
+
+def _knows_its_files(rows: DataFrame) -> bool:
+    try:
+        rows.selectExpr(_FILE)
+    except AnalysisException:
+        return False
+    return True

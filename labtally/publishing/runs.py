@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import EVENT, MONTH
 from labtally.functions.dates import local_time
-from labtally.indexes.shelves import records_in
+from labtally.indexes.shelves import Shelves, records_in
 from labtally.operators.changes import SiteMonths, around_events
 from labtally.operators.fields import placed_events
 from labtally.operators.lookups import Shortlist
@@ -32,7 +32,7 @@ from labtally.publishing.staging import stage_reports, stage_tally
 from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.catalog_store import open_store
-from labtally.sources.storage import output_folder, scratch_scope
+from labtally.sources.storage import Location, output_folder, scratch_scope
 from labtally.sources.tables import LabTables, Source, open_tables
 from labtally.sources.value_store import Store
 
@@ -157,8 +157,11 @@ def incremental_refresh(
     tables = open_tables(spark, source)
     publisher = Publisher(tables, open_target(tables, target), run_time, settings)
     entered = tables.events.where(F.col("created") >= local_time(since)).select(EVENT)
-    edited = tables.values.where(F.col("lastupdated") >= local_time(since)).select(EVENT)
-    changed = Shortlist(entered.union(edited).distinct(), EVENT)
+    if shelves is None:
+        edited = tables.values.where(F.col("lastupdated") >= local_time(since))
+    else:
+        edited = Shelves(Location(spark, shelves)).later_values(tables, since)
+    changed = Shortlist(entered.union(edited.select(EVENT)).distinct(), EVENT)
     events = placed_events(tables)
     touched = SiteMonths(changed.filter(events.where(around_events(changed.rows))))
 

@@ -1,5 +1,6 @@
 """Refreshes that follow a change: they read what it touches and publish what it alters."""
 
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -32,11 +33,13 @@ from tests.labs import (
     messy_lab,
     tag_list,
     unreadable,
+    write_rows,
 )
 
 LATER = datetime(2024, 2, 1, tzinfo=UTC)
 AS_OF = datetime(2021, 1, 1)
 FEBRUARY, MARCH, MAY = (date(2020, month, 1) for month in (2, 3, 5))
+VALUES = "trackedentitydatavalue"
 USUAL = {ORGANISM: "eco", SAMPLE: "BLOOD", WARD: "ICU"}
 FIGURES = ["dataelementid", "periodid", "sourceid", "value", "month(lastupdated)"]
 
@@ -171,6 +174,29 @@ def test_shelves_serve_events_that_have_moved_or_arrived_since(spark, lab, tmp_p
     assert texts == ["", "OPD", "Resistant", "URINE", "early", "kpn", "late"]
 
 
+def test_a_refresh_opens_no_file_that_the_shelves_cover(spark, lab, tmp_path):
+    lab.event(9, 1, "2020-02-20", USUAL)
+    *old, late = lab.rows[VALUES]
+    folder, shelves = lab.write(), str(tmp_path / "shelves")
+    files = tmp_path / "landing" / f"{VALUES}.parquet"
+    files.mkdir(parents=True)
+
+    def source() -> LabTables:
+        landed = LabTables.from_folder(spark, str(files.parent), verify=False).values
+        return LabTables.from_folder(spark, folder).replace(values=landed)
+
+    write_rows(old, VALUES, files / "old.parquet")
+    indexes.shelve_values(spark, source(), shelves, as_of=AS_OF)
+    write_rows([late | {"lastupdated": AS_OF}], VALUES, files / "new.parquet")
+    written = (files / "old.parquet").stat().st_mtime_ns
+    with unreadable([files / "old.parquet"]):
+        os.utime(files / "old.parquet", ns=(written, written))
+        values = publishing.incremental_refresh(
+            spark, source(), since=AS_OF, shelves=shelves, report=ORGANISM_REPORT, run_time=LATER
+        )
+    assert_rows(values.selectExpr(*FIGURES), (ECO, 7, 1, 3, 2))
+
+
 def test_a_refresh_from_shelves_equals_one_from_the_source(spark, messy_tables):
     refreshed = trials.shelved_refresh(spark, messy_tables)
     assert_matches_statement(refreshed, messy_tables, "incremental_refresh", min_rows=1)
