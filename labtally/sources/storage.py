@@ -61,6 +61,16 @@ class Location:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_end(self, size: int) -> bytes:
+        """The last bytes of this file, or of the folder's first visible entry if that is a file."""
+        matching = self._file_system.globStatus
+        entries = matching((self / "[^_.]*")._path) or matching(self._path)
+        if not entries or not entries[0].isFile():
+            return b""
+        with closing(self._file_system.open(entries[0].getPath())) as stream:
+            stream.seek(max(entries[0].getLen() - size, 0))
+            return bytes(stream.readAllBytes())
+
     def create_file(self, name: str, content: str | bytes) -> None:
         """Make a file appear in this folder whole, by writing it aside and renaming it."""
         pending, final = self / f"_{unique_name(name)}", self / name

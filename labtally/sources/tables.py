@@ -5,16 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cache, partial
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException, PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from labtally.errors import SourceError
 from labtally.session import side_by_side
 from labtally.sources.schemas import SCHEMAS, STORED_VALUES, TEXT, checked_schema, conform
+from labtally.sources.storage import Location
 
 Reader = Callable[[str], DataFrame]
 
+_FOOTER_BYTES = 2**15
+
 
 class _Table:
     """An attribute of :class:`LabTables` that stands for one stored table."""
@@ -52,12 +58,13 @@ class LabTables:
 
         The files are read under the declared schemas, which takes times as they were written,
         whether or not the writer marked them as UTC. With ``verify``, each stored schema is
-        checked first. Skipping that saves a job per table but reads a missing column as nulls.
+        checked first. Without it, a missing column is read as nulls.
         """
 
         def read(name: str) -> DataFrame:
-            if not verify:
-                return read_parquet_table(spark, folder, name, SCHEMAS[name])
+            declared = read_parquet_table(spark, folder, name, SCHEMAS[name])
+            if not verify or _footer_agrees(Location(spark, table_path(folder, name)), name):
+                return declared
             stored = read_parquet_table(spark, folder, name)
             schema = checked_schema(stored.schema, name, zones_matter=False)
             if stored.schema == schema:
@@ -133,6 +140,16 @@ def read_parquet_table(
         raise SourceError(f"table {name} cannot be read from {folder}") from error
 
 
+def _footer_agrees(table: Location, name: str) -> bool:
+    """Whether a look at one file's end shows the declared schema. If not, a Spark job finds out."""
+    try:
+        footer = pq.read_schema(pa.BufferReader(table.read_end(_FOOTER_BYTES)))
+        stored = from_arrow_schema(footer, prefer_timestamp_ntz=True)
+        return checked_schema(stored, name, zones_matter=False) == SCHEMAS[name]
+    except (pa.ArrowException, PySparkTypeError, SourceError):
+        return False
+
+
 def read_catalog_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """Open one table of a catalog namespace as it is stored."""
     try:

@@ -1,6 +1,7 @@
 """Opening tables from folders, catalogs and link tables, and writing to shared storage."""
 
 import random
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from labtally import LabTables, LabTallyError, SourceError, explore, publishing, quality, reports
+from labtally.session import overridden
 from labtally.sources.csv_files import read_csv, write_csv
 from labtally.sources.linked import linked_tables
 from labtally.sources.schemas import SCHEMAS
@@ -19,6 +21,26 @@ from tests.comparing import assert_matches_statement
 from tests.labs import AGE
 
 
+def test_tables_that_are_stored_as_declared_are_checked_without_a_job(spark, lab, tmp_path):
+    files = LabTables.from_folder(spark, lab.write())
+    files.elements.write.parquet(str(tmp_path / "dataelement.parquet"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    latest = max(jobs())
+    assert files.values.schema == SCHEMAS["trackedentitydatavalue"]
+    assert LabTables.from_folder(spark, str(tmp_path)).elements.schema == SCHEMAS["dataelement"]
+    assert max(jobs()) == latest
+
+
+def test_overlapping_overrides_restore_the_original_setting(spark):
+    key = "spark.sql.shuffle.partitions"
+    original = spark.conf.get(key)
+    with ExitStack() as second:
+        with overridden(spark, {key: "3"}):
+            second.enter_context(overridden(spark, {key: "3"}))
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key) == original
+
+
 def test_narrow_ids_are_widened_and_extra_columns_dropped(spark, tmp_path):
     stored = spark.sql("SELECT 'x' AS extra, 'Monthly' AS name, 3S AS periodtypeid")
     stored.write.parquet(str(tmp_path / "periodtype.parquet"))
