@@ -43,6 +43,19 @@ def test_an_episode_ends_after_its_thirteenth_further_day(spark, lab, culture):
     )
 
 
+def test_top_organisms_break_ties_by_name_and_take_their_share_of_all(spark, lab, culture):
+    for organism, times in {"eco": 3, "kpn": 2, "aba": 2, "sau": 1}.items():
+        culture({ORGANISM: organism, SAMPLE: "BLOOD"}, times=times)
+    culture({SAMPLE: "BLOOD"}, site=None)
+    culture()
+    assert_rows(
+        surveillance.top_organisms(spark, lab.write(), places=2),
+        (1, "BLOOD", 1, "eco", 3, 0.375),
+        (1, "BLOOD", 2, "aba", 2, 0.25),
+        (None, "BLOOD", 1, "eco", 1, 1.0),
+    )
+
+
 def test_first_isolates_start_anew_each_year(spark, lab, culture):
     culture({AMK: R}, "2021-12-31 23:59", patient=1)
     culture({AMK: S}, "2021-05-01", site=2, patient=1)
