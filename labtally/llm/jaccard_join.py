@@ -72,7 +72,7 @@ class JaccardJoin:
 
     Words are parted by ASCII white space, with A to Z in lower case. A text with fewer words than
     ``width`` is one shingle. One that is null or has no words has none, and is linked with nothing.
-    Null and repeated ids are treated as :class:`Corpus` says. A task needs about thirty times its
+    Null and repeated ids are treated as :class:`Corpus` says. A task needs tens of times its
     longest text in memory.
 
     ``meetings`` tells how often two documents met in a list during the latest search for links.

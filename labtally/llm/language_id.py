@@ -130,7 +130,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's probability if all are equally likely beforehand; of tied languages
     the first by name wins. A text that is null or has no letter gets ``und``, the score 0 and no
     bits, as does every text if no language was learned. Ids may be null or repeated. A task needs
-    about forty times its longest text in memory.
+    tens of times its longest text in memory.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)

@@ -72,7 +72,7 @@ class LexicalIndex:
 
     A term is a longest stretch of ASCII letters, digits and characters beyond ASCII, with A to Z in
     lower case. A text that is null or has no term is never found, and is no part of the statistics.
-    Null and repeated ids are treated as :class:`Corpus` says. A task needs about twenty times its
+    Null and repeated ids are treated as :class:`Corpus` says. A task needs tens of times its
     longest text in memory.
 
     ``lists`` has a row per segment and term, and one without a term for the segment's members.

@@ -42,7 +42,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the other words joined by spaces.
     A null text has no words, and one with fewer than ``window`` loses none. Null and repeated ids
-    are treated as :class:`Corpus` says. A task needs about thirty times its longest text in memory.
+    are treated as :class:`Corpus` says. A task needs tens of times its longest text in memory.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -59,7 +59,7 @@ def remove_repeated_bytes(
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the longest removed runs, with
     ``start`` from 0 and ``end``) and ``kept``, the other bytes, which may be cut within a
     character. A null text is empty. Null and repeated ids are treated as :class:`Corpus` says. A
-    task needs about fifty times its longest text in memory.
+    task needs tens of times its longest text in memory.
     """
     corpus = Corpus(documents)
     text = F.col("text").cast("binary")

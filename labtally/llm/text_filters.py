@@ -35,7 +35,7 @@ def filter_failures(documents: DataFrame, carried: Sequence[str] = ()) -> DataFr
 
     A null text is empty, so it is too short and can be a copy. Rows that share an id are judged one
     by one and are no copies of each other; a row without id neither is a copy nor has one. Texts
-    are read once and never shuffled. A task needs about twenty times its longest text in memory.
+    are read once and never shuffled. A task needs tens of times its longest text in memory.
     """
     measure = text_function(documents.sparkSession, _measures, _MEASURES)
     digest = F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))

@@ -94,7 +94,7 @@ def score_toxicity(
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on.
 
     A null or empty text scores like any text without a known term. Ids may be null or repeated.
-    A task needs about thirty times its longest text in memory.
+    A task needs tens of times its longest text in memory.
     """
     scored = documents.select("doc_id", _score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
