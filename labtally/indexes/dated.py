@@ -16,7 +16,7 @@ from labtally.functions.dates import local_time
 from labtally.sources.storage import Location, scratch_scope
 from labtally.sources.tables import LabTables
 
-# Spark pushes no condition on a local time into Parquet, but one on this skips whole files.
+# A condition on this skips whole files without opening them.
 _FILE = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
