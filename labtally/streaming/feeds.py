@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
@@ -60,6 +61,14 @@ class StreamJob:
         """The caller's stream of value rows, or else a replay of the source's."""
         return self._replay("trackedentitydatavalue") if feed is None else feed
 
+    def hold_to(self, parameter: str, choice: str | None) -> None:
+        """Note a choice of the first call, and refuse to resume with another."""
+        notes = self.folder / "choices"
+        if not (notes / parameter).exists():
+            notes.create_file(parameter, json.dumps(choice))
+        if (first := json.loads((notes / parameter).read_text())) != choice:
+            raise ValueError(f"cannot resume, as the job began with {parameter}={first!r}")
+
     def run(self, stream: DataFrame, take_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand over the new or changed rows of each batch, until all waiting input is used up.
 

@@ -18,9 +18,9 @@ from labtally.plans.presets import MAIN_REPORT
 from labtally.publishing.publisher import Publisher
 from labtally.publishing.staging import stage_tally
 from labtally.settings import DEFAULTS, Settings
+from labtally.sources.catalog_store import open_store
 from labtally.sources.storage import materialize
 from labtally.sources.tables import Source
-from labtally.sources.value_store import ValueStore
 from labtally.streaming.feeds import StreamJob
 from labtally.streaming.running_table import RunningTable
 
@@ -32,6 +32,7 @@ def stream_publish_susceptibility(
     values: DataFrame | None = None,
     run_time: datetime | None = None,
     settings: Settings = DEFAULTS,
+    published: str | None = None,
 ) -> DataFrame:
     """After each batch, bring the main report's counts in ``<target>/published`` up to date.
 
@@ -39,12 +40,16 @@ def stream_publish_susceptibility(
     its own sites in them and replaces their counts, so a row or a batch that comes twice adds
     nothing. Calling the job again with the same target resumes it.
 
+    ``published`` names another place for the counts, and must stay the same when the job resumes.
+    With ``catalog:<database>``, SQL users see each batch's periods and values appear together.
+
     Months get their ids in the order they turn up, clear of every id that stored values use. The
     returned value table therefore names periods by type and bounds.
     """
     job = StreamJob(spark, source, target, "live-counts")
     tables = job.tables
-    store = ValueStore(job.folder / "published", seed=tables)
+    store = open_store(spark, published or (job.folder / "published").uri, seed=tables)
+    job.hold_to("published", published)
     (largest_used,) = tables.stored_figures.agg(F.max(PERIOD)).first()
     publisher = Publisher(tables, store, run_time, settings, period_ids_above=largest_used)
     tally = Tally.of(tables, preset(MAIN_REPORT, settings))
