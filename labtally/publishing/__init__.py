@@ -1,11 +1,14 @@
 """Writing counts into the stored values, and looking after what has been written."""
 
 from labtally.publishing.corrections import (
+    log_changes,
     refresh_after_metadata_edit,
+    refresh_from_change_log,
     refresh_from_snapshots,
     snapshot_count_changes,
 )
 from labtally.publishing.exchange import export_value_sets
+from labtally.publishing.functions import publish_functions
 from labtally.publishing.importing import import_value_sets
 from labtally.publishing.rehearsals import (
     publish_named_tables,
@@ -28,7 +31,9 @@ __all__ = [
     "export_value_sets",
     "import_value_sets",
     "incremental_refresh",
+    "log_changes",
     "publish_dry_run",
+    "publish_functions",
     "publish_named_tables",
     "publish_organism_by_sample",
     "publish_organism_by_sample_ward",
@@ -36,6 +41,7 @@ __all__ = [
     "publish_susceptibility_by_code",
     "publish_susceptibility_by_sample_ward",
     "refresh_after_metadata_edit",
+    "refresh_from_change_log",
     "refresh_from_snapshots",
     "refresh_reports",
     "republish_after_late_data",

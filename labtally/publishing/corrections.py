@@ -1,9 +1,10 @@
 """Correcting published counts after changes that no timestamp reveals.
 
 Rows that were removed, events that moved and metadata that was edited leave no trace in a source.
-They show only against a ``previous`` state of it, the one that the target was last published from.
-Only the counts that differ are published, as recounted totals and not as increments. So a count
-that has lost all its events becomes 0, and a run that is repeated changes no value.
+They show only against a ``previous`` state of it, the one that the target was last published from,
+or in a log of the changes since. Only the counts that differ are published, as recounted totals and
+not as increments. So a count that has lost all its events becomes 0, and a run that is repeated
+changes no value.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from labtally.columns import COUNT_KEY
 from labtally.indexes.shelves import records_in
 from labtally.indexes.texts import site_months_using
 from labtally.operators.changes import SiteMonths, signed_difference
+from labtally.operators.lookups import union_all
 from labtally.plans import Tally, preset
 from labtally.plans.differences import MappingDifference, count_deltas
 from labtally.plans.presets import MAIN_REPORT
@@ -26,7 +28,8 @@ from labtally.publishing.runs import open_target
 from labtally.publishing.staging import stage_distinct
 from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.storage import materialize, scratch_scope
+from labtally.sources.change_log import CHANGE, ChangeLog
+from labtally.sources.storage import materialize, output_folder, scratch_scope
 from labtally.sources.tables import Source, open_tables
 
 
@@ -63,10 +66,51 @@ def refresh_from_snapshots(
     """
     old, new = _tallies(spark, previous, source, report, settings)
     publisher = Publisher(new.tables, open_target(new.tables, target), run_time, settings)
-    deltas = materialize(count_deltas(old, new), "deltas")
-    recounted = new.over(*records_in(new.tables, SiteMonths(deltas))).counts()
-    corrected = deltas.join(recounted, COUNT_KEY, "left").fillna(0, "value")
-    publisher.publish(stage_distinct(report, corrected))
+    publisher.publish(stage_distinct(report, _recounted(new, count_deltas(old, new))))
+    return publisher.store.current().values
+
+
+def log_changes(
+    spark: SparkSession, source: Source, target: str | None = None, *, previous: Source
+) -> DataFrame:
+    """Write the rows that were gained and lost since a previous snapshot, as a change log.
+
+    The snapshots are then compared once for any number of reports and targets, and the older one
+    can go. Returns the logged rows of both tables under their ``table_name``.
+    """
+    log = ChangeLog.between(open_tables(spark, previous), open_tables(spark, source))
+    written = log.write(output_folder(spark, target, "changes"))
+    columns = {name: rows.drop(CHANGE, "copies").columns for name, rows in written.items()}
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), CHANGE, "copies", *columns[name])
+        for name, rows in written.items()
+    )
+
+
+@scratch_scope()
+def refresh_from_change_log(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    log: str,
+    report: str = MAIN_REPORT,
+    run_time: datetime | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish the counts that a log of inserted, updated and deleted records changes.
+
+    The result is that of :func:`refresh_from_snapshots` under unchanged metadata, but no previous
+    snapshot is needed and only the logged events are compared. ``log`` is a folder as described in
+    :mod:`labtally.sources.change_log`. Returns the whole value table as written.
+    """
+    tables = open_tables(spark, source)
+    publisher = Publisher(tables, open_target(tables, target), run_time, settings)
+    states = ChangeLog.read(spark, log).states(tables)
+    tally = Tally.of(tables, preset(report, settings))
+    before, after = (tally.over(state.events, state.values).counts() for state in states)
+    differing = signed_difference(before, after, weight="value")
+    publisher.publish(stage_distinct(report, _recounted(tally, differing)))
     return publisher.store.current().values
 
 
@@ -99,6 +143,13 @@ def refresh_after_metadata_edit(
     return publisher.store.current().values
 
 
+def _recounted(tally: Tally, differing: DataFrame) -> DataFrame:
+    """The present ``value`` of some count keys, from a full count of their site-months."""
+    keys = materialize(differing.select(COUNT_KEY), "deltas")
+    counts = tally.over(*records_in(tally.tables, SiteMonths(keys))).counts()
+    return keys.join(counts, COUNT_KEY, "left").fillna(0, "value")
+
+
 def _tallies(
     spark: SparkSession, previous: Source, source: Source, report: str, settings: Settings
 ) -> list[Tally]:

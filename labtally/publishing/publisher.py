@@ -123,7 +123,8 @@ class Publisher:
             F.count_if("is_inserted").alias("inserted"),
             F.count_if("is_updated").alias("updated"),
         )
-        self.store.commit(base, months.extended, merged, months.ids, staged.report, self._run_time)
+        reports = staged.parts or [staged.report]
+        self.store.commit(base, months.extended, merged, months.ids, reports, self._run_time)
 
         summary = PublishSummary(
             staged.report, len(months.created), skipped=staged.skipped, **changes.get

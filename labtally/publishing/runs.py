@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import EVENT, MONTH
+from labtally.columns import EVENT, MONTH, STORED_KEY
 from labtally.functions.dates import local_time
 from labtally.indexes.shelves import Shelves, records_in
 from labtally.operators.changes import SiteMonths, around_events
@@ -28,10 +28,10 @@ from labtally.plans import Tally, preset
 from labtally.plans.presets import MAIN_REPORT, ORGANISM_REPORT, SCHEDULED_REPORTS, check_names
 from labtally.plans.tally import COUNTED_TABLES
 from labtally.publishing.publisher import MonthPeriods, Publisher, period_type_id
-from labtally.publishing.staging import stage_reports, stage_tally
+from labtally.publishing.staging import refuse_doubled, stage_reports, stage_tally
 from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.catalog_store import open_store
+from labtally.sources.catalog_store import CATALOG, open_store
 from labtally.sources.storage import Location, output_folder, scratch_scope
 from labtally.sources.tables import LabTables, Source, open_tables
 from labtally.sources.value_store import Store
@@ -175,11 +175,22 @@ def append_periods(
 ) -> DataFrame:
     """Write the period table, extended by every month that has events and no monthly period.
 
-    Here ``target`` is a new Parquet folder for that one table.
+    Here ``target`` is a new Parquet folder for that one table. With ``catalog:<database>``, the
+    periods that are published there are extended instead, and the values stay as they are.
     """
     tables = open_tables(spark, source)
     type_id = period_type_id(tables, settings.period_type)
-    months = MonthPeriods(placed_events(tables).dropna(subset=MONTH), tables.periods, type_id)
-    written = output_folder(spark, target, "periods").write_table(months.extended.hint("rebalance"))
+    dated = placed_events(tables).dropna(subset=MONTH)
+    if str(target).startswith(CATALOG):
+        store = open_target(tables, target)
+        base = store.current()
+        months = MonthPeriods(dated, base.periods, type_id)
+        if base.is_seed:
+            refuse_doubled(base.values, STORED_KEY, "stored key")
+        written = store.commit(base, months.extended, base.values.limit(0), period_ids=[]).periods
+    else:
+        months = MonthPeriods(dated, tables.periods, type_id)
+        folder = output_folder(spark, target, "periods")
+        written = folder.write_table(months.extended.hint("rebalance"))
     months.announce()
     return written

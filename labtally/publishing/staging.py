@@ -19,11 +19,15 @@ from labtally.sources.tables import LabTables
 
 @dataclass(frozen=True)
 class StagedCounts:
-    """One report's counts on shared storage, each key once. ``skipped`` had no site or month."""
+    """One report's counts on shared storage, each key once. ``skipped`` had no site or month.
+
+    ``parts`` names the reports that it was :func:`combined` from, if any.
+    """
 
     report: str
     rows: DataFrame
     skipped: int
+    parts: tuple[str, ...] = ()
 
 
 def stage_reports(
@@ -55,6 +59,15 @@ def stage_counts(report: str, counts: DataFrame) -> StagedCounts:
     return staged
 
 
+def combined(reports: Sequence[StagedCounts]) -> StagedCounts:
+    """Several reports as one, to be shown by one commit. A key that two count is refused."""
+    names = tuple(staged.report for staged in reports)
+    rows = union_all(staged.rows for staged in reports)
+    if len(reports) > 1:
+        refuse_doubled(rows, COUNT_KEY, f"among {' and '.join(names)}, count key")
+    return StagedCounts(", ".join(names), rows, sum(staged.skipped for staged in reports), names)
+
+
 def _stage(counts: Mapping[str, DataFrame]) -> list[StagedCounts]:
     placed = F.col(SITE).isNotNull() & F.col(MONTH).isNotNull()
     belongs = {name: F.col("report") == number for number, name in enumerate(counts)}

@@ -14,13 +14,18 @@ from labtally.plans.sql_text import report_sql
 from labtally.plans.tally import COUNTED_TABLES
 from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.catalog import Database, Onlooker
+from labtally.sources.catalog import Database, Onlooker, checked_name
 from labtally.sources.tables import LabTables, Source, open_tables
 
-_COLUMNS = (
-    "deid BIGINT, sourceid BIGINT, startdate DATE, enddate DATE, periodid BIGINT,"
-    " categoryoptioncomboid BIGINT, value BIGINT"
-)
+_COLUMNS = {
+    "deid": "BIGINT",
+    "sourceid": "BIGINT",
+    "startdate": "DATE",
+    "enddate": "DATE",
+    "periodid": "BIGINT",
+    "categoryoptioncomboid": "BIGINT",
+    "value": "BIGINT",
+}
 
 
 def standard_plans(
@@ -47,12 +52,23 @@ def define_functions(
     LabTables.from_catalog(database.spark, namespace).opened(*_roles(plans.values()))
     statements = {name: report_sql(plan, namespace) for name, plan in plans.items()}
     for name, statement in statements.items():
-        view = f"{name}_rows"
-        database.point(view, statement)
-        database.spark.sql(
-            f"CREATE OR REPLACE FUNCTION {database / name}() RETURNS TABLE ({_COLUMNS})"
-            f" READS SQL DATA RETURN SELECT * FROM {database / view}"
-        )
+        define_statement(database, name, statement)
+
+
+def define_statement(database: Database, name: str, statement: str) -> None:
+    """Keep any SQL query with a report's columns as a function, as :func:`define_functions` does.
+
+    The columns are taken by name, and tables need their full names. A query that lacks a column is
+    refused, and the name then stands for what it did before.
+    """
+    view = f"{checked_name(name, 'function')}_rows"
+    typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in _COLUMNS.items())
+    declared = ", ".join(f"{column} {kind}" for column, kind in _COLUMNS.items())
+    database.point(view, f"SELECT {typed} FROM (\n{statement}\n)")
+    database.spark.sql(
+        f"CREATE OR REPLACE FUNCTION {database / name}() RETURNS TABLE ({declared})"
+        f" READS SQL DATA RETURN SELECT * FROM {database / view}"
+    )
 
 
 def store_tables(database: Database, tables: LabTables, plans: Iterable[ReportPlan]) -> None:

@@ -24,9 +24,7 @@ class Database:
     """A database of the session catalog. It is created when the first thing is put into it."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
-        if not re.fullmatch(r"\w+", name, re.ASCII):
-            raise ValueError(f"{name!r} is no database name: use letters, digits and underscores")
-        self.spark, self.name = spark, name
+        self.spark, self.name = spark, checked_name(name, "database")
 
     @classmethod
     def named_or_new(cls, spark: SparkSession, name: str | None, label: str) -> Database:
@@ -104,5 +102,12 @@ class Onlooker:
         return (folder / "rows").write_table(self.sql(query))
 
 
+def checked_name(name: str, kind: str) -> str:
+    """The name of a database or function, if it is one that any catalog and statement can take."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} is no {kind} name: use letters, digits and underscores")
+    return name
+
+
 def _one_off(label: str) -> str:
     return unique_name(label).replace("-", "_")

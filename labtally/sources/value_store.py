@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import lru_cache, reduce
@@ -98,10 +98,10 @@ class Store(ABC):
         periods: DataFrame,
         values: DataFrame,
         period_ids: list[int] | None = None,
-        report: str | None = None,
+        reports: Iterable[str] = (),
         run_time: datetime | None = None,
     ) -> Version:
-        """Write the version that follows ``base``, and note which ``report`` it publishes.
+        """Write the version that follows ``base``, and note which ``reports`` it publishes.
 
         ``values`` replaces the rows of ``period_ids``, or all rows if none are named. The
         first commit copies the seed's other rows; later ones leave them where they are. Pass
@@ -120,7 +120,7 @@ class Store(ABC):
             "periods": periods_path,
             "values": [asdict(folder) for folder, _ in _visible([newest, *base.value_folders])],
             "value_schema": ", ".join(f"{name} {kind}" for name, kind in values.dtypes),
-            "reports": sorted(base.reports | {report} - {None}),
+            "reports": sorted(base.reports.union(reports)),
             "run_time": run_time and run_time.isoformat(),
         }
         if not self._show(record):

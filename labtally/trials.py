@@ -11,8 +11,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from labtally import indexes, publishing, streaming
+from labtally.reports.routines import define_functions, standard_plans, store_tables
+from labtally.sources.catalog import Database, Onlooker
+from labtally.sources.catalog_store import CATALOG
 from labtally.sources.storage import output_folder
-from labtally.sources.tables import Source
+from labtally.sources.tables import Source, open_tables
 
 RUN_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 A_MONTH_BEFORE = datetime(2023, 12, 1, tzinfo=UTC)
@@ -68,6 +71,16 @@ def publish_named_tables(spark: SparkSession, source: Source) -> DataFrame:
     return publishing.publish_named_tables(spark, source, run_time=RUN_TIME)
 
 
+def publish_functions(spark: SparkSession, source: Source) -> DataFrame:
+    """What an SQL user finds stored after a run with tables, reports and target in the catalog."""
+    home, plans = Database.named_or_new(spark, None, "lab"), standard_plans()
+    store_tables(home, open_tables(spark, source), plans.values())
+    define_functions(home, plans)
+    target = CATALOG + home.name
+    publishing.publish_functions(spark, source, target, database=home.name, run_time=RUN_TIME)
+    return Onlooker(home).read("SELECT * FROM datavalue")
+
+
 def republish_after_late_data(spark: SparkSession, source: Source) -> DataFrame:
     """The stored values after two runs that are half a year apart."""
     return publishing.republish_after_late_data(
@@ -83,3 +96,11 @@ def retire_stale_values(spark: SparkSession, source: Source) -> DataFrame:
 def stream_publish_susceptibility(spark: SparkSession, source: Source) -> DataFrame:
     """The stored values after all value rows have streamed in."""
     return streaming.stream_publish_susceptibility(spark, source, run_time=RUN_TIME)
+
+
+def stream_named_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """The same, with every batch published under table names."""
+    published = CATALOG + Database.named_or_new(spark, None, "live").name
+    return streaming.stream_publish_susceptibility(
+        spark, source, run_time=RUN_TIME, published=published
+    )

@@ -17,7 +17,9 @@ from labtally.statements import statement
 WITH_OWN_INPUT = {
     "import_value_sets",
     "load_text_dumps",
+    "log_changes",
     "refresh_after_metadata_edit",
+    "refresh_from_change_log",
     "refresh_from_snapshots",
     "snapshot_count_changes",
 }

@@ -2,8 +2,10 @@
 
 import re
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from labtally import Fields, LabTables, PublishRefused, SourceError, publishing
@@ -11,15 +13,23 @@ from labtally.cli import main
 from labtally.functions.text import sql_literal
 from labtally.operators.matching import ElementByCode, OptionByCode
 from labtally.plans import Axis, ReportPlan
-from labtally.reports.routines import define_functions, standard_plans, store_tables
+from labtally.reports.routines import (
+    define_functions,
+    define_statement,
+    standard_plans,
+    store_tables,
+)
 from labtally.sources.catalog import Database, Onlooker
 from labtally.sources.catalog_store import CatalogStore
+from labtally.streaming import stream_publish_susceptibility
+from labtally.streaming.feeds import file_feed
 from labtally.trials import RUN_TIME
 from tests.comparing import assert_rows
-from tests.labs import BY_WARD, ECO, KPN, ORGANISM, SAMPLE, WARD, tag_list
+from tests.labs import BY_WARD, ECO, KPN, ORGANISM, SAMPLE, WARD, tag_list, write_rows
 
 LATER = datetime(2024, 2, 1, tzinfo=UTC)
 FEBRUARY, MARCH, APRIL = (date(2020, month, 1) for month in (2, 3, 4))
+VALUES = "trackedentitydatavalue"
 
 
 @pytest.fixture
@@ -97,6 +107,28 @@ class TestNamedTables:
         assert len(re.findall(r"PartitionFilters: \[[^]]*periodid#\w+ = 2", plan)) == 2
         assert "periods_" not in plan
 
+    def test_appended_periods_leave_the_values_as_they_are(self, spark, lab, tables, database, ask):
+        target = f"catalog:{database.name}"
+        publishing.append_periods(spark, tables, target)
+        lab.event(9, 1, "2020-04-01", {})
+        publishing.append_periods(spark, lab.write(), target)
+        periods = ask("SELECT periodid, startdate FROM period")
+        assert_rows(periods, (7, FEBRUARY), (8, MARCH), (9, APRIL))
+        assert_rows(ask("SELECT periodid, value FROM datavalue"), (1, 0), (2, 0))
+
+    def test_the_names_follow_a_stream(self, spark, lab, database, ask, tmp_path):
+        source, landing = lab.write(), tmp_path / "landing"
+        landing.mkdir()
+        feed = file_feed(spark, str(landing), VALUES, files_per_batch=1)
+        job = partial(stream_publish_susceptibility, spark, source, str(tmp_path / "job"), feed)
+        for event, total in ((1, 2), (2, 3)):
+            rows = [row for row in lab.rows[VALUES] if row["programstageinstanceid"] == event]
+            write_rows(rows, VALUES, landing / f"{event}.parquet")
+            job(published=f"catalog:{database.name}")
+            assert_rows(ask("SELECT sum(value) FROM datavalue"), (total,))
+        with pytest.raises(ValueError, match="began with published='catalog:"):
+            job()
+
     def test_other_people_s_tables_and_odd_names_are_refused(self, spark, tables, database):
         with pytest.raises(SourceError, match="nothing has been published"):
             CatalogStore(database).current()
@@ -149,6 +181,73 @@ class TestReportFunctions:
         assert not database.has("organism_by_sample_ward_rows")
 
 
+class TestPublishedFunctions:
+    USUAL = {
+        "deid": ECO,
+        "sourceid": 1,
+        "startdate": "DATE '2020-03-01'",
+        "enddate": "DATE '2020-03-31'",
+        "periodid": "NULL",
+        "categoryoptioncomboid": 5,
+        "value": 3,
+    }
+
+    @pytest.fixture
+    def publish(self, spark, lab, database):
+        target, source = f"catalog:{database.name}", lab.write()
+        job = partial(publishing.publish_functions, spark, source, target, database=database.name)
+        return lambda *functions: job(functions=functions)
+
+    def rows(self, *changes: dict) -> str:
+        """A query with one row for each set of changes to the usual one."""
+        listed = ((f"{cell} AS {name}" for name, cell in (self.USUAL | x).items()) for x in changes)
+        return " UNION ALL ".join(f"SELECT {', '.join(cells)}" for cells in listed)
+
+    def test_handwritten_reports_appear_in_one_commit(self, database, ask, publish):
+        define_statement(database, "first", self.rows({}, {"periodid": 4}, {"sourceid": "NULL"}))
+        define_statement(database, "second", self.rows({"deid": KPN}) + " -- a closing remark")
+        publish("first", "second")
+        figures = "SELECT dataelementid, periodid, startdate, value"
+        figures += " FROM datavalue JOIN period USING (periodid)"
+        assert_rows(ask(figures), (ECO, 8, MARCH, 3), (KPN, 8, MARCH, 3))
+        run = ask("SELECT number, array_join(reports, ' ') FROM published_run")
+        assert_rows(run, (1, "first second"))
+
+        define_statement(database, "first", self.rows({"value": 4}))
+        with pytest.raises(AnalysisException, match="sourceid"):
+            define_statement(database, "first", "SELECT 1 AS deid")
+        publish("first")
+        assert_rows(ask(figures), (ECO, 8, MARCH, 4), (KPN, 8, MARCH, 3))
+
+    @pytest.mark.parametrize(
+        ("change", "complaint"),
+        [
+            ({"startdate": "DATE '2020-03-02'"}, "no monthly count"),
+            ({"startdate": "DATE '2020-01-01'"}, "no monthly count"),
+            ({"enddate": "NULL"}, "no monthly count"),
+            ({"categoryoptioncomboid": "NULL"}, "no monthly count"),
+            ({"value": 4}, "count key .* is doubled"),
+            ({"deid": KPN}, "among flawed and sound"),
+        ],
+    )
+    def test_one_flawed_row_stops_the_whole_run(self, database, publish, change, complaint):
+        define_statement(database, "sound", self.rows({"deid": KPN}))
+        define_statement(database, "flawed", self.rows({}, change))
+        with pytest.raises(PublishRefused, match=complaint):
+            publish("flawed", "sound")
+        assert not database.has("datavalue")
+
+    def test_unfit_functions_are_named(self, spark, database, publish):
+        body = "RETURNS TABLE (deid DOUBLE) RETURN SELECT 1.5D"
+        spark.sql(f"CREATE FUNCTION {database / 'rough'}() {body}")
+        with pytest.raises(SourceError, match="rough.deid is double, expected bigint"):
+            publish("rough")
+        with pytest.raises(SourceError, match="absent cannot be called"):
+            publish("absent")
+        with pytest.raises(ValueError, match="no function name"):
+            publish("rough`(); --")
+
+
 def test_any_text_survives_as_a_literal(spark):
     text = "it's \\n \\ ${spark.app.name} \"é😀\"\n%_"
     assert spark.sql(f"SELECT {sql_literal(text)}").first()[0] == text
