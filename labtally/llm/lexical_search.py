@@ -29,6 +29,7 @@ from labtally.operators.lookups import MeasuredSide
 from labtally.operators.ranking import top_per_group
 
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+LISTS = "segment bigint, term string, documents bigint, uses bigint, packed binary"
 
 RACK_BYTES = 2**24
 BLOCK_TERMS = 2**16
@@ -42,7 +43,6 @@ _SHORT_SHARE = 16
 _IN_TERM = np.array([octet >= 0x80 or chr(octet).isalnum() for octet in range(256)])
 _POSTING = np.dtype([("place", "<u4"), ("uses", "<u4")])
 _MEMBER = np.dtype([("doc_id", "<i8"), ("length", "<i8")])
-_LISTS = "segment bigint, term string, documents bigint, uses bigint, packed binary"
 _TILE = ("rack", "block")
 
 
@@ -67,31 +67,14 @@ def search_documents(
     return LexicalIndex(documents, terms).rank(asked, size, count, weighting)
 
 
-class LexicalIndex:
-    """The posting lists of all documents on shared storage, for all terms or ``only`` some.
-
-    A term is a longest stretch of ASCII letters, digits and characters beyond ASCII, with A to Z in
-    lower case. A text that is null or has no term is never found, and is no part of the statistics.
-    Null and repeated ids are treated as :class:`Corpus` says. A task needs tens of times its
-    longest text in memory.
+class PostingLists:
+    """Segments that can be searched, of so many ``documents`` and terms in ``total_length``.
 
     ``lists`` has a row per segment and term, and one without a term for the segment's members.
     """
 
-    def __init__(self, documents: DataFrame, only: pa.Array | None = None) -> None:
-        shared = documents.sparkSession.sparkContext.broadcast(only)
-        lists = map_texts(
-            Corpus(documents).texts, lambda batch: _segment(batch, shared.value), _LISTS
-        )
-        of_members = F.col("term").isNull()
-        self.lists, found = settle(
-            lists,
-            "index",
-            documents=F.sum(F.when(of_members, F.col("documents"))),
-            uses=F.sum(F.when(of_members, F.col("uses"))),
-        )
-        self.documents: int = found["documents"] or 0
-        self.total_length: int = found["uses"] or 0
+    def __init__(self, lists: DataFrame, documents: int, total_length: int) -> None:
+        self.lists, self.documents, self.total_length = lists, documents, total_length
 
     def search(
         self, queries: DataFrame, count: int = 20, weighting: Weighting = Weighting()
@@ -148,6 +131,30 @@ class LexicalIndex:
         return settle(weights, "weights", size=F.sum("size"))
 
 
+class LexicalIndex(PostingLists):
+    """The posting lists of all documents on shared storage, for all terms or ``only`` some.
+
+    A term is a longest stretch of ASCII letters, digits and characters beyond ASCII, with A to Z in
+    lower case. A text that is null or has no term is never found, and is no part of the statistics.
+    Null and repeated ids are treated as :class:`Corpus` says. A task needs tens of times its
+    longest text in memory.
+    """
+
+    def __init__(self, documents: DataFrame, only: pa.Array | None = None) -> None:
+        shared = documents.sparkSession.sparkContext.broadcast(only)
+        lists = map_texts(
+            Corpus(documents).texts, lambda batch: _segment(batch, shared.value), LISTS
+        )
+        of_members = F.col("term").isNull()
+        lists, found = settle(
+            lists,
+            "index",
+            documents=F.sum(F.when(of_members, F.col("documents"))),
+            uses=F.sum(F.when(of_members, F.col("uses"))),
+        )
+        super().__init__(lists, found["documents"] or 0, found["uses"] or 0)
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """Ranks within one tile, by the statistics of the whole corpus."""

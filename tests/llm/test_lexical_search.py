@@ -11,7 +11,9 @@ from labtally.llm import lexical_search
 from labtally.llm.hybrid_ranking import Cursor, best_documents
 from labtally.llm.lexical_search import LexicalIndex, Weighting, search_documents
 from labtally.llm.queries import benchmark_matches
+from labtally.llm.stored_index import StoredIndex
 from labtally.operators.lookups import BROADCAST_BYTES
+from labtally.sources.storage import Location
 from tests.comparing import assert_matches_statement
 from tests.llm.brute_force import ranked_by_terms
 from tests.llm.samples import HUGE_TEXT, ODD_TEXTS, numbered, table, untidy_table
@@ -86,6 +88,22 @@ def test_a_whole_index_serves_any_query_and_weighting(spark):
         assert sorted(found.collect()) == ranked_by_terms(texts, queries, 20, k1, b)
 
 
+def test_a_stored_index_grows_as_if_it_were_built_at_once(
+    spark, tmp_path, monkeypatch, texts, queries
+):
+    stored, asked = StoredIndex(spark, str(tmp_path)), table(spark, queries, QUERIES)
+    early = dict(list(texts.items())[::2])
+    assert stored.add(untidy_table(spark, early)) == len(early)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "create_file", lambda *_: 1 / 0)
+        stored.add(table(spark, texts))
+    rewritten = texts | dict.fromkeys(early, "wö1 unknown")
+    assert stored.add(table(spark, rewritten)) == len(texts) - len(early)
+    assert stored.add(table(spark, texts)) == 0
+    found = StoredIndex(spark, str(tmp_path)).current().search(asked, count=7)
+    assert sorted(found.collect()) == ranked_by_terms(texts, queries, 7)
+
+
 @pytest.mark.parametrize(("texts", "asked"), [({}, {1: "a"}), ({1: ""}, {1: "a"}), ({1: "a"}, {})])
 def test_nothing_to_search_or_to_ask(spark, texts, asked):
     assert search_documents(table(spark, texts), table(spark, asked, QUERIES)).collect() == []
