@@ -1,8 +1,13 @@
 """The exact highest inner products of many queries with all vectors.
 
-Vectors are dealt into shelves and queries into blocks, both by id and of bounded size, so a vector
-with very many copies crowds no task. Each task scans one shelf for one block, as
-:mod:`labtally.llm.vertical_scan` describes, and passes on only the best few finds per query.
+Vectors are dealt into shelves and queries into blocks, both of bounded size. Each task scans one
+shelf for one block, as :mod:`labtally.llm.vertical_scan` describes, and passes on only the best few
+finds per query.
+
+The same bound also works between tasks. The longest vectors are searched first, which gives each
+query a floor. A product is at most that of the two lengths, so the query then travels only to the
+shelves that are long enough to reach its floor, and prunes by that floor from their first vector
+on. Rows of about the same length are dealt by id, so a vector with very many copies crowds no task.
 """
 
 from __future__ import annotations
@@ -13,12 +18,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labtally.llm.arrays import offsets_of
 from labtally.llm.corpus import settle
 from labtally.llm.tasks import ship_code
-from labtally.llm.vertical_scan import MAX_MASS, Shelf
+from labtally.llm.vertical_scan import MAX_MASS, SLACK, Shelf
 from labtally.operators.ranking import top_per_group
 from labtally.session import side_by_side
 
@@ -26,6 +32,13 @@ from labtally.session import side_by_side
 SHELF_COMPONENTS = 2**21
 BLOCK_COMPONENTS = 2**20
 
+# One in so many vectors is searched first.
+_LEAD_SHARE = 16
+
+# Lengths are told apart in so many bands per doubling, up to the longest that is allowed.
+_BANDS_PER_OCTAVE = 8
+_TOP_BAND = _BANDS_PER_OCTAVE * (MAX_MASS.bit_length() // 2 + 1)
+
 _MAX_TASKS = 2**16
 _TILE = ("shelf", "block")
 
@@ -44,64 +57,146 @@ def highest_products(
     component. Zero and empty vectors do, and a shorter vector is filled up with zeros. Of those
     that share an id, the greatest counts. A scale at which scores could pass 64 bits is refused.
     """
-    if count < 1 or scale < 1:
-        raise ValueError("count and scale must be positive")
-    spark = vectors.sparkSession
-    ship_code(spark)
-    stored, asking = side_by_side(
-        spark, lambda: _Vectors.of(vectors, scale), lambda: _Vectors.of(queries, scale)
-    )
-    width = max(stored.width, asking.width)
-    blocks = asking.size * width // BLOCK_COMPONENTS + 1
-    cores = spark.sparkContext.defaultParallelism
-    shelves = max(stored.size * width // SHELF_COMPONENTS + 1, cores // blocks)
-    # A tile is few bytes but much work, so the tasks are not left to be merged by size.
-    tasks = min(2 * shelves * blocks, _MAX_TASKS)
-    by_shelf = stored.dealt("shelf", shelves, "block", blocks).repartition(tasks, *_TILE)
-    by_block = asking.dealt("block", blocks, "shelf", shelves).repartition(tasks, *_TILE)
-
-    def scan(shelf: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64)] * 3
-        if len(shelf) and len(block):
-            index = Shelf(*_whole_numbers(shelf, width, scale))
-            found = index.search(*_whole_numbers(block, width, scale), count)
-        return pa.table(list(found), ["query_id", "vec_id", "score"])
-
-    tiles = by_shelf.groupBy(*_TILE).cogroup(by_block.groupBy(*_TILE))
-    finds = tiles.applyInArrow(scan, "query_id bigint, vec_id bigint, score bigint")
-    ranked = top_per_group(finds, ["query_id"], [F.desc("score"), "vec_id"], count)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    search = ExactSearch(vectors, queries, count, scale)
+    finds = search.first_finds.union(search.scan(*search.remaining_tiles()))
+    return _best(finds, count).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+class ExactSearch:
+    """A search that has been through the longest vectors, whose best are its ``first_finds``."""
+
+    def __init__(self, vectors: DataFrame, queries: DataFrame, count: int, scale: int) -> None:
+        if count < 1 or scale < 1:
+            raise ValueError("count and scale must be positive")
+        self._spark, self._count, self._scale = vectors.sparkSession, count, scale
+        ship_code(self._spark)
+        stored, asking = side_by_side(
+            self._spark, lambda: _Vectors.of(vectors, scale), lambda: _Vectors.of(queries, scale)
+        )
+        self._width, self._queries = max(stored.width, asking.width), asking.rows
+
+        by_length = _Ladder(stored.rows.withColumn("rung", _TOP_BAND - _band(F.col("length"))))
+        is_leading = by_length.position() <= by_length.size // _LEAD_SHARE + count
+        self._others = by_length.rows.where(~is_leading)
+        unaware = self._queries.withColumn("floor", F.lit(-MAX_MASS))
+        best = _best(self.scan(*self._tiles(by_length.rows.where(is_leading), unaware)), count)
+        self._leaders, _ = settle(best, "finds")
+        self.first_finds = self._leaders.select("query_id", "vec_id", "score")
+
+    def remaining_tiles(self) -> tuple[DataFrame, DataFrame]:
+        """The other vectors and the queries, each copied to the tiles where it can still matter."""
+        last = self._leaders.where(F.col("place") == self._count)
+        floors = last.select(F.col("query_id").alias("id"), "score")
+        floor = F.coalesce("score", F.lit(-MAX_MASS))
+        informed = self._queries.join(floors, "id", "left").withColumn("floor", floor)
+        return self._tiles(self._others, informed)
+
+    def scan(self, by_shelf: DataFrame, by_block: DataFrame) -> DataFrame:
+        """For each query in each tile, the best vectors there that are not below its floor."""
+        width, scale, count = self._width, self._scale, self._count
+
+        def scan_tile(shelf: pa.Table, block: pa.Table) -> pa.Table:
+            found = [np.zeros(0, np.int64)] * 3
+            if len(shelf) and len(block):
+                index = Shelf(*_whole_numbers(shelf, width, scale))
+                floors = block["floor"].to_numpy()
+                found = index.search(*_whole_numbers(block, width, scale), count, floors)
+            return pa.table(list(found), ["query_id", "vec_id", "score"])
+
+        tiles = by_shelf.groupBy(*_TILE).cogroup(by_block.groupBy(*_TILE))
+        return tiles.applyInArrow(scan_tile, "query_id bigint, vec_id bigint, score bigint")
+
+    def _tiles(self, vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A query's rung is the band of the shortest vector that could reach its floor."""
+        queries = queries.withColumn("rung", _band(F.try_divide("floor", "length")))
+        stored, asking = side_by_side(
+            self._spark, lambda: _Ladder(vectors), lambda: _Ladder(queries)
+        )
+        blocks = asking.size * self._width // BLOCK_COMPONENTS + 1
+        cores = self._spark.sparkContext.defaultParallelism
+        shelves = max(stored.size * self._width // SHELF_COMPONENTS + 1, cores // blocks)
+        by_shelf = stored.rows.select(
+            "id", "vector", stored.part(shelves).alias("shelf"), asking.met(blocks).alias("block")
+        )
+        by_block = asking.rows.select(
+            *("id", "vector", "floor"),
+            stored.met(shelves).alias("shelf"),
+            asking.part(blocks).alias("block"),
+        )
+        # A tile is few bytes but much work, so the tasks are not left to be merged by size.
+        tasks = min(2 * shelves * blocks, _MAX_TASKS)
+        return by_shelf.repartition(tasks, *_TILE), by_block.repartition(tasks, *_TILE)
 
 
 @dataclass(frozen=True)
 class _Vectors:
-    """The ``size`` rows of ``id`` and ``vector`` that take part, the longest of ``width``."""
+    """The ``id``, ``vector`` and scaled ``length`` of the rows that take part, up to ``width``."""
 
     rows: DataFrame
-    size: int
     width: int
 
     @classmethod
     def of(cls, table: DataFrame, scale: int) -> _Vectors:
         rows = table.select(F.col("vec_id").cast("bigint"), "embedding").toDF("id", "vector")
-        # Spark orders NaN above infinity, and a null component makes the whole test null.
-        rows = rows.dropna().where(F.forall("vector", lambda part: F.abs(part) < math.inf))
-        largest = F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
-        mass = F.size("vector") * (largest * scale + 1) ** 2
-        size, ids, width, mass = rows.agg(
-            F.count("*"), F.count_distinct("id"), F.max(F.size("vector")), F.max(mass)
+
+        def add_square(mass: Column, part: Column) -> Column:
+            # Spark orders NaN above infinity. A component that fails the test makes the sum null.
+            return mass + F.when(F.abs(part) < math.inf, F.floor(part.cast("double") * scale) ** 2)
+
+        length = F.sqrt(F.aggregate("vector", F.lit(0.0), add_square)) * SLACK
+        measured, _ = settle(rows.dropna().withColumn("length", length), "vectors")
+        rows = measured.dropna()
+        size, ids, width, longest = rows.agg(
+            F.count("*"), F.count_distinct("id"), F.max(F.size("vector")), F.max("length")
         ).first()
-        if (mass or 0) >= MAX_MASS:
+        if (longest or 0) ** 2 >= MAX_MASS:
             raise ValueError(f"at a scale of {scale}, the scores might not fit into 64 bits")
         if size > ids:
-            rows, _ = settle(rows.groupBy("id").agg(F.max("vector").alias("vector")), "vectors")
-        return cls(rows, ids, width or 0)
-
-    def dealt(self, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        """Each row in one of its ``own`` parts, and copied for each part of the ``other`` side."""
-        one = F.pmod(F.xxhash64("id"), F.lit(parts))
-        each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1)))
-        return self.rows.select("id", "vector", one.alias(own), each.alias(other))
+            greatest = F.max(F.struct("vector", "length")).alias("row")
+            rows, _ = settle(rows.groupBy("id").agg(greatest).select("id", "row.*"), "vectors")
+        return cls(rows, width or 0)
+
+
+class _Ladder:
+    """Rows in the order of their ``rung``, and by hashed id within one. Nothing is sorted.
+
+    Vectors and queries each stand on one, and two must meet if their rungs add up to no more than
+    the top band. The application holds only the number of rows on each rung.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        counts = dict(rows.groupBy("rung").count().collect())
+        below = offsets_of(np.array([counts.get(rung, 0) for rung in range(_TOP_BAND + 1)]))
+        self.rows, self.size = rows, int(below[-1])
+        self._below = F.expr(f"array({', '.join(f'{count}L' for count in below)})")
+
+    def position(self) -> Column:
+        """About how many rows come before a row."""
+        first, end = self._below[F.col("rung")], self._below[F.col("rung") + 1]
+        return first + F.pmod(F.xxhash64("id", F.lit(self.size)), F.greatest(end - first, F.lit(1)))
+
+    def part(self, parts: int) -> Column:
+        """The one of so many equal stretches that a row lies in."""
+        return self._part_at(self.position(), parts)
+
+    def met(self, parts: int) -> Column:
+        """For a row of the other ladder, each stretch of this one with a row that it must meet."""
+        rows = self._below[_TOP_BAND - F.col("rung") + 1]
+        first = F.lit(0).cast("bigint")
+        return F.explode(F.when(rows > 0, F.sequence(first, self._part_at(rows - 1, parts))))
+
+    def _part_at(self, position: Column, parts: int) -> Column:
+        return F.call_function("div", position, F.lit(self.size // parts + 1))
+
+
+def _band(length: Column) -> Column:
+    """A number from 0 to the top band that never falls as the length grows. Null counts as 0."""
+    band = F.ceil(_BANDS_PER_OCTAVE * F.log2(F.greatest(length, F.lit(1.0))))
+    return F.least(band, F.lit(_TOP_BAND)).cast("int")
+
+
+def _best(finds: DataFrame, count: int) -> DataFrame:
+    return top_per_group(finds, ["query_id"], [F.desc("score"), "vec_id"], count)
 
 
 def _whole_numbers(rows: pa.Table, width: int, scale: int) -> tuple[np.ndarray, np.ndarray]:

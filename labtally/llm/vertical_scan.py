@@ -20,7 +20,7 @@ _QUERIES_AT_ONCE, _MAX_STRIDE = 128, 1024
 _SPARSE_SHARE = 16
 
 # Covers the rounding of square roots, so that no bound is too low.
-_SLACK = 1 + 1e-9
+SLACK = 1 + 1e-9
 
 
 class Shelf:
@@ -41,10 +41,14 @@ class Shelf:
         self.products = 0
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, count: int
+        self, ids: np.ndarray, queries: np.ndarray, count: int, floors: np.ndarray | int = -MAX_MASS
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, vector id and product for the best ``count`` vectors of other ids."""
+        """Query id, vector id and product for the best ``count`` vectors of other ids.
+
+        A query has no use for products below its floor, and so prunes sooner the higher that is.
+        """
         columns, tails = self._vertical(queries)
+        floors = np.broadcast_to(floors, len(ids))
         # Below 2**53 doubles add whole numbers exactly, and multiply matrices much faster.
         is_small = tails[0].max(initial=0) * self._tails[0].max(initial=0) < 2**53
         kind = np.float64 if is_small else np.int64
@@ -52,7 +56,7 @@ class Shelf:
         finds = []
         for first in range(0, len(ids), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
-            leaders = _Leaders(ids[some], min(count, len(self._ids)))
+            leaders = _Leaders(ids[some], min(count, len(self._ids)), floors[some])
             start = 0
             while start < len(self._ids):
                 stride = slice(start, start + min(3 * start + count + 1, _MAX_STRIDE))
@@ -72,7 +76,7 @@ class Shelf:
         remaining = np.zeros((len(self._blocks) + 1, len(vectors)))
         for at, block in reversed(list(enumerate(self._blocks))):
             remaining[at] = remaining[at + 1] + (columns[block].astype(np.float64) ** 2).sum(axis=0)
-        return columns, np.sqrt(remaining) * _SLACK
+        return columns, np.sqrt(remaining) * SLACK
 
     def _survivors(
         self, asking: tuple[np.ndarray, ...], stored: tuple[np.ndarray, ...], floors: np.ndarray
@@ -112,18 +116,18 @@ class Shelf:
 class _Leaders:
     """The best finds so far of some queries, best first and the smaller id of ties."""
 
-    def __init__(self, owners: np.ndarray, count: int) -> None:
-        self._owners = owners
+    def __init__(self, owners: np.ndarray, count: int, floors: np.ndarray) -> None:
+        self._owners, self._given_floors = owners, floors
         self._ids = np.zeros((len(owners), count), np.int64)
         self._scores = np.full((len(owners), count), -MAX_MASS)
 
     @property
     def floors(self) -> np.ndarray:
-        return self._scores[:, -1]
+        return np.maximum(self._scores[:, -1], self._given_floors)
 
     def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in finds that are not below their floors."""
-        enters = (scores > self.floors[query]) | (ids < self._ids[query, -1])
+        enters = (scores > self._scores[query, -1]) | (ids < self._ids[query, -1])
         enters &= ids != self._owners[query]
         if not enters.any():
             return

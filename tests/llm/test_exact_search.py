@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from labtally.llm import exact_search
-from labtally.llm.exact_search import highest_products
+from labtally.llm.exact_search import ExactSearch, highest_products
 from labtally.llm.queries import exact_embedding_matches
 from labtally.llm.vertical_scan import Shelf
 from tests.comparing import assert_matches_statement
@@ -40,6 +40,15 @@ def test_a_shelf_is_exact_with_ties_and_beyond_the_range_of_doubles(size, width,
     assert found_in_shelf(vectors, 9, count)[0] == expected_in_shelf(vectors, 9, count)
 
 
+@settings(deadline=None)
+@given(st.integers(9, 200), st.integers(0, 20), st.integers(-9, 30), st.integers(1, 7))
+def test_a_floor_drops_only_what_lies_below_it(size, width, floor, count):
+    ids, vectors = np.arange(size), np.random.default_rng(size).integers(-2, 3, (size, width))
+    found = Shelf(ids, vectors).search(ids[:9], vectors[:9], count, floor + ids[:9])
+    expected = expected_in_shelf(vectors, 9, count)
+    assert set(zip(*found)) == {find for find in expected if find[2] >= floor + find[0]}
+
+
 def test_the_bounds_spare_most_work_where_few_dimensions_hold_the_mass():
     random = np.random.default_rng(25)
     spreads = random.permutation(1000 * 0.8 ** np.arange(64))
@@ -62,6 +71,25 @@ def test_equals_multiplying_all_pairs(spark, monkeypatch, count):
     assert sorted(found.collect()) == ranked_by_product(vectors, queries, count, 8)
 
 
+def test_vectors_too_short_for_any_floor_are_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "SHELF_COMPONENTS", 2_000)
+    random = np.random.default_rng(27)
+    matrix = random.normal(size=(2_000, 8)) * random.lognormal(size=(2_000, 1))
+    vectors, queries = (dict(enumerate(rows.tolist())) for rows in (matrix, matrix[:30]))
+    tables = table(spark, vectors, VECTORS), table(spark, queries, VECTORS)
+    by_shelf, by_block = ExactSearch(*tables, count=5, scale=256).remaining_tiles()
+    assert by_shelf.count() < 0.1 * len(vectors) and by_block.count() <= len(queries)
+    found = highest_products(*tables, count=40)
+    assert sorted(found.collect()) == ranked_by_product(vectors, queries, 40, 256)
+
+
+def test_ties_right_on_the_bound_go_to_the_smaller_id(spark):
+    vectors = numbered([[4.0, 0.0]] * 200 + [[1.0, 0.0]] * 50 + [[0.0, 0.0]] * 50)
+    queries = {9_001: [2.0, 0.0], 9_002: [-1.0, 0.0], 9_003: [0.0, 0.0], 9_004: [0.0, 1.0]}
+    found = highest_products(table(spark, vectors, VECTORS), table(spark, queries, VECTORS))
+    assert sorted(found.collect()) == ranked_by_product(vectors, queries, 5, 256)
+
+
 def test_a_lone_vector_and_empty_tables_find_nothing(spark):
     lone, empty = table(spark, {1: [1.0]}, VECTORS), table(spark, {}, VECTORS)
     for vectors, queries in ((lone, lone), (lone, empty), (empty, lone)):
