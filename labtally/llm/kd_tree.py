@@ -42,10 +42,11 @@ class KdTree:
 
     def shell(
         self, centres: np.ndarray, asking: np.ndarray, inner: np.ndarray, outer: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of an ``asking`` centre and a point between its ``inner`` and ``outer`` reach.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The points between the ``inner`` and ``outer`` reach of each ``asking`` centre.
 
-        A centre enters only the boxes that its outer reach touches. The pairs come leaf by leaf.
+        A centre enters only the boxes that its outer reach touches. Each leaf gives the centres
+        that entered it, its points, and a matrix that says which of those pairs are in the shell.
         """
         own = centres[asking]
         gaps = own - own.clip(self._low, self._high)
@@ -57,8 +58,7 @@ class KdTree:
         if not self._halves:
             distances = self._distances(centres[asking])
             in_shell = (distances > inner[asking, None]) & (distances <= outer[asking, None])
-            centre, point = in_shell.nonzero()
-            yield asking[centre], self._members[point]
+            yield asking, self._members, in_shell
 
     def _distances(self, centres: np.ndarray) -> np.ndarray:
         norms = np.einsum("ij,ij->i", centres, centres)

@@ -89,7 +89,9 @@ class ProjectedIndex:
             if not len(asking):
                 return best
             finds = [best]
-            for query, vector in self._tree.shell(centres, asking, inner, outer):
+            bars = to_beat - (_MARGIN * norms * self._radius + np.finfo(float).tiny)
+            for leaf in self._tree.shell(centres, asking, inner, outer):
+                query, vector = self._screened(queries, bars, *leaf)
                 scores = self._verify(queries, query, vector)
                 good = scores >= to_beat[query]
                 finds.append((query[good], vector[good], scores[good]))
@@ -98,8 +100,24 @@ class ProjectedIndex:
             to_beat[best[0][is_last]] = best[2][is_last]
             inner, outer = np.maximum(inner, outer), outer * _GROWTH
 
+    def _screened(
+        self,
+        queries: np.ndarray,
+        bars: np.ndarray,
+        asking: np.ndarray,
+        members: np.ndarray,
+        in_shell: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs in a leaf's shell that one matrix product does not put below their bars."""
+        self.verified += np.count_nonzero(in_shell)
+        has_pairs = in_shell.any(axis=1)
+        asking = asking[has_pairs]
+        is_below = queries[asking] @ self._vectors[members].T < bars[asking, None]
+        query, vector = (in_shell[has_pairs] & ~is_below).nonzero()
+        return asking[query], members[vector]
+
     def _verify(self, queries: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        self.verified += len(query)
+        """Scores pair by pair. Unlike a matrix product, this rounds all copies of a pair alike."""
         scores = np.empty(len(query))
         step = max(1, _VERIFIED_COMPONENTS // queries.shape[1])
         for first in range(0, len(query), step):

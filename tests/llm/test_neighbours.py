@@ -56,6 +56,20 @@ def test_clustered_vectors_are_mostly_never_verified():
     assert index.verified < 0.05 * 40 * 4_000
 
 
+@pytest.mark.parametrize("size", [1e-170, 1.0, 1e150])
+def test_screening_by_matrix_products_changes_no_find(monkeypatch, size):
+    vectors = np.random.default_rng(5).normal(size=(400, 33)).repeat(3, axis=0)
+    radius = np.linalg.norm(vectors, axis=1).max() * size
+    index = ProjectedIndex(vectors * size, 10, Search().projection(), radius)
+    screened = index.search(vectors[::40] * size)
+
+    def all_pairs(queries, bars, asking, members, in_shell):
+        return asking[in_shell.nonzero()[0]], members[in_shell.nonzero()[1]]
+
+    monkeypatch.setattr(index, "_screened", all_pairs)
+    np.testing.assert_array_equal(screened, index.search(vectors[::40] * size))
+
+
 def test_clustered_queries_travel_to_few_cells(spark):
     random = np.random.default_rng(3)
     matrix = random.normal(size=(80, 32)).repeat(50, axis=0) + random.normal(0, 0.1, (4_000, 32))
@@ -79,7 +93,7 @@ def test_shells_hand_out_each_point_within_reach_once():
     points, centres = random.normal(size=(500, 3)), random.normal(size=(7, 3))
     distances = ((centres[:, None] - points) ** 2).sum(axis=2)
     leaves = KdTree(points, 8).shell(centres, np.arange(7), np.full(7, 0.5), np.full(7, 2.0))
-    pairs = sorted(pair for leaf in leaves for pair in zip(*leaf))
+    pairs = sorted((asking[i], own[j]) for asking, own, met in leaves for i, j in np.argwhere(met))
     assert pairs == sorted(zip(*((distances > 0.5) & (distances <= 2)).nonzero()))
 
 
