@@ -58,8 +58,8 @@ def define_functions(
 def define_statement(database: Database, name: str, statement: str) -> None:
     """Keep any SQL query with a report's columns as a function, as :func:`define_functions` does.
 
-    The columns are taken by name, and tables need their full names. A query that lacks a column is
-    refused, and the name then stands for what it did before.
+    The columns are taken by name and cast to a report's types, and tables need their full names. A
+    query that lacks a column is refused, and the name then stands for what it did before.
     """
     view = f"{checked_name(name, 'function')}_rows"
     typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in _COLUMNS.items())
