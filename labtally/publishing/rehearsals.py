@@ -114,9 +114,7 @@ def publish_named_tables(
     reader, seen = Onlooker(home), []
 
     def look(phase: str) -> None:
-        columns = ", ".join([*SCHEMAS[STORED_VALUES].names, "startdate", "enddate"])
-        both = f"datavalue FULL JOIN period USING ({PERIOD})"
-        seen.append(reader.read(f"SELECT '{phase}' AS phase, {columns} FROM {both}"))
+        seen.append(reader.read(f"SELECT '{phase}' AS phase, * FROM ({_values_and_periods()})"))
 
     watched = CatalogStore(home, tables, between_writes=lambda: look("pending"))
     publisher = Publisher(tables, watched, run_time, settings)
@@ -126,6 +124,23 @@ def publish_named_tables(
     return union_all(seen)
 
 
+def _values_and_periods() -> str:
+    """A statement that gives the full outer join of both names.
+
+    Spark can neither broadcast nor split a full join, so it would send all values of a period to
+    one task. A left join, and then the periods that it missed, has the same rows.
+    """
+    names = SCHEMAS[STORED_VALUES].names
+    blanks = ", ".join(name if name == PERIOD else "NULL" for name in names)
+    return f"""
+        SELECT {", ".join(names)}, startdate, enddate
+        FROM datavalue LEFT JOIN period USING ({PERIOD})
+        UNION ALL
+        SELECT {blanks}, startdate, enddate
+        FROM period ANTI JOIN (SELECT DISTINCT {PERIOD} FROM datavalue) USING ({PERIOD})
+    """
+
+
 def _period_totals(version: Version, phase: str) -> DataFrame:
     totals = version.values.groupBy(PERIOD).agg(
         F.count("*").alias("stored_rows"), F.sum("value").alias("total")
