@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from labtally import explore, indexes, models, publishing, quality, reports, streaming, surveillance
 from labtally.errors import LabTallyError
 from labtally.plans.presets import REPORT_NAMES, SCHEDULED_REPORTS
+from labtally.publishing.attaching import attach
 from labtally.reports.routines import define_functions, standard_plans
 from labtally.session import session_builder
 from labtally.settings import DEFAULTS, Settings
-from labtally.sources.catalog import Database
+from labtally.sources.catalog import Database, Onlooker
 from labtally.sources.catalog_store import open_store
 from labtally.sources.linked import linked_tables
 from labtally.sources.tables import (
@@ -78,6 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_pairs(define, "--set", "override a code or id of the settings")
     define.set_defaults(command=_define)
 
+    naming = commands.add_parser("attach", help="give folders names and report functions in SQL")
+    naming.add_argument("--database", default="lab", help="where the names go (default: lab)")
+    naming.add_argument("--source", help="folder of <table>.parquet")
+    naming.add_argument("--published", help="folder that figures have been published to")
+    naming.add_argument("--reports", nargs="+", choices=REPORT_NAMES, default=SCHEDULED_REPORTS)
+    naming.add_argument("--sql", help="a query to run on the names")
+    naming.add_argument("--output", help="new folder for its result as Parquet (default: show it)")
+    _add_pairs(naming, "--set", "override a code or id of the settings")
+    naming.set_defaults(command=_attach)
+
     run = commands.add_parser("run", parents=[inputs], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help="new folder for the result as Parquet (default: show it)")
@@ -116,6 +127,16 @@ def _define(args: argparse.Namespace) -> None:
     define_functions(Database(session_builder().getOrCreate(), args.database), plans, args.tables)
 
 
+def _attach(args: argparse.Namespace) -> None:
+    if args.output and not args.sql:
+        raise ValueError("--output needs --sql")
+    plans = standard_plans(args.reports, _settings(args.set))
+    database = Database(session_builder().getOrCreate(), args.database)
+    attach(database, args.source, args.published, plans)
+    if args.sql:
+        _deliver(Onlooker(database).sql(args.sql), args.output)
+
+
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     parameters = inspect.signature(job).parameters
@@ -133,9 +154,12 @@ def _run(args: argparse.Namespace) -> None:
     source = _source(spark, args)
     if args.published:
         source = open_store(spark, args.published).overlay(open_tables(spark, source))
-    result = job(spark, source, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(job(spark, source, **options), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 

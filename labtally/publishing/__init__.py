@@ -1,5 +1,6 @@
 """Writing counts into the stored values, and looking after what has been written."""
 
+from labtally.publishing.attaching import attach_folders
 from labtally.publishing.corrections import (
     log_changes,
     refresh_after_metadata_edit,
@@ -28,6 +29,7 @@ from labtally.publishing.upkeep import publish_dry_run, retire_stale_values
 
 __all__ = [
     "append_periods",
+    "attach_folders",
     "export_value_sets",
     "import_value_sets",
     "incremental_refresh",

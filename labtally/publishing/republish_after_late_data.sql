@@ -1,20 +1,6 @@
 -- The stored values after one run in July 2023 and another at the end of that year.
-WITH early_events AS (
-    SELECT * FROM programstageinstance WHERE created < '2023-07-01'
-), early_rows AS (
-    SELECT * FROM trackedentitydatavalue WHERE lastupdated < '2023-07-01'
-), early_counts AS (
-    WITH programstageinstance AS (FROM early_events), trackedentitydatavalue AS (FROM early_rows)
-    SELECT * FROM (${organism_by_sample_ward}) WHERE sourceid IS NOT NULL
-), early_periods AS (
-    WITH counts AS (FROM early_counts), periods_before AS (FROM reportperiod)
-    SELECT * FROM (${extended_periods})
-), early_values AS (
-    WITH counts AS (FROM early_counts), periods_before AS (FROM reportperiod),
-         values_before AS (FROM datavalue),
-         run AS (SELECT TIMESTAMPTZ '2023-07-01 00:00:00+00' AS run_time)
-    SELECT * FROM (${upserted_values})
-), counts AS (SELECT * FROM (${organism_by_sample_ward}) WHERE sourceid IS NOT NULL),
-   periods_before AS (FROM early_periods), values_before AS (FROM early_values),
-   run AS (SELECT TIMESTAMPTZ '2024-01-01 00:00:00+00' AS run_time)
+WITH early_periods AS (${early_periods}), early_values AS (${early_values}),
+     counts AS (SELECT * FROM (${organism_by_sample_ward}) WHERE sourceid IS NOT NULL),
+     periods_before AS (FROM early_periods), values_before AS (FROM early_values),
+     run AS (SELECT TIMESTAMPTZ '2024-01-01 00:00:00+00' AS run_time)
 SELECT * FROM (${upserted_values})

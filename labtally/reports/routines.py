@@ -46,7 +46,8 @@ def define_functions(
     it: the function only selects from the view ``<name>_rows``, which no session remembers.
 
     Sessions do remember the files of plain Parquet tables. If another session rewrites such a
-    table, they need ``REFRESH TABLE``; tables that are kept by :meth:`Database.store` never do.
+    table, they need ``REFRESH TABLE``. Tables that are kept by :meth:`Database.store` never do, nor
+    do those of an attached folder.
     """
     namespace = tables or f"`{database.name}`"
     LabTables.from_catalog(database.spark, namespace).opened(*_roles(plans.values()))
@@ -77,8 +78,12 @@ def store_tables(database: Database, tables: LabTables, plans: Iterable[ReportPl
     def store(name: str) -> None:
         database.store(name, tables.table(name))
 
-    names = [getattr(LabTables, role).stored_name for role in _roles(plans)]
-    side_by_side(database.spark, *(partial(store, name) for name in names))
+    side_by_side(database.spark, *(partial(store, name) for name in tables_read_by(plans)))
+
+
+def tables_read_by(plans: Iterable[ReportPlan]) -> list[str]:
+    """The stored names of the tables that the functions of some plans need."""
+    return [getattr(LabTables, role).stored_name for role in _roles(plans)]
 
 
 def calling(reports: Iterable[str]) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtally.errors import PublishRefused
 from labtally.functions.text import sql_literal
-from labtally.sources.storage import shared_folder, unique_name, writing
+from labtally.sources.storage import Location, shared_folder, unique_name, writing
 
 # The comment that marks a view as one that this package may move.
 _MARK = "Maintained by labtally"
@@ -56,6 +56,17 @@ class Database:
             writer.format("parquet").saveAsTable(self / name)
         return name
 
+    def register(self, name: str, files: Location, schema: str, split_by: str | None) -> None:
+        """Give finished Parquet files a table name. They stay if that table is dropped."""
+        self._create()
+        split = "" if split_by is None else f"PARTITIONED BY ({split_by})"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self / name} ({schema})"
+            f" USING parquet {split} LOCATION {sql_literal(files.in_full().uri)}"
+        )
+        if split_by is not None:
+            self.spark.catalog.recoverPartitions(self / name)
+
     def point(self, view: str, query: str) -> None:
         """Let a name stand for a query from now on, without a moment at which it is missing."""
         self.refuse_foreign(view)

@@ -9,8 +9,10 @@ views of a third, which stacks the current periods, the current values and the r
     <database>.periods_<id>, values_<id>        written once, by one run
 
 The optimiser drops the parts of the stack that a reader does not ask for, and a filter on
-``periodid`` still skips the other periods' files. The catalog is the only record, so a later run
-starts from exactly what the names show.
+``periodid`` still skips the other periods' files.
+
+A :class:`CatalogStore` has no record but the catalog, so a later run starts from exactly what the
+names show. An :class:`AttachedFolder` keeps its records in a folder, and so outlives the catalog.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labtally.columns import PERIOD
+from labtally.errors import PublishRefused, SourceError
 from labtally.functions.text import sql_literal
 from labtally.sources.catalog import Database
 from labtally.sources.schemas import SCHEMAS, STORED_VALUES
-from labtally.sources.storage import output_folder
+from labtally.sources.storage import Location, output_folder
 from labtally.sources.tables import LabTables
 from labtally.sources.value_store import Store, ValueStore, visible_parts
 
@@ -42,6 +45,44 @@ _RUN_COLUMNS = "number BIGINT, run_time TIMESTAMP, reports ARRAY<STRING>"
 _RUN = f"inline(array(from_json(record, '{_RUN_COLUMNS}')))"
 
 
+class _Names:
+    """The names of a database, as kept by the target in a ``folder`` or else by its own."""
+
+    def __init__(self, database: Database, folder: str | None = None) -> None:
+        database.refuse_foreign(_SWITCH, *_SHOWN)
+        self._database, self._folder = database, folder
+
+    def record(self) -> dict | None:
+        """The record of the run that they show. One of another target is refused."""
+        shown = _shown_record(self._database)
+        if shown and shown.get("folder") != self._folder:
+            other = shown.get("folder") or "figures of its own"
+            raise PublishRefused(f"database {self._database.name} already shows {other}")
+        return shown
+
+    def show(self, record: dict, is_first: bool) -> None:
+        """Move all of them to a run at once."""
+        stack = self._stack(record | {"folder": self._folder})
+        if is_first:
+            # The names are made while they show nothing, so even the first run appears whole.
+            self._database.point(_SWITCH, f"SELECT * FROM ({stack}) WHERE false")
+            for name, columns in _SHOWN.items():
+                listed = _RUN if columns == ["record"] else ", ".join(columns)
+                rows = f"{self._database / _SWITCH} WHERE kind = '{name}'"
+                self._database.point(name, f"SELECT {listed} FROM {rows}")
+        self._database.point(_SWITCH, stack)
+
+    def _stack(self, record: dict) -> str:
+        parts = [
+            _part("published_run", f"(SELECT {sql_literal(json.dumps(record))} AS record)"),
+            _part("period", self._database / _table_name(record["periods"])),
+        ]
+        for folder, replaced in visible_parts(record):
+            kept = f" WHERE {PERIOD} NOT IN ({', '.join(map(str, replaced))})" if replaced else ""
+            parts.append(_part("datavalue", self._database / _table_name(folder.path) + kept))
+        return "\nUNION ALL ".join(parts)
+
+
 class CatalogStore(Store):
     """A target in a catalog database. Tables of its names that others have made are refused."""
 
@@ -52,8 +93,7 @@ class CatalogStore(Store):
         between_writes: Callable[[], None] | None = None,
     ) -> None:
         super().__init__(CATALOG + database.name, seed, between_writes)
-        database.refuse_foreign(_SWITCH, *_SHOWN)
-        self.database = database
+        self.database, self._names = database, _Names(database)
 
     def unused_tables(self) -> list[str]:
         """The written tables that the current version does not need.
@@ -71,36 +111,50 @@ class CatalogStore(Store):
         return self.database.spark.table(self.database / path)
 
     def _latest_record(self) -> dict | None:
-        if not self.database.has(_SWITCH):
-            return None
-        stacked = self.database.spark.table(self.database / _SWITCH)
-        found = stacked.where("kind = 'published_run'").select("record").first()
-        return found and json.loads(found["record"])
+        return self._names.record()
 
     def _show(self, record: dict) -> bool:
         shown = self._latest_record()
         if record["number"] != (shown["number"] if shown else 0) + 1:
             return False
-        stack = self._stack(record)
-        if shown is None:
-            # The names are made while they show nothing, so even the first run appears whole.
-            self.database.point(_SWITCH, f"SELECT * FROM ({stack}) WHERE false")
-            for name, columns in _SHOWN.items():
-                listed = _RUN if columns == ["record"] else ", ".join(columns)
-                rows = f"{self.database / _SWITCH} WHERE kind = '{name}'"
-                self.database.point(name, f"SELECT {listed} FROM {rows}")
-        self.database.point(_SWITCH, stack)
+        self._names.show(record, is_first=shown is None)
         return True
 
-    def _stack(self, record: dict) -> str:
-        parts = [
-            _part("published_run", f"(SELECT {sql_literal(json.dumps(record))} AS record)"),
-            _part("period", self.database / record["periods"]),
-        ]
-        for folder, replaced in visible_parts(record):
-            kept = f" WHERE {PERIOD} NOT IN ({', '.join(map(str, replaced))})" if replaced else ""
-            parts.append(_part("datavalue", self.database / folder.path + kept))
-        return "\nUNION ALL ".join(parts)
+
+class AttachedFolder(ValueStore):
+    """A target in a folder, whose files a database shows under the names without copying them.
+
+    A run is committed in the folder first, and the names move after that. If it stops in between,
+    they show the run before it, whole, until the next commit or :meth:`follow`. A database that
+    shows another target is refused.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        database: Database,
+        seed: LabTables | None = None,
+        between_writes: Callable[[], None] | None = None,
+    ) -> None:
+        super().__init__(location.in_full(), seed, between_writes)
+        self.target = CATALOG + database.name
+        self.database, self._names = database, _Names(database, self.location.uri)
+        self._names.record()
+
+    def follow(self) -> None:
+        """Bring the names up to the folder's latest commit. The folder is only read."""
+        latest, shown = self._latest_record(), self._names.record()
+        if latest is None:
+            raise SourceError(f"nothing has been published to {self.location.uri}")
+        for path, schema, split_by in _files(latest) - (_files(shown) if shown else set()):
+            self.database.register(_table_name(path), self.location / path, schema, split_by)
+        self._names.show(latest, is_first=shown is None)
+
+    def _show(self, record: dict) -> bool:
+        is_committed = super()._show(record)
+        if is_committed:
+            self.follow()
+        return is_committed
 
 
 def open_store(
@@ -109,10 +163,35 @@ def open_store(
     seed: LabTables | None = None,
     between_writes: Callable[[], None] | None = None,
 ) -> Store:
-    """The store in ``catalog:<database>``, in a folder, or without a target in a fresh folder."""
-    if str(target).startswith(CATALOG):
-        return CatalogStore(Database(spark, target.removeprefix(CATALOG)), seed, between_writes)
-    return ValueStore(output_folder(spark, target, "published"), seed, between_writes)
+    """The store in ``catalog:<database>``, in a folder, or without a target in a fresh folder.
+
+    A database that a folder has been attached to stands for that folder.
+    """
+    if not str(target).startswith(CATALOG):
+        return ValueStore(output_folder(spark, target, "published"), seed, between_writes)
+    database = Database(spark, target.removeprefix(CATALOG))
+    database.refuse_foreign(_SWITCH)
+    if folder := (_shown_record(database) or {}).get("folder"):
+        return AttachedFolder(Location(spark, folder), database, seed, between_writes)
+    return CatalogStore(database, seed, between_writes)
+
+
+def _shown_record(database: Database) -> dict | None:
+    if not database.has(_SWITCH):
+        return None
+    stacked = database.spark.table(database / _SWITCH)
+    found = stacked.where("kind = 'published_run'").select("record").first()
+    return found and json.loads(found["record"])
+
+
+def _files(record: dict) -> set[tuple[str, str, str | None]]:
+    """The path, schema and splitting column of each table that a version is made of."""
+    values = {(folder["path"], record["value_schema"], PERIOD) for folder in record["values"]}
+    return {(record["periods"], SCHEMAS["reportperiod"].toDDL(), None), *values}
+
+
+def _table_name(path: str) -> str:
+    return path.rpartition("/")[2].replace("-", "_")
 
 
 def _part(kind: str, rows: str) -> str:

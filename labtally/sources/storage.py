@@ -39,6 +39,10 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def in_full(self) -> Location:
+        """The same place under a name that depends on no working folder or default file system."""
+        return Location(self.spark, self._file_system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

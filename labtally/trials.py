@@ -11,6 +11,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from labtally import indexes, publishing, streaming
+from labtally.publishing.attaching import attach
+from labtally.publishing.rehearsals import known_before
 from labtally.reports.routines import define_functions, standard_plans, store_tables
 from labtally.sources.catalog import Database, Onlooker
 from labtally.sources.catalog_store import CATALOG
@@ -88,6 +90,27 @@ def republish_after_late_data(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def attach_folders(spark: SparkSession, source: Source) -> DataFrame:
+    """What an SQL user counts now, beside the figures that were published half a year before."""
+    return publishing.attach_folders(spark, source, _published_early(spark, source))
+
+
+def republish_attached_folder(spark: SparkSession, source: Source) -> DataFrame:
+    """What an SQL user finds after such a folder has been attached and published to by its name."""
+    home = Database.named_or_new(spark, None, "published")
+    attach(home, published=_published_early(spark, source))
+    publishing.publish_organism_by_sample_ward(spark, source, CATALOG + home.name, RUN_TIME)
+    return Onlooker(home).read("SELECT * FROM datavalue")
+
+
+def _published_early(spark: SparkSession, source: Source) -> str:
+    """A fresh folder target with the organism counts that were known half a year before."""
+    target = output_folder(spark, None, "published").uri
+    early = known_before(open_tables(spark, source), HALF_A_YEAR_BEFORE)
+    publishing.publish_organism_by_sample_ward(spark, early, target, HALF_A_YEAR_BEFORE)
+    return target
+
+
 def retire_stale_values(spark: SparkSession, source: Source) -> DataFrame:
     """The stored values after the stale ones have been marked."""
     return publishing.retire_stale_values(spark, source, run_time=RUN_TIME)
