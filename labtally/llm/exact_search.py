@@ -35,7 +35,7 @@ BLOCK_COMPONENTS = 2**20
 # One in so many vectors is searched first.
 _LEAD_SHARE = 16
 
-# Lengths are told apart in so many bands per doubling, up to the longest that is allowed.
+# Lengths are told apart in so many bands per doubling. The top band takes all that are longer.
 _BANDS_PER_OCTAVE = 8
 _TOP_BAND = _BANDS_PER_OCTAVE * (MAX_MASS.bit_length() // 2 + 1)
 
@@ -55,7 +55,8 @@ def highest_products(
 
     Rows without id take no part, nor do vectors that are null or have a null or non-finite
     component. Zero and empty vectors do, and a shorter vector is filled up with zeros. Of those
-    that share an id, the greatest counts. A scale at which scores could pass 64 bits is refused.
+    that share an id, the greatest counts. A scale is refused only if the longest query and the
+    longest vector together could give a score beyond 62 bits.
     """
     search = ExactSearch(vectors, queries, count, scale)
     finds = search.first_finds.union(search.scan(*search.remaining_tiles()))
@@ -73,6 +74,8 @@ class ExactSearch:
         stored, asking = side_by_side(
             self._spark, lambda: _Vectors.of(vectors, scale), lambda: _Vectors.of(queries, scale)
         )
+        if max(stored.longest, 1) * max(asking.longest, 1) >= MAX_MASS:
+            raise ValueError(f"at a scale of {scale}, the scores might not fit into 64 bits")
         self._width, self._queries = max(stored.width, asking.width), asking.rows
 
         by_length = _Ladder(stored.rows.withColumn("rung", _TOP_BAND - _band(F.col("length"))))
@@ -134,6 +137,7 @@ class _Vectors:
 
     rows: DataFrame
     width: int
+    longest: float
 
     @classmethod
     def of(cls, table: DataFrame, scale: int) -> _Vectors:
@@ -149,12 +153,10 @@ class _Vectors:
         size, ids, width, longest = rows.agg(
             F.count("*"), F.count_distinct("id"), F.max(F.size("vector")), F.max("length")
         ).first()
-        if (longest or 0) ** 2 >= MAX_MASS:
-            raise ValueError(f"at a scale of {scale}, the scores might not fit into 64 bits")
         if size > ids:
             greatest = F.max(F.struct("vector", "length")).alias("row")
             rows, _ = settle(rows.groupBy("id").agg(greatest).select("id", "row.*"), "vectors")
-        return cls(rows, width or 0)
+        return cls(rows, width or 0, longest or 0.0)
 
 
 class _Ladder:

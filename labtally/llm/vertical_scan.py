@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-# Squared lengths stay below this, so a product and its distance from a floor fit into 64 bits.
+# Two lengths multiply to less, so a product and its distance from a floor fit into 64 bits.
 MAX_MASS = 2**62
 
 _BLOCKS, _MIN_BLOCK = 8, 8

@@ -96,6 +96,15 @@ def test_a_lone_vector_and_empty_tables_find_nothing(spark):
         assert highest_products(vectors, queries).collect() == []
 
 
+@pytest.mark.parametrize("side", [0, 1])
+def test_outsized_vectors_are_searched_exactly_while_their_scores_fit(spark, side):
+    usual = np.random.default_rng(5).normal(size=(60, 12))
+    sides = [dict(enumerate(usual.tolist())), dict(enumerate(usual[:6].tolist()))]
+    sides[side] |= dict(enumerate((usual[:20] * np.logspace(7, 12, 20)[:, None]).tolist(), 100))
+    found = highest_products(*(table(spark, rows, VECTORS) for rows in sides))
+    assert sorted(found.collect()) == ranked_by_product(*sides, 5, 256)
+
+
 def test_scores_that_would_overflow_are_refused(spark):
     vectors = table(spark, {1: [1e30], 2: [1.0]}, VECTORS)
     with pytest.raises(ValueError, match="64 bits"):
