@@ -77,6 +77,27 @@ def audit_filters(
     return masks.groupBy("part").applyInArrow(audit_part, schema)
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """For each ``part`` of an audit, the ``filter_order`` that takes the least work.
+
+    All orders keep the same rows, but a filter is paid only for those that reach it, at its entry
+    in ``costs`` for each; one that is not listed costs 1. Returns that order's ``cost``, and the
+    ``highest_cost`` of any order. Of equally cheap orders, the first by its names is taken.
+    """
+    prices = F.create_map(*(F.lit(x) for name, cost in costs.items() for x in (name, float(cost))))
+    price = F.try_element_at(prices.cast("map<string,double>"), F.expr("filter_order[step - 1]"))
+    work = F.coalesce(price, F.lit(1.0)) * (F.col("kept") + F.col("removed"))
+    # Added in ascending order, the same amounts give the same sum however the rows are dealt.
+    total = F.aggregate(F.sort_array(F.collect_list(work)), F.lit(0.0), lambda a, b: a + b)
+    return (
+        audit.groupBy("part", "filter_order")
+        .agg(total.alias("cost"))
+        .groupBy("part")
+        .agg(F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("worst"))
+        .select("part", "best.filter_order", "best.cost", F.col("worst").alias("highest_cost"))
+    )
+
+
 class PackedCounters:
     """The layout of the big integers: a 64-bit field per outcome, order and step.
 

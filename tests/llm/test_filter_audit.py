@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from labtally.llm.filter_audit import PackedCounters, audit_filters
+from labtally.llm.filter_audit import PackedCounters, audit_filters, cheapest_orders
 from labtally.llm.queries import filter_interactions
 from labtally.llm.text_filters import FILTERS, filter_failures, with_labels
 from tests.comparing import assert_matches_statement, assert_rows
@@ -103,3 +103,19 @@ def test_the_query_equals_its_statement(spark, tiny_tables, tmp_path):
     for folder in (tiny_tables, str(tmp_path)):
         audit = filter_interactions(spark, folder)
         assert_matches_statement(audit, folder, "filter_interactions", min_rows=1200)
+
+
+def test_the_cheapest_order_weighs_prices_against_what_each_filter_removes(spark):
+    failed = [("de", "a")] * 6 + [("de", "b")] * 2 + [("de", "")] * 2 + [(None, "")]
+    rows = spark.createDataFrame(failed, "lang string, failed string")
+    failures = {name: F.col("failed") == name for name in "ba"}
+    audit = audit_filters(rows, failures, part=F.col("lang"))
+    assert sorted(cheapest_orders(audit, {}).collect()) == [
+        ("", ["a", "b"], 1 + 1, 1 + 1),
+        ("de", ["a", "b"], 10 + 4, 10 + 8),
+    ]
+    assert sorted(cheapest_orders(audit, {"a": 10}).collect()) == [
+        ("", ["a", "b"], 10 + 1, 10 + 1),
+        ("de", ["b", "a"], 10 + 80, 100 + 4),
+    ]
+    assert cheapest_orders(audit.limit(0), {"a": 10}).collect() == []
