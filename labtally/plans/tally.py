@@ -1,27 +1,31 @@
 """Counting events by measure, site, month and reporting cell.
 
-Whatever its axes, a report scans the value table once and shuffles twice: by event to bring
-the axes together, and by cell to add up. Both shuffles are pre-aggregated, so a hot event,
-site or organism reaches them as a few rows per task.
-
-Where each combination falls into many cells, or the rows must be sorted, combinations are counted
-and placed first and meet their cells last. That is one shuffle more, of far fewer rows.
+Whatever its axes, a report scans the value table once and shuffles twice: by event to bring the
+axes together, and by measure, site and month to add up. The first shuffle is pre-aggregated, so a
+hot event reaches it as a few rows per task. The second moves events while each is one short row,
+into tasks of a bounded number of events, which expand and count them.
+
+Where a site-month is too crowded for one task, its events are spread and their counts meet in a
+further, pre-aggregated shuffle. Where each combination falls into many cells, or the rows must be
+sorted, combinations are counted and placed first and meet their cells last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.columns import CELL, COMBO, COUNT_KEY, MEASURE, MONTH, PERIOD, SITE
+from labtally.columns import CELL, COMBO, COUNT_KEY, MEASURE, PERIOD, SITE
 from labtally.operators.cells import CellIndex, CellScope, MeasureCombo, cells_in_scope
+from labtally.operators.fields import placed_events
 from labtally.operators.hits import Axis, HitMap
 from labtally.operators.matching import MeasureRule
 from labtally.operators.periods import BOUNDS, attach_period
+from labtally.operators.workload import LINE, Workload
 from labtally.session import side_by_side
 from labtally.sources.tables import LabTables
 
@@ -30,9 +34,6 @@ COUNTED_TABLES = (
     "values", "events", "elements", "options", "combo_cells", "cell_options", "periods"
 )
 
-# What a line of cells is counted under.
-_LINE = (MEASURE, SITE, MONTH)
-
 
 @dataclass(frozen=True)
 class ReportPlan:
@@ -104,9 +105,8 @@ class Tally:
 
     def combinations(self) -> DataFrame:
         """One row per event and choice of one hit for the measure and for each axis."""
-        measured = self.hit_map.with_measures(self.resolved_events(), self.plan.measure)
-        combined = self.hit_map.with_options(measured, self.plan.axes)
-        return combined.withColumn(COMBO, self.plan.cells.combo())
+        workload = self._workload
+        return self._combined(self._measured().repartition(workload.tasks, *workload.key))
 
     def contributions(self) -> DataFrame:
         """One row per combination and cell that it counts in."""
@@ -114,25 +114,40 @@ class Tally:
 
     def lost_combinations(self) -> DataFrame:
         """The combinations that no cell holds."""
-        return self.cells.join(self.combinations(), "left_anti")
+        return self.cells.join(self._combined(self._measured()), "left_anti")
 
     def counts(self) -> DataFrame:
         """The ``value`` of each measure, site, month and cell with a contribution."""
-        if self.cells.fans_out:
-            return self._into_cells(self._counted_combinations().repartition(*_LINE))
-        return self.contributions().groupBy(*COUNT_KEY).agg(F.count("*").alias("value"))
+        if not self.cells.fans_out:
+            return self.contributions().groupBy(*COUNT_KEY).agg(F.count("*").alias("value"))
+        counted = self._counted_combinations()
+        if self._workload.is_crowded:
+            counted = counted.repartition(self._workload.tasks, *LINE)
+        return self._into_cells(counted)
 
     def report(self) -> DataFrame:
         """The counts, each with its month's bounds and every period that has those bounds."""
         if not self.plan.ordered:
             return self._with_periods(self.counts())
         # Ranging over site and month too spreads a dominant measure over many tasks.
-        order = [F.asc_nulls_last(name) for name in _LINE]
-        counts = self._into_cells(self._counted_combinations().repartitionByRange(*order))
-        return self._with_periods(counts).orderBy(*order)
+        order = [F.asc_nulls_last(name) for name in LINE]
+        counted = self._counted_combinations().repartitionByRange(*order)
+        return self._with_periods(self._into_cells(counted)).orderBy(*order)
+
+    @cached_property
+    def _workload(self) -> Workload:
+        events = placed_events(self.tables) if self.given_hits is None else self.given_hits
+        return Workload.of(events)
+
+    def _measured(self) -> DataFrame:
+        return self.hit_map.with_measures(self.resolved_events(), self.plan.measure)
+
+    def _combined(self, measured: DataFrame) -> DataFrame:
+        combined = self.hit_map.with_options(measured, self.plan.axes)
+        return combined.withColumn(COMBO, self.plan.cells.combo())
 
     def _counted_combinations(self) -> DataFrame:
-        return self.combinations().groupBy(*_LINE, *self.cell_key).count()
+        return self.combinations().groupBy(*LINE, *self.cell_key).count()
 
     def _into_cells(self, counted: DataFrame) -> DataFrame:
         """Add up combinations that are partitioned by line, which takes no further shuffle."""
