@@ -1,12 +1,13 @@
 """A report plan as Spark SQL text, which can be kept in a catalog.
 
 Unlike a :class:`~labtally.plans.tally.Tally`, the text fixes nothing about the metadata: fields,
-tags and cells are looked up by every statement that uses it. It still scans the values once and
-counts combinations before they meet their cells.
+tags and cells are looked up by every statement that uses it. It still scans the values once, and a
+hit travels as one number: that of its field in the upper half, and of its entry in the lower.
+Both are numbered in lots, so that no task sorts all the metadata.
 
-No side can be measured in advance, so the text has no broadcast hint. Instead, the two lookups that
-meet the value rows are free of joins. Spark then knows their size from the tables' files, and
-decides at each call whether to broadcast them.
+No side can be measured in advance, so the text has no broadcast hint. Instead, the lookups that
+meet the value rows and the hits are free of joins. Spark then knows their size from the tables'
+files, and decides at each call whether to broadcast them.
 """
 
 from __future__ import annotations
@@ -14,31 +15,38 @@ from __future__ import annotations
 from labtally.functions.text import sql_literal
 from labtally.operators import matching
 from labtally.operators.cells import CellScope, FixedCombo
+from labtally.operators.workload import Workload
 from labtally.plans.tally import ReportPlan
 from labtally.settings import Fields
 
 _REPORT = """
 WITH fields AS (
-    {fields}
+    SELECT *, dense_rank() OVER (PARTITION BY lot ORDER BY dataelementid) * 64L + lot AS field
+    FROM (SELECT *, hash(dataelementid) & 63 AS lot FROM ({fields}))
 ), entries AS (
-    {entries}
+    SELECT *, dense_rank() OVER (PARTITION BY lot ORDER BY axis, text, target, combo) * 64L + lot
+              AS entry
+    FROM (SELECT *, hash(target) & 63 AS lot FROM ({entries}))
+), targets AS (
+    SELECT axis, entry, target, combo FROM entries GROUP BY lot, axis, entry, target, combo
 ), resolved AS (
-    SELECT programstageinstanceid,
-           collect_set(struct(dataelementid, value, target, combo)) FILTER (WHERE axis = 0) AS hits,
-           {gathered}
+    SELECT programstageinstanceid, {hits} AS hits
     FROM {tables}.trackedentitydatavalue
     JOIN fields USING (dataelementid)
     JOIN entries USING (axis, scope)
     WHERE value <> '' AND text = if(by_initial, left(value, 1), value)
     GROUP BY programstageinstanceid
-), counted AS (
-    SELECT measure.target AS deid, organisationunitid AS sourceid,
-           trunc(executiondate, 'month') AS startdate, {combo} AS categorycomboid, {options},
-           count(*) AS combinations
+), placed AS (
+    SELECT programstageinstanceid, organisationunitid AS sourceid,
+           trunc(executiondate, 'month') AS startdate, hits
     FROM resolved JOIN {tables}.programstageinstance USING (programstageinstanceid)
-    LATERAL VIEW explode(hits) AS measure
-    {each_hit}
-    GROUP BY ALL
+), chosen0 AS (
+    SELECT {dealing} programstageinstanceid, target AS deid, sourceid, startdate,
+           {combo} AS categorycomboid, hits
+    FROM {measure_hits}
+){chosen}, counted AS (
+    SELECT deid, sourceid, startdate, categorycomboid, {options}, {weight} AS combinations
+    FROM chosen{last} {grouping}
 ), cell_options AS (
     SELECT categorycomboid, categoryoptioncomboid, collect_set(categoryoptionid) AS held
     FROM {tables}.categorycombos_optioncombos
@@ -60,11 +68,23 @@ SELECT deid, sourceid, startdate, enddate, periodid, categoryoptioncomboid, valu
 FROM counts LEFT JOIN {tables}.reportperiod USING (startdate, enddate)
 """
 
+_CHOSEN = """, chosen{axis} AS (
+    SELECT * EXCEPT (hit, axis, entry, target, combo), target AS option{axis}
+    FROM {hits}
+)"""
+
+_HIT = "shiftleft(field, 32) + entry"
+
 
-def report_sql(plan: ReportPlan, tables: str) -> str:
-    """The statement of a plan's report over the namespace ``tables``, with rows in no set order."""
+def report_sql(plan: ReportPlan, tables: str, workload: Workload | None = None) -> str:
+    """The statement of a plan's report over the namespace ``tables``, with rows in no set order.
+
+    With a ``workload``, events are dealt to its tasks, which expand and count them. Without one,
+    Spark sizes the tasks, and combinations are counted before they meet their cells.
+    """
+    axes = (plan.measure, *plan.axes)
     fields, entries = [], []
-    for number, axis in enumerate((plan.measure, *plan.axes)):
+    for number, axis in enumerate(axes):
         scope, vocabulary = _rule(axis.rule, tables)
         fields.append(
             f"SELECT dataelementid, {number} AS axis, {scope} AS scope,"
@@ -78,7 +98,18 @@ def report_sql(plan: ReportPlan, tables: str) -> str:
     def per_axis(joint: str, part: str) -> str:
         return joint.join(part.format(number) for number in range(1, len(plan.axes) + 1))
 
-    hits = "collect_set(struct(dataelementid, value, target))"
+    hits = f"collect_set({_HIT})"
+    if any(axis.rule.by_initial for axis in axes):
+        # Different spellings with one initial are different hits of one entry.
+        hits = f"collect_set(struct({_HIT} AS hit, if(by_initial, value, NULL) AS spelling)).hit"
+    chosen = (
+        _CHOSEN.format(axis=number, hits=_each_hit(f"chosen{number - 1}", number))
+        for number in range(1, len(axes))
+    )
+    dealing, weight, grouping = "", "count(*)", "GROUP BY ALL"
+    if workload is not None:
+        dealing = f"/*+ REPARTITION({workload.tasks:d}, {', '.join(workload.key)}) */"
+        weight, grouping = "1L", ""
     combo, in_scope = _cells(plan.cells, tables)
     return _REPORT.format(
         tables=tables,
@@ -86,14 +117,27 @@ def report_sql(plan: ReportPlan, tables: str) -> str:
         entries="\n    UNION ALL ".join(entries),
         combo=combo,
         in_scope=in_scope,
-        gathered=per_axis(", ", hits + " FILTER (WHERE axis = {0}) AS hits{0}"),
+        hits=hits,
+        dealing=dealing,
+        measure_hits=_each_hit("placed", 0),
+        chosen="".join(chosen),
+        last=len(plan.axes),
+        weight=weight,
+        grouping=grouping,
         options=per_axis(", ", "option{0}"),
-        each_hit=per_axis(" ", "LATERAL VIEW explode(hits{0}.target) AS option{0}"),
         each_held=per_axis(" ", "LATERAL VIEW explode(held) AS option{0}"),
         reachable=per_axis(" AND ", "option{0} IN (SELECT target FROM entries WHERE axis = {0})"),
     )
 
 
+def _each_hit(events: str, axis: int) -> str:
+    """Each row of ``events`` joined with the targets of its hits on one axis."""
+    return (
+        f"(SELECT *, explode(hits) AS hit FROM {events})"
+        f" JOIN targets ON axis = {axis} AND entry = (hit & {2**32 - 1})"
+    )
+
+
 def _selected(fields: Fields) -> str:
     if fields.code is not None:
         return f"code = {sql_literal(fields.code)}"
@@ -138,4 +182,4 @@ def _cells(scope: CellScope, tables: str) -> tuple[str, str]:
         return combo, f"categorycomboid = {combo} AND categoryoptioncomboid IN ({registered})"
     existing = f"categorycomboid IN (SELECT categorycomboid FROM {tables}.categorycombo)"
     allowed = "" if scope.excluded is None else f" AND categorycomboid <> {scope.excluded:d}"
-    return "measure.combo", existing + allowed
+    return "combo", existing + allowed

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labtally.operators.cells import FixedCombo
+from labtally.operators.fields import placed_events
+from labtally.operators.workload import Workload
 from labtally.plans import ReportPlan, preset
 from labtally.plans.presets import REPORT_NAMES, SCHEDULED_REPORTS, check_names
 from labtally.plans.sql_text import report_sql
 from labtally.plans.tally import COUNTED_TABLES
-from labtally.session import side_by_side
+from labtally.session import shuffle_partitions, side_by_side
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.catalog import Database, Onlooker, checked_name
 from labtally.sources.tables import LabTables, Source, open_tables
@@ -48,10 +51,14 @@ def define_functions(
     Sessions do remember the files of plain Parquet tables. If another session rewrites such a
     table, they need ``REFRESH TABLE``. Tables that are kept by :meth:`Database.store` never do, nor
     do those of an attached folder.
+
+    Over more events than the cores take at once, the functions are given their number of tasks
+    here. That changes no row, but define them again when the events have multiplied.
     """
     namespace = tables or f"`{database.name}`"
-    LabTables.from_catalog(database.spark, namespace).opened(*_roles(plans.values()))
-    statements = {name: report_sql(plan, namespace) for name, plan in plans.items()}
+    found = LabTables.from_catalog(database.spark, namespace).opened(*_roles(plans.values()))
+    workload = _lasting_workload(found)
+    statements = {name: report_sql(plan, namespace, workload) for name, plan in plans.items()}
     for name, statement in statements.items():
         define_statement(database, name, statement)
 
@@ -109,6 +116,15 @@ def catalog_report_functions(
     return Onlooker(home).read(calling(plans))
 
 
+def _lasting_workload(tables: LabTables) -> Workload | None:
+    """Tasks for tables that may grow, so never fewer than Spark's own. None for small tables."""
+    workload = Workload.of(placed_events(tables))
+    # One task more than there are cores may stem from rounding.
+    if workload.tasks <= tables.spark.sparkContext.defaultParallelism + 1:
+        return None
+    return replace(workload, tasks=max(workload.tasks, shuffle_partitions(tables.events)))
+
+
 def _roles(plans: Iterable[ReportPlan]) -> list[str]:
     scopes = {"cells" if isinstance(plan.cells, FixedCombo) else "combos" for plan in plans}
     return [*COUNTED_TABLES, *sorted(scopes)]

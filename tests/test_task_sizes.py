@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from labtally.operators.workload import TASK_EVENTS
@@ -52,3 +53,43 @@ def test_a_crowded_site_month_is_spread_by_event(spark, lab, set_conf, capsys):
     keys = shuffle_keys(capsys.readouterr().out)
     assert "deid, sourceid, startdate, programstageinstanceid" in keys
     assert_matches_statement(rows, folder, name, min_rows=1)
+
+
+@pytest.fixture
+def on_write(spark, monkeypatch):
+    """Collect what a function says about each frame, at the moment it is written."""
+    frame_type, seen = type(spark.range(1)), []
+
+    def watch(look):
+        class Writer(DataFrameWriter):
+            def parquet(self, *given, **named):
+                seen.append(look(self._df))
+                super().parquet(*given, **named)
+
+            def saveAsTable(self, *given, **named):
+                seen.append(look(self._df))
+                super().saveAsTable(*given, **named)
+
+        monkeypatch.setattr(frame_type, "write", property(Writer))
+        return seen
+
+    return watch
+
+
+@pytest.fixture
+def written_shuffles(on_write, capsys) -> list[list[str]]:
+    def look(rows):
+        rows.explain()
+        return shuffle_keys(capsys.readouterr().out)
+
+    return on_write(look)
+
+
+def test_functions_over_many_events_move_events_and_not_combinations(
+    spark, messy_tables, set_conf, written_shuffles
+):
+    events = spark.read.parquet(f"{messy_tables}/programstageinstance.parquet").count()
+    set_conf(TASK_EVENTS, str(max(1, events // (spark.sparkContext.defaultParallelism + 2))))
+    name = "catalog_report_functions"
+    assert_matches_statement(JOBS[name](spark, messy_tables), messy_tables, name, min_rows=1)
+    assert not [key for key in written_shuffles[-1] if re.match("deid.*option1", key)]
