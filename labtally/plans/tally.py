@@ -131,7 +131,7 @@ class Tally:
             return self._with_periods(self.counts())
         # Ranging over site and month too spreads a dominant measure over many tasks.
         order = [F.asc_nulls_last(name) for name in LINE]
-        counted = self._counted_combinations().repartitionByRange(*order)
+        counted = self._counted_combinations().repartitionByRange(self._workload.tasks, *order)
         return self._with_periods(self._into_cells(counted)).orderBy(*order)
 
     @cached_property

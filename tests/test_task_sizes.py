@@ -93,3 +93,7 @@ def test_functions_over_many_events_move_events_and_not_combinations(
     name = "catalog_report_functions"
     assert_matches_statement(JOBS[name](spark, messy_tables), messy_tables, name, min_rows=1)
     assert not [key for key in written_shuffles[-1] if re.match("deid.*option1", key)]
+
+
+def test_results_by_code_are_sorted_in_bounded_tasks(spark, many_sites):
+    assert_spread_and_whole(spark, many_sites, "susceptibility_by_code")
