@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from labtally.operators.hot_keys import HOT_ROWS
 from labtally.operators.workload import TASK_EVENTS
 from tests.comparing import JOBS, assert_matches_statement
 from tests.labs import AMK, AMP, ORGANISM, SAMPLE, WARD
@@ -97,3 +98,23 @@ def test_functions_over_many_events_move_events_and_not_combinations(
 
 def test_results_by_code_are_sorted_in_bounded_tasks(spark, many_sites):
     assert_spread_and_whole(spark, many_sites, "susceptibility_by_code")
+
+
+def test_cleaning_moves_and_stages_the_texts_once(spark, many_sites, on_write):
+    written = on_write(lambda rows: rows.columns)
+    name = "clean_lab_records"
+    assert_matches_statement(JOBS[name](spark, many_sites), many_sites, name, min_rows=1000)
+    assert sum("value_rows" in names and "outcome" not in names for names in written) == 1
+
+
+def test_cleaning_judges_a_flooded_event_like_any_other(spark, lab, tmp_path):
+    for event in (1, 2):
+        for text in ("BLOOD", "blood "):
+            lab.value(event, SAMPLE, text, lab.row("programstageinstance", 4)["executiondate"])
+    values = lab.rows["trackedentitydatavalue"]
+    values += [row for row in values if row["programstageinstanceid"] == 1] * (HOT_ROWS // 4)
+    folder, name = lab.write(), "clean_lab_records"
+    assert_matches_statement(JOBS[name](spark, folder, str(tmp_path / "clean")), folder, name, 1)
+    cleaned = spark.read.parquet(str(tmp_path / "clean" / "trackedentitydatavalue.parquet"))
+    samples = cleaned.where(f"dataelementid = {SAMPLE} AND programstageinstanceid <= 2").collect()
+    assert sorted((row[0], row.value) for row in samples) == [(1, "BLOOD"), (2, "BLOOD")]
