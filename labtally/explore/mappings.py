@@ -13,6 +13,7 @@ from labtally.operators.fields import field_ids, in_fields, placed_events, recor
 from labtally.operators.hits import HitMap
 from labtally.operators.isolates import isolates
 from labtally.operators.lookups import lookup, union_all
+from labtally.operators.workload import tasks_for
 from labtally.plans.presets import organism_rules, result_axis, sample_axis, ward_axis
 from labtally.settings import DEFAULTS, Fields, Settings
 from labtally.sources.tables import LabTables, Source, open_tables
@@ -128,8 +129,10 @@ def event_option_arrays(
     sample, ward, result = sample_axis(settings), ward_axis(settings), result_axis(settings)
     hit_map = HitMap(tables, [sample, ward, result])
     triple = [axis.option_column for axis in (sample, result, ward)]
+    tasks = tasks_for(tables.events, tables.events.count())
+    events = hit_map.per_event(tables).repartition(tasks, EVENT)
     return (
-        hit_map.with_options(hit_map.per_event(tables), [sample, ward, result])
+        hit_map.with_options(events, [sample, ward, result])
         .groupBy(EVENT, *triple)
         .agg(F.count("*").alias("combinations"))
         .select(EVENT, comma_list(F.array(*triple)).alias("option_ids"), "combinations")

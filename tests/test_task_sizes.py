@@ -118,3 +118,7 @@ def test_cleaning_judges_a_flooded_event_like_any_other(spark, lab, tmp_path):
     cleaned = spark.read.parquet(str(tmp_path / "clean" / "trackedentitydatavalue.parquet"))
     samples = cleaned.where(f"dataelementid = {SAMPLE} AND programstageinstanceid <= 2").collect()
     assert sorted((row[0], row.value) for row in samples) == [(1, "BLOOD"), (2, "BLOOD")]
+
+
+def test_option_triples_are_formed_in_bounded_tasks(spark, many_sites):
+    assert_spread_and_whole(spark, many_sites, "event_option_arrays")
