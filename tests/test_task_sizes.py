@@ -122,3 +122,7 @@ def test_cleaning_judges_a_flooded_event_like_any_other(spark, lab, tmp_path):
 
 def test_option_triples_are_formed_in_bounded_tasks(spark, many_sites):
     assert_spread_and_whole(spark, many_sites, "event_option_arrays")
+
+
+def test_contributions_are_traced_in_bounded_tasks(spark, many_sites):
+    assert_spread_and_whole(spark, many_sites, "cell_drilldown")
