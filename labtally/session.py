@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -24,6 +25,14 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The most compressed bytes that go to one task of a block of :func:`small_tasks`.
+_SMALL_TASK_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    # Lowered in step, so that a task takes as many tiny files as usual.
+    "spark.sql.files.openCostInBytes": 2**19,
+}
+
 # For each session and overridden setting: its original value, and the blocks that hold it.
 _held: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
 _guard = Lock()
@@ -52,6 +61,26 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
         yield
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give tasks fewer bytes for the length of a block that sorts or groups whole tables.
+
+    Spark sizes tasks by compressed bytes, and rows of ids and codes take ten to thirty times as
+    many in a sort or a hash table. A session that asks for still smaller tasks keeps them.
+    """
+    sizes = {
+        key: str(min(most, _in_bytes(spark.conf.get(key))))
+        for key, most in _SMALL_TASK_BYTES.items()
+    }
+    with overridden(spark, sizes):
+        yield
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 @contextmanager
 def _holding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     with _guard:

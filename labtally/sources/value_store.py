@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from labtally.columns import PERIOD
 from labtally.errors import PublishRefused, SourceError
+from labtally.session import small_tasks
 from labtally.sources.schemas import SCHEMAS, STORED_VALUES
 from labtally.sources.storage import Location, unique_name
 from labtally.sources.tables import LabTables
@@ -114,7 +115,8 @@ class Store(ABC):
         periods_path = self._write(periods.hint("rebalance"), "periods")
         if self._between_writes is not None:
             self._between_writes()
-        newest = ValueFolder(self._write(values, "values", PERIOD), period_ids)
+        with small_tasks(values.sparkSession):
+            newest = ValueFolder(self._write(values, "values", PERIOD), period_ids)
         record = {
             "number": base.number + 1,
             "periods": periods_path,

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from labtally.operators.hot_keys import HOT_ROWS
 from labtally.operators.workload import TASK_EVENTS
+from labtally.session import small_tasks
 from tests.comparing import JOBS, assert_matches_statement
 from tests.labs import AMK, AMP, ORGANISM, SAMPLE, WARD
 
 TEXTS = {ORGANISM: "eco", SAMPLE: "BLOOD", WARD: "ICU", AMK: "Resistant", AMP: "Susceptible"}
+SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SCANNED = "spark.sql.files.maxPartitionBytes"
+SMALL = str(16 * 2**20)
 
 
 @pytest.fixture
@@ -126,3 +130,27 @@ def test_option_triples_are_formed_in_bounded_tasks(spark, many_sites):
 
 def test_contributions_are_traced_in_bounded_tasks(spark, many_sites):
     assert_spread_and_whole(spark, many_sites, "cell_drilldown")
+
+
+def task_bytes(session) -> tuple[str, str]:
+    return session.conf.get(SHUFFLED), session.conf.get(SCANNED)
+
+
+@pytest.fixture
+def bytes_for(on_write):
+    """The task sizes under which the tables that have some column were written."""
+    seen = on_write(lambda rows: (rows.columns, task_bytes(rows.sparkSession)))
+    return lambda column: {size for names, sizes in seen if column in names for size in sizes}
+
+
+def test_small_tasks_keep_a_smaller_choice_and_restore_the_rest(spark, set_conf):
+    set_conf(SHUFFLED, "4KB")
+    set_conf(SCANNED, "1g")
+    with small_tasks(spark):
+        assert task_bytes(spark) == ("4096", SMALL)
+    assert task_bytes(spark) == ("4KB", "1g")
+
+
+def test_counts_are_merged_into_a_folder_in_small_tasks(spark, lab, bytes_for):
+    JOBS["publish_susceptibility_by_code"](spark, lab.write())
+    assert bytes_for("storedby") == {SMALL}
