@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from labtally import LabTables
 from labtally.operators.hot_keys import HOT_ROWS
 from labtally.operators.workload import TASK_EVENTS
+from labtally.reports.routines import calling, define_functions, standard_plans, store_tables
 from labtally.session import small_tasks
+from labtally.sources.catalog import Database, Onlooker
 from tests.comparing import JOBS, assert_matches_statement
 from tests.labs import AMK, AMP, ORGANISM, SAMPLE, WARD
 
@@ -154,3 +157,18 @@ def test_small_tasks_keep_a_smaller_choice_and_restore_the_rest(spark, set_conf)
 def test_counts_are_merged_into_a_folder_in_small_tasks(spark, lab, bytes_for):
     JOBS["publish_susceptibility_by_code"](spark, lab.write())
     assert bytes_for("storedby") == {SMALL}
+
+
+def test_functions_with_sized_tasks_still_count_rows_that_came_later(
+    spark, lab, many_sites, set_conf
+):
+    set_conf(TASK_EVENTS, str(max(1, 200 // (spark.sparkContext.defaultParallelism + 10))))
+    database, plans = Database.named_or_new(spark, None, "sized"), standard_plans()
+    store_tables(database, LabTables.from_folder(spark, many_sites), plans.values())
+    define_functions(database, plans)
+    lab.event(300, 1, "2021-06-01", TEXTS)
+    later = lab.write()
+    store_tables(database, LabTables.from_folder(spark, later), plans.values())
+    rows = Onlooker(database).sql(calling(plans))
+    assert_spread(rows)
+    assert_matches_statement(rows, later, "sql_report_functions", min_rows=100)
