@@ -172,3 +172,7 @@ def test_functions_with_sized_tasks_still_count_rows_that_came_later(
     rows = Onlooker(database).sql(calling(plans))
     assert_spread(rows)
     assert_matches_statement(rows, later, "sql_report_functions", min_rows=100)
+
+
+def test_drug_classes_are_counted_in_bounded_tasks(spark, many_sites):
+    assert_spread_and_whole(spark, many_sites, "drug_class_counts")
