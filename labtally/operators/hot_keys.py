@@ -21,12 +21,19 @@ class HotKeys:
     """The values of a key with more than ``limit`` rows. False if there are none.
 
     Finding them reads only the key and is pre-aggregated, so it costs little next to the job that
-    it protects.
+    it protects. With a ``weight``, a row stands for as many as that column says.
     """
 
-    def __init__(self, rows: DataFrame, key: str | list[str], limit: int = HOT_ROWS) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str | list[str],
+        limit: int = HOT_ROWS,
+        weight: str | None = None,
+    ) -> None:
         self._key = [key] if isinstance(key, str) else key
-        sizes = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("key_rows"))
+        size = F.count("*") if weight is None else F.sum(weight)
+        sizes = rows.dropna(subset=key).groupBy(key).agg(size.alias("key_rows"))
         hot = sizes.where(F.col("key_rows") > limit)
         self._hot = lookup(hot) if has_fixed_width(hot) else MeasuredSide(hot).rows
 
@@ -40,6 +47,13 @@ class HotKeys:
             rows.join(self._hot, self._key, "left_semi"),
         )
 
+    def without_repeats(self, rows: DataFrame) -> DataFrame:
+        """The rows, of which those with hot keys lose their copies before they meet in one task."""
+        if not self:
+            return rows
+        ordinary, hot = self.split(rows)
+        return ordinary.union(hot.distinct()).select(rows.columns)
+
     def salted_join(self, spread: DataFrame, repeated: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join on the key that deals the matches of a hot key out to many tasks.
 

@@ -61,12 +61,13 @@ def stream_publish_susceptibility(
     received = RunningTable(job.folder / "received", schema, lambda rows: rows, split_by=MONTH)
 
     def take_batch(rows: DataFrame, batch: int) -> None:
-        # A flood of rows for one event loses its repeats before it would meet in one task.
-        ordinary, hot = HotKeys(rows, EVENT).split(rows)
-        placed = ordinary.union(hot.distinct()).join(places.where(around_events(rows)), EVENT)
-        placed = materialize(placed, "batch")
-        received.merge(placed, batch)
-        if touched := SiteMonths(placed):
+        # Every use of a batch decodes all of it, so whatever needs only its events takes this list.
+        sizes = materialize(rows.groupBy(EVENT).count(), "sizes")
+        nearby = places.where(around_events(sizes))
+        homes = materialize(nearby.join(sizes, EVENT, "left_semi"), "homes")
+        thinned = HotKeys(sizes, EVENT, weight="count").without_repeats(rows)
+        received.merge(thinned.join(homes, EVENT), batch)
+        if touched := SiteMonths(homes):
             narrowed = tally.over(touched.filter_events(events), received.read(touched.filter))
             publisher.publish(stage_tally(MAIN_REPORT, narrowed))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from labtally import LabTables
+from labtally import LabTables, trials
 from labtally.operators.hot_keys import HOT_ROWS
 from labtally.operators.workload import TASK_EVENTS
 from labtally.reports.routines import calling, define_functions, standard_plans, store_tables
@@ -176,3 +176,12 @@ def test_functions_with_sized_tasks_still_count_rows_that_came_later(
 
 def test_drug_classes_are_counted_in_bounded_tasks(spark, many_sites):
     assert_spread_and_whole(spark, many_sites, "drug_class_counts")
+
+
+def test_a_stream_writes_each_received_row_once(spark, lab, on_write):
+    folder = lab.write()
+    wanted = {"programstageinstanceid", "value", "sourceid"}
+    written = on_write(lambda rows: rows.count() if wanted <= set(rows.columns) else 0)
+    rows = trials.stream_named_tables(spark, folder)
+    assert_matches_statement(rows, folder, "stream_publish_susceptibility", min_rows=1)
+    assert 0 < sum(written) <= len(lab.rows["trackedentitydatavalue"])
