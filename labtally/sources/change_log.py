@@ -22,7 +22,7 @@ from labtally.columns import EVENT
 from labtally.errors import SourceError
 from labtally.operators.changes import around_events, signed_difference
 from labtally.operators.lookups import Shortlist
-from labtally.session import side_by_side
+from labtally.session import side_by_side, small_tasks
 from labtally.sources.storage import Location, materialize
 from labtally.sources.tables import LabTables, read_parquet_table
 
@@ -54,10 +54,11 @@ class ChangeLog:
         """Store the log in a new folder, and return its tables by name."""
         kind = F.when(F.col("copies") > 0, "insert").otherwise("delete")
         stored = {"copies": F.abs("copies"), CHANGE: kind}
-        return {
-            name: (folder / f"{name}.parquet").write_table(rows.withColumns(stored))
-            for name, rows in zip(LOGGED_TABLES, (self.events, self.values))
-        }
+        with small_tasks(folder.spark):
+            return {
+                name: (folder / f"{name}.parquet").write_table(rows.withColumns(stored))
+                for name, rows in zip(LOGGED_TABLES, (self.events, self.values))
+            }
 
     def states(self, tables: LabTables) -> tuple[LabTables, LabTables]:
         """Only the logged events with all their values: as they were before the log, and as now.

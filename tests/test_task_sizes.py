@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from labtally import LabTables, trials
 from labtally.operators.hot_keys import HOT_ROWS
 from labtally.operators.workload import TASK_EVENTS
+from labtally.publishing import log_changes
 from labtally.reports.routines import calling, define_functions, standard_plans, store_tables
 from labtally.session import small_tasks
 from labtally.sources.catalog import Database, Onlooker
@@ -185,3 +186,10 @@ def test_a_stream_writes_each_received_row_once(spark, lab, on_write):
     rows = trials.stream_named_tables(spark, folder)
     assert_matches_statement(rows, folder, "stream_publish_susceptibility", min_rows=1)
     assert 0 < sum(written) <= len(lab.rows["trackedentitydatavalue"])
+
+
+def test_snapshots_are_compared_in_small_tasks(spark, lab, bytes_for):
+    old = LabTables.from_folder(spark, lab.write())
+    new = old.replace(values=old.values.where("programstageinstanceid <> 2"))
+    assert log_changes(spark, new, previous=old).count() == 4
+    assert bytes_for("copies") == {SMALL}
