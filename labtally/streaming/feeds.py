@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.errors import SourceError
-from labtally.session import overridden
+from labtally.session import overridden, small_tasks
 from labtally.sources.schemas import SCHEMAS
 from labtally.sources.storage import Location, output_folder, scratch_scope, unique_name
 from labtally.sources.tables import LabTables, Source, open_tables, table_path
@@ -86,12 +86,13 @@ class StreamJob:
             .trigger(availableNow=True)
         )
         chosen = {key: self._spark.conf.get(key, usual) for key, usual in _STATE_DEFAULTS.items()}
-        with overridden(self._spark, chosen):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with small_tasks(self._spark):
+            with overridden(self._spark, chosen):
+                query = writer.start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def _replay(self, table: str) -> DataFrame:
         """A stored table as a stream of several batches, which is how a job is backfilled."""

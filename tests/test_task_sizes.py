@@ -193,3 +193,10 @@ def test_snapshots_are_compared_in_small_tasks(spark, lab, bytes_for):
     new = old.replace(values=old.values.where("programstageinstanceid <> 2"))
     assert log_changes(spark, new, previous=old).count() == 4
     assert bytes_for("copies") == {SMALL}
+
+
+def test_the_batches_of_a_stream_run_in_small_tasks(spark, lab, bytes_for):
+    before = task_bytes(spark)
+    JOBS["stream_new_resistance_alerts"](spark, lab.write())
+    assert bytes_for("organism") == {SMALL}
+    assert task_bytes(spark) == before
