@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.columns import COUNT_KEY, MONTH, SITE
+from labtally.columns import COUNT_KEY, MEASURE, MONTH, SITE
 from labtally.errors import PublishRefused
-from labtally.operators.lookups import union_all
+from labtally.operators.lookups import lookup, union_all
 from labtally.plans import Tally, preset
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize_measured
@@ -64,7 +64,11 @@ def combined(reports: Sequence[StagedCounts]) -> StagedCounts:
     names = tuple(staged.report for staged in reports)
     rows = union_all(staged.rows for staged in reports)
     if len(reports) > 1:
-        refuse_doubled(rows, COUNT_KEY, f"among {' and '.join(names)}, count key")
+        # Each report has a key once, so only the measures of several reports can double one.
+        measures = union_all(staged.rows.select(MEASURE).distinct() for staged in reports)
+        shared = lookup(measures.groupBy(F.col(MEASURE).alias("shared")).count().where("count > 1"))
+        suspects = rows.join(shared, F.col(MEASURE).eqNullSafe(F.col("shared")), "left_semi")
+        refuse_doubled(suspects, COUNT_KEY, f"among {' and '.join(names)}, count key")
     return StagedCounts(", ".join(names), rows, sum(staged.skipped for staged in reports), names)
 
 

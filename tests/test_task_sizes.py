@@ -11,6 +11,7 @@ from labtally import LabTables, trials
 from labtally.operators.hot_keys import HOT_ROWS
 from labtally.operators.workload import TASK_EVENTS
 from labtally.publishing import log_changes
+from labtally.publishing.staging import combined, stage_counts
 from labtally.reports.routines import calling, define_functions, standard_plans, store_tables
 from labtally.session import small_tasks
 from labtally.sources.catalog import Database, Onlooker
@@ -200,3 +201,22 @@ def test_the_batches_of_a_stream_run_in_small_tasks(spark, lab, bytes_for):
     JOBS["stream_new_resistance_alerts"](spark, lab.write())
     assert bytes_for("organism") == {SMALL}
     assert task_bytes(spark) == before
+
+
+def test_only_measures_of_several_reports_are_searched_for_doubles(spark, monkeypatch):
+    columns = "deid long, sourceid long, categoryoptioncomboid long, value long"
+    reports = [
+        stage_counts(
+            name,
+            spark.createDataFrame([(measure, 1, cell, 1) for measure in measures], columns)
+            .withColumn("startdate", F.expr("DATE '2020-02-01'")),
+        )
+        for name, cell, measures in (("first", 1, (1, 2)), ("second", 2, (2, 3)))
+    ]
+    searched = []
+    monkeypatch.setattr(
+        "labtally.publishing.staging.refuse_doubled",
+        lambda rows, *_: searched.extend(row.deid for row in rows.collect()),
+    )
+    assert combined(reports).rows.count() == 4
+    assert searched == [2, 2]
