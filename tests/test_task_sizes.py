@@ -220,3 +220,8 @@ def test_only_measures_of_several_reports_are_searched_for_doubles(spark, monkey
     )
     assert combined(reports).rows.count() == 4
     assert searched == [2, 2]
+
+
+def test_a_stream_gathers_the_rows_it_receives_in_small_tasks(spark, lab, bytes_for):
+    JOBS["stream_publish_susceptibility"](spark, lab.write())
+    assert bytes_for("sourceid") == {SMALL}
