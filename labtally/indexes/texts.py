@@ -13,7 +13,9 @@ from labtally.functions.text import non_blank
 from labtally.indexes.dated import DatedIndex
 from labtally.operators.changes import SiteMonths, around_events
 from labtally.operators.fields import in_fields, placed_events
+from labtally.operators.hot_keys import HotKeys
 from labtally.operators.lookups import Shortlist, lookup, union_all
+from labtally.session import small_tasks
 from labtally.sources.storage import Location, materialize, output_folder
 from labtally.sources.tables import LabTables, Source, open_tables
 
@@ -37,9 +39,11 @@ class TextIndex(DatedIndex):
     def _write(cls, tables: LabTables, folder: Location) -> dict:
         places = placed_events(tables).select(EVENT, SITE, MONTH).dropna()
         loose = F.when(F.col(SITE).isNull(), F.col(EVENT)).alias(EVENT)
-        placed = _uses(tables.values).distinct().join(places, EVENT, "left")
+        uses = HotKeys(tables.values, EVENT).without_repeats(_uses(tables.values))
+        placed = uses.join(places, EVENT, "left")
         entries = placed.select(ELEMENT, "text", SITE, MONTH, loose).distinct()
-        (folder / "entries").write(entries.orderBy(*entries.columns))
+        with small_tasks(tables.spark):
+            (folder / "entries").write(entries.orderBy(*entries.columns))
         return {}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from labtally import LabTables, trials
+from labtally.indexes import index_texts
 from labtally.operators.hot_keys import HOT_ROWS
 from labtally.operators.workload import TASK_EVENTS
 from labtally.publishing import log_changes
@@ -225,3 +226,8 @@ def test_only_measures_of_several_reports_are_searched_for_doubles(spark, monkey
 def test_a_stream_gathers_the_rows_it_receives_in_small_tasks(spark, lab, bytes_for):
     JOBS["stream_publish_susceptibility"](spark, lab.write())
     assert bytes_for("sourceid") == {SMALL}
+
+
+def test_the_text_index_groups_no_rows_by_event_and_text(spark, lab, written_shuffles):
+    assert index_texts(spark, lab.write(), as_of=trials.RUN_TIME).count() > 0
+    assert not any("programstageinstanceid, dataelementid, text" in x for x in written_shuffles)
