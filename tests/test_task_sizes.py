@@ -231,3 +231,10 @@ def test_a_stream_gathers_the_rows_it_receives_in_small_tasks(spark, lab, bytes_
 def test_the_text_index_groups_no_rows_by_event_and_text(spark, lab, written_shuffles):
     assert index_texts(spark, lab.write(), as_of=trials.RUN_TIME).count() > 0
     assert not any("programstageinstanceid, dataelementid, text" in x for x in written_shuffles)
+
+
+def test_report_versions_are_compared_in_the_tasks_that_count_them(spark, lab, set_conf):
+    set_conf(TASK_EVENTS, "20")
+    for key in range(100, 300):
+        lab.event(key, key // 2, "2020-02-05", TEXTS | {AMK: "R"})
+    assert_spread_and_whole(spark, lab.write(), "report_version_diff")
