@@ -238,3 +238,10 @@ def test_report_versions_are_compared_in_the_tasks_that_count_them(spark, lab, s
     for key in range(100, 300):
         lab.event(key, key // 2, "2020-02-05", TEXTS | {AMK: "R"})
     assert_spread_and_whole(spark, lab.write(), "report_version_diff")
+
+
+def test_organism_counts_stay_in_order_across_bounded_tasks(spark, many_sites):
+    rows = JOBS["organism_by_sample_ward"](spark, many_sites)
+    assert_spread(rows)
+    lines = [(row.deid, row.sourceid, row.startdate) for row in rows.collect()]
+    assert lines == sorted(lines)
