@@ -245,3 +245,8 @@ def test_organism_counts_stay_in_order_across_bounded_tasks(spark, many_sites):
     assert_spread(rows)
     lines = [(row.deid, row.sourceid, row.startdate) for row in rows.collect()]
     assert lines == sorted(lines)
+
+
+def test_counts_are_merged_into_a_catalog_in_small_tasks(spark, lab, bytes_for):
+    JOBS["publish_named_tables"](spark, lab.write())
+    assert SMALL in bytes_for("storedby")
