@@ -250,3 +250,8 @@ def test_organism_counts_stay_in_order_across_bounded_tasks(spark, many_sites):
 def test_counts_are_merged_into_a_catalog_in_small_tasks(spark, lab, bytes_for):
     JOBS["publish_named_tables"](spark, lab.write())
     assert SMALL in bytes_for("storedby")
+
+
+def test_a_restarted_run_merges_its_counts_in_small_tasks(spark, lab, bytes_for):
+    JOBS["publish_restart_after_stop"](spark, lab.write())
+    assert bytes_for("storedby") == {SMALL}
