@@ -255,3 +255,11 @@ def test_counts_are_merged_into_a_catalog_in_small_tasks(spark, lab, bytes_for):
 def test_a_restarted_run_merges_its_counts_in_small_tasks(spark, lab, bytes_for):
     JOBS["publish_restart_after_stop"](spark, lab.write())
     assert bytes_for("storedby") == {SMALL}
+
+
+def test_the_main_report_is_staged_by_bounded_tasks(spark, many_sites, on_write):
+    written = on_write(lambda rows: rows)
+    name = "publish_susceptibility_by_sample_ward"
+    assert_matches_statement(JOBS[name](spark, many_sites), many_sites, name, min_rows=100)
+    (counts,) = (rows for rows in written if "report" in rows.columns)
+    assert_spread(counts)
