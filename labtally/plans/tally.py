@@ -19,7 +19,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.columns import CELL, COMBO, COUNT_KEY, MEASURE, PERIOD, SITE
+from labtally.columns import CELL, COMBO, COUNT_KEY, EVENT, MEASURE, PERIOD, SITE
 from labtally.operators.cells import CellIndex, CellScope, MeasureCombo, cells_in_scope
 from labtally.operators.fields import placed_events
 from labtally.operators.hits import Axis, HitMap
@@ -112,6 +112,14 @@ class Tally:
         """One row per combination and cell that it counts in."""
         return self.cells.join(self.combinations())
 
+    def event_contributions(self) -> DataFrame:
+        """:meth:`contributions` for jobs that keep events apart.
+
+        Their groups grow with a line's events, not with its cells, so lines are not kept together.
+        """
+        dealt = self._measured().repartition(self._workload.tasks, MEASURE, EVENT)
+        return self.cells.join(self._combined(dealt))
+
     def lost_combinations(self) -> DataFrame:
         """The combinations that no cell holds."""
         return self.cells.join(self._combined(self._measured()), "left_anti")

@@ -18,7 +18,7 @@ def cell_drilldown(spark: SparkSession, source: Source, settings: Settings = DEF
     """The events behind each count of the main report, and how much each contributes."""
     tally = Tally.of(open_tables(spark, source), preset(MAIN_REPORT, settings))
     return (
-        tally.contributions()
+        tally.event_contributions()
         .groupBy(EVENT, MEASURE, CELL, SITE, MONTH)
         .agg(F.count("*").alias("contribution"))
     )
@@ -29,7 +29,7 @@ def count_inflation(
 ) -> DataFrame:
     """Organism totals beside the distinct events behind them, to expose double counting."""
     tally = Tally.of(open_tables(spark, source), preset(ORGANISM_REPORT, settings))
-    per_event = tally.contributions().groupBy(EVENT, MEASURE, SITE, MONTH).count()
+    per_event = tally.event_contributions().groupBy(EVENT, MEASURE, SITE, MONTH).count()
     return per_event.groupBy(MEASURE, SITE, MONTH).agg(
         F.sum("count").alias("counted"),
         F.count("*").alias("events"),

@@ -263,3 +263,10 @@ def test_the_main_report_is_staged_by_bounded_tasks(spark, many_sites, on_write)
     assert_matches_statement(JOBS[name](spark, many_sites), many_sites, name, min_rows=100)
     (counts,) = (rows for rows in written if "report" in rows.columns)
     assert_spread(counts)
+
+
+def test_the_events_of_one_busy_line_are_traced_in_many_tasks(spark, lab, set_conf):
+    set_conf(TASK_EVENTS, "20")
+    for key in range(100, 300):
+        lab.event(key, 1, "2020-02-05", TEXTS)
+    assert_spread_and_whole(spark, lab.write(), "cell_drilldown")
