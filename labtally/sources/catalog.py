@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtally.errors import PublishRefused
 from labtally.functions.text import sql_literal
+from labtally.session import small_tasks
 from labtally.sources.storage import Location, shared_folder, unique_name, writing
 
 # The comment that marks a view as one that this package may move.
@@ -110,7 +111,8 @@ class Onlooker:
     def read(self, query: str) -> DataFrame:
         """What a statement gives there at this moment, as a table of the first session."""
         folder = shared_folder(self._database.spark).new_scratch_folder("seen")
-        return (folder / "rows").write_table(self.sql(query))
+        with small_tasks(self._session):
+            return (folder / "rows").write_table(self.sql(query))
 
 
 def checked_name(name: str, kind: str) -> str:

@@ -270,3 +270,13 @@ def test_the_events_of_one_busy_line_are_traced_in_many_tasks(spark, lab, set_co
     for key in range(100, 300):
         lab.event(key, 1, "2020-02-05", TEXTS)
     assert_spread_and_whole(spark, lab.write(), "cell_drilldown")
+
+
+def test_a_second_session_calls_the_functions_in_small_tasks(spark, lab, bytes_for):
+    database, plans = Database.named_or_new(spark, None, "called"), standard_plans()
+    folder = lab.write()
+    store_tables(database, LabTables.from_folder(spark, folder), plans.values())
+    define_functions(database, plans)
+    rows = Onlooker(database).read(calling(plans))
+    assert bytes_for("report") == {SMALL}
+    assert_matches_statement(rows, folder, "sql_report_functions", min_rows=1)
