@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labtally.columns import ELEMENT, EVENT, MONTH, PERIOD, PERIOD_TYPE, SITE
 from labtally.operators.changes import SiteMonths, around_events
 from labtally.operators.fields import placed_events
-from labtally.operators.hot_keys import HotKeys
+from labtally.operators.hot_keys import HOT_ROWS, HotKeys
 from labtally.operators.lookups import lookup
 from labtally.operators.periods import BOUNDS
 from labtally.plans import Tally, preset
@@ -19,7 +19,7 @@ from labtally.publishing.publisher import Publisher
 from labtally.publishing.staging import stage_tally
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.catalog_store import open_store
-from labtally.sources.storage import materialize
+from labtally.sources.storage import materialize, materialize_measured
 from labtally.sources.tables import Source
 from labtally.streaming.feeds import StreamJob
 from labtally.streaming.running_table import RunningTable
@@ -62,11 +62,13 @@ def stream_publish_susceptibility(
 
     def take_batch(rows: DataFrame, batch: int) -> None:
         # Every use of a batch decodes all of it, so whatever needs only its events takes this list.
-        sizes = materialize(rows.groupBy(EVENT).count(), "sizes")
+        counted = rows.groupBy(EVENT).count()
+        sizes, measured = materialize_measured(counted, "sizes", most=F.max("count"))
         nearby = places.where(around_events(sizes))
         homes = materialize(nearby.join(sizes, EVENT, "left_semi"), "homes")
-        thinned = HotKeys(sizes, EVENT, weight="count").without_repeats(rows)
-        received.merge(thinned.join(homes, EVENT), batch)
+        if (measured["most"] or 0) > HOT_ROWS:
+            rows = HotKeys(sizes, EVENT, weight="count").without_repeats(rows)
+        received.merge(rows.join(homes, EVENT), batch)
         if touched := SiteMonths(homes):
             narrowed = tally.over(touched.filter_events(events), received.read(touched.filter))
             publisher.publish(stage_tally(MAIN_REPORT, narrowed))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labtally import LabTables, trials
 from labtally.indexes import index_texts
-from labtally.operators.hot_keys import HOT_ROWS
+from labtally.operators.hot_keys import HOT_ROWS, HotKeys
 from labtally.operators.workload import TASK_EVENTS
 from labtally.publishing import log_changes
 from labtally.publishing.staging import combined, stage_counts
@@ -280,3 +280,19 @@ def test_a_second_session_calls_the_functions_in_small_tasks(spark, lab, bytes_f
     rows = Onlooker(database).read(calling(plans))
     assert bytes_for("report") == {SMALL}
     assert_matches_statement(rows, folder, "sql_report_functions", min_rows=1)
+
+
+@pytest.mark.parametrize("copies", [0, 4 * HOT_ROWS])
+def test_a_stream_regroups_the_events_only_of_a_flooded_batch(spark, lab, monkeypatch, copies):
+    searches = []
+
+    def search(*given, **named):
+        searches.append(HotKeys(*given, **named))
+        return searches[-1]
+
+    monkeypatch.setattr("labtally.streaming.live_publishing.HotKeys", search)
+    values = lab.rows["trackedentitydatavalue"]
+    values += [next(row for row in values if row["dataelementid"] == ORGANISM)] * copies
+    folder, name = lab.write(), "stream_publish_susceptibility"
+    assert_matches_statement(JOBS[name](spark, folder), folder, name, min_rows=1)
+    assert bool(searches) == bool(copies)
