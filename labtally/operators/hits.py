@@ -100,7 +100,10 @@ class HitMap:
         rows = self.matched(tables.values)
         hits = F.collect_set("hit")
         if "spelling" in rows.columns:
-            hits = F.collect_set(F.struct("hit", "spelling"))["hit"]
+            # A hit with a spelling is many times as long, so only those that need one get it.
+            whole = F.collect_set(F.when(~F.col("by_initial"), F.col("hit")))
+            spelt = F.collect_set(F.when(F.col("by_initial"), F.struct("hit", "spelling")))
+            hits = F.concat(whole, spelt["hit"])
         return rows.groupBy(EVENT).agg(hits.alias("hits")).join(placed_events(tables), EVENT)
 
     def each_hit(self, events: DataFrame, axis: Axis, *details: Column | str) -> DataFrame:

@@ -296,3 +296,15 @@ def test_a_stream_regroups_the_events_only_of_a_flooded_batch(spark, lab, monkey
     folder, name = lab.write(), "stream_publish_susceptibility"
     assert_matches_statement(JOBS[name](spark, folder), folder, name, min_rows=1)
     assert bool(searches) == bool(copies)
+
+
+def test_only_hits_by_initial_are_gathered_with_their_spelling(spark, lab, set_conf, capsys):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    for text in ("R", "Resistant", "Resistant", "Rejected"):
+        lab.value(1, AMK, text)
+    folder, name = lab.write(), "report_version_diff"
+    rows = JOBS[name](spark, folder)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"partial_collect_set\(CASE WHEN NOT by_initial#\d+ THEN hit#", plan)
+    assert_matches_statement(rows, folder, name, min_rows=1)
