@@ -12,6 +12,7 @@ from labtally.columns import COUNT_KEY, MEASURE, MONTH, SITE
 from labtally.errors import PublishRefused
 from labtally.operators.lookups import lookup, union_all
 from labtally.plans import Tally, preset
+from labtally.session import small_tasks
 from labtally.settings import DEFAULTS, Settings
 from labtally.sources.storage import materialize_measured
 from labtally.sources.tables import LabTables
@@ -75,11 +76,10 @@ def combined(reports: Sequence[StagedCounts]) -> StagedCounts:
 def _stage(counts: Mapping[str, DataFrame]) -> list[StagedCounts]:
     placed = F.col(SITE).isNotNull() & F.col(MONTH).isNotNull()
     belongs = {name: F.col("report") == number for number, name in enumerate(counts)}
-    rows, measured = materialize_measured(
-        union_all(frame.withColumn("report", F.lit(n)) for n, frame in enumerate(counts.values())),
-        "counts",
-        **{f"skipped_{name}": F.count_if(belongs[name] & ~placed) for name in counts},
-    )
+    stack = union_all(one.withColumn("report", F.lit(n)) for n, one in enumerate(counts.values()))
+    skipped = {f"skipped_{name}": F.count_if(belongs[name] & ~placed) for name in counts}
+    with small_tasks(stack.sparkSession):
+        rows, measured = materialize_measured(stack, "counts", **skipped)
     return [
         StagedCounts(name, rows.where(belongs[name] & placed), measured[f"skipped_{name}"])
         for name in counts

@@ -308,3 +308,10 @@ def test_only_hits_by_initial_are_gathered_with_their_spelling(spark, lab, set_c
     plan = capsys.readouterr().out
     assert re.search(r"partial_collect_set\(CASE WHEN NOT by_initial#\d+ THEN hit#", plan)
     assert_matches_statement(rows, folder, name, min_rows=1)
+
+
+def test_counts_for_a_catalog_are_gathered_in_small_tasks(spark, lab, bytes_for):
+    before = task_bytes(spark)
+    JOBS["publish_named_tables"](spark, lab.write())
+    assert bytes_for("report") == {SMALL}
+    assert task_bytes(spark) == before
