@@ -89,5 +89,7 @@ def _stage(counts: Mapping[str, DataFrame]) -> list[StagedCounts]:
 def refuse_doubled(rows: DataFrame, key: list[str], what: str) -> None:
     """Raise :class:`PublishRefused`, with an example, if two rows share a key."""
     doubled = rows.groupBy(*key).count().where("count > 1").select(F.to_json(F.struct(*key)))
-    if example := doubled.first():
+    with small_tasks(rows.sparkSession):
+        example = doubled.first()
+    if example:
         raise PublishRefused(f"{what} {example[0]} is doubled")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from labtally import LabTables, trials
+from labtally.columns import STORED_KEY
 from labtally.indexes import index_texts
 from labtally.operators.hot_keys import HOT_ROWS, HotKeys
 from labtally.operators.workload import TASK_EVENTS
 from labtally.publishing import log_changes
-from labtally.publishing.staging import combined, stage_counts
+from labtally.publishing.staging import combined, refuse_doubled, stage_counts
 from labtally.reports.routines import calling, define_functions, standard_plans, store_tables
 from labtally.session import small_tasks
 from labtally.sources.catalog import Database, Onlooker
@@ -315,3 +316,17 @@ def test_counts_for_a_catalog_are_gathered_in_small_tasks(spark, lab, bytes_for)
     JOBS["publish_named_tables"](spark, lab.write())
     assert bytes_for("report") == {SMALL}
     assert task_bytes(spark) == before
+
+
+def test_stored_keys_are_searched_for_doubles_in_small_tasks(spark, lab, monkeypatch):
+    lab.stored(1, 7, 1, 1, 5)
+    stored, seen = LabTables.from_folder(spark, lab.write()).stored_values, []
+    first = type(stored).first
+
+    def watched(rows):
+        seen.append(task_bytes(spark))
+        return first(rows)
+
+    monkeypatch.setattr(type(stored), "first", watched)
+    refuse_doubled(stored, STORED_KEY, "stored key")
+    assert seen == [(SMALL, SMALL)]
