@@ -21,6 +21,9 @@ from labtally.operators.hot_keys import join_measured
 from labtally.operators.lookups import ID_BYTES, Lookup, MeasuredSide, broadcast_within
 from labtally.sources.tables import LabTables
 
+# Combinations with more cells than this are no fair measure of the rows that they become.
+_WIDE_FAN_OUT = 16
+
 
 @dataclass(frozen=True)
 class MeasureCombo:
@@ -100,6 +103,13 @@ class CellIndex:
             listed = _under_each_choice(self.sets, hit_map, axes)
             self._listed = broadcast_within(listed, choices * (width + 2) * ID_BYTES)
 
+    def fans_out_widely(self) -> bool:
+        """Whether any combination may meet dozens of cells."""
+        if self.is_inverted:
+            return True
+        cells = self._listed.groupBy(self.key).count()
+        return not cells.where(F.col("count") > _WIDE_FAN_OUT).isEmpty()
+
     def join(self, combinations: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left or anti join of rows that have the ``key`` columns with their cells."""
         if not self.is_inverted:

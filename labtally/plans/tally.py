@@ -7,7 +7,8 @@ into tasks of a bounded number of events, which expand and count them.
 
 Where a site-month is too crowded for one task, its events are spread and their counts meet in a
 further, pre-aggregated shuffle. Where each combination falls into many cells, or the rows must be
-sorted, combinations are counted and placed first and meet their cells last.
+sorted, combinations are counted and placed first and meet their cells last. But if some fall into
+dozens of cells, it is the finished counts that are cut into ranges, which keeps those even.
 """
 
 from __future__ import annotations
@@ -139,8 +140,14 @@ class Tally:
             return self._with_periods(self.counts())
         # Ranging over site and month too spreads a dominant measure over many tasks.
         order = [F.asc_nulls_last(name) for name in LINE]
-        counted = self._counted_combinations().repartitionByRange(self._workload.tasks, *order)
-        return self._with_periods(self._into_cells(counted)).orderBy(*order)
+        tasks = self._workload.tasks
+        if self.cells.fans_out_widely():
+            # A range holds whole measures, so it would get all the cells of one that has many.
+            counts = self.counts().repartitionByRange(tasks, *order)
+        else:
+            counted = self._counted_combinations().repartitionByRange(tasks, *order)
+            counts = self._into_cells(counted)
+        return self._with_periods(counts).orderBy(*order)
 
     @cached_property
     def _workload(self) -> Workload:

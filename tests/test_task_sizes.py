@@ -330,3 +330,17 @@ def test_stored_keys_are_searched_for_doubles_in_small_tasks(spark, lab, monkeyp
     monkeypatch.setattr(type(stored), "first", watched)
     refuse_doubled(stored, STORED_KEY, "stored key")
     assert seen == [(SMALL, SMALL)]
+
+
+def test_a_rare_measure_with_many_cells_is_sorted_by_many_tasks(spark, lab, many_sites):
+    bands = [f"AGE_{band}" for band in range(40)]
+    for code in bands:
+        lab.option(code, "age")
+    lab.combo(700, ["BLOOD"], ["ICU"], bands)
+    lab.element(701, "rare", [(1, "rare")], categorycomboid=700)
+    for site in range(10):
+        lab.event(400 + site, site, "2020-02-05", TEXTS | {ORGANISM: "rare"})
+    folder, name = lab.write(), "organism_by_sample_ward"
+    assert_spread_and_whole(spark, folder, name)
+    lines = [(row.deid, row.sourceid, row.startdate) for row in JOBS[name](spark, folder).collect()]
+    assert lines == sorted(lines)
