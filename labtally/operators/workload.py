@@ -26,6 +26,9 @@ _FEWEST_EVENTS = 5_000
 # A site-month with the events of more tasks than this would hold up its stage.
 _CROWDED_TASKS = 20
 
+# So many plain rows take about as much memory as one expanded event.
+_ROWS_PER_EVENT = 20
+
 # What a line of cells is counted under.
 LINE = (MEASURE, SITE, MONTH)
 
@@ -58,5 +61,17 @@ def tasks_for(rows: DataFrame, events: int) -> int:
     return tasks + 1 if tasks == shuffle_partitions(rows) else tasks
 
 
+def dealt_for_join(left: DataFrame, right: DataFrame, key: list[str]) -> list[DataFrame]:
+    """Two stored sides of a join, dealt to more tasks than the session's own if they need them.
+
+    Adaptive execution splits no partition of a full join, however large it is.
+    """
+    rows = left.select().union(right.select()).count()
+    tasks = tasks_for(left, rows // _ROWS_PER_EVENT)
+    if tasks <= shuffle_partitions(left):
+        return [left, right]
+    return [side.repartition(tasks, *key) for side in (left, right)]
+
+
 def _share(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_EVENTS, str(_DEFAULT_TASK_EVENTS)))

@@ -24,6 +24,7 @@ from labtally.errors import PublishRefused
 from labtally.operators.lookups import lookup
 from labtally.operators.periods import BOUNDS, assign_periods
 from labtally.operators.upsert import upsert_values
+from labtally.operators.workload import dealt_for_join
 from labtally.publishing.staging import StagedCounts, refuse_doubled
 from labtally.session import side_by_side
 from labtally.settings import DEFAULTS, Settings
@@ -107,15 +108,22 @@ class Publisher:
             }
         )
         upsert = partial(upsert_values, author=self._settings.stored_by)
-        return self.merge(replace(staged, rows=counts), upsert)
+        return self.merge(replace(staged, rows=counts), upsert, constant=ATTRIBUTE_COMBO)
 
-    def merge(self, staged: StagedCounts, upsert: Callable[..., DataFrame]) -> PublishSummary:
-        """:meth:`publish` any rows that have a month and the rest of a key, by any ``upsert``."""
+    def merge(
+        self, staged: StagedCounts, upsert: Callable[..., DataFrame], constant: str | None = None
+    ) -> PublishSummary:
+        """:meth:`publish` any rows that have a month and the rest of a key, by any ``upsert``.
+
+        ``constant`` names a key column that is a literal in them, by which Spark does not join.
+        """
         log.info("Publishing %s to %s", staged.report, self.store.target)
         base = self.store.current()
         months = MonthPeriods(staged.rows, base.periods, self._type_id, self._period_ids_above)
         stored = base.values.where(F.col(PERIOD).isin(months.ids))
-        merged = upsert(stored, staged.rows.join(months.rows, MONTH), run_time=self._run_time)
+        key = [name for name in STORED_KEY if name != constant]
+        stored, fresh = dealt_for_join(stored, staged.rows.join(months.rows, MONTH), key)
+        merged = upsert(stored, fresh, run_time=self._run_time)
         # Observed after the last shuffle, a row counts once even if its task runs twice.
         changes = Observation()
         merged = by_period(merged).observe(

@@ -344,3 +344,16 @@ def test_a_rare_measure_with_many_cells_is_sorted_by_many_tasks(spark, lab, many
     assert_spread_and_whole(spark, folder, name)
     lines = [(row.deid, row.sourceid, row.startdate) for row in JOBS[name](spark, folder).collect()]
     assert lines == sorted(lines)
+
+
+def test_a_large_merge_gets_more_tasks_than_the_session_has(
+    spark, many_sites, set_conf, on_write, capsys
+):
+    set_conf(TASK_EVENTS, "1")
+    set_conf("spark.sql.shuffle.partitions", "2")
+    on_write(lambda rows: rows.explain())
+    name = "publish_susceptibility_by_sample_ward"
+    assert_matches_statement(JOBS[name](spark, many_sites), many_sites, name, min_rows=100)
+    by_key = r"Exchange hashpartitioning\(dataelementid#\w+, periodid.*, (\d+)\)"
+    stored, fresh = map(int, re.findall(by_key, capsys.readouterr().out))
+    assert stored == fresh >= 10
